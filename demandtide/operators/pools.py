@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandtide.functions.draws import Draws
+from demandtide.functions.evaluation import computed_once
 from demandtide.operators.spread import number_rows
 
 
@@ -38,7 +39,8 @@ class KeyPool:
         places = rows.withColumns({"_deck": deck.bits(self.key), "_place": turn})
         for step in _shuffle_steps(max(self.size, 1)):
             places = places.withColumn("_place", F.expr(step))
-        return self._look_up(places, F.col("_place") + 1).drop("_deck", "_place")
+        # The optimizer would inline every step into the join key, which grows exponentially.
+        return self._look_up(places, computed_once(F.col("_place") + 1)).drop("_deck", "_place")
 
     def _look_up(self, rows: DataFrame, position: Column) -> DataFrame:
         return rows.withColumn("idx", position).join(self.numbered, "idx", "left").drop("idx")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandtide.functions.dates import month_number, month_start, year_month
+from demandtide.functions.evaluation import computed_once
 from demandtide.functions.numeric import WIDE_INTEGER
 from demandtide.operators.spread import top_rows
 
@@ -101,8 +102,7 @@ def spikes(daily: DataFrame, by: Sequence[str], reach: int = 7, factor: float =
     median = "(get(_sorted, int((_n - 1) / 2)) + get(_sorted, int(_n / 2))) / 2"
     return (
         daily.withColumn("_sorted", F.sort_array(neighbours, asc=False))
-        # The generator keeps the filters below from sorting the neighbours again for each use.
-        .selectExpr("*", f"explode(array({n_neighbours})) as _n")
+        .withColumn("_n", computed_once(F.expr(n_neighbours)))
         .withColumn("neighbour_median", F.expr(median))
         .where(f"_n >= {reach} and neighbour_median > 0 and quantity > {factor}D * neighbour_median")
         .selectExpr(

@@ -48,7 +48,7 @@ def repeat_rows(rows: DataFrame, key: Sequence[str], times: Column, name: str) -
     chunks = (
         rows.withColumn("_times", times.cast("bigint"))
         .where("_times > 0")
-        .withColumn("_from", F.expr(f"explode(sequence(0L, _times - 1, {EXPANSION_CHUNK}L))"))
+        .withColumn("_from", F.expr(f"explode(sequence(0L, greatest(_times - 1, 0), {EXPANSION_CHUNK}L))"))
         .repartition(shuffle_partitions(rows.sparkSession), *key, "_from")
     )
     counter = F.expr(f"explode(sequence(_from, least(_from + {EXPANSION_CHUNK}, _times) - 1))")

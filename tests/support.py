@@ -2,6 +2,7 @@
 
 import math
 import uuid
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -123,6 +124,19 @@ def gapless(series, last_day=None):
     return series.set_index("order_date").quantity.reindex(days, fill_value=0)
 
 
+@contextmanager
+def sql_conf(spark, settings):
+    """Change session settings for a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def stop_once(monkeypatch, owner, method, when=lambda *args, **kwargs: True):
     """Make the first call of ``owner.method`` that satisfies ``when`` raise :class:`SimulatedStop`."""
     original, stopped = getattr(owner, method), []
