@@ -16,8 +16,8 @@ def rounded_quotient(total: str, count: str) -> Column:
     The hundredths are found in integer arithmetic, because a floating-point quotient such as
     201 / 200 lands just below the half and would round the wrong way. ``count`` is positive.
     """
-    wide = f"cast({total} as {WIDE_INTEGER})"
-    return F.expr(f"((200 * {wide} + if({total} < 0, -{count}, {count})) div (2 * {count})) / 100D")
+    hundredths = f"(200 * ({total} % {count}) + if({total} < 0, -{count}, {count})) div (2 * {count})"
+    return F.expr(f"double({total} div {count} + {hundredths} * 0.01)")
 
 
 def is_finite(value: Column | str) -> Column:

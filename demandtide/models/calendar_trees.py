@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from demandtide.functions.dates import WEEKDAY_NUMBERINGS
 from demandtide.kernels.boosting import fit_cells
 from demandtide.models.settings import FORECAST_SETTINGS, TreeSettings
+from demandtide.operators.joins import join_with_nulls
 from demandtide.runtime import checkpointed, shuffle_partitions
 
 ENCODINGS = ("plain", "cyclical")
@@ -97,7 +98,7 @@ class CalendarModel:
         scores = F.posexplode("scores").alias("cell", "prediction")
         by_cell = self.fits.select(*self.by, "round_no", "is_best", scores)
         located = self._with_fit(rows).select(*rows.columns, _cell(day).alias("cell"))
-        return by_cell.join(located, [*self.by, "cell"]).drop("cell")
+        return join_with_nulls(by_cell, located, [*self.by, "cell"], "inner").drop("cell")
 
     def best_rounds(self) -> DataFrame:
         """The number of trees, ``round_no``, in each series' model."""
@@ -129,7 +130,7 @@ class CalendarModel:
     def _with_fit(self, rows: DataFrame) -> DataFrame:
         best = self._best().select(*self.by, "year_cuts", "scores")
         if self.by:
-            return rows.join(best, list(self.by), "left")
+            return join_with_nulls(rows, best, self.by, "left")
         # A lone model is one row of a few hundred numbers, which go into the plan as constants.
         fit = best.first() or (None, None)
         return rows.withColumns(dict(zip(best.columns, map(_constant_array, fit))))

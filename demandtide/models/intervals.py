@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandtide.models.calendar_trees import CalendarModel, Recipe
+from demandtide.operators.joins import join_with_nulls
 
 N_FOLDS = 4
 
@@ -33,7 +34,7 @@ def forecast_with_range(
     tails = F.percentile(error, [(1 - coverage) / 2, (1 + coverage) / 2]).alias("tails")
     ranges = model.score(train.withColumn("fold", own_fold)).groupBy(*by).agg(tails)
     return (
-        model.score(future.join(ranges, list(by)).withColumn("fold", F.lit(N_FOLDS)))
+        model.score(join_with_nulls(future, ranges, by, "inner").withColumn("fold", F.lit(N_FOLDS)))
         .withColumn("lower_bound", F.expr(f"prediction + least(tails[0], 0D) * {_SCATTER}"))
         .withColumn("upper_bound", F.expr(f"prediction + greatest(tails[1], 0D) * {_SCATTER}"))
         .select(*future.columns, "prediction", "lower_bound", "upper_bound")

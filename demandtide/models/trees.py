@@ -23,6 +23,7 @@ from demandtide.runtime import (
     small_frame,
 )
 
+CURVE_SCHEMA = "round_no int, frame string, loss double"
 MAX_CLASSES = 1000
 MLLIB_MAX_DEPTH = 30
 
@@ -75,9 +76,8 @@ class TreeRegressor:
             return cls(target, preparation, estimator.fit(examples))
 
         model = boost(settings.num_round)
-        if validation is None or validation.where(F.isnotnull(target)).isEmpty():
-            return model
-        best = best_round(model.losses(validation, settings.eval_metric), patience)
+        losses = [] if validation is None else model.losses(validation, settings.eval_metric)
+        best = best_round(losses, patience) if losses else settings.num_round
         return model if best == settings.num_round else boost(best)
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -85,12 +85,14 @@ class TreeRegressor:
         return self.trees.transform(rows.withColumn("_features", self.preparation.vector())).drop("_features")
 
     def losses(self, rows: DataFrame, metric: str = "rmse") -> list[float]:
-        """The ``mae`` or ``rmse`` on ``rows`` after each round, from one pass over them."""
+        """The ``mae`` or ``rmse`` on ``rows`` after each round, from one pass; empty without rows."""
         examples = rows.where(F.isnotnull(self.target)).select(
             self.preparation.vector().alias("_features"),
             F.col(self.target).cast("double").alias("label"),
             F.lit(1.0).alias("weight"),
         )
+        if examples.isEmpty():
+            return []
         means = self.trees.evaluateEachIteration(examples, {"mae": "absolute", "rmse": "squared"}[metric])
         return [math.sqrt(mean) if metric == "rmse" else mean for mean in means]
 
@@ -106,7 +108,7 @@ class TreeRegressor:
             if round_no % every == 0 or round_no in ends
         ]
         spark = next(iter(frames.values())).sparkSession
-        return small_frame(spark, points, "round_no int, frame string, loss double")
+        return small_frame(spark, points, CURVE_SCHEMA)
 
     def write(self, folder: str) -> dict[str, Any]:
         self.trees.save(f"{folder}/trees")

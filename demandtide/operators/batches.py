@@ -72,28 +72,28 @@ def expand_lines(
     return lines.select("product_id", order_id, "quantity", "line_ts")
 
 
-def draw_lines(
-    batches: DataFrame, key: str, products: KeyPool, seed: int, refill: bool = False
-) -> DataFrame:
-    """One row per line, adding ``order_no`` and ``slot`` (both from 1), ``product_id`` and ``line_ts``.
+def with_line_counts(batches: DataFrame, n_products: int, refill: bool = False) -> DataFrame:
+    """Add ``full_order``, the lines of an order that finds enough products, and the batch's ``n_lines``.
 
     The orders of a batch take products in turn from one catalogue, so late orders go short or
     empty once it is used up. With ``refill``, every order draws from the whole catalogue.
     """
-    catalogue = F.lit(products.size)
-    per_order = F.greatest(F.least("lines_per_order", catalogue), F.lit(0))
-    wanted = F.col("n_orders") * per_order
-    lines = repeat_rows(
-        batches.withColumn("_per_order", per_order),
-        [key],
-        wanted if refill else F.least(wanted, catalogue),
-        "_nth",
-    ).selectExpr("*", "_nth div _per_order + 1 as order_no", "_nth % _per_order + 1 as slot")
+    wanted = "greatest(n_orders, 0) * full_order"
+    full_order = F.expr(f"greatest(least(lines_per_order, {n_products}), 0)")
+    n_lines = F.expr(wanted if refill else f"least({wanted}, {n_products})")
+    return batches.withColumn("full_order", full_order).withColumn("n_lines", n_lines)
+
+
+def draw_lines(batches: DataFrame, key: str, products: KeyPool, seed: int, refill: bool = False) -> DataFrame:
+    """One row per line, adding ``order_no`` and ``slot`` (both from 1), ``product_id`` and ``line_ts``."""
+    lines = repeat_rows(with_line_counts(batches, products.size, refill), [key], F.col("n_lines"), "_nth")
+    lines = lines.selectExpr("*", "_nth div full_order + 1 as order_no", "_nth % full_order + 1 as slot")
     if refill:
         dealt = products.deal(lines, Draws(seed, key, "order_no"), F.col("slot") - 1)
     else:
         dealt = products.deal(lines, Draws(seed, key), F.col("_nth"))
-    return dealt.withColumn("line_ts", entry_time(Draws(seed, key, "_nth"))).drop("_per_order", "_nth")
+    line_ts = entry_time(Draws(seed, key, "_nth")).alias("line_ts")
+    return dealt.select(*batches.columns, "order_no", "slot", "product_id", line_ts)
 
 
 def entry_time(draws: Draws, day: str = "order_date") -> Column:

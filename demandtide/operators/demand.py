@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandtide.functions import seasons
-from demandtide.functions.dates import CYCLE_ORIGIN
+from demandtide.functions.dates import CYCLE_DAYS, CYCLE_ORIGIN, days_since
 from demandtide.functions.draws import Draws
+from demandtide.operators.series import fill_gaps
 from demandtide.operators.spread import repeat_rows
 
 CURVES = ("standard", "two_harmonic")
@@ -97,6 +98,30 @@ def order_plan(
     return factors.withColumn("demand", demand(shape, curve, draws)).withColumns(counts)
 
 
+def fit_shape(orders: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The least-squares ``base_level``, ``yearly_amplitude`` and ``noise`` of the standard curve.
+
+    Fitted to each group's orders per day between its first and last, if that is at least a year.
+    """
+    dated = orders.where("order_date is not null")
+    days = fill_gaps(dated.groupBy(*by, "order_date").agg(F.count("*").alias("quantity")), by).select(
+        *by,
+        (F.col("quantity") / seasons.month_scale(F.month("order_date"))).alias("level"),
+        F.sin(seasons.year_angle(days_since("order_date"))).alias("wave"),
+    )
+    unexplained = "greatest(1 - regr_r2(level, wave), 0) * regr_syy(level, wave)"
+    return (
+        days.groupBy(*by)
+        .agg(
+            F.count("*").alias("n_days"),
+            F.regr_intercept("level", "wave").alias("base_level"),
+            F.regr_slope("level", "wave").alias("yearly_amplitude"),
+            F.expr(f"sqrt(try_divide({unexplained}, count(*) - 2))").alias("noise"),
+        )
+        .where(F.col("n_days") >= CYCLE_DAYS)
+    )
+
+
 def _extent(years: range) -> tuple[date, int]:
     if not years:
         return CYCLE_ORIGIN, 0

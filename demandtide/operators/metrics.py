@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from demandtide.functions.dates import weekday
 from demandtide.functions.numeric import is_finite
+from demandtide.operators.joins import join_with_nulls
 from demandtide.operators.spread import top_rows
 
 TIE_TOLERANCE = 1e-6
@@ -41,7 +42,7 @@ def as_cases(daily: DataFrame) -> DataFrame:
 def attach_predictions(daily: DataFrame, scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Put each ``prediction`` beside its day in the full series; other days get null."""
     predictions = scored.selectExpr(*by, "case_id as order_date", "prediction")
-    return daily.join(predictions, [*by, "order_date"], "left")
+    return join_with_nulls(daily, predictions, [*by, "order_date"], "left")
 
 
 def accuracy(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:

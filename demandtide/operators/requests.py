@@ -27,11 +27,6 @@ def judge_requests(requests: DataFrame) -> DataFrame:
     return dated.withColumn("status", status)
 
 
-def split_by_status(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose ``status`` is ``ok``, and all others."""
-    return judged.where("status = 'ok'"), judged.where("status != 'ok'")
-
-
 def split_by_known_year(dated: DataFrame, years: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``order_date`` lies in one of ``years``, and all others, both with ``year``."""
     # The calendar bounds the number of years, so they can always be broadcast.

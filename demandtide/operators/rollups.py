@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandtide.functions.dates import weekday, year_month
+from demandtide.operators.joins import join_with_nulls
 from demandtide.operators.sales import counted_lines, line_totals, with_category
 from demandtide.operators.spread import top_rows
 
@@ -52,13 +53,12 @@ def top_products(sales: DataFrame, products: DataFrame, n: int = 5) -> DataFrame
     by_quarter = sales.withColumn("start", F.trunc("order_date", "quarter"))
     sold = line_totals(by_quarter, "product_id", "start").where("quantity > 0")
     ranked = with_category(sold, products)
-    best = top_rows(ranked, season, [F.desc("quantity"), "product_id"], n).alias("best")
-    totals = ranked.groupBy(*season).agg(F.sum("quantity").alias("total")).alias("totals")
-    same_season = F.expr("best.category <=> totals.category and best.start = totals.start")
-    return best.join(totals, same_season, "left").selectExpr(
-        "best.category",
-        "year(best.start) as year",
-        "quarter(best.start) as quarter",
+    best = top_rows(ranked, season, [F.desc("quantity"), "product_id"], n)
+    totals = ranked.groupBy(*season).agg(F.sum("quantity").alias("total"))
+    return join_with_nulls(best, totals, season, "left").selectExpr(
+        "category",
+        "year(start) as year",
+        "quarter(start) as quarter",
         "position",
         "product_id",
         "quantity",

@@ -1,4 +1,4 @@
-"""Numbering, expanding, ranking and joining rows without piling them up in one task."""
+"""Numbering, expanding and ranking rows without piling them up in one task."""
 
 from __future__ import annotations
 
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from demandtide.runtime import checkpointed, shuffle_partitions
 
 EXPANSION_CHUNK = 10_000
-JOIN_SALTS = 16
 
 
 def running_total(
@@ -73,13 +72,3 @@ def latest_rows(
     """
     latest = F.max(F.struct(*revision, *values)).alias("_latest")
     return rows.groupBy(*key).agg(latest).select(*key, "_latest.*")
-
-
-def salted_lookup(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """Left-join a dimension that is unique in ``key``, spreading each key over several tasks.
-
-    For stateful streams, where adaptive execution is off and nothing else would split a hot key.
-    """
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), JOIN_SALTS))
-    copies = dimension.withColumn("_salt", F.expr(f"explode(sequence(0, {JOIN_SALTS - 1}))"))
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")

@@ -14,7 +14,7 @@ from demandtide.models.settings import FORECAST_SETTINGS, QUICK_SETTINGS, TreeSe
 from demandtide.operators import sales
 from demandtide.operators.features import DEFAULT_CUTOFF, calendar_features, time_split
 from demandtide.operators.metrics import accuracy, as_cases, target_summary
-from demandtide.operators.requests import split_by_status
+from demandtide.operators.quality import split_by_status
 from demandtide.plans.loads import current_outlet_days, judge_daily_lines
 from demandtide.plans.reports import DAILY_SCHEMA
 from demandtide.runtime import checkpointed, run_concurrently

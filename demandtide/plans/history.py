@@ -92,6 +92,16 @@ def demand_curve_check(
     return scaled.withColumn("ratio", F.try_divide("n_orders", "expected_orders"))
 
 
+def store_demand_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the demand curve of each store from its real orders, so that a generated history can match it.
+
+    The columns ``base_level``, ``yearly_amplitude`` and ``noise`` are those of :class:`DemandShape`.
+    """
+    inputs = Inputs(spark, data_dir)
+    orders = sales.store_orders(inputs.read("shop_orders"), inputs.read("sales_agents"))
+    return demand.fit_shape(orders, ["store_id"])
+
+
 def key_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the client, agent and product keys from 1 without gaps, as the generator draws them."""
     pools = read_pools(Inputs(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandtide.functions.dates import WEEKDAY_NAMES
-from demandtide.operators.requests import split_by_status
+from demandtide.operators.quality import split_by_status
 from demandtide.operators.spread import latest_rows
 from demandtide.operators.weekday import weekday_series, with_value_range
 from demandtide.runtime import cached, run_concurrently

@@ -27,6 +27,11 @@ def weekday_report_refresh(spark: SparkSession, data_dir: str, output_dir: str |
     return publish_report(Warehouse(spark, output_dir), weekday_report(daily)).orderBy("year_month")
 
 
+def daily_order_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each day's units beside its number of orders, the weight that it has in the weekday report."""
+    return sales.weighted_daily_totals(*Inputs(spark, data_dir).sales()).orderBy("order_date")
+
+
 def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each store's order-weighted and plain mean of daily sales per month and weekday."""
     inputs = Inputs(spark, data_dir)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from demandtide.operators import batches
 from demandtide.operators.batches import ShopPools
 from demandtide.operators.pools import KeyPool
-from demandtide.operators.requests import judge_requests, split_by_known_year, split_by_status
+from demandtide.operators.quality import split_by_status
+from demandtide.operators.requests import judge_requests, split_by_known_year
 from demandtide.operators.sales import order_years
 from demandtide.plans.history import DEFAULT_SEED, read_pools
 from demandtide.runtime import checkpointed, run_concurrently
@@ -44,11 +45,11 @@ def order_batches_append(
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     judged, pools, highest_id = run_concurrently(
         spark,
-        lambda: checkpointed(judge_requests(inputs.read("day_requests"))),
+        lambda: _judged(inputs),
         lambda: read_pools(inputs),
-        lambda: inputs.read("shop_orders").agg(F.max("order_id")).first()[0],
+        lambda: _highest_order_id(inputs),
     )
-    appended = append_requests(warehouse, judged, pools, highest_id or 0, seed)
+    appended = append_requests(warehouse, judged, pools, highest_id, seed)
     logger.info("the last order id in use is %d", appended.last_id)
     # An order has each product at most once, so the catalogue bounds its list.
     baskets = appended.lines.groupBy("order_id").agg(
@@ -68,12 +69,35 @@ def order_batches_append(
     )
 
 
+def order_batches_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the ids, lines and units that each runnable request would get, without writing any order.
+
+    ``n_empty_orders`` warns of requests that use up the catalogue before their last order.
+    """
+    inputs = Inputs(spark, data_dir)
+    judged, n_products, highest_id = run_concurrently(
+        spark, lambda: _judged(inputs), inputs.read("products").count, lambda: _highest_order_id(inputs)
+    )
+    runnable, _ = split_by_status(judged)
+    ranges, _ = batches.assign_id_ranges(runnable, "request_id", highest_id)
+    return batches.with_line_counts(ranges, n_products).selectExpr(
+        "request_id",
+        "order_date",
+        "n_orders",
+        "first_id",
+        "last_id",
+        "n_lines",
+        "n_lines * quantity as quantity",
+        "n_orders - if(n_lines = 0, 0, (n_lines - 1) div full_order + 1) as n_empty_orders",
+    )
+
+
 def order_batches_full_pool(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
     """Expand the runnable requests into timestamped lines, each order drawing from the whole catalogue."""
     inputs = Inputs(spark, data_dir)
     judged, products = run_concurrently(
         spark,
-        lambda: checkpointed(judge_requests(inputs.read("day_requests"))),
+        lambda: _judged(inputs),
         lambda: KeyPool.of(inputs.read("products"), "product_id"),
     )
     runnable, _ = split_by_status(judged)
@@ -83,7 +107,7 @@ def order_batches_full_pool(spark: SparkSession, data_dir: str, *, seed: int = D
 
 def day_request_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tell for each request whether it can run and if not why, and store the two kinds apart."""
-    judged = checkpointed(judge_requests(Inputs(spark, data_dir).read("day_requests")))
+    judged = _judged(Inputs(spark, data_dir))
     accepted, rejected = split_by_status(judged)
     warehouse = Warehouse(spark, output_dir)
     accepted, rejected = warehouse.replace_all(accepted_requests=accepted, rejected_requests=rejected)
@@ -99,7 +123,7 @@ def known_year_requests(spark: SparkSession, data_dir: str, output_dir: str | No
     years, judged = run_concurrently(
         spark,
         lambda: checkpointed(order_years(inputs.read("shop_orders"))),
-        lambda: checkpointed(judge_requests(inputs.read("day_requests"))),
+        lambda: _judged(inputs),
     )
     kept, rejected = split_by_known_year(judged.where("order_date is not null"), years)
     kept, rejected = warehouse.replace_all(known_year_requests=kept, unknown_year_requests=rejected)
@@ -141,3 +165,11 @@ def append_requests(
     )
     ledger.append(ranges, batch)
     return Appended(orders.read(), lines.read(), last_id)
+
+
+def _judged(inputs: Inputs) -> DataFrame:
+    return checkpointed(judge_requests(inputs.read("day_requests")))
+
+
+def _highest_order_id(inputs: Inputs) -> int:
+    return inputs.read("shop_orders").agg(F.max("order_id")).first()[0] or 0

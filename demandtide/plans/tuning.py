@@ -1,18 +1,19 @@
-"""Jobs that examine and tune the shop's daily forecast."""
+"""Jobs that examine and tune the daily forecasts."""
 
 from __future__ import annotations
 
 import math
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandtide.models.calendar_trees import ENCODINGS, CalendarModel, Recipe
-from demandtide.models.settings import FORECAST_SETTINGS, QUICK_SETTINGS, TreeSettings
+from demandtide.models.settings import FORECAST_SETTINGS, QUICK_SETTINGS, TreeSettings, read_settings
+from demandtide.models.trees import CURVE_SCHEMA, TreeRegressor
 from demandtide.models.validation import backtest_by_year, holdout_rmse
-from demandtide.operators.features import DEFAULT_CUTOFF, time_split
-from demandtide.operators.sales import daily_totals
+from demandtide.operators.features import DEFAULT_CUTOFF, calendar_features, time_split
+from demandtide.operators.sales import daily_totals, store_daily_totals
 from demandtide.runtime import checkpointed, run_concurrently, small_frame
 from demandtide.sources.inputs import SCHEMAS, Inputs
 from demandtide.sources.model_store import ModelStore
@@ -74,6 +75,46 @@ def forecast_learning_curve(
     )
 
 
+def store_learning_curve(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    validation_start: date = DEFAULT_VALIDATION_START,
+    cutoff: date = DEFAULT_CUTOFF,
+    set_name: str = "forecast_quick",
+    patience: int = 5,
+    model_name: str = "store_regressor",
+) -> DataFrame:
+    """Train one early-stopped regressor on the days of all stores, save it, and trace its loss tree by tree.
+
+    A store is known to the model by its mean training day. The loss is the set's ``eval_metric``.
+    """
+    inputs, store = Inputs(spark, data_dir), ModelStore(Warehouse(spark, output_dir))
+    daily = store_daily_totals(*inputs.sales(), inputs.read("sales_agents"))
+    training_quantity = F.when(F.col("order_date") < validation_start, F.col("quantity"))
+    level = F.avg(training_quantity).over(Window.partitionBy("store_id"))
+    days, settings = run_concurrently(
+        spark,
+        lambda: checkpointed(calendar_features(daily).withColumn("level", level).drop("store_id")),
+        lambda: read_settings(inputs.read("model_settings"), set_name),
+    )
+    known, test = time_split(days, cutoff)
+    train, validation = time_split(known, validation_start)
+    if train.isEmpty():
+        return small_frame(spark, [], CURVE_SCHEMA)
+    model = TreeRegressor.fit(
+        train, "quantity", settings, case_id="order_date", validation=validation, patience=patience
+    )
+    frames = {"train": train, "validation": validation, "test": test}
+    curve, _ = run_concurrently(
+        spark,
+        lambda: model.learning_curve(frames, settings.eval_metric, every=1),
+        lambda: store.save(model_name, model),
+    )
+    return curve
+
+
 def forecast_backtest(
     spark: SparkSession, data_dir: str, *, settings: TreeSettings = QUICK_SETTINGS
 ) -> DataFrame:

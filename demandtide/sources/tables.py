@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from demandtide.operators.joins import join_with_nulls
 from demandtide.sources.files import Files
 
 PARTITION = "period"
@@ -172,8 +173,7 @@ class MergeTable(Table):
         """Insert new keys and replace the rows of known ones. Null keys match each other."""
 
         def prefer_changes(stored: DataFrame, changed: DataFrame) -> DataFrame:
-            same_key = [stored[name].eqNullSafe(changed[name]) for name in key]
-            return stored.join(changed, same_key, "left_anti").unionByName(changed)
+            return join_with_nulls(stored, changed, key, "left_anti").unionByName(changed)
 
         self.merge(changes, prefer_changes, batch)
 

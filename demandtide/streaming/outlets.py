@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandtide.functions.dates import year_month
-from demandtide.operators.requests import split_by_status
+from demandtide.operators.quality import split_by_status
 from demandtide.plans import loads
 from demandtide.runtime import cached, run_concurrently
 from demandtide.sources.inputs import Inputs

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandtide.operators import sales
-from demandtide.operators.spread import salted_lookup
+from demandtide.operators.joins import join_with_nulls, salted_lookup
 from demandtide.operators.weekday import weekday_report
 from demandtide.plans.upserts import live_report_table, months_of, within_months
 from demandtide.runtime import checkpointed
@@ -109,8 +109,7 @@ def stream_line_append(spark: SparkSession, data_dir: str, output_dir: str | Non
         unseen = lines.distinct()
         if batch:
             seen = table.read(table.partitions_of(lines), before=batch)
-            same_line = [unseen[name].eqNullSafe(seen[name]) for name in seen.columns]
-            unseen = unseen.join(seen, same_line, "left_anti")
+            unseen = join_with_nulls(unseen, seen, seen.columns, "left_anti")
         table.append(unseen, batch)
 
     lines = Inputs(spark, data_dir).stream("order_lines").withColumn("entry_date", F.to_date("line_ts"))

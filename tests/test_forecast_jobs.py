@@ -9,7 +9,8 @@ import pytest
 from demandtide.catalog import sql_statements
 from demandtide.models.calendar_trees import CalendarModel
 from demandtide.models.settings import read_settings
-from demandtide.plans import forecasts, tuning
+from demandtide.models.trees import TreeRegressor
+from demandtide.plans import charts, forecasts, tuning
 from demandtide.sources import csv_files
 from demandtide.sources.model_store import ModelStore
 from demandtide.sources.warehouse import Warehouse
@@ -70,6 +71,15 @@ def test_sales_forecast_leaves_its_tables_views_model_and_export(spark, odd_dir,
     assert accuracy.regr_r2 == pytest.approx(scored.prediction.corr(scored.actual) ** 2)
 
 
+def test_the_chart_lays_predictions_over_the_held_out_days_only(spark, sample_dir):
+    totals = daily_totals(sample_dir)
+    chart = frame(charts.daily_forecast_chart(spark, sample_dir)).sort_values("order_date")
+    assert list(chart.order_date) == list(totals.order_date) and list(chart.quantity) == list(totals.quantity)
+    train, test = split(chart)
+    assert train.prediction.isna().all() and (set(train.split), set(test.split)) == ({"train"}, {"test"})
+    assert rmse(test.prediction, test.quantity) <= 1.1 * baseline_rmse(*split(totals))
+
+
 def test_outlet_models_keep_up_with_the_seasonal_mean(spark, sample_dir, output_dir):
     days = with_calendar(frame(forecasts.outlet_csv_forecast(spark, sample_dir, output_dir)))
     train, test = split(days)
@@ -172,6 +182,16 @@ def test_learning_curve_stops_on_validation_and_keeps_the_best_model(spark, requ
     assert curve.test_mae[best] == pytest.approx((scored.prediction - scored.y).abs().mean())
 
 
+def test_store_curve_ends_at_the_best_validation_round(spark, sample_dir, output_dir):
+    points = frame(tuning.store_learning_curve(spark, sample_dir, output_dir))
+    curve = points.pivot(index="round_no", columns="frame", values="loss")
+    saved = ModelStore(Warehouse(spark, output_dir)).load("store_regressor", TreeRegressor)
+    assert curve.validation.idxmin() == len(curve) == saved.trees.getNumTrees
+    train, validation = split(split(daily_totals(sample_dir, "store_id"))[0], "2023-01-01")
+    baseline = seasonal_mean(train, validation, "store_id")
+    assert curve.validation.min() <= 1.1 * (baseline - validation.quantity).abs().mean()
+
+
 def test_backtest_stays_near_the_seasonal_mean_in_every_year(spark, sample_dir):
     days = daily_totals(sample_dir)
     results = tuning.forecast_backtest(spark, sample_dir).collect()
@@ -239,6 +259,8 @@ def test_held_out_days_never_influence_a_model(spark, small_dir, altered_future_
         forecasts.forecast_intervals,
         tuning.forecast_learning_curve,
         tuning.forecast_backtest,
+        tuning.store_learning_curve,
+        charts.daily_forecast_chart,
         stream_sales_scoring,
     ],
 )

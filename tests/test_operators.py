@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandtide.operators import features, metrics, quality, sales, spread, weekday
-from tests.support import frame, tuples
+from tests.support import frame, sql_conf, tuples
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +59,7 @@ def test_one_huge_count_is_expanded_by_many_tasks(spark):
 
 def test_a_mass_of_exact_copies_is_ranked_by_many_tasks(spark):
     copies = spark.range(0, 64_000, numPartitions=32).selectExpr("id div 64000 as key", "id div 64000 as value")
-    flagged = frame(quality.flag_first(copies, ["key"], ["value"]).withColumn("task", F.spark_partition_id()))
+    with sql_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        flagged = frame(quality.flag_first(copies, ["key"], ["value"]).withColumn("task", F.spark_partition_id()))
     assert len(flagged) == 64_000 and flagged.is_first.sum() == 1
     assert flagged.task.value_counts(normalize=True).max() < 0.3
