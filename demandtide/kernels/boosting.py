@@ -1,132 +1,131 @@
-"""Squared-error gradient boosting on the calendar cells of one series.
+"""Squared-error gradient boosting on the calendar cells of a few series at a time.
 
 A *cell* is a (year, month, weekday). Days in one cell have equal features, so their count and sum
 are all that the trees need: the fit is that on the days themselves, from 84 rows per year. Split
 gains and leaf values are the regularised ones of Chen and Guestrin (2016).
+
+Arrays have a row per series and a column per cell, so that one step grows a tree for every series.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 
-MAX_REMEMBERED_NODES = 4096
+CELLS_PER_YEAR = 12 * 7
 
 
-def fit_cells(cells: pa.Table, recipe: SimpleNamespace) -> list[dict]:
-    """The model after its best round, or after each round given ``recipe.keep_history``.
+def fit_cells(series: pa.ListArray, recipe: SimpleNamespace) -> list[list[dict]]:
+    """For each series, its model after the best round, or after each given ``recipe.keep_history``.
 
-    ``cells`` has ``year``, ``slot`` (month × 7 + weekday, both from 0), ``held_out``, ``n_days``
-    and ``total``. The best round is the last, unless there are held-out cells. Then it is the
-    earliest with their lowest squared error, and boosting ends ``recipe.patience`` rounds later.
+    A series lists cells with ``year``, ``slot`` (month × 7 + weekday, both from 0), ``held_out``,
+    ``n_days`` and ``total``. The best round is the last, unless there are held-out cells. Then it
+    is the earliest with their lowest squared error, and boosting ends ``recipe.patience`` rounds later.
     """
-    year, slot, held_out, n_days, total = (
-        cells[name].to_numpy() for name in ("year", "slot", "held_out", "n_days", "total")
-    )
-    years = np.unique(year[~held_out])
-    if not len(years):
-        return []
-    year_cuts = (years[:-1] + years[1:]) / 2
-    cell = np.searchsorted(year_cuts, year, side="right") * 84 + slot
-    features = _grid_features(years, recipe)
-    train_days, train_total, check_days, check_total = (
-        np.bincount(cell[side], values[side], len(years) * 84)
-        for side in (~held_out, held_out)
-        for values in (n_days, total)
-    )
-    check_mean = check_total / np.maximum(check_days, 1)
-    validates = held_out.any()
-
-    kept, best_round, best_loss = {}, 0, np.inf
-    rounds = _boost(list(features.values()), train_days, train_total, recipe)
-    for round_no, (scores, gains) in enumerate(rounds, 1):
-        loss = check_days @ np.square(scores - check_mean) if validates else -round_no
-        if loss < best_loss:
-            best_round, best_loss = round_no, loss
-        if recipe.keep_history:
-            kept[round_no] = scores, gains
-        elif round_no == best_round:
-            kept = {round_no: (scores, gains)}
-        if round_no - best_round >= recipe.patience:
+    year_cuts, ((n_days, total), (check_days, check_total)) = _lay_out(series)
+    splits = _candidate_splits(n_days.shape[1] // CELLS_PER_YEAR, recipe)
+    check_mean, validates = check_total / np.maximum(check_days, 1), check_days.any(axis=1)
+    scores = np.empty_like(total)
+    scores.T[:] = total.sum(axis=1) / n_days.sum(axis=1) if recipe.base_score is None else recipe.base_score
+    gains = np.zeros((len(series), len(splits.names)))
+
+    active = np.arange(len(series))
+    best_round, best_loss = np.zeros(len(series), dtype=int), np.full(len(series), np.inf)
+    kept: list[dict] = [{} for _ in active]
+    for round_no in range(1, recipe.num_round + 1):
+        weight, current = n_days[active], scores[active]
+        leaves, tree_gains = _grow_trees(weight, total[active] - weight * current, splits, recipe)
+        scores[active] = current = current + recipe.eta * leaves
+        gains[active] = current_gains = gains[active] + tree_gains
+        check_error = (check_days[active] * np.square(current - check_mean[active])).sum(axis=1)
+        loss = np.where(validates[active], check_error, -round_no)
+        better = loss < best_loss[active]
+        best_round[active[better]], best_loss[active[better]] = round_no, loss[better]
+        for row in np.flatnonzero(better | recipe.keep_history):
+            place = round_no if recipe.keep_history else "best"
+            kept[active[row]][place] = round_no, current[row], current_gains[row]
+        active = active[round_no - best_round[active] < recipe.patience]
+        if not len(active):
             break
     return [
-        {
-            "round_no": round_no,
-            "is_best": round_no == best_round,
-            "year_cuts": year_cuts,
-            "scores": scores,
-            "gains": list(zip(features, gains)),
-        }
-        for round_no, (scores, gains) in kept.items()
+        [
+            {
+                "round_no": round_no,
+                "is_best": round_no == best,
+                "year_cuts": cuts,
+                "scores": cell_scores[: (len(cuts) + 1) * CELLS_PER_YEAR],
+                "gains": list(zip(splits.names, feature_gains)),
+            }
+            for round_no, cell_scores, feature_gains in rounds.values()
+        ]
+        for rounds, cuts, best in zip(kept, year_cuts, best_round)
     ]
 
 
-def _grid_features(years: np.ndarray, recipe: SimpleNamespace) -> dict[str, np.ndarray]:
-    """The features of all cells of the training years, including cells without any day."""
-    grid = np.meshgrid(years, np.arange(1, 13), recipe.weekday_numbers, indexing="ij")
+def _lay_out(series: pa.ListArray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The midpoints of each series' training years, and sums by [held out, days or total, series, cell]."""
+    fields = ("year", "slot", "held_out", "n_days", "total")
+    lists = [[np.asarray(cells.values.field(name)) for name in fields] for cells in series]
+    years = [np.unique(year[~held_out]) for year, _, held_out, _, _ in lists]
+    year_cuts = [(own[:-1] + own[1:]) / 2 for own in years]
+    sums = np.zeros((2, 2, len(series), max(map(len, years)) * CELLS_PER_YEAR))
+    for row, (year, slot, held_out, *values) in enumerate(lists):
+        cell = np.searchsorted(year_cuts[row], year, side="right") * CELLS_PER_YEAR + slot
+        for kind, value in enumerate(values):
+            np.add.at(sums, (held_out.astype(int), kind, row, cell), value)
+    return year_cuts, sums
+
+
+def _candidate_splits(n_years: int, recipe: SimpleNamespace) -> SimpleNamespace:
+    """Every cut of every feature, as the cells that it sends right. Cut 0 sends none: it is no split."""
+    grid = np.meshgrid(np.arange(n_years), np.arange(1, 13), recipe.weekday_numbers, indexing="ij")
     year, month, weekday = (axis.ravel() for axis in grid)
     features = {"weekday": weekday, "quarter": (month + 2) // 3, "month": month, "year": year}
     if recipe.encoding == "cyclical":
         for name, period in (("weekday", 7), ("month", 12)):
             turn = 2 * np.pi * features.pop(name) / period
             # Rounded, or a tree could split two equal sines on their floating-point noise.
-            features[f"{name}_sin"] = np.sin(turn).round(12)
-            features[f"{name}_cos"] = np.cos(turn).round(12)
-    return features
-
-
-def _boost(
-    features: list[np.ndarray], n_days: np.ndarray, total: np.ndarray, recipe: SimpleNamespace
-) -> Iterator[tuple[np.ndarray, list[float]]]:
-    """After each tree, yield every cell's score and each feature's summed split gain."""
-    cuts = [(index, cut) for index, values in enumerate(features) for cut in np.unique(values)[:-1]]
-    below = np.array([features[index] <= cut for index, cut in cuts])
-    nodes: dict[tuple[int, ...], SimpleNamespace] = {}
-
-    def describe(inside: np.ndarray) -> SimpleNamespace:
-        """All about a node that doesn't depend on the residuals, and so serves many trees."""
-        members = np.flatnonzero(inside & (n_days > 0))
-        sides = np.stack([below[:, members], ~below[:, members]])
-        weights = sides @ n_days[members]
-        allowed = np.flatnonzero(weights.min(axis=0) >= max(recipe.min_child_weight, 1))
-        return SimpleNamespace(
-            members=members,
-            splits=allowed.tolist(),
-            sides=sides[:, allowed].reshape(-1, len(members)).astype(float),
-            shrinkage=1 / (weights[:, allowed].ravel() + recipe.l2_penalty),
-        )
-
-    def grow(path: tuple[int, ...], inside: np.ndarray, value: float, worth: float) -> None:
-        """Split the node at ``path`` further, or make it a leaf of ``value``."""
-        if len(path) < recipe.max_depth:
-            node = nodes.get(path) or nodes.setdefault(path, describe(inside))
-            if n_splits := len(node.splits):
-                sums = node.sides @ residual[node.members]
-                values = sums * node.shrinkage
-                worths = sums * values
-                left = int((worths[:n_splits] + worths[n_splits:]).argmax())
-                right, split = left + n_splits, node.splits[left]
-                gain = worths.item(left) + worths.item(right) - worth
-                if gain > recipe.gamma + worth * 1e-12:
-                    gains[cuts[split][0]] += gain
-                    on_left = inside & below[split]
-                    grow((*path, split), on_left, values.item(left), worths.item(left))
-                    grow((*path, ~split), inside ^ on_left, values.item(right), worths.item(right))
-                    return
-        leaves[inside] = value
-
-    start = total.sum() / n_days.sum() if recipe.base_score is None else recipe.base_score
-    scores, leaves = np.full(len(n_days), float(start)), np.empty(len(n_days))
-    everything, root_weight = np.ones(len(n_days), dtype=bool), n_days.sum() + recipe.l2_penalty
-    gains = [0.0] * len(features)
-    for _ in range(recipe.num_round):
-        if len(nodes) > MAX_REMEMBERED_NODES:
-            nodes.clear()
-        residual = total - n_days * scores
-        root_sum = float(residual.sum())
-        grow((), everything, root_sum / root_weight, root_sum**2 / root_weight)
-        scores = scores + recipe.eta * leaves
-        yield scores, gains.copy()
+            features[f"{name}_sin"], features[f"{name}_cos"] = np.round([np.sin(turn), np.cos(turn)], 12)
+    cuts = [(0, year < 0)]
+    for index, values in enumerate(features.values()):
+        cuts += [(index, values > cut) for cut in np.unique(values)[:-1]]
+    feature, goes_right = map(np.array, zip(*cuts))
+    return SimpleNamespace(
+        names=list(features),
+        feature=feature,
+        goes_right=goes_right.astype(int),
+        goes_left=np.ascontiguousarray(~goes_right.T, dtype=float),
+        # Of cuts whose gains differ only by rounding, the first wins.
+        preference=1 - 1e-14 * np.arange(len(cuts)),
+    )
+
+
+def _grow_trees(
+    weight: np.ndarray, residual: np.ndarray, splits: SimpleNamespace, recipe: SimpleNamespace
+) -> tuple[np.ndarray, np.ndarray]:
+    """One tree per series, level by level: each cell's leaf value and each feature's split gain."""
+    n_series, n_cells = weight.shape
+    gains = np.zeros((n_series, len(splits.names)))
+    cell, owner = np.arange(n_cells), np.arange(n_series)
+    node = owner.repeat(n_cells).reshape(weight.shape)
+    for _ in range(recipe.max_depth):
+        by_node, at = np.zeros((2, len(owner) * n_cells)), node * n_cells + cell
+        by_node[0][at], by_node[1][at] = residual, weight
+        left = by_node.reshape(2, -1, n_cells) @ splits.goes_left
+        sides = np.array([left, left[:, :, :1] - left])
+        sums, weights = sides[:, 0], sides[:, 1]
+        worth = (np.square(sums) / np.maximum(weights + recipe.l2_penalty, 1)).sum(axis=0)
+        gain = worth * splits.preference - worth[:, :1]
+        gain *= (gain > recipe.gamma) & (weights.min(axis=0) >= max(recipe.min_child_weight, 1))
+        best = gain.argmax(axis=1)
+        if not best.any():
+            break
+        np.add.at(gains, (owner, splits.feature[best]), gain.max(axis=1))
+        n_children = 1 + (best > 0)
+        node = (n_children.cumsum() - n_children).take(node) + splits.goes_right[best].take(at)
+        owner = owner.repeat(n_children)
+
+    leaf_residual, leaf_weight = (np.bincount(node.ravel(), sums.ravel()) for sums in (residual, weight))
+    return (leaf_residual / (leaf_weight + recipe.l2_penalty)).take(node), gains

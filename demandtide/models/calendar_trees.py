@@ -5,10 +5,12 @@ size of the sales tables, and spreads the series over the cluster. That is what
 trees for each of many series affordable: MLlib would start several cluster-wide jobs per tree.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from types import SimpleNamespace
-from typing import Any, Self
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +26,9 @@ from demandtide.runtime import checkpointed, shuffle_partitions
 
 ENCODINGS = ("plain", "cyclical")
 
+# Fitting this many series together shares NumPy's call overhead and still fits the processor's cache.
+SERIES_AT_ONCE = 32
+
 _FIT_SCHEMA = (
     "round_no int, is_best boolean, year_cuts array<double>, scores array<double>, "
     "gains array<struct<feature: string, gain: double>>"
@@ -67,7 +72,7 @@ class CalendarModel:
         by: Sequence[str] = (),
         validation: DataFrame | None = None,
         keep_history: bool = False,
-    ) -> Self:
+    ) -> CalendarModel:
         """Train on ``quantity`` by ``order_date``; a mapping gives each series its own recipe.
 
         With ``validation`` days, boosting stops early on their squared error and keeps its best
@@ -84,9 +89,14 @@ class CalendarModel:
         if by:
             # Cells are few but slow to fit, so don't let Spark merge partitions by their size.
             cells = cells.repartition(shuffle_partitions(train.sparkSession), *by)
+        series = (
+            cells.groupBy(*by)
+            .agg(F.expr("collect_list(struct(year, slot, held_out, n_days, total)) as cells"))
+            .where("array_contains(cells.held_out, false)")
+        )
         schema = StructType([*train.select(*by).schema.toNullable(), *StructType.fromDDL(_FIT_SCHEMA)])
-        fit_series = _series_fitter(recipe, tuple(by), keep_history, to_arrow_schema(schema))
-        return cls(tuple(by), checkpointed(cells.groupBy(*by).applyInArrow(fit_series, schema)))
+        fit_series = _series_fitter(recipe, keep_history, to_arrow_schema(schema))
+        return cls(tuple(by), checkpointed(series.mapInArrow(fit_series, schema)))
 
     def score(self, rows: DataFrame, day: str = "order_date") -> DataFrame:
         """Add the ``prediction`` for each row's ``day``; null for a series without a model."""
@@ -120,7 +130,7 @@ class CalendarModel:
         return {"by": self.by, "schema": self.fits.schema.jsonValue()}
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str, details: dict[str, Any]) -> Self:
+    def read(cls, spark: SparkSession, folder: str, details: dict[str, Any]) -> CalendarModel:
         schema = StructType.fromJson(details["schema"])
         return cls(tuple(details["by"]), spark.read.schema(schema).parquet(f"{folder}/fits"))
 
@@ -137,8 +147,8 @@ class CalendarModel:
 
 
 def _series_fitter(
-    recipe: Recipe | Mapping[tuple, Recipe], by: tuple[str, ...], keep_history: bool, schema: pa.Schema
-) -> Callable[[pa.Table], pa.Table]:
+    recipe: Recipe | Mapping[tuple, Recipe], keep_history: bool, schema: pa.Schema
+) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The function for the tasks. It holds plain values only, so executors needn't import the library."""
 
     def flatten(one: Recipe) -> SimpleNamespace:
@@ -152,11 +162,16 @@ def _series_fitter(
 
     shared = flatten(recipe) if isinstance(recipe, Recipe) else None
     own = {} if shared else {key: flatten(one) for key, one in recipe.items()}
-
-    def fit_series(cells: pa.Table) -> pa.Table:
-        key = {name: cells[name][0].as_py() for name in by}
-        fits = fit_cells(cells, shared or own[tuple(key.values())])
-        return pa.Table.from_pylist([key | fit for fit in fits], schema)
+    at_once = SERIES_AT_ONCE if shared else 1
+
+    def fit_series(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), at_once):
+                some = batch.slice(start, at_once)
+                keys = some.drop_columns("cells").to_pylist()
+                fits = fit_cells(some["cells"], shared or own[tuple(keys[0].values())])
+                rows = [key | fit for key, kept in zip(keys, fits, strict=True) for fit in kept]
+                yield pa.RecordBatch.from_pylist(rows, schema)
 
     return fit_series
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from demandtide.models.settings import TreeSettings
 from demandtide.models.trees import TreeRegressor
 from demandtide.operators.features import CALENDAR_FEATURES, calendar_features
-from demandtide.operators.spread import repeat_rows
+from demandtide.operators.spread import each_day
 from demandtide.runtime import checkpointed
 
 POOLED_SETTINGS = TreeSettings(num_round=12, max_depth=4, eta=0.5)
@@ -39,21 +39,15 @@ class PooledModel:
 
     @classmethod
     def fit(
-        cls,
-        daily: DataFrame,
-        key: str,
-        group: str,
-        settings: TreeSettings = POOLED_SETTINGS,
-        zeros_until: date | None = None,
+        cls, daily: DataFrame, key: str, group: str, last_day: date, settings: TreeSettings = POOLED_SETTINGS
     ) -> PooledModel:
-        """Train on daily totals whose ``group``, possibly null or the key itself, follows from ``key``.
+        """Train on each series from its first total through ``last_day``, with gaps counting as zero.
 
-        Given ``zeros_until``, each day without a total, from a series' first through that one,
-        counts as zero. Otherwise only the totals count.
+        ``group`` may be null, and must be the same for all totals of one ``key``.
         """
-        levels = checkpointed(_levels(daily, key, group, zeros_until))
-        cells = checkpointed(_cells(daily, levels, key, zeros_until))
-        effects = cells.groupBy("group").agg(_effects("month", 12), _effects("weekday", 7))
+        levels = checkpointed(_levels(daily, key, group, last_day))
+        cells = checkpointed(_cells(daily, levels, key, last_day))
+        effects = checkpointed(cells.groupBy("group").agg(_effects("month", 12), _effects("weekday", 7)))
         examples = _with_effects(cells.join(effects, "group"))
         examples = examples.selectExpr(*_FEATURES, "excess / scale as lift", "scale")
         trees = None if cells.isEmpty() else TreeRegressor.fit(examples, "lift", settings, weight="scale")
@@ -61,9 +55,7 @@ class PooledModel:
 
     def forecast(self, first_day: date, last_day: date) -> DataFrame:
         """The ``prediction`` for every trained series and ``order_date`` of a period."""
-        n_days = F.lit((last_day - first_day).days + 1)
-        days = repeat_rows(self.traits, [self.key], n_days, "offset")
-        days = days.withColumn("order_date", F.date_add(F.lit(first_day), F.col("offset").cast("int")))
+        days = each_day(self.traits, [self.key], F.lit(first_day), F.lit(last_day))
         if self.trees is None:
             return days.selectExpr(self.key, "order_date", "level as prediction")
         lifts = self.trees.score(_with_effects(calendar_features(days)))
@@ -79,9 +71,9 @@ class PooledModel:
         return cls(details["key"], spark.read.parquet(f"{folder}/traits"), trees)
 
 
-def _levels(daily: DataFrame, key: str, group: str, zeros_until: date | None) -> DataFrame:
+def _levels(daily: DataFrame, key: str, group: str, last_day: date) -> DataFrame:
     first_day = F.min("order_date")
-    n_days = F.count("*") if zeros_until is None else F.datediff(F.lit(zeros_until), first_day) + 1
+    n_days = F.datediff(F.lit(last_day), first_day) + 1
     return (
         # Hashing gives the null group a key that joins like any other.
         daily.groupBy(key, F.xxhash64(group).alias("group"))
@@ -94,18 +86,16 @@ def _levels(daily: DataFrame, key: str, group: str, zeros_until: date | None) ->
     )
 
 
-def _cells(daily: DataFrame, levels: DataFrame, key: str, zeros_until: date | None) -> DataFrame:
+def _cells(daily: DataFrame, levels: DataFrame, key: str, last_day: date) -> DataFrame:
     """Per group, size and calendar cell: the units sold in ``excess`` of the levels, and the ``scale``."""
-    days = daily.select(key, "order_date", "quantity").join(levels, key)
-    if zeros_until is not None:
-        # Series that start together are summed before their days are laid out.
-        starts = levels.groupBy("group", "size", "first_day").agg(
-            F.sum("level").alias("level"), F.sum("scale").alias("scale")
-        )
-        on_sale = starts.withColumn("order_date", F.explode(F.sequence("first_day", F.lit(zeros_until))))
-        days = days.drop("level", "scale").unionByName(on_sale, allowMissingColumns=True)
+    sold = daily.select(key, "order_date", "quantity").join(levels.select(key, "group", "size"), key)
+    # Series that start together are summed before their days are laid out.
+    starts = levels.groupBy("group", "size", "first_day").agg(
+        F.sum("level").alias("level"), F.sum("scale").alias("scale")
+    )
+    on_sale = each_day(starts, ["group", "size", "first_day"], F.col("first_day"), F.lit(last_day))
     return (
-        calendar_features(days)
+        calendar_features(sold.unionByName(on_sale, allowMissingColumns=True))
         .groupBy("group", "size", *CALENDAR_FEATURES)
         .agg(F.expr("coalesce(sum(quantity), 0) - sum(level) as excess"), F.sum("scale").alias("scale"))
         .where("scale > 0")

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandtide.functions import seasons
-from demandtide.functions.dates import CYCLE_DAYS, CYCLE_ORIGIN, days_since
+from demandtide.functions.dates import CYCLE_DAYS, days_since
 from demandtide.functions.draws import Draws
 from demandtide.operators.series import fill_gaps
-from demandtide.operators.spread import repeat_rows
+from demandtide.operators.spread import each_day
 
 CURVES = ("standard", "two_harmonic")
 QUANTITY_NOISE = 0.5
@@ -35,14 +35,13 @@ class DemandShape:
 
 def date_spine(spark: SparkSession, years: range) -> DataFrame:
     """Every ``order_date`` of consecutive ``years``, with a ``day_index`` that runs on from 0."""
-    first_day, n_days = _extent(years)
-    return _dated(spark.range(n_days).toDF("day_index"), first_day)
+    return date_spine_for(spark.range(0, 1, numPartitions=1), years).drop("id")
 
 
 def date_spine_for(keys: DataFrame, years: range) -> DataFrame:
     """The :func:`date_spine` once for each row of ``keys``."""
-    first_day, n_days = _extent(years)
-    return _dated(repeat_rows(keys, keys.columns, F.lit(n_days), "day_index"), first_day)
+    ends = (date(years[0], 1, 1), date(years[-1], 12, 31)) if years else (None, None)
+    return each_day(keys, keys.columns, *(F.lit(day).cast("date") for day in ends))
 
 
 def seasonal_factors(spine: DataFrame, shape: DemandShape = DemandShape()) -> DataFrame:
@@ -120,17 +119,3 @@ def fit_shape(orders: DataFrame, by: Sequence[str]) -> DataFrame:
         )
         .where(F.col("n_days") >= CYCLE_DAYS)
     )
-
-
-def _extent(years: range) -> tuple[date, int]:
-    if not years:
-        return CYCLE_ORIGIN, 0
-    first_day = date(years[0], 1, 1)
-    return first_day, (date(years[-1], 12, 31) - first_day).days + 1
-
-
-def _dated(indexed: DataFrame, first_day: date) -> DataFrame:
-    index = F.col("day_index").cast("int")
-    keys = [name for name in indexed.columns if name != "day_index"]
-    day = F.date_add(F.lit(first_day), index)
-    return indexed.select(*keys, day.alias("order_date"), index.alias("day_index"))

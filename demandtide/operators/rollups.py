@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandtide.functions.dates import weekday, year_month
+from demandtide.functions.dates import month_number, month_start, weekday, year_month
+from demandtide.operators.features import calendar_features
 from demandtide.operators.joins import join_with_nulls
 from demandtide.operators.sales import counted_lines, line_totals, with_category
 from demandtide.operators.spread import top_rows
@@ -23,27 +24,38 @@ FREQUENT_ITEMS_TRACKED = 10_000
 def category_rollup(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """Units, distinct orders and distinct clients per category by month, quarter, year and overall.
 
-    An order has one date and one client. Once the lines are summed per order and category, orders
-    can simply be counted, and only one row per client and month enters the distinct count.
+    An order has one date and one client, so once the lines are summed per order and category,
+    orders can simply be counted. A client counts toward a period in the first month in which they
+    bought in it. That makes all three measures additive, and only monthly sums are rolled up.
     """
     categorised = with_category(lines.where("quantity is not null"), products)
     per_client = (
         counted_lines(orders, line_totals(categorised, "order_id", "category"))
-        .groupBy("category", "client_id", F.trunc("order_date", "month").alias("start"))
+        .groupBy("category", "client_id", month_number("order_date").alias("month_no"))
         .agg(F.sum("quantity").alias("quantity"), F.count("*").alias("n_orders"))
-        .selectExpr("*", "year(start) as year", "quarter(start) as quarter", "month(start) as month")
     )
-    levels = ["category", "year", "quarter", "month"]
-    grain = """case when month is not null then 'month' when quarter is not null then 'quarter'
-                    when year is not null then 'year' else 'all' end as grain"""
-    return (
-        per_client.groupingSets([levels[:depth] for depth in range(1, 5)], *levels)
+    previous = F.lag("month_no").over(Window.partitionBy("category", "client_id").orderBy("month_no"))
+    monthly = (
+        per_client.withColumn("previous", previous)
+        .groupBy("category", "month_no")
         .agg(
             F.sum("quantity").alias("quantity"),
             F.sum("n_orders").alias("n_orders"),
-            F.count_distinct("client_id").alias("n_clients"),
+            F.expr("count(client_id) as in_month"),
+            F.expr("count(client_id) filter (where not previous div 3 <=> month_no div 3) as in_quarter"),
+            F.expr("count(client_id) filter (where not previous div 12 <=> month_no div 12) as in_year"),
+            F.expr("count(client_id) filter (where previous is null) as ever"),
         )
-        .selectExpr("category", grain, *levels[1:], "quantity", "n_orders", "n_clients")
+    )
+    periods = """stack(4, 'month', year, quarter, month, in_month,
+                          'quarter', year, quarter, null, in_quarter,
+                          'year', year, null, null, in_year,
+                          'all', null, null, null, ever) as (grain, year, quarter, month, n_clients)"""
+    return (
+        calendar_features(monthly.withColumn("start", month_start("month_no")), "start")
+        .selectExpr("category", periods, "quantity", "n_orders")
+        .groupBy("category", "grain", "year", "quarter", "month")
+        .agg(*(F.sum(name).alias(name) for name in ("quantity", "n_orders", "n_clients")))
     )
 
 

@@ -54,6 +54,13 @@ def repeat_rows(rows: DataFrame, key: Sequence[str], times: Column, name: str) -
     return chunks.withColumn(name, counter).drop("_times", "_from")
 
 
+def each_day(rows: DataFrame, key: Sequence[str], first_day: Column, last_day: Column) -> DataFrame:
+    """Repeat each row for every ``order_date`` of a period, with a ``day_index`` from 0."""
+    days = repeat_rows(rows, key, F.datediff(last_day, first_day) + 1, "_index")
+    index = F.col("_index").cast("int")
+    return days.select(*rows.columns, (first_day + index).alias("order_date"), index.alias("day_index"))
+
+
 def top_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
     """The first ``n`` rows of each group, numbered in ``position``.
 

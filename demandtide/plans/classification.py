@@ -11,6 +11,7 @@ from demandtide.models.settings import TreeSettings, read_settings
 from demandtide.models.trees import TreeClassifier
 from demandtide.models.validation import cross_validate
 from demandtide.plans.history import DEFAULT_SEED
+from demandtide.runtime import use_all_cores
 from demandtide.sources.inputs import CASE_FEATURES, SCHEMAS, Inputs
 from demandtide.sources.model_store import ModelStore
 from demandtide.sources.warehouse import Warehouse
@@ -43,7 +44,8 @@ def case_classifier(
     inputs, store = Inputs(spark, data_dir), ModelStore(Warehouse(spark, output_dir))
     cases = inputs.read("labelled_cases")
     store.save(model_name, TreeClassifier.fit(cases, read_settings(inputs.read("model_settings"), set_name)))
-    return store.load(model_name, TreeClassifier).score(cases).select("case_id", "target", "prediction")
+    scored = store.load(model_name, TreeClassifier).score(use_all_cores(cases, "case_id"))
+    return scored.select("case_id", "target", "prediction")
 
 
 def classifier_smoke_run(

@@ -12,6 +12,7 @@ from demandtide.models.intervals import forecast_with_range
 from demandtide.models.pooled import POOLED_SETTINGS, PooledModel
 from demandtide.models.settings import FORECAST_SETTINGS, QUICK_SETTINGS, TreeSettings, read_settings
 from demandtide.operators import sales
+from demandtide.operators.demand import date_spine_for
 from demandtide.operators.features import DEFAULT_CUTOFF, calendar_features, time_split
 from demandtide.operators.metrics import accuracy, as_cases, target_summary
 from demandtide.operators.quality import split_by_status
@@ -103,7 +104,7 @@ def product_forecast(
     first_day, last_day = date(year, 1, 1), date(year, 12, 31)
     train, test = time_split(checkpointed(sales.product_daily_totals(*inputs.sales())), first_day)
     train = sales.with_category(train, inputs.read("products"))
-    model = PooledModel.fit(train, "product_id", "category", settings, first_day - timedelta(days=1))
+    model = PooledModel.fit(train, "product_id", "category", first_day - timedelta(days=1), settings)
 
     predicted = model.forecast(first_day, last_day).join(test, ["product_id", "order_date"], "left")
     schema = "product_id bigint, case_id date, actual bigint, prediction double"
@@ -121,18 +122,22 @@ def store_next_year_forecast(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    settings: TreeSettings = POOLED_SETTINGS,
+    settings: TreeSettings = QUICK_SETTINGS,
     model_name: str = "store_forecast",
 ) -> DataFrame:
-    """Train on the stores' whole history, save the model, and forecast the coming year with the saved one."""
+    """Train on the stores' whole history, save the model, and forecast the coming year with the saved one.
+
+    The store is the model's first split: each gets its own trees on the calendar features.
+    """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     daily = checkpointed(sales.store_daily_totals(*inputs.sales(), inputs.read("sales_agents")))
-    model = PooledModel.fit(daily, "store_id", "store_id", settings)
+    model, years = run_concurrently(
+        spark, lambda: CalendarModel.fit(daily, Recipe(settings), ["store_id"]), lambda: sales.year_span(daily)
+    )
     store = ModelStore(warehouse)
     store.drop(model_name)
     store.save(model_name, model)
-    last_year = max(sales.year_span(daily), default=date.today().year)
-    return forecast_stores(warehouse, model_name, last_year + 1)
+    return forecast_stores(warehouse, model_name, range(years.stop, years.stop + 1) if years else years)
 
 
 def forecast_intervals(
@@ -155,8 +160,9 @@ def score_days(model: CalendarModel, daily: DataFrame) -> DataFrame:
     return as_cases(model.score(daily.select("order_date", "quantity")))
 
 
-def forecast_stores(warehouse: Warehouse, model_name: str, year: int) -> DataFrame:
+def forecast_stores(warehouse: Warehouse, model_name: str, years: range) -> DataFrame:
     """Replace the ``store_forecast`` table from a saved model. Needs no sales data."""
-    model = ModelStore(warehouse).load(model_name, PooledModel)
-    days = model.forecast(date(year, 1, 1), date(year, 12, 31))
-    return warehouse.table("store_forecast").replace(days.withColumnRenamed("order_date", "forecast_date"))
+    model = ModelStore(warehouse).load(model_name, CalendarModel)
+    days = model.score(date_spine_for(model.fits.select("store_id"), years))
+    forecast = days.selectExpr("store_id", "order_date as forecast_date", "prediction")
+    return warehouse.table("store_forecast").replace(forecast)

@@ -78,6 +78,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def use_all_cores(scan: DataFrame, *key: str) -> DataFrame:
+    """Spread a scan with fewer splits than cores before costly row work; a larger one isn't shuffled."""
+    n_cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(n_cores, *key) if scan.rdd.getNumPartitions() * 2 <= n_cores else scan
+
+
 def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A few rows as a DataFrame. Handing them over as Arrow spares Spark a Python task to read them."""
     struct = StructType.fromDDL(schema)

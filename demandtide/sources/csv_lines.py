@@ -1,6 +1,6 @@
 """Typed rows from the lines of CSV files that outlets send, with a status for every line.
 
-Each parser takes ``export_lines`` rows, from a batch or a stream, and keeps their columns. It adds
+Each parser takes ``export_lines`` rows, of a table or a micro-batch, and keeps their columns. It adds
 the typed fields and ``status``: the first of ``bad_header``, ``bad_fields``, ``bad_date`` and
 ``bad_number`` that applies, or ``ok``. Only ``ok`` lines have values; an empty number is null.
 """
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from demandtide.functions import text
 from demandtide.functions.dates import WEEKDAY_NAMES
+from demandtide.runtime import use_all_cores
 from demandtide.sources.csv_files import PREDICTIONS_HEADER
 
 Fields = Mapping[str, Callable[[Column], Column]]
@@ -65,7 +66,8 @@ def parse_prediction_lines(export_lines: DataFrame) -> DataFrame:
 
 
 def _data_lines(export_lines: DataFrame, layout: str) -> DataFrame:
-    return export_lines.where(F.col("layout") == layout).where("line_no > 1")
+    lines = export_lines.where(F.col("layout") == layout).where("line_no > 1")
+    return use_all_cores(lines, "file_id")
 
 
 def _parse(lines: DataFrame, fields: Fields, found_at: Sequence[Column] | None = None) -> DataFrame:

@@ -140,7 +140,8 @@ def test_store_forecast_fits_the_last_year_and_scores_again_by_name(spark, sampl
     last = last.join(with_calendar(forecast, "forecast_date").groupby(cell).prediction.first(), on=cell)
     assert rmse(last.prediction, last.quantity) <= 1.1 * rmse(last["mean"], last.quantity)
 
-    again = frame(forecasts.forecast_stores(Warehouse(spark, output_dir), "store_forecast", 2025))
+    warehouse = Warehouse(spark, output_dir)
+    again = frame(forecasts.forecast_stores(warehouse, "store_forecast", range(2025, 2026)))
     assert sorted(again.itertuples(index=False)) == sorted(forecast.itertuples(index=False))
 
 
