@@ -22,7 +22,7 @@ from demandtide.functions.dates import WEEKDAY_NUMBERINGS
 from demandtide.kernels.boosting import fit_cells
 from demandtide.models.settings import FORECAST_SETTINGS, TreeSettings
 from demandtide.operators.joins import join_with_nulls
-from demandtide.runtime import checkpointed, shuffle_partitions
+from demandtide.runtime import checkpointed, one_task_per_core
 
 ENCODINGS = ("plain", "cyclical")
 
@@ -87,8 +87,7 @@ class CalendarModel:
             .agg(F.count("*").alias("n_days"), F.sum("quantity").cast("double").alias("total"))
         )
         if by:
-            # Cells are few but slow to fit, so don't let Spark merge partitions by their size.
-            cells = cells.repartition(shuffle_partitions(train.sparkSession), *by)
+            cells = one_task_per_core(cells, *by)
         series = (
             cells.groupBy(*by)
             .agg(F.expr("collect_list(struct(year, slot, held_out, n_days, total)) as cells"))

@@ -1,4 +1,4 @@
-"""Joins for keys that may be null or hot."""
+"""Joins for keys that may be hot or null, and for small batches against large tables."""
 
 from __future__ import annotations
 
@@ -7,7 +7,52 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-JOIN_SALTS = 16
+from demandtide.runtime import is_broadcastable, shuffle_partitions
+
+# Hot keys are spotted in a sample of this share of the rows. A key with fewer rows than the minimum
+# never holds up a job, and any beyond the hottest hundred hold under 1% each.
+HOT_KEY_SAMPLE, HOT_KEY_MIN_ROWS, MAX_HOT_KEYS = 0.001, 50_000, 100
+
+# A stream can't be sampled ahead, so each of its keys is spread over this many tasks.
+STREAM_SALTS = 16
+
+
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The values of ``key``, null included, with more rows than an average shuffle task gets.
+
+    Reads only the key column. The answer affects how work is spread, never a result.
+    """
+    counts = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0).rollup(key)
+    leaders = counts.agg(F.count("*").alias("n"), F.grouping(key).alias("is_total"))
+    total, *leaders = leaders.orderBy(F.desc("is_total"), F.desc("n")).take(MAX_HOT_KEYS + 1) or [None]
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    return [row[0] for row in leaders if row.n > max(total.n / n_tasks, HOT_KEY_MIN_ROWS * HOT_KEY_SAMPLE)]
+
+
+def look_up(
+    facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner", hot: Sequence | None = None
+) -> DataFrame:
+    """An inner or left join to a ``dimension`` that is unique in ``key``, however skewed the facts.
+
+    Spark broadcasts a dimension under the session's size limit. Against a larger one, the facts of
+    each hot key are spread over all tasks and its one dimension row is copied to each. Adaptive
+    skew handling alone isn't enough: it goes by compressed bytes, and so overlooks a mass of copies.
+
+    Pass the ``hot`` keys if they are known, or if ``facts`` is too costly to read an extra time.
+    """
+    if is_broadcastable(dimension):
+        return facts.join(dimension, key, how)
+    if facts.isStreaming:
+        n_salts = F.lit(STREAM_SALTS)
+    elif hot := hot_keys(facts, key) if hot is None else hot:
+        is_hot = F.isnull(key) | F.col(key).isin(*hot)
+        n_salts = F.when(is_hot, shuffle_partitions(facts.sparkSession)).otherwise(1)
+    else:
+        return facts.join(dimension, key, how)
+    # The input split tells even exact copies apart, and is the same when a task is retried.
+    salted = facts.withColumn("_salt", F.spark_partition_id() % n_salts)
+    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
 def join_with_nulls(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
@@ -17,11 +62,13 @@ def join_with_nulls(left: DataFrame, right: DataFrame, key: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def salted_lookup(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """Left-join a dimension that is unique in ``key``, spreading each key over several tasks.
+def within_key_range(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """``table``, less rows that can't match ``batch`` because their ``key`` is outside its range.
 
-    For stateful streams, where adaptive execution is off and nothing else would split a hot key.
+    Ids rise as orders are entered, so the scan skips most files of a large table by their
+    statistics. A small table isn't worth the extra look at the batch.
     """
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), JOIN_SALTS))
-    copies = dimension.withColumn("_salt", F.expr(f"explode(sequence(0, {JOIN_SALTS - 1}))"))
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+    if is_broadcastable(table):
+        return table
+    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
+    return table.where(F.col(key).between(lowest, highest))

@@ -10,6 +10,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandtide.operators.joins import hot_keys, look_up
+
 
 class ConstraintError(ValueError):
     """Rows that were about to be published break a rule of their table."""
@@ -77,12 +79,16 @@ def judge_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> Dat
         .when(F.col("is_first"), "loaded")
         .otherwise("repeated_key")
     )
-    return (
-        flag_first(lines, ["order_id", "product_id"], preference)
-        .join(known_products, "product_id", "left")
-        .join(known_orders, "order_id", "left")
-        .select(*lines.columns, "order_date", outcome.alias("outcome"))
-    )
+    key, huge_orders = ["order_id", "product_id"], hot_keys(lines, "order_id")
+    checked = look_up(lines, known_products, "product_id", "left")
+    if huge_orders:
+        ranked = flag_first(checked, key, preference)
+    else:
+        # One shuffle then serves both the ranking and the join with the orders.
+        place = F.row_number().over(Window.partitionBy(*key).orderBy(*preference))
+        ranked = checked.repartition("order_id").withColumn("is_first", place == 1)
+    dated = look_up(ranked, known_orders, "order_id", "left", huge_orders)
+    return dated.select(*lines.columns, "order_date", outcome.alias("outcome"))
 
 
 def flag_first(rows: DataFrame, key: Sequence[str], preference: Sequence[Column | str]) -> DataFrame:

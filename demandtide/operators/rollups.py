@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from demandtide.functions.dates import month_number, month_start, weekday, year_month
 from demandtide.operators.features import calendar_features
 from demandtide.operators.joins import join_with_nulls
-from demandtide.operators.sales import counted_lines, line_totals, with_category
+from demandtide.operators.sales import line_categories, line_totals, with_category
 from demandtide.operators.spread import top_rows
 
 # 2^14 registers keep a distinct count's standard error under 1%.
@@ -28,9 +28,10 @@ def category_rollup(orders: DataFrame, lines: DataFrame, products: DataFrame) ->
     orders can simply be counted. A client counts toward a period in the first month in which they
     bought in it. That makes all three measures additive, and only monthly sums are rolled up.
     """
-    categorised = with_category(lines.where("quantity is not null"), products)
+    categorised = line_categories(lines.where("quantity is not null"), products)
     per_client = (
-        counted_lines(orders, line_totals(categorised, "order_id", "category"))
+        line_totals(categorised, "order_id", "category")
+        .join(orders.where("order_date is not null"), "order_id")
         .groupBy("category", "client_id", month_number("order_date").alias("month_no"))
         .agg(F.sum("quantity").alias("quantity"), F.count("*").alias("n_orders"))
     )

@@ -11,10 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandtide.operators.joins import look_up
+
 
 def join_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each line beside its order. Adaptive execution splits the partition of a huge order."""
-    return lines.join(orders, "order_id")
+    """Each line beside its order. The lines of a huge order are spread over many tasks."""
+    return look_up(lines, orders, "order_id")
 
 
 def counted_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -32,7 +34,7 @@ def daily_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
     Undated orders form one row, and a day whose lines all lack a quantity shows null.
     """
-    per_order = join_lines(orders, line_totals(lines, "order_id"))
+    per_order = line_totals(lines, "order_id").join(orders, "order_id")
     return per_order.groupBy("order_date").agg(F.sum("quantity").alias("quantity"))
 
 
@@ -40,7 +42,7 @@ def daily_totals(orders: DataFrame, lines: DataFrame, by: Sequence[str] = ()) ->
     """``quantity`` and ``n_lines`` of the counted lines per day and ``by``, columns of the orders."""
     per_order = line_totals(lines.where("quantity is not null"), "order_id")
     return (
-        join_lines(orders.where("order_date is not null"), per_order)
+        per_order.join(orders.where("order_date is not null"), "order_id")
         .groupBy(*by, "order_date")
         .agg(F.sum("quantity").alias("quantity"), F.sum("n_lines").alias("n_lines"))
     )
@@ -72,7 +74,7 @@ def store_daily_totals(orders: DataFrame, lines: DataFrame, agents: DataFrame) -
 
 def with_store(orders: DataFrame, agents: DataFrame) -> DataFrame:
     """Add the ``store_id`` of each order's agent, null where there is none."""
-    return orders.join(agents.select("agent_id", "store_id"), "agent_id", "left")
+    return look_up(orders, agents.select("agent_id", "store_id"), "agent_id", "left")
 
 
 def store_orders(orders: DataFrame, agents: DataFrame) -> DataFrame:
@@ -81,10 +83,18 @@ def store_orders(orders: DataFrame, agents: DataFrame) -> DataFrame:
 
 
 def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
-    """Add each product's ``category``, null for unknown products and those without one."""
+    """Add each product's ``category``, null for unknown products and those without one.
+
+    For rows that are already summed per product and period; raw lines need :func:`line_categories`.
+    """
     return rows.join(products.select("product_id", "category"), "product_id", "left")
 
 
+def line_categories(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """:func:`with_category` for raw lines, of which one product may hold any share."""
+    return look_up(lines, products.select("product_id", "category"), "product_id", "left")
+
+
 def order_years(orders: DataFrame) -> DataFrame:
     """Each ``year`` that has orders, with their number ``n_orders``."""
     dated = orders.where("order_date is not null")

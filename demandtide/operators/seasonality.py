@@ -14,7 +14,7 @@ from demandtide.functions import seasons
 from demandtide.functions.dates import CYCLE_DAYS, CYCLE_ORIGIN, days_since
 from demandtide.functions.numeric import angle
 from demandtide.kernels.fitting import harmonic_coefficients, proportional_factors, smooth_ahead
-from demandtide.runtime import checkpointed, shuffle_partitions
+from demandtide.runtime import checkpointed, one_task_per_core
 
 HARMONIC_TERMS = ("base_level", "trend", "year_sin", "year_cos", "week_sin", "week_cos")
 
@@ -68,12 +68,11 @@ def fit_harmonics(daily: DataFrame, by: Sequence[str]) -> DataFrame:
             F.var_pop("quantity").alias("sold_variance"),
         )
         .where(F.col("n_days") >= CYCLE_DAYS)
-        .repartition(shuffle_partitions(daily.sparkSession), *by)
     )
     # The variation among the selling days, plus that between them and the days of zero.
     variation = "n_sold * (sold_variance + pow(sold_mean, 2) * (n_days - n_sold) / n_days)"
     coefficients = (f"fit[{index}] as {name}" for index, name in enumerate(HARMONIC_TERMS))
-    fitted = sums.withColumn("fit", solve("first_day", "n_days", "moments"))
+    fitted = one_task_per_core(sums, *by).withColumn("fit", solve("first_day", "n_days", "moments"))
     return fitted.selectExpr(*by, "n_days", *coefficients, f"try_divide(fit[6], {variation}) as r2")
 
 

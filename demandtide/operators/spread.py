@@ -21,11 +21,10 @@ def running_total(
     ``order_by`` must be unique. Each range of it is summed by its own task, and only one subtotal
     per range is collected. The ranges come from a sample, so a checkpoint pins them down.
     """
-    n_ranges = shuffle_partitions(rows.sparkSession)
-    ranged = rows.repartitionByRange(n_ranges, *order_by).withColumn("_range", F.spark_partition_id())
-    ranged = checkpointed(ranged)
+    ranged = checkpointed(rows.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id()))
     subtotals = dict(ranged.groupBy("_range").agg(F.sum(weight)).collect())
-    offsets = list(accumulate((subtotals.get(index) or 0 for index in range(n_ranges)), initial=0))
+    in_order = (subtotals.get(index) or 0 for index in range(max(subtotals, default=0) + 1))
+    offsets = list(accumulate(in_order, initial=0))
     before_range = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[_range]")
     so_far = Window.partitionBy("_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
     totalled = ranged.withColumn(name, before_range + F.sum(weight).over(so_far))

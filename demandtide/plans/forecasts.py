@@ -17,7 +17,7 @@ from demandtide.operators.features import DEFAULT_CUTOFF, calendar_features, tim
 from demandtide.operators.metrics import accuracy, as_cases, target_summary
 from demandtide.operators.quality import split_by_status
 from demandtide.plans.loads import current_outlet_days, judge_daily_lines
-from demandtide.plans.reports import DAILY_SCHEMA
+from demandtide.plans.reports import publish_daily_sales
 from demandtide.runtime import checkpointed, run_concurrently
 from demandtide.sources.csv_files import export_predictions
 from demandtide.sources.inputs import Inputs
@@ -43,7 +43,7 @@ def sales_forecast(
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     daily, settings = run_concurrently(
         spark,
-        lambda: warehouse.table("daily_sales", DAILY_SCHEMA).replace(sales.daily_totals(*inputs.sales())),
+        lambda: publish_daily_sales(warehouse, *inputs.sales()).dropna(),
         lambda: read_settings(inputs.read("model_settings"), set_name, FORECAST_SETTINGS),
     )
     train, test = time_split(calendar_features(daily), cutoff)
@@ -132,7 +132,9 @@ def store_next_year_forecast(
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     daily = checkpointed(sales.store_daily_totals(*inputs.sales(), inputs.read("sales_agents")))
     model, years = run_concurrently(
-        spark, lambda: CalendarModel.fit(daily, Recipe(settings), ["store_id"]), lambda: sales.year_span(daily)
+        spark,
+        lambda: CalendarModel.fit(daily, Recipe(settings), ["store_id"]),
+        lambda: sales.year_span(daily),
     )
     store = ModelStore(warehouse)
     store.drop(model_name)

@@ -16,8 +16,7 @@ DAILY_SCHEMA = "order_date date, quantity bigint"
 
 def daily_sales_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild ``daily_sales``, the units sold per purchase day, on which reports and forecasts rest."""
-    daily = sales.daily_sales(*Inputs(spark, data_dir).sales())
-    stored = Warehouse(spark, output_dir).table("daily_sales", DAILY_SCHEMA).replace(daily)
+    stored = publish_daily_sales(Warehouse(spark, output_dir), *Inputs(spark, data_dir).sales())
     return stored.orderBy(stored.order_date.asc_nulls_last())
 
 
@@ -88,6 +87,11 @@ def approx_frequent_products(spark: SparkSession, data_dir: str, *, min_share: f
     return frequent.withColumnsRenamed({"n_rows": "n_lines", "group_rows": "year_lines"})
 
 
+def publish_daily_sales(warehouse: Warehouse, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Replace the stored daily series and read it back."""
+    return warehouse.table("daily_sales", DAILY_SCHEMA).replace(sales.daily_sales(orders, lines))
+
+
 def publish_report(warehouse: Warehouse, report: DataFrame) -> DataFrame:
     """Replace the stored report, unless a month is missing or repeated, and read it back."""
     report = checkpointed(report)

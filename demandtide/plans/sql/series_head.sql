@@ -5,6 +5,10 @@ with daily as (
     where quantity is not null and order_date is not null
     group by all
 )
-select product_id, row_number() over (partition by product_id order by order_date)::int as position, order_date, quantity
+select
+    product_id,
+    row_number() over (partition by product_id order by order_date)::int as position,
+    order_date,
+    quantity
 from daily
 qualify position <= 5

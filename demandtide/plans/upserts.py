@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from demandtide.functions.dates import year_month
 from demandtide.operators import sales
+from demandtide.operators.joins import within_key_range
 from demandtide.operators.weekday import REPORT_SCHEMA, weekday_report
 from demandtide.runtime import checkpointed, run_concurrently
 from demandtide.sources.inputs import Inputs
@@ -47,13 +48,14 @@ def weekday_report_upsert(
     orders, lines = Inputs(spark, data_dir).sales()
     table = live_report_table(Warehouse(spark, output_dir))
     is_new = _entered_since(new_since)
-    new_sales = sales.counted_lines(orders, lines.where(is_new))
+    new_sales = sales.daily_totals(orders, lines.where(is_new))
     months, _ = run_concurrently(
         spark,
         lambda: checkpointed(months_of(new_sales)),
         lambda: table.replace(weekday_report(sales.weighted_daily_totals(orders, lines.where(~is_new)))),
     )
-    touched = sales.weighted_daily_totals(within_months(orders, months), lines)
+    touched_orders = within_months(orders, months)
+    touched = sales.weighted_daily_totals(touched_orders, within_key_range(lines, touched_orders, "order_id"))
     table.upsert(weekday_report(touched), ["year_month"])
     refreshed = months.select(year_month("month").alias("year_month"), F.lit(True).alias("refreshed"))
     return table.read().join(refreshed, "year_month", "left").fillna({"refreshed": False})
@@ -78,7 +80,8 @@ def load_product_sales(table: MergeTable, orders: DataFrame, lines: DataFrame, l
             )
         )
 
-    totals = sales.line_totals(sales.counted_lines(orders, lines), "product_id", "order_date")
+    sold = sales.counted_lines(within_key_range(orders, lines, "order_id"), lines)
+    totals = sales.line_totals(sold, "product_id", "order_date")
     table.merge(totals.withColumns({"first_load": F.lit(load), "last_load": F.lit(load)}), add, load)
 
 

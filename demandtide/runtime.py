@@ -29,6 +29,7 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for each Column operation makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -48,6 +49,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def is_broadcastable(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
 
@@ -78,10 +85,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def one_task_per_core(rows: DataFrame, *key: str) -> DataFrame:
+    """Partition rows that are few but slow to process, which Spark would merge because of their size."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
+
+
 def use_all_cores(scan: DataFrame, *key: str) -> DataFrame:
-    """Spread a scan with fewer splits than cores before costly row work; a larger one isn't shuffled."""
+    """Spread a scan that leaves most cores idle before costly row work; a larger one isn't shuffled."""
     n_cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(n_cores, *key) if scan.rdd.getNumPartitions() * 2 <= n_cores else scan
+    return one_task_per_core(scan, *key) if scan.rdd.getNumPartitions() * 2 <= n_cores else scan
 
 
 def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
@@ -93,9 +105,10 @@ def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the several actions of a block; lost partitions are recomputed."""
+    """Compute ``rows`` once for the concurrent actions of a block; lost partitions are recomputed."""
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from demandtide.functions import text
 from demandtide.functions.dates import WEEKDAY_NAMES
+from demandtide.operators.joins import look_up
 from demandtide.runtime import use_all_cores
 from demandtide.sources.csv_files import PREDICTIONS_HEADER
 
@@ -60,7 +61,7 @@ def parse_prediction_lines(export_lines: DataFrame) -> DataFrame:
         .where(F.sort_array("names") == F.lit(sorted(PREDICTIONS_HEADER)))
         .select("file_id", F.array(*positions).alias("positions"))
     )
-    lines = _data_lines(export_lines, "predictions").join(good_headers, "file_id", "left")
+    lines = look_up(_data_lines(export_lines, "predictions"), good_headers, "file_id", "left")
     found_at = [lines.positions[index] for index in range(len(PREDICTION_FIELDS))]
     return _parse(lines, PREDICTION_FIELDS, found_at).drop("positions")
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from demandtide.models.calendar_trees import CalendarModel, Recipe
 from demandtide.models.settings import FORECAST_SETTINGS, TreeSettings
 from demandtide.operators.features import DEFAULT_CUTOFF, time_split
+from demandtide.operators.joins import within_key_range
 from demandtide.operators.metrics import error_sums, usable_scores
 from demandtide.operators.sales import daily_totals
 from demandtide.plans.forecasts import score_days
@@ -50,7 +51,8 @@ def stream_sales_scoring(
         return days.agg(F.sum("actual").alias("actual"), F.max("prediction").alias("prediction"))
 
     def score(lines: DataFrame, batch: int) -> None:
-        table.merge(score_days(model, daily_totals(live_orders, lines)), add_actuals, batch)
+        additions = daily_totals(within_key_range(live_orders, lines, "order_id"), lines)
+        table.merge(score_days(model, additions), add_actuals, batch)
 
     catch_up(inputs.stream("order_lines").select("order_id", "quantity"), warehouse, "sales_scoring", score)
     return table.read()

@@ -13,6 +13,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandtide.operators.joins import within_key_range
 from demandtide.operators.sales import line_totals
 from demandtide.runtime import cached
 from demandtide.sources.inputs import Inputs
@@ -47,9 +48,10 @@ class OrderMatcher:
     def matching(self, events: DataFrame, batch: int) -> Iterator[tuple[DataFrame, DataFrame]]:
         """For a batch of :func:`order_events`: its new orders, and the newly matched lines."""
         new_orders = self.orders.append(events.where("is_order"), batch)
-        known = self.orders.read(before=batch + 1).withColumn("is_known", F.lit(True))
         released = self._waiting.read(before=batch).join(new_orders, "order_id")
-        new_lines = line_totals(events.where("not is_order"), *self._grain)
-        with cached(new_lines.join(known, "order_id", "left")) as looked_up:
+        new_lines = events.where("not is_order")
+        known = within_key_range(self.orders.read(before=batch + 1), new_lines, "order_id")
+        known = known.withColumn("is_known", F.lit(True))
+        with cached(line_totals(new_lines, *self._grain).join(known, "order_id", "left")) as looked_up:
             self._waiting.append(looked_up.where("is_known is null"), batch)
             yield new_orders, looked_up.where("is_known").drop("is_known").unionByName(released)

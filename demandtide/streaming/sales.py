@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandtide.operators import sales
-from demandtide.operators.joins import join_with_nulls, salted_lookup
+from demandtide.operators.joins import join_with_nulls, within_key_range
 from demandtide.operators.weekday import weekday_report
 from demandtide.plans.upserts import live_report_table, months_of, within_months
 from demandtide.runtime import checkpointed
@@ -21,12 +21,13 @@ TIMELY_DAYS = 7
 def stream_daily_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep ``store_daily_sales`` current as lines arrive; orders without a store go under a null one."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    orders = sales.with_store(inputs.read("shop_orders"), inputs.read("sales_agents"))
+    orders, agents = inputs.read("shop_orders"), inputs.read("sales_agents")
     schema = "store_id bigint, order_date date, quantity bigint, n_lines bigint"
     table = warehouse.merge_table("store_daily_sales", schema, F.year("order_date"))
 
     def add(lines: DataFrame, batch: int) -> None:
-        table.accumulate(sales.daily_totals(orders, lines, ["store_id"]), ["store_id", "order_date"], batch)
+        placed = sales.with_store(within_key_range(orders, lines, "order_id"), agents)
+        table.accumulate(sales.daily_totals(placed, lines, ["store_id"]), ["store_id", "order_date"], batch)
 
     catch_up(inputs.stream("order_lines").select("order_id", "quantity"), warehouse, "daily_sales", add)
     return table.read()
@@ -99,7 +100,7 @@ def stream_line_append(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Append each distinct line to ``distinct_lines`` once, and count the table by day of entry.
 
     A copy may come at any later time, so the table itself is the memory of what has been seen. A
-    batch is compared only with the partitions in which its own lines belong.
+    batch is compared only with the stored lines of its own partitions and range of order ids.
     """
     warehouse = Warehouse(spark, output_dir)
     schema = SCHEMAS["order_lines"] + ", entry_date date"
@@ -108,7 +109,7 @@ def stream_line_append(spark: SparkSession, data_dir: str, output_dir: str | Non
     def append_unseen(lines: DataFrame, batch: int) -> None:
         unseen = lines.distinct()
         if batch:
-            seen = table.read(table.partitions_of(lines), before=batch)
+            seen = within_key_range(table.read(table.partitions_of(lines), before=batch), lines, "order_id")
             unseen = join_with_nulls(unseen, seen, seen.columns, "left_anti")
         table.append(unseen, batch)
 
@@ -126,17 +127,22 @@ def stream_line_append(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def stream_rolling_week(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep ``rolling_week_sales`` current: each category's sales in every seven days of entry time.
+    """Follow each category's sales in every seven days of entry time, which evens out the weekday cycle.
 
-    A full week evens out the weekday cycle. The state holds one row per category and day.
+    The stream keeps the table ``category_entry_days`` current. Its days, rather than the lines, are
+    then counted into their seven periods.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    schema = "category string, first_day date, quantity bigint, n_lines bigint"
-    table = warehouse.merge_table("rolling_week_sales", schema, F.year("first_day"))
+    schema = "category string, entry_date date, quantity bigint, n_lines bigint"
+    table = warehouse.merge_table("category_entry_days", schema, F.year("entry_date"))
     lines = inputs.stream("order_lines").where("quantity is not null and line_ts is not null")
-    categorised = salted_lookup(lines, inputs.read("products").select("product_id", "category"), "product_id")
-    first_days = F.expr("explode(sequence(date(line_ts) - 6, date(line_ts)))")
-    key = ["category", "first_day"]
-    weeks = sales.line_totals(categorised.withColumn("first_day", first_days), *key)
-    catch_up(weeks, warehouse, "rolling_week", lambda changed, _: table.upsert(changed, key))
-    return table.read()
+    lines = lines.selectExpr("product_id", "date(line_ts) as entry_date", "quantity")
+    key = ["category", "entry_date"]
+    days = sales.line_totals(sales.line_categories(lines, inputs.read("products")), *key)
+    catch_up(days, warehouse, "rolling_week", lambda changed, _: table.upsert(changed, key))
+    return (
+        table.read()
+        .withColumn("first_day", F.expr("explode(sequence(entry_date - 6, entry_date))"))
+        .groupBy("category", "first_day")
+        .agg(F.sum("quantity").alias("quantity"), F.sum("n_lines").alias("n_lines"))
+    )

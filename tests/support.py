@@ -23,6 +23,13 @@ ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 
+# Without broadcasts and with many partitions, small tables get the plans that large tables would.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.files.maxPartitionBytes": "1k",
+}
+
 
 class SimulatedStop(Exception):
     """Stands for a job being killed at this point."""

@@ -127,7 +127,9 @@ def test_no_orders_give_no_plan(spark, five_products_dir):
     assert history.store_demand_plan(spark, five_products_dir).isEmpty()
 
 
-@pytest.mark.parametrize(("refill", "expected"), [(False, {102: 2, 104: 2, 106: 1}), (True, dict.fromkeys(range(102, 110, 2), 2))])
+@pytest.mark.parametrize(
+    ("refill", "expected"), [(False, {102: 2, 104: 2, 106: 1}), (True, {102: 2, 104: 2, 106: 2, 108: 2})]
+)
 def test_orders_share_or_refill_the_catalogue(spark, refill, expected):
     schema = "order_date date, n_orders long, lines_per_order long, quantity long"
     day = spark.createDataFrame([(date(2020, 1, 1), 4, 2, 7)], schema)

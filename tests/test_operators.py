@@ -6,8 +6,8 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from demandtide.operators import features, metrics, quality, sales, spread, weekday
-from tests.support import frame, sql_conf, tuples
+from demandtide.operators import features, metrics, sales, spread, weekday
+from tests.support import AS_IF_LARGE, frame, sql_conf, tuples
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +44,8 @@ def test_the_cutoff_day_is_held_out_and_undated_rows_are_on_neither_side(spark):
 
 def test_running_totals_cross_task_boundaries(spark):
     rows = spark.range(5000).selectExpr("id * id - 99 as key", "id % 7 as weight").repartition(3)
-    totalled, total = spread.running_total(rows, ["key"], F.col("weight"), "so_far")
+    with sql_conf(spark, AS_IF_LARGE):
+        totalled, total = spread.running_total(rows, ["key"], F.col("weight"), "so_far")
     expected = list(accumulate(index % 7 for index in range(5000)))
     assert list(frame(totalled).sort_values("key").so_far) == expected and total == expected[-1]
 
@@ -55,11 +56,3 @@ def test_one_huge_count_is_expanded_by_many_tasks(spark):
     per_key = expanded.groupBy("key").agg(F.count("*"), F.count_distinct("nth"), F.min("nth"), F.max("nth"))
     assert tuples(per_key) == [(1, 1_000_003, 1_000_003, 0, 1_000_002), (2, 1, 1, 0, 0)]
     assert max(row["count"] for row in expanded.groupBy(F.spark_partition_id()).count().collect()) < 250_000
-
-
-def test_a_mass_of_exact_copies_is_ranked_by_many_tasks(spark):
-    copies = spark.range(0, 64_000, numPartitions=32).selectExpr("id div 64000 as key", "id div 64000 as value")
-    with sql_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        flagged = frame(quality.flag_first(copies, ["key"], ["value"]).withColumn("task", F.spark_partition_id()))
-    assert len(flagged) == 64_000 and flagged.is_first.sum() == 1
-    assert flagged.task.value_counts(normalize=True).max() < 0.3

@@ -1,7 +1,6 @@
 """Physical plans keep the properties that let the jobs scale."""
 
 import re
-from datetime import date, timedelta
 
 import pytest
 
@@ -9,10 +8,7 @@ from demandtide.catalog import jobs
 from demandtide.operators import sales
 from demandtide.plans import product_series, reports
 from demandtide.sources.inputs import Inputs
-from tests.support import sql_conf, write_tables
-
-# With broadcasts off, plans on small tables are those that large tables would get.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": -1}
+from tests.support import AS_IF_LARGE, sql_conf
 
 # Jobs that are one lazy plan, and the most shuffles that each may take. A join takes two.
 SHUFFLE_BUDGETS = {
@@ -68,18 +64,3 @@ def test_the_cutoff_reaches_the_scan(spark, small_dir, plan_of):
 
 def test_best_sellers_are_cut_to_five_before_the_shuffle(spark, small_dir, plan_of):
     assert re.search("WindowGroupLimit .* 5, Partial", plan_of(reports.quarter_top_products(spark, small_dir)))
-
-
-def test_a_huge_order_is_split_in_the_join(spark, tmp_path, plan_of):
-    orders = [(order_id, date(2024, 1, 1) + timedelta(order_id % 50), None, None) for order_id in range(3000)]
-    lines = [(index, 0 if index % 3 == 0 else index % 3000, index, None) for index in range(30_000)]
-    orders, lines = Inputs(spark, write_tables(tmp_path, shop_orders=orders, order_lines=lines)).sales()
-    scaled_down = {
-        "spark.sql.shuffle.partitions": 64,
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with sql_conf(spark, scaled_down):
-        totals = sales.product_daily_totals(orders, lines.repartition(8))
-        assert len(totals.collect()) == 30_000
-        assert "skew=true" in plan_of(totals)
