@@ -81,18 +81,16 @@ class CalendarModel:
         days = train.select(*by, "order_date", "quantity", F.lit(False).alias("held_out"))
         if validation is not None:
             days = days.union(validation.select(*by, "order_date", "quantity", F.lit(True)))
-        cells = (
+        series = (
             days.where("order_date is not null and quantity is not null")
             .groupBy(*by, "held_out", F.year("order_date").alias("year"), _slot("order_date").alias("slot"))
             .agg(F.count("*").alias("n_days"), F.sum("quantity").cast("double").alias("total"))
-        )
-        if by:
-            cells = one_task_per_core(cells, *by)
-        series = (
-            cells.groupBy(*by)
+            .groupBy(*by)
             .agg(F.expr("collect_list(struct(year, slot, held_out, n_days, total)) as cells"))
             .where("array_contains(cells.held_out, false)")
         )
+        if by:
+            series = one_task_per_core(series)
         schema = StructType([*train.select(*by).schema.toNullable(), *StructType.fromDDL(_FIT_SCHEMA)])
         fit_series = _series_fitter(recipe, keep_history, to_arrow_schema(schema))
         return cls(tuple(by), checkpointed(series.mapInArrow(fit_series, schema)))

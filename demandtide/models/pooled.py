@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from demandtide.models.settings import TreeSettings
 from demandtide.models.trees import TreeRegressor
 from demandtide.operators.features import CALENDAR_FEATURES, calendar_features
+from demandtide.operators.joins import look_up
 from demandtide.operators.spread import each_day
 from demandtide.runtime import checkpointed
 
-POOLED_SETTINGS = TreeSettings(num_round=12, max_depth=4, eta=0.5)
+# The effects already carry most of the seasons, so a few large steps fit as well as many small ones.
+POOLED_SETTINGS = TreeSettings(num_round=6, max_depth=4, eta=0.7)
 
 _FEATURES = (*CALENDAR_FEATURES, "size", "month_effect", "weekday_effect")
 
@@ -51,7 +53,7 @@ class PooledModel:
         examples = _with_effects(cells.join(effects, "group"))
         examples = examples.selectExpr(*_FEATURES, "excess / scale as lift", "scale")
         trees = None if cells.isEmpty() else TreeRegressor.fit(examples, "lift", settings, weight="scale")
-        return cls(key, levels.join(effects, "group", "left").drop("group", "first_day"), trees)
+        return cls(key, look_up(levels, effects, "group", "left").drop("group", "first_day"), trees)
 
     def forecast(self, first_day: date, last_day: date) -> DataFrame:
         """The ``prediction`` for every trained series and ``order_date`` of a period."""

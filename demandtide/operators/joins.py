@@ -22,11 +22,19 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 
     Reads only the key column. The answer affects how work is spread, never a result.
     """
-    counts = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0).rollup(key)
-    leaders = counts.agg(F.count("*").alias("n"), F.grouping(key).alias("is_total"))
-    total, *leaders = leaders.orderBy(F.desc("is_total"), F.desc("n")).take(MAX_HOT_KEYS + 1) or [None]
-    n_tasks = shuffle_partitions(rows.sparkSession)
-    return [row[0] for row in leaders if row.n > max(total.n / n_tasks, HOT_KEY_MIN_ROWS * HOT_KEY_SAMPLE)]
+    counts = (
+        rows.select(key)
+        .sample(HOT_KEY_SAMPLE, seed=0)
+        .rollup(key)
+        .agg(F.count("*").alias("n"), F.grouping(key).alias("is_total"))
+        .orderBy(F.desc("is_total"), F.desc("n"))
+        .take(1 + MAX_HOT_KEYS)
+    )
+    if not counts:
+        return []
+    total, *leaders = counts
+    fair_share = total.n / shuffle_partitions(rows.sparkSession)
+    return [row[0] for row in leaders if row.n > max(fair_share, HOT_KEY_MIN_ROWS * HOT_KEY_SAMPLE)]
 
 
 def look_up(
@@ -43,16 +51,14 @@ def look_up(
     if is_broadcastable(dimension):
         return facts.join(dimension, key, how)
     if facts.isStreaming:
-        n_salts = F.lit(STREAM_SALTS)
-    elif hot := hot_keys(facts, key) if hot is None else hot:
-        is_hot = F.isnull(key) | F.col(key).isin(*hot)
-        n_salts = F.when(is_hot, shuffle_partitions(facts.sparkSession)).otherwise(1)
-    else:
+        return _salted_join(facts, dimension, key, how, F.lit(STREAM_SALTS))
+    if hot is None:
+        hot = hot_keys(facts, key)
+    if not hot:
         return facts.join(dimension, key, how)
-    # The input split tells even exact copies apart, and is the same when a task is retried.
-    salted = facts.withColumn("_salt", F.spark_partition_id() % n_salts)
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    is_hot = F.isnull(key) | F.col(key).isin(*hot)
+    n_salts = F.when(is_hot, shuffle_partitions(facts.sparkSession)).otherwise(1)
+    return _salted_join(facts, dimension, key, how, n_salts)
 
 
 def join_with_nulls(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
@@ -72,3 +78,10 @@ def within_key_range(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
         return table
     lowest, highest = batch.agg(F.min(key), F.max(key)).first()
     return table.where(F.col(key).between(lowest, highest))
+
+
+def _salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str, n_salts: Column) -> DataFrame:
+    # The input split tells even exact copies apart, and is the same when a task is retried.
+    salted = facts.withColumn("_salt", F.spark_partition_id() % n_salts)
+    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")

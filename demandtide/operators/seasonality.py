@@ -72,7 +72,7 @@ def fit_harmonics(daily: DataFrame, by: Sequence[str]) -> DataFrame:
     # The variation among the selling days, plus that between them and the days of zero.
     variation = "n_sold * (sold_variance + pow(sold_mean, 2) * (n_days - n_sold) / n_days)"
     coefficients = (f"fit[{index}] as {name}" for index, name in enumerate(HARMONIC_TERMS))
-    fitted = one_task_per_core(sums, *by).withColumn("fit", solve("first_day", "n_days", "moments"))
+    fitted = one_task_per_core(sums).withColumn("fit", solve("first_day", "n_days", "moments"))
     return fitted.selectExpr(*by, "n_days", *coefficients, f"try_divide(fit[6], {variation}) as r2")
 
 

@@ -1,4 +1,8 @@
-"""Jobs that prepare the data for the analysts' charts, by way of the CSV files that they are given."""
+"""Jobs that prepare the data for the analysts' charts, from the CSV files that they are given.
+
+A chart is drawn from the exported file rather than from the tables, so that the two always agree. By
+default a job makes a current export first; pass ``export`` to chart a file that already exists.
+"""
 
 from __future__ import annotations
 
@@ -21,13 +25,17 @@ from demandtide.sources.inputs import Inputs
 from demandtide.sources.warehouse import Warehouse
 
 
-def weekday_report_chart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the weekday report and unfold the file into one curve per month along the weekday axis.
+def weekday_report_chart(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, export: str = ""
+) -> DataFrame:
+    """Unfold the exported weekday report into one curve per month along the weekday axis.
 
     ``expected_scale`` is the sinusoid that the curves should resemble, and ``lo`` and ``hi`` span them all.
     """
-    report = weekday_report(sales.weighted_daily_totals(*Inputs(spark, data_dir).sales()))
-    report = csv_files.read_report(spark, csv_files.export_report(Warehouse(spark, output_dir), report))
+    if not export:
+        daily = sales.weighted_daily_totals(*Inputs(spark, data_dir).sales())
+        export = csv_files.export_report(Warehouse(spark, output_dir), weekday_report(daily))
+    report = csv_files.read_report(spark, export)
     span = {name: F.lit(value).cast("double") for name, value in value_range(report).first().asDict().items()}
     return weekday_series(report).withColumns({"expected_scale": weekday_scale(F.col("weekday") - 1), **span})
 
@@ -37,17 +45,18 @@ def daily_forecast_chart(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    export: str = "",
     cutoff: date = DEFAULT_CUTOFF,
     settings: TreeSettings = FORECAST_SETTINGS,
     patience: int = 50,
 ) -> DataFrame:
-    """Export the daily series, forecast it from that file, and lay the exported predictions over it.
+    """Forecast the exported daily series, export the predictions too, and lay them over the whole series.
 
     Boosting stops early on the predicted days, whose errors are reported in ``chart_accuracy``.
     """
     warehouse = Warehouse(spark, output_dir)
-    path = csv_files.export_daily(warehouse, sales.daily_totals(*Inputs(spark, data_dir).sales()))
-    daily = csv_files.read_daily(spark, path)
+    export = export or csv_files.export_daily(warehouse, sales.daily_totals(*Inputs(spark, data_dir).sales()))
+    daily = csv_files.read_daily(spark, export)
     train, test = time_split(daily, cutoff)
     model = CalendarModel.fit(train, Recipe(settings, "mon0", patience=patience), validation=test)
     scored = score_days(model, test)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from demandtide.functions.text import has_short_year
 from demandtide.operators import sales
 from demandtide.operators.weekday import weekday_report
-from demandtide.runtime import run_concurrently
+from demandtide.runtime import run_concurrently, use_all_cores
 from demandtide.sources import csv_files
 from demandtide.sources.inputs import Inputs
 from demandtide.sources.warehouse import Warehouse
@@ -37,7 +37,7 @@ def predictions_csv_export(spark: SparkSession, data_dir: str, output_dir: str |
     fits = F.isnull("case_id") | has_short_year("case_id")
     path, _ = run_concurrently(
         spark,
-        lambda: csv_files.export_forecast_log(warehouse, log.where(fits)),
+        lambda: csv_files.export_forecast_log(warehouse, use_all_cores(log.where(fits), "series_id")),
         lambda: warehouse.table("unexported_predictions").replace(log.where(~fits)),
     )
     return csv_files.read_forecast_log(spark, path)

@@ -86,6 +86,7 @@ def current_outlet_days(days: DataFrame) -> DataFrame:
 
 
 def outlet_daily_table(warehouse: Warehouse, name: str = "outlet_daily_sales") -> MergeTable:
+    """The current value of each outlet's day, with the line that it came from."""
     return warehouse.merge_table(name, OUTLET_DAILY_SCHEMA, F.trunc("order_date", "quarter"))
 
 

@@ -62,6 +62,7 @@ def weekday_report_upsert(
 
 
 def product_sales_table(warehouse: Warehouse) -> MergeTable:
+    """Daily sales per product, with the first and the last load that added to each row."""
     return warehouse.merge_table("product_sales", PRODUCT_SALES_SCHEMA, F.trunc("order_date", "quarter"))
 
 
@@ -86,6 +87,7 @@ def load_product_sales(table: MergeTable, orders: DataFrame, lines: DataFrame, l
 
 
 def live_report_table(warehouse: Warehouse, name: str = "current_weekday_report") -> MergeTable:
+    """A weekday report whose months can be replaced one by one."""
     return warehouse.merge_table(name, REPORT_SCHEMA, F.substring("year_month", 1, 4))
 
 

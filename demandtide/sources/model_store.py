@@ -42,6 +42,7 @@ class ModelStore:
         self._write_record(folder, {"kind": type(model).__name__, "details": model.write(folder)})
 
     def load(self, name: str, kind: type[Model]) -> Model:
+        """The model saved as ``name``. Raises ``LookupError`` if there is none of this ``kind``."""
         folder, record = self._current(name)
         if record.get("kind") != kind.__name__:
             raise LookupError(f"no {kind.__name__} is saved as {name!r} in {self._warehouse.root}")

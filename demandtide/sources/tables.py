@@ -21,8 +21,8 @@ PARTITION = "period"
 BATCH = "batch"
 
 
-class Table:
-    """A table that is replaced as a whole.
+class ParquetFolder:
+    """What all kinds of table share: a folder of Parquet files with a known schema.
 
     ``schema`` declares its columns; without it, the rows written do. ``partition`` is an
     expression with few values, such as the month of a date, by which the files are foldered.
@@ -46,11 +46,6 @@ class Table:
         parent, _, name = path.rpartition("/")
         self._schema_file = f"{parent}/_schemas/{name}.json"
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the only contents, whether or not the table exists, and read it back."""
-        self._write(self._conform(rows), self.path)
-        return self.read()
-
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The stored rows, or only those in some of the folders named by :meth:`partitions_of`."""
         return self._scan(self.path, partitions)
@@ -108,7 +103,16 @@ class Table:
         self._files.write_text(f"{self.path}/_applied/{batch}", "")
 
 
-class AppendTable(Table):
+class Table(ParquetFolder):
+    """A table that is replaced as a whole."""
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the only contents, whether or not the table exists, and read it back."""
+        self._write(self._conform(rows), self.path)
+        return self.read()
+
+
+class AppendTable(ParquetFolder):
     """A table that grows by numbered batches, each in a folder of its own."""
 
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
@@ -119,9 +123,6 @@ class AppendTable(Table):
         self._mark_applied(batch)
         return self._scan(folder, None)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        raise TypeError("an append table keeps its earlier batches")
-
     def next_batch(self) -> int:
         """The number after that of the last batch that was written to its end."""
         return max(map(int, self._files.names_in(f"{self.path}/_applied")), default=-1) + 1

@@ -32,12 +32,15 @@ class Warehouse:
         return "/".join([self.root, *names])
 
     def table(self, name: str, schema: str | None = None, partition: Column | None = None) -> Table:
+        """A table that is replaced as a whole."""
         return Table(self.spark, self.files, self.path(name), schema, partition)
 
     def append_table(self, name: str, schema: str, partition: Column | None = None) -> AppendTable:
+        """A table that grows by batches."""
         return AppendTable(self.spark, self.files, self.path(name), schema, partition)
 
     def merge_table(self, name: str, schema: str, partition: Column) -> MergeTable:
+        """A keyed table that takes upserts and additions."""
         return MergeTable(self.spark, self.files, self.path(name), schema, partition)
 
     def replace_all(self, **tables: DataFrame) -> list[DataFrame]:

@@ -48,7 +48,8 @@ class OrderMatcher:
     def matching(self, events: DataFrame, batch: int) -> Iterator[tuple[DataFrame, DataFrame]]:
         """For a batch of :func:`order_events`: its new orders, and the newly matched lines."""
         new_orders = self.orders.append(events.where("is_order"), batch)
-        released = self._waiting.read(before=batch).join(new_orders, "order_id")
+        waiting = within_key_range(self._waiting.read(before=batch), new_orders, "order_id")
+        released = waiting.join(new_orders, "order_id")
         new_lines = events.where("not is_order")
         known = within_key_range(self.orders.read(before=batch + 1), new_lines, "order_id")
         known = known.withColumn("is_known", F.lit(True))

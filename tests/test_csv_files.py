@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from demandtide.operators.weekday import REPORT_SCHEMA
+from demandtide.plans.charts import weekday_report_chart
 from demandtide.sources import csv_files
 from demandtide.sources.warehouse import Warehouse
 from tests.support import tuples
@@ -27,6 +28,13 @@ def test_report_export_keeps_empty_cells(spark, output_dir):
     assert tuples(csv_files.read_report(spark, path)) == tuples(report)
 
 
+def test_an_existing_export_is_charted_without_any_table(spark, tmp_path):
+    file = tmp_path / "report.csv"
+    file.write_text('"LUNA_AN","MON","TUE","WED","THU","FRI","SAT","SUN"\n"2022-03",5,4,3.5,6,7,9,\n')
+    points = tuples(weekday_report_chart(spark, "nowhere", export=str(file)).drop("expected_scale"))
+    assert points == [("2022-03", day, cell, 3.5, 9) for day, cell in enumerate([5, 4, 3.5, 6, 7, 9, None], 1)]
+
+
 def test_prediction_columns_are_found_by_the_header(spark, tmp_path):
     file = tmp_path / "predictions.csv"
     file.write_text('"PREDICTION","CASE_ID","ACTUAL"\n301.625,17-MAR-24,318\n')

@@ -13,7 +13,7 @@ from demandtide.operators.sales import daily_totals
 from demandtide.plans.forecasts import score_days
 from demandtide.sources import inputs
 from demandtide.sources.model_store import ModelStore
-from demandtide.sources.tables import Table
+from demandtide.sources.tables import ParquetFolder
 from demandtide.sources.warehouse import Warehouse
 from demandtide.streaming import forecasts, outlets, sales
 from tests import odd_tables
@@ -49,7 +49,7 @@ def test_stream_resumes_after_new_files_and_after_a_stop(spark, tmp_path, output
     job, data_dir, (streamed, last_table) = jobs()[name], str(tmp_path / "input"), STREAMS[name]
     for part in deliveries(data_dir, streamed):
         if part == 1:
-            stop_once(monkeypatch, Table, "_mark_applied", lambda table, _: table.path.endswith(last_table))
+            stop_once(monkeypatch, ParquetFolder, "_mark_applied", lambda table, _: table.path.endswith(last_table))
             with pytest.raises(StreamingQueryException, match="SimulatedStop"):
                 job(spark, data_dir, output_dir)
         else:
