@@ -27,9 +27,9 @@ def judge_requests(requests: DataFrame) -> DataFrame:
     return dated.withColumn("status", status)
 
 
-def split_by_known_year(dated: DataFrame, years: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose ``order_date`` lies in one of ``years``, and all others, both with ``year``."""
+def flag_known_years(dated: DataFrame, years: DataFrame) -> DataFrame:
+    """Add the ``year`` of each row's ``order_date``, and ``is_known_year`` if it is one of ``years``."""
+    known = years.select("year", F.lit(True).alias("is_known_year")).distinct()
     # The calendar bounds the number of years, so they can always be broadcast.
-    known = F.broadcast(years.select("year").distinct())
-    rows = dated.withColumn("year", F.year("order_date"))
-    return rows.join(known, "year", "left_semi"), rows.join(known, "year", "left_anti")
+    flagged = dated.withColumn("year", F.year("order_date")).join(F.broadcast(known), "year", "left")
+    return flagged.fillna({"is_known_year": False})

@@ -11,7 +11,6 @@ from demandtide.functions.dates import year_month
 from demandtide.models.settings import MAX_NAME_LENGTH, MAX_VALUE_LENGTH, check_settings
 from demandtide.operators import quality
 from demandtide.operators.sales import line_totals
-from demandtide.runtime import cached
 from demandtide.sources.inputs import Inputs
 from demandtide.sources.warehouse import Warehouse
 
@@ -50,16 +49,12 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_lines_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish one valid line per order and product, quarantine the rest, and count both by month.
 
-    The tables are ``loaded_lines`` and ``quarantined_lines``; together they hold every raw row.
+    The ``loaded`` and the ``quarantined`` part of ``checked_lines`` together hold every raw row.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     orders, lines = inputs.sales()
-    with cached(quality.judge_lines(lines, orders, inputs.read("products"))) as judged:
-        loaded, quarantined = Warehouse(spark, output_dir).replace_all(
-            loaded_lines=judged.where("outcome = 'loaded'").drop("outcome"),
-            quarantined_lines=judged.where("outcome != 'loaded'"),
-        )
-    stored = loaded.withColumn("outcome", F.lit("loaded")).unionByName(quarantined)
+    tables = warehouse.table_pair("checked_lines", F.expr("outcome = 'loaded'"), "loaded", "quarantined")
+    stored = tables.replace(quality.judge_lines(lines, orders, inputs.read("products")))
     totals = line_totals(stored.withColumn("month", F.trunc("order_date", "month")), "outcome", "month")
     return totals.select("outcome", year_month("month").alias("year_month"), "n_lines", "quantity")
 

@@ -27,19 +27,19 @@ QUARANTINE_SCHEMA = (
 
 
 def daily_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load daily-sales files into ``daily_rows``, and unreadable lines into ``daily_quarantine``."""
+    """Load daily-sales files into the typed table ``daily_lines``, quarantining unreadable lines."""
     parsed = csv_lines.parse_daily_lines(Inputs(spark, data_dir).read("export_lines"))
     return _load(Warehouse(spark, output_dir), "daily", parsed, csv_lines.DAILY_FIELDS)
 
 
 def pivot_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load weekday-report files into ``pivot_rows``, and unreadable lines into ``pivot_quarantine``."""
+    """Load weekday-report files into the typed table ``pivot_lines``, quarantining unreadable lines."""
     parsed = csv_lines.parse_report_lines(Inputs(spark, data_dir).read("export_lines"))
     return _load(Warehouse(spark, output_dir), "pivot", parsed, csv_lines.REPORT_FIELDS)
 
 
 def predictions_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load prediction files into ``prediction_rows``, and unreadable lines into ``prediction_quarantine``.
+    """Load prediction files into the typed table ``prediction_lines``, quarantining unreadable lines.
 
     Each file's header says in which order its fields come.
     """
@@ -100,20 +100,12 @@ def merge_outlet_days(series: MergeTable, days: DataFrame, batch: int | None = N
 
 
 def _load(warehouse: Warehouse, kind: str, parsed: DataFrame, fields: csv_lines.Fields) -> DataFrame:
-    """Write the typed table and the quarantine from one parse, and return the lines of both."""
-    origin = ["file_id", "line_no", "outlet_id"]
-    with cached(_without_good_text(parsed).select(*origin, "status", "line_text", *fields)) as lines:
-        readable, unreadable = split_by_status(lines)
-        typed, quarantined = warehouse.replace_all(
-            **{
-                f"{kind}_rows": readable.select(*origin, *fields),
-                f"{kind}_quarantine": unreadable.select(*origin, "status", "line_text"),
-            }
-        )
-    all_lines = typed.withColumn("status", F.lit("ok")).unionByName(quarantined, allowMissingColumns=True)
-    return all_lines.select(*origin, "status", *fields)
+    """Write the ``loaded`` and the ``quarantined`` part of ``<kind>_lines``, and return the lines of both."""
+    tables = warehouse.table_pair(f"{kind}_lines", F.expr("status = 'ok'"), "loaded", "quarantined")
+    lines = _without_good_text(parsed).select("file_id", "line_no", "outlet_id", "status", *fields, "line_text")
+    return tables.replace(lines).drop("line_text")
 
 
 def _without_good_text(parsed: DataFrame) -> DataFrame:
-    """Only quarantined lines need their text; dropping the rest keeps the cache small."""
+    """Only quarantined lines need to keep their text."""
     return parsed.withColumn("line_text", F.expr("if(status = 'ok', null, line_text)"))

@@ -12,7 +12,7 @@ from demandtide.operators import batches
 from demandtide.operators.batches import ShopPools
 from demandtide.operators.pools import KeyPool
 from demandtide.operators.quality import split_by_status
-from demandtide.operators.requests import judge_requests, split_by_known_year
+from demandtide.operators.requests import flag_known_years, judge_requests
 from demandtide.operators.sales import order_years
 from demandtide.plans.history import DEFAULT_SEED, read_pools
 from demandtide.runtime import checkpointed, run_concurrently
@@ -106,35 +106,36 @@ def order_batches_full_pool(spark: SparkSession, data_dir: str, *, seed: int = D
 
 
 def day_request_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Tell for each request whether it can run and if not why, and store the two kinds apart."""
-    judged = _judged(Inputs(spark, data_dir))
-    accepted, rejected = split_by_status(judged)
+    """Tell for each request whether it can run, and if not why.
+
+    They are stored in the ``accepted`` and the ``rejected`` part of ``checked_requests``.
+    """
+    judged = judge_requests(Inputs(spark, data_dir).read("day_requests"))
     warehouse = Warehouse(spark, output_dir)
-    accepted, rejected = warehouse.replace_all(accepted_requests=accepted, rejected_requests=rejected)
-    return accepted.union(rejected).select("request_id", "status", "order_date")
+    tables = warehouse.table_pair("checked_requests", F.expr("status = 'ok'"), "accepted", "rejected")
+    return tables.replace(judged).select("request_id", "status", "order_date")
 
 
 def known_year_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep only requests for years that already have orders, and count both kinds per year.
 
-    This guards against mistyped years. Every request with a real day is judged, whatever its counts.
+    This guards against mistyped years. Every request with a real day, whatever its counts, goes to the
+    ``kept`` or the ``rejected`` part of ``requests_by_year``.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    years, judged = run_concurrently(
-        spark,
-        lambda: checkpointed(order_years(inputs.read("shop_orders"))),
-        lambda: _judged(inputs),
-    )
-    kept, rejected = split_by_known_year(judged.where("order_date is not null"), years)
-    kept, rejected = warehouse.replace_all(known_year_requests=kept, unknown_year_requests=rejected)
-    counts = ("n_existing_orders", "n_kept", "n_rejected")
+    years = checkpointed(order_years(inputs.read("shop_orders")))
+    dated = judge_requests(inputs.read("day_requests")).where("order_date is not null")
+    tables = warehouse.table_pair("requests_by_year", F.col("is_known_year"), "kept", "rejected")
     return (
-        years.selectExpr("year", "n_orders", "0", "0")
-        .toDF("year", *counts)
-        .union(kept.selectExpr("year", "0", "1", "0"))
-        .union(rejected.selectExpr("year", "0", "0", "1"))
+        tables.replace(flag_known_years(dated, years))
+        .select("year", "is_known_year")
+        .unionByName(years, allowMissingColumns=True)
         .groupBy("year")
-        .agg(*(F.sum(name).alias(name) for name in counts))
+        .agg(
+            F.expr("coalesce(sum(n_orders), 0) as n_existing_orders"),
+            F.expr("count_if(is_known_year) as n_kept"),
+            F.expr("count_if(not is_known_year) as n_rejected"),
+        )
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from demandtide.operators.joins import join_with_nulls
 from demandtide.sources.files import Files
 
-PARTITION = "period"
+PARTITION = "part"
 BATCH = "batch"
 
 
@@ -78,11 +78,13 @@ class ParquetFolder:
     def _write(self, rows: DataFrame, path: str, overwrite: str = "static") -> None:
         writer = rows.write
         if self._partition is not None:
-            # Rebalancing gives each folder few files, yet splits a large one over many tasks.
-            foldered = rows.withColumn(PARTITION, self._partition).hint("rebalance", PARTITION)
-            writer = foldered.write.partitionBy(PARTITION)
+            writer = self._arrange(rows.withColumn(PARTITION, self._partition)).write.partitionBy(PARTITION)
         writer.option("partitionOverwriteMode", overwrite).parquet(path, mode="overwrite")
 
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives each folder few files, yet splits a large one over many tasks."""
+        return rows.hint("rebalance", PARTITION)
+
     def _scan(self, path: str, partitions: Sequence[str] | None, **folder_columns: str) -> DataFrame:
         schema = self._schema()
         for name, data_type in folder_columns.items():
@@ -112,6 +114,17 @@ class Table(ParquetFolder):
         return self.read()
 
 
+class TablePair(Table):
+    """A table of accepted rows and one of rejected rows, as two partitions that one job writes.
+
+    The rows are computed once without being cached, and both tables are committed together.
+    """
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """Two files per task aren't worth a shuffle."""
+        return rows
+
+
 class AppendTable(ParquetFolder):
     """A table that grows by numbered batches, each in a folder of its own."""
 

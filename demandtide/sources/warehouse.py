@@ -5,10 +5,11 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from demandtide.runtime import fresh_folder, map_concurrently
 from demandtide.sources.files import Files
-from demandtide.sources.tables import AppendTable, MergeTable, Table
+from demandtide.sources.tables import AppendTable, MergeTable, Table, TablePair
 
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
@@ -35,6 +36,11 @@ class Warehouse:
         """A table that is replaced as a whole."""
         return Table(self.spark, self.files, self.path(name), schema, partition)
 
+    def table_pair(self, name: str, is_accepted: Column, accepted: str, rejected: str) -> TablePair:
+        """Two tables that are replaced together: ``<name>/part=<accepted>`` and ``<name>/part=<rejected>``."""
+        part = F.when(is_accepted, accepted).otherwise(rejected)
+        return TablePair(self.spark, self.files, self.path(name), partition=part)
+
     def append_table(self, name: str, schema: str, partition: Column | None = None) -> AppendTable:
         """A table that grows by batches."""
         return AppendTable(self.spark, self.files, self.path(name), schema, partition)
