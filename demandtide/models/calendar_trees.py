@@ -7,6 +7,7 @@ trees for each of many series affordable: MLlib would start several cluster-wide
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from types import SimpleNamespace
@@ -24,6 +25,8 @@ from demandtide.models.settings import FORECAST_SETTINGS, TreeSettings
 from demandtide.operators.joins import join_with_nulls
 from demandtide.runtime import checkpointed, one_task_per_core
 
+logger = logging.getLogger(__name__)
+
 ENCODINGS = ("plain", "cyclical")
 
 # Fitting this many series together shares NumPy's call overhead and still fits the processor's cache.
@@ -139,8 +142,10 @@ class CalendarModel:
         if self.by:
             return join_with_nulls(rows, best, self.by, "left")
         # A lone model is one row of a few hundred numbers, which go into the plan as constants.
-        fit = best.first() or (None, None)
-        return rows.withColumns(dict(zip(best.columns, map(_constant_array, fit))))
+        fit = best.first()
+        if fit is None:
+            logger.warning("the model had no training days, so its predictions are null")
+        return rows.withColumns({name: _constant_array(fit and fit[name]) for name in best.columns})
 
 
 def _series_fitter(

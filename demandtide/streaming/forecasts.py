@@ -38,11 +38,8 @@ def stream_sales_scoring(
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     past_orders, live_orders = time_split(inputs.read("shop_orders"), cutoff)
-    store = ModelStore(warehouse)
-    if not store.exists(model_name):
-        history = daily_totals(past_orders, inputs.read("order_lines"))
-        store.save(model_name, CalendarModel.fit(history, Recipe(settings)))
-    model = store.load(model_name, CalendarModel)
+    history = daily_totals(past_orders, inputs.read("order_lines"))
+    model = _load_or_train(ModelStore(warehouse), model_name, history, settings)
     schema = "case_id date, actual bigint, prediction double"
     table = warehouse.merge_table("live_scored_sales", schema, F.year("case_id"))
 
@@ -80,3 +77,13 @@ def stream_forecast_errors(spark: SparkSession, data_dir: str, output_dir: str |
     )
     catch_up(weeks, warehouse, "forecast_errors", lambda changed, _: table.upsert(changed, key))
     return table.read()
+
+
+def _load_or_train(store: ModelStore, name: str, history: DataFrame, settings: TreeSettings) -> CalendarModel:
+    """Without any history nothing is saved, so that a later run can still train."""
+    if not store.exists(name):
+        model = CalendarModel.fit(history, Recipe(settings))
+        if model.fits.isEmpty():
+            return model
+        store.save(name, model)
+    return store.load(name, CalendarModel)

@@ -93,3 +93,12 @@ def test_live_scores_come_from_the_model_of_the_first_run(spark, tmp_path, outpu
         model = model or ModelStore(Warehouse(spark, output_dir)).load("live_forecast", CalendarModel)
         _, held_out = time_split(daily_totals(*inputs.Inputs(spark, data_dir).sales()))
         assert tuples(scored) == tuples(score_days(model, held_out))
+
+
+def test_live_scoring_trains_once_there_is_a_history(spark, tmp_path, output_dir):
+    orders = [(1, date(2023, 1, 2), None, None), (2, date(2024, 1, 1), None, None)]
+    data_dir = write_tables(tmp_path / "input", shop_orders=orders)
+    assert forecasts.stream_sales_scoring(spark, data_dir, output_dir).isEmpty()
+    land_rows(data_dir, "order_lines", [(7, 1, 10, None), (7, 2, 30, None)])
+    (scored,) = forecasts.stream_sales_scoring(spark, data_dir, output_dir).collect()
+    assert (scored.actual, scored.prediction) == pytest.approx((30, 10), abs=0.1)
