@@ -36,6 +36,9 @@ SCHEMAS = {
 # A backlog is worked off in micro-batches of about this many bytes for each core.
 STREAM_BYTES_PER_CORE = 512 * 1024 * 1024
 
+# By default Spark would ignore a file that lands with a modification time over a week old.
+ANY_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -59,5 +62,5 @@ class Inputs:
             # A file stream takes a folder or a pattern, but not a plain file name.
             path = f"{self.folder}/{{{name}.parquet}}"
         batch_bytes = STREAM_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
+        reader = self.spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_FILE_AGE)
+        return reader.schema(SCHEMAS[name]).parquet(path)

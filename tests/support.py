@@ -36,13 +36,15 @@ class SimulatedStop(Exception):
 
 
 def land_rows(folder, name, rows):
-    """Add a file with these tuples to an input table."""
+    """Add a file with these tuples to an input table, and return its path."""
     columns = [column.split() for column in SCHEMAS[name].split(",")]
     schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in columns])
     table_dir = Path(folder) / f"{name}.parquet"
     table_dir.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, schema), table_dir / f"{uuid.uuid4().hex}.parquet")
+    file = table_dir / f"{uuid.uuid4().hex}.parquet"
+    pq.write_table(pa.Table.from_pylist(records, schema), file)
+    return file
 
 
 def write_tables(folder, **tables):

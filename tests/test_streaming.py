@@ -1,7 +1,8 @@
 """Streams reach the batch result whatever the arrival order, and wherever they are stopped."""
 
+import os
 import random
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -65,6 +66,15 @@ def test_a_backlog_is_worked_off_in_several_batches(spark, tmp_path, output_dir,
     assert len(Warehouse(spark, output_dir).files.names_in(f"{output_dir}/checkpoints/daily_sales/commits")) > 2
 
 
+def test_a_file_that_lands_with_an_old_time_still_counts(spark, tmp_path, output_dir):
+    orders, line = [(1, date(2024, 1, 1), None, None)], (7, 1, 10, None)
+    data_dir = write_tables(tmp_path / "input", shop_orders=orders, order_lines=[line])
+    sales.stream_daily_sales(spark, data_dir, output_dir)
+    long_ago = datetime(2001, 1, 1).timestamp()
+    os.utime(land_rows(data_dir, "order_lines", [line]), (long_ago, long_ago))
+    assert sales.stream_daily_sales(spark, data_dir, output_dir).first().quantity == 20
+
+
 def test_an_order_alone_changes_the_live_report(spark, tmp_path, output_dir):
     mondays = date(2024, 1, 1), date(2024, 1, 8)
     data_dir = write_tables(
