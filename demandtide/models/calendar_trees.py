@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from demandtide.functions.dates import WEEKDAY_NUMBERINGS
-from demandtide.kernels.boosting import fit_cells
+from demandtide.kernels.boosting import CELLS_PER_YEAR, fit_cells
 from demandtide.models.settings import FORECAST_SETTINGS, TreeSettings
 from demandtide.operators.joins import join_with_nulls
 from demandtide.runtime import checkpointed, one_task_per_core
@@ -52,8 +52,12 @@ class Recipe:
     patience: int = 50
 
     def __post_init__(self) -> None:
-        if self.numbering not in WEEKDAY_NUMBERINGS or self.encoding not in ENCODINGS or self.patience < 1:
-            raise ValueError(f"unknown numbering or encoding, or no patience, in {self}")
+        if self.numbering not in WEEKDAY_NUMBERINGS:
+            raise ValueError(f"weekday numbering {self.numbering!r} is none of {list(WEEKDAY_NUMBERINGS)}")
+        if self.encoding not in ENCODINGS:
+            raise ValueError(f"encoding {self.encoding!r} is none of {list(ENCODINGS)}")
+        if self.patience < 1:
+            raise ValueError("patience must be at least 1")
 
 
 @dataclass(frozen=True)
@@ -93,7 +97,7 @@ class CalendarModel:
             .where("array_contains(cells.held_out, false)")
         )
         if by:
-            series = one_task_per_core(series)
+            series = one_task_per_core(series, *by)
         schema = StructType([*train.select(*by).schema.toNullable(), *StructType.fromDDL(_FIT_SCHEMA)])
         fit_series = _series_fitter(recipe, keep_history, to_arrow_schema(schema))
         return cls(tuple(by), checkpointed(series.mapInArrow(fit_series, schema)))
@@ -184,7 +188,7 @@ def _slot(day: str) -> Column:
 
 def _cell(day: str) -> Column:
     """The day's place in ``scores``. A year that wasn't trained on goes with the nearest that was."""
-    return F.expr(f"size(filter(year_cuts, cut -> cut <= year({day}))) * 84") + _slot(day)
+    return F.expr(f"size(filter(year_cuts, cut -> cut <= year({day})))") * CELLS_PER_YEAR + _slot(day)
 
 
 def _constant_array(values: Sequence[float] | None) -> Column:

@@ -72,6 +72,10 @@ class TreeSettings:
     gamma: float = 0.0
     l2_penalty: float = 1.0
 
+    def __post_init__(self) -> None:
+        if self.num_round < 1 or self.max_depth < 1 or not 0 < self.eta <= 1:
+            raise SettingsError(f"num_round and max_depth must be at least 1, and eta in (0, 1]: {self}")
+
     def updated(self, pairs: Iterable[tuple[str, str]], strict: bool = True) -> TreeSettings:
         """These settings overridden by name/value ``pairs``.
 

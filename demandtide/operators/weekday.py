@@ -39,16 +39,17 @@ def weekday_report(daily: DataFrame, by: Sequence[str] = (), weighted: bool = Tr
     null. Filtered sums do the averaging and the pivoting in a single shuffle.
     """
     value, weight = (_WEIGHTED_QUANTITY, "n_orders") if weighted else ("quantity", "1")
-
-    def mean_on(number: int) -> Column:
-        only = f"filter (where weekday = {number})"
-        return rounded_quotient(f"sum({value}) {only}", f"sum({weight}) {only}")
-
+    sums = [
+        F.expr(f"sum({term}) filter (where weekday = {number}) as {day}_{part}")
+        for number, day in enumerate(WEEKDAY_NAMES, 1)
+        for part, term in (("total", "value"), ("weight", weight))
+    ]
+    means = [rounded_quotient(f"{day}_total", f"{day}_weight").alias(day) for day in WEEKDAY_NAMES]
     return (
-        daily.withColumn("weekday", weekday("order_date"))
-        .groupBy(*by, F.trunc("order_date", "month").alias("year_month"))
-        .agg(*(mean_on(number).alias(name) for number, name in enumerate(WEEKDAY_NAMES, 1)))
-        .withColumn("year_month", year_month("year_month"))
+        daily.withColumns({"weekday": weekday("order_date"), "value": F.expr(value)})
+        .groupBy(*by, F.trunc("order_date", "month").alias("month"))
+        .agg(*sums)
+        .select(*by, year_month("month").alias("year_month"), *means)
     )
 
 

@@ -86,14 +86,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def one_task_per_core(rows: DataFrame, *key: str) -> DataFrame:
-    """Partition rows that are few but slow to process, which Spark would merge because of their size."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
+    """Evenly divide rows that are few but slow to process, which Spark would merge because of their size.
+
+    Ranges of the unique ``key``, unlike round-robin turns, give a recomputed row the same task again.
+    """
+    return rows.repartitionByRange(rows.sparkSession.sparkContext.defaultParallelism, *key)
 
 
 def use_all_cores(scan: DataFrame, *key: str) -> DataFrame:
     """Spread a scan that leaves most cores idle before costly row work; a larger one isn't shuffled."""
     n_cores = scan.sparkSession.sparkContext.defaultParallelism
-    return one_task_per_core(scan, *key) if scan.rdd.getNumPartitions() * 2 <= n_cores else scan
+    return scan.repartition(n_cores, *key) if scan.rdd.getNumPartitions() * 2 <= n_cores else scan
 
 
 def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:

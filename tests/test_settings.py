@@ -30,6 +30,12 @@ def test_unusable_settings_raise_or_fall_back(pairs, caplog):
     assert pairs[0][0] in caplog.text
 
 
+@pytest.mark.parametrize("values", [{"num_round": 0}, {"max_depth": -1}, {"eta": 0}, {"eta": 1.1}])
+def test_settings_made_in_code_are_checked_too(values):
+    with pytest.raises(SettingsError):
+        TreeSettings(**values)
+
+
 def test_the_standard_sets_pass_a_strict_reading(spark, small_dir):
     table = Inputs(spark, small_dir).read("model_settings")
     forecast = read_settings(table, "forecast", strict=True)
