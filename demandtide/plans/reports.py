@@ -36,7 +36,7 @@ def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     orders = sales.store_orders(inputs.read("shop_orders"), inputs.read("sales_agents"))
     daily = sales.weighted_daily_totals(orders, inputs.read("order_lines"), ["store_id"])
-    return weekday_means(daily, ["store_id"])
+    return weekday_means(daily, ["store_id"]).orderBy("store_id", "year_month", "weekday")
 
 
 def product_weekday_pivot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,3 +11,12 @@ from tests.support import assert_matches_sql
 def test_job_matches_its_sql(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
     assert_matches_sql(jobs()[name](spark, data_dir), name, data_dir)
+
+
+@pytest.mark.parametrize(
+    ("name", "n_sort_columns"),
+    [("daily_sales_table", 1), ("daily_order_weights", 1), ("weekday_report_refresh", 1), ("weekday_profile", 3)],
+)
+def test_reports_come_in_calendar_order_with_undated_sales_last(spark, odd_dir, name, n_sort_columns):
+    keys = [row[:n_sort_columns] for row in jobs()[name](spark, odd_dir).collect()]
+    assert keys == sorted(keys, key=lambda key: (key[0] is None, key))
