@@ -11,6 +11,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DEFAULT_SEED = 42
+
 _MANTISSA_BITS = 53
 
 

@@ -23,6 +23,7 @@ from demandtide.functions.dates import WEEKDAY_NUMBERINGS
 from demandtide.kernels.boosting import CELLS_PER_YEAR, fit_cells
 from demandtide.models.settings import FORECAST_SETTINGS, TreeSettings
 from demandtide.operators.joins import join_with_nulls
+from demandtide.operators.metrics import as_cases
 from demandtide.runtime import checkpointed, one_task_per_core
 
 logger = logging.getLogger(__name__)
@@ -107,6 +108,10 @@ class CalendarModel:
         scored = self._with_fit(rows).withColumn("prediction", F.get("scores", _cell(day)))
         return scored.select(*rows.columns, "prediction")
 
+    def score_cases(self, daily: DataFrame) -> DataFrame:
+        """Daily totals as a scored frame: their series, ``case_id``, ``actual`` and ``prediction``."""
+        return as_cases(self.score(daily.select(*self.by, "order_date", "quantity")))
+
     def score_each_round(self, rows: DataFrame, day: str = "order_date") -> DataFrame:
         """Each row once per kept round, with ``round_no``, ``is_best`` and that round's ``prediction``."""
         scores = F.posexplode("scores").alias("cell", "prediction")

@@ -13,7 +13,7 @@ MAX_ITERATIONS = 50
 
 
 def cluster_profiles(profiles: DataFrame, n_clusters: int, seed: int, n_starts: int = 4) -> DataFrame:
-    """Add a k-means ``cluster``, from 1, of each row's ``profile``.
+    """Add the k-means ``cluster`` of each row's ``profile``, numbered from 1 in the order of their peaks.
 
     One start can settle in a poor optimum, so several run side by side and the tightest wins.
     """
@@ -28,4 +28,6 @@ def cluster_profiles(profiles: DataFrame, n_clusters: int, seed: int, n_starts:
 
     models = map_concurrently(profiles.sparkSession, fit, range(n_starts))
     tightest = min(models, key=lambda model: model.summary.trainingCost)
-    return tightest.transform(points).selectExpr(*profiles.columns, "prediction + 1 as cluster")
+    peaks = [(int(centre.argmax()), *centre) for centre in tightest.clusterCenters()]
+    labels = F.lit([sorted(peaks).index(peak) + 1 for peak in peaks])
+    return tightest.transform(points).select(*profiles.columns, labels[F.col("prediction")].alias("cluster"))

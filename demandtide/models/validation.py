@@ -13,7 +13,7 @@ from demandtide.models.calendar_trees import CalendarModel, Recipe
 from demandtide.models.settings import TreeSettings
 from demandtide.models.trees import TreeClassifier
 from demandtide.operators.baselines import seasonal_mean
-from demandtide.operators.metrics import accuracy, as_cases
+from demandtide.operators.metrics import accuracy
 from demandtide.operators.spread import number_rows
 from demandtide.runtime import checkpointed, map_concurrently
 
@@ -29,7 +29,7 @@ def backtest_by_year(daily: DataFrame, recipe: Recipe) -> DataFrame:
     trials = trials.where("year(order_date) <= trial")
     is_training = F.expr("year(order_date) < trial")
     model = CalendarModel.fit(trials.where(is_training), recipe, ["trial"])
-    errors = accuracy(as_cases(model.score(trials.where(~is_training))), ["trial"])
+    errors = accuracy(model.score_cases(trials.where(~is_training)), ["trial"])
     baseline = (
         seasonal_mean(trials, ["trial"], is_training)
         .groupBy("trial")
@@ -48,7 +48,7 @@ def holdout_rmse(train: DataFrame, holdout: DataFrame, recipes: Sequence[Recipe]
     trial = F.expr(f"explode(sequence(0, {len(recipes) - 1}))")
     by_trial = {(index,): recipe for index, recipe in enumerate(recipes)}
     model = CalendarModel.fit(train.withColumn("trial", trial), by_trial, ["trial"])
-    scored = as_cases(model.score(holdout.withColumn("trial", trial)))
+    scored = model.score_cases(holdout.withColumn("trial", trial))
     errors = dict(accuracy(scored, ["trial"]).select("trial", "rmse").collect())
     return [errors.get(index) for index in range(len(recipes))]
 

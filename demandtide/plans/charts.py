@@ -18,7 +18,6 @@ from demandtide.operators import sales
 from demandtide.operators.features import DEFAULT_CUTOFF, split_name, time_split
 from demandtide.operators.metrics import accuracy, attach_predictions
 from demandtide.operators.weekday import value_range, weekday_report, weekday_series
-from demandtide.plans.forecasts import score_days
 from demandtide.runtime import run_concurrently
 from demandtide.sources import csv_files
 from demandtide.sources.inputs import Inputs
@@ -59,7 +58,7 @@ def daily_forecast_chart(
     daily = csv_files.read_daily(spark, export)
     train, test = time_split(daily, cutoff)
     model = CalendarModel.fit(train, Recipe(settings, "mon0", patience=patience), validation=test)
-    scored = score_days(model, test)
+    scored = model.score_cases(test)
     path, _ = run_concurrently(
         spark,
         lambda: csv_files.export_predictions(warehouse, scored, "chart_predictions.csv"),

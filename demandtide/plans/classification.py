@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandtide.functions.draws import Draws
+from demandtide.functions.draws import DEFAULT_SEED, Draws
 from demandtide.models.preparation import Preparation, feature_columns
 from demandtide.models.settings import TreeSettings, read_settings
 from demandtide.models.trees import TreeClassifier
 from demandtide.models.validation import cross_validate
-from demandtide.plans.history import DEFAULT_SEED
 from demandtide.runtime import use_all_cores
 from demandtide.sources.inputs import CASE_FEATURES, SCHEMAS, Inputs
 from demandtide.sources.model_store import ModelStore

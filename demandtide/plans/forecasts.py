@@ -16,10 +16,10 @@ from demandtide.operators.demand import date_spine_for
 from demandtide.operators.features import DEFAULT_CUTOFF, calendar_features, time_split
 from demandtide.operators.metrics import accuracy, as_cases, target_summary
 from demandtide.operators.quality import split_by_status
-from demandtide.plans.loads import current_outlet_days, judge_daily_lines
 from demandtide.plans.reports import publish_daily_sales
 from demandtide.runtime import checkpointed, run_concurrently
 from demandtide.sources.csv_files import export_predictions
+from demandtide.sources.csv_lines import current_outlet_days, judge_daily_lines
 from demandtide.sources.inputs import Inputs
 from demandtide.sources.model_store import ModelStore
 from demandtide.sources.warehouse import Warehouse, register_view
@@ -51,7 +51,7 @@ def sales_forecast(
 
     store = ModelStore(warehouse)
     store.save(model_name, CalendarModel.fit(train, Recipe(settings)))
-    scored = register_view(score_days(store.load(model_name, CalendarModel), test), "sales_predictions")
+    scored = register_view(store.load(model_name, CalendarModel).score_cases(test), "sales_predictions")
     run_concurrently(
         spark,
         lambda: warehouse.table("training_summary").replace(target_summary(train)),
@@ -81,7 +81,7 @@ def outlet_csv_forecast(
     train, test = time_split(daily, cutoff)
     model = CalendarModel.fit(train, Recipe(settings, "mon0", patience=patience), outlet, validation=test)
 
-    fit = accuracy(as_cases(model.score(test)), outlet).select(*outlet, "r2")
+    fit = accuracy(model.score_cases(test), outlet).select(*outlet, "r2")
     warehouse.table("outlet_models").replace(model.best_rounds().join(fit, outlet, "left"))
     held_out_only = F.when(F.col("order_date") >= cutoff, F.col("prediction"))
     return model.score(daily).withColumn("prediction", held_out_only)
@@ -157,11 +157,6 @@ def forecast_intervals(
     return as_cases(forecast_with_range(train, test, ["store_id"], Recipe(settings), coverage))
 
 
-def score_days(model: CalendarModel, daily: DataFrame) -> DataFrame:
-    """``case_id``, ``actual`` and ``prediction`` for the days of one series."""
-    return as_cases(model.score(daily.select("order_date", "quantity")))
-
-
 def forecast_stores(warehouse: Warehouse, model_name: str, years: range) -> DataFrame:
     """Replace the ``store_forecast`` table from a saved model. Needs no sales data."""
     model = ModelStore(warehouse).load(model_name, CalendarModel)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandtide.functions.draws import DEFAULT_SEED
 from demandtide.operators import batches, demand, sales
 from demandtide.operators.batches import ShopPools
 from demandtide.operators.demand import DemandShape
@@ -12,8 +13,6 @@ from demandtide.runtime import checkpointed, run_concurrently
 from demandtide.sources.inputs import SCHEMAS, Inputs
 from demandtide.sources.warehouse import Warehouse
 
-DEFAULT_SEED = 42
-
 # The standard history: its years, and the id after which its orders are numbered.
 FIRST_YEAR, LAST_YEAR, START_ID = 2020, 2024, 1_000_000_000
 

@@ -5,13 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandtide.functions.dates import WEEKDAY_NAMES
 from demandtide.operators.quality import split_by_status
-from demandtide.operators.spread import latest_rows
 from demandtide.operators.weekday import weekday_series, with_value_range
 from demandtide.runtime import cached, run_concurrently
 from demandtide.sources import csv_lines
-from demandtide.sources.csv_lines import REVISION
 from demandtide.sources.inputs import Inputs
 from demandtide.sources.tables import MergeTable
 from demandtide.sources.warehouse import Warehouse
@@ -50,8 +47,7 @@ def predictions_csv_load(spark: SparkSession, data_dir: str, output_dir: str | N
 def pivot_csv_weekday_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each outlet's newest weekday report into chart series, with the range of all its cells."""
     readable, _ = split_by_status(csv_lines.parse_report_lines(Inputs(spark, data_dir).read("export_lines")))
-    reports = latest_rows(readable, ["outlet_id", "year_month"], REVISION, WEEKDAY_NAMES)
-    points = weekday_series(with_value_range(reports, ["outlet_id"]))
+    points = weekday_series(with_value_range(csv_lines.current_outlet_reports(readable), ["outlet_id"]))
     return points.select("outlet_id", "year_month", "weekday", "avg_quantity", "lo", "hi")
 
 
@@ -64,7 +60,7 @@ def daily_csv_merge(spark: SparkSession, data_dir: str, output_dir: str | None =
     warehouse = Warehouse(spark, output_dir)
     series = outlet_daily_table(warehouse)
     quarantine = warehouse.merge_table("outlet_daily_quarantine", QUARANTINE_SCHEMA, F.year("exported_at"))
-    with cached(judge_daily_lines(Inputs(spark, data_dir).read("export_lines"))) as judged:
+    with cached(csv_lines.judge_daily_lines(Inputs(spark, data_dir).read("export_lines"))) as judged:
         usable, unusable = split_by_status(judged)
         run_concurrently(
             spark,
@@ -74,17 +70,6 @@ def daily_csv_merge(spark: SparkSession, data_dir: str, output_dir: str | None =
     return series.read().drop("line_no")
 
 
-def judge_daily_lines(export_lines: DataFrame) -> DataFrame:
-    """Parsed daily lines, among which those with an empty quantity have the status ``no_quantity``."""
-    status = F.expr("if(status = 'ok' and quantity is null, 'no_quantity', status)")
-    return _without_good_text(csv_lines.parse_daily_lines(export_lines).withColumn("status", status))
-
-
-def current_outlet_days(days: DataFrame) -> DataFrame:
-    """The newest revision of each outlet's day."""
-    return latest_rows(days, ["outlet_id", "order_date"], REVISION, ["quantity"])
-
-
 def outlet_daily_table(warehouse: Warehouse, name: str = "outlet_daily_sales") -> MergeTable:
     """The current value of each outlet's day, with the line that it came from."""
     return warehouse.merge_table(name, OUTLET_DAILY_SCHEMA, F.trunc("order_date", "quarter"))
@@ -93,8 +78,8 @@ def outlet_daily_table(warehouse: Warehouse, name: str = "outlet_daily_sales") -
 def merge_outlet_days(series: MergeTable, days: DataFrame, batch: int | None = None) -> None:
     """Insert new days and update stored ones of which ``days`` has a newer revision."""
     series.merge(
-        current_outlet_days(days),
-        lambda stored, changes: current_outlet_days(stored.unionByName(changes)),
+        csv_lines.current_outlet_days(days),
+        lambda stored, changes: csv_lines.current_outlet_days(stored.unionByName(changes)),
         batch,
     )
 
@@ -102,10 +87,5 @@ def merge_outlet_days(series: MergeTable, days: DataFrame, batch: int | None = N
 def _load(warehouse: Warehouse, kind: str, parsed: DataFrame, fields: csv_lines.Fields) -> DataFrame:
     """Write the ``loaded`` and the ``quarantined`` part of ``<kind>_lines``, and return the lines of both."""
     tables = warehouse.table_pair(f"{kind}_lines", F.expr("status = 'ok'"), "loaded", "quarantined")
-    lines = _without_good_text(parsed).select("file_id", "line_no", "outlet_id", "status", *fields, "line_text")
-    return tables.replace(lines).drop("line_text")
-
-
-def _without_good_text(parsed: DataFrame) -> DataFrame:
-    """Only quarantined lines need to keep their text."""
-    return parsed.withColumn("line_text", F.expr("if(status = 'ok', null, line_text)"))
+    lines = parsed.select("file_id", "line_no", "outlet_id", "status", *fields, "line_text")
+    return tables.replace(csv_lines.without_good_text(lines)).drop("line_text")

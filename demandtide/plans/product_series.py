@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandtide.functions.dates import CYCLE_DAYS, days_since
+from demandtide.functions.draws import DEFAULT_SEED
 from demandtide.models.clustering import cluster_profiles
 from demandtide.operators import features, sales, seasonality, series
 from demandtide.operators.features import DEFAULT_CUTOFF
 from demandtide.operators.metrics import target_summary
-from demandtide.plans.history import DEFAULT_SEED
 from demandtide.sources.inputs import Inputs
 from demandtide.sources.warehouse import register_view
 

@@ -8,13 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandtide.functions.draws import DEFAULT_SEED
 from demandtide.operators import batches
 from demandtide.operators.batches import ShopPools
 from demandtide.operators.pools import KeyPool
 from demandtide.operators.quality import split_by_status
 from demandtide.operators.requests import flag_known_years, judge_requests
 from demandtide.operators.sales import order_years
-from demandtide.plans.history import DEFAULT_SEED, read_pools
+from demandtide.plans.history import read_pools
 from demandtide.runtime import checkpointed, run_concurrently
 from demandtide.sources.inputs import SCHEMAS, Inputs
 from demandtide.sources.warehouse import Warehouse

@@ -10,6 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from demandtide.functions.draws import DEFAULT_SEED
 from demandtide.models.calendar_trees import CalendarModel, Recipe
 from demandtide.models.settings import FORECAST_SETTINGS, TreeSettings
 from demandtide.operators.demand import DemandShape, date_spine, order_plan
@@ -17,8 +18,7 @@ from demandtide.operators.features import DEFAULT_CUTOFF, time_split
 from demandtide.operators.metrics import accuracy, target_summary
 from demandtide.operators.sales import weighted_daily_totals
 from demandtide.operators.weekday import weekday_report
-from demandtide.plans.forecasts import score_days
-from demandtide.plans.history import DEFAULT_SEED, FIRST_YEAR, LAST_YEAR, START_ID, write_history
+from demandtide.plans.history import FIRST_YEAR, LAST_YEAR, START_ID, write_history
 from demandtide.plans.reports import publish_report
 from demandtide.runtime import run_concurrently, small_frame
 from demandtide.sources import csv_files
@@ -139,4 +139,4 @@ class Study:
 
     def _scored(self) -> DataFrame:
         _, test = time_split(self._daily(), self.parameters.cutoff)
-        return score_days(ModelStore(self.warehouse).load(MODEL_NAME, CalendarModel), test)
+        return ModelStore(self.warehouse).load(MODEL_NAME, CalendarModel).score_cases(test)

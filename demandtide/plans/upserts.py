@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from demandtide.functions.dates import year_month
 from demandtide.operators import sales
 from demandtide.operators.joins import within_key_range
-from demandtide.operators.weekday import REPORT_SCHEMA, weekday_report
+from demandtide.operators.weekday import REPORT_SCHEMA, months_of, weekday_report, within_months
 from demandtide.runtime import checkpointed, run_concurrently
 from demandtide.sources.inputs import Inputs
 from demandtide.sources.tables import MergeTable
@@ -91,16 +91,6 @@ def live_report_table(warehouse: Warehouse, name: str = "current_weekday_report"
     return warehouse.merge_table(name, REPORT_SCHEMA, F.substring("year_month", 1, 4))
 
 
-def months_of(rows: DataFrame) -> DataFrame:
-    """The first day, as ``month``, of each month in which an ``order_date`` falls."""
-    return rows.select(F.trunc("order_date", "month").alias("month")).distinct()
-
-
-def within_months(rows: DataFrame, months: DataFrame) -> DataFrame:
-    """The rows dated in one of :func:`months_of`, which the calendar keeps small enough to broadcast."""
-    return rows.join(F.broadcast(months), F.trunc("order_date", "month") == F.col("month"), "left_semi")
-
-
 def _entered_since(day: date) -> Column:
     """Lines without a time count as old."""
     return F.expr(f"line_ts is not null and line_ts >= timestamp_ntz '{day.isoformat()}'")

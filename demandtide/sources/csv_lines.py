@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from demandtide.functions import text
 from demandtide.functions.dates import WEEKDAY_NAMES
 from demandtide.operators.joins import look_up
+from demandtide.operators.spread import latest_rows
 from demandtide.runtime import use_all_cores
 from demandtide.sources.csv_files import PREDICTIONS_HEADER
 
@@ -66,6 +67,27 @@ def parse_prediction_lines(export_lines: DataFrame) -> DataFrame:
     return _parse(lines, PREDICTION_FIELDS, found_at).drop("positions")
 
 
+def judge_daily_lines(export_lines: DataFrame) -> DataFrame:
+    """Parsed daily lines, among which those with an empty quantity have the status ``no_quantity``."""
+    status = F.expr("if(status = 'ok' and quantity is null, 'no_quantity', status)")
+    return without_good_text(parse_daily_lines(export_lines).withColumn("status", status))
+
+
+def current_outlet_days(days: DataFrame) -> DataFrame:
+    """The newest revision of each outlet's day."""
+    return latest_rows(days, ["outlet_id", "order_date"], REVISION, ["quantity"])
+
+
+def current_outlet_reports(reports: DataFrame) -> DataFrame:
+    """The newest revision of each outlet's month, whose line wins as a whole."""
+    return latest_rows(reports, ["outlet_id", "year_month"], REVISION, WEEKDAY_NAMES)
+
+
+def without_good_text(parsed: DataFrame) -> DataFrame:
+    """Null the ``line_text`` of ``ok`` lines; only quarantined ones need to keep theirs."""
+    return parsed.withColumn("line_text", F.expr("if(status = 'ok', null, line_text)"))
+
+
 def _data_lines(export_lines: DataFrame, layout: str) -> DataFrame:
     lines = export_lines.where(F.col("layout") == layout).where("line_no > 1")
     return use_all_cores(lines, "file_id")

@@ -13,7 +13,6 @@ from demandtide.operators.features import DEFAULT_CUTOFF, time_split
 from demandtide.operators.joins import within_key_range
 from demandtide.operators.metrics import error_sums, usable_scores
 from demandtide.operators.sales import daily_totals
-from demandtide.plans.forecasts import score_days
 from demandtide.sources.inputs import Inputs
 from demandtide.sources.model_store import ModelStore
 from demandtide.sources.warehouse import Warehouse
@@ -49,7 +48,7 @@ def stream_sales_scoring(
 
     def score(lines: DataFrame, batch: int) -> None:
         additions = daily_totals(within_key_range(live_orders, lines, "order_id"), lines)
-        table.merge(score_days(model, additions), add_actuals, batch)
+        table.merge(model.score_cases(additions), add_actuals, batch)
 
     catch_up(inputs.stream("order_lines").select("order_id", "quantity"), warehouse, "sales_scoring", score)
     return table.read()

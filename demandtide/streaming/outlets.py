@@ -9,6 +9,7 @@ from demandtide.functions.dates import year_month
 from demandtide.operators.quality import split_by_status
 from demandtide.plans import loads
 from demandtide.runtime import cached, run_concurrently
+from demandtide.sources.csv_lines import judge_daily_lines
 from demandtide.sources.inputs import Inputs
 from demandtide.sources.warehouse import Warehouse
 from demandtide.streaming.micro_batches import catch_up
@@ -32,7 +33,7 @@ def stream_outlet_monthly_sales(
     quarantine = warehouse.append_table("live_outlet_quarantine", loads.QUARANTINE_SCHEMA)
 
     def take(export_lines: DataFrame, batch: int) -> None:
-        with cached(loads.judge_daily_lines(export_lines)) as judged:
+        with cached(judge_daily_lines(export_lines)) as judged:
             usable, unusable = split_by_status(judged)
             partitions, *_ = run_concurrently(
                 spark,

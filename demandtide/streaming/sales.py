@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from demandtide.operators import sales
 from demandtide.operators.joins import join_with_nulls, within_key_range
-from demandtide.operators.weekday import weekday_report
-from demandtide.plans.upserts import live_report_table, months_of, within_months
+from demandtide.operators.weekday import months_of, weekday_report, within_months
+from demandtide.plans.upserts import live_report_table
 from demandtide.runtime import checkpointed
 from demandtide.sources.inputs import SCHEMAS, Inputs
 from demandtide.sources.warehouse import Warehouse

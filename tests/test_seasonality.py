@@ -88,3 +88,4 @@ def test_clusters_are_tight_and_settled(spark, sample_dir):
     distances = ((profiles[:, None] - centres) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == own).mean() >= 0.95
     assert np.choose(own, distances.T).sum() <= 0.6 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
+    assert (np.diff(centres.argmax(axis=1)) >= 0).all()

@@ -11,7 +11,6 @@ from demandtide.catalog import jobs, sql_statements
 from demandtide.models.calendar_trees import CalendarModel
 from demandtide.operators.features import time_split
 from demandtide.operators.sales import daily_totals
-from demandtide.plans.forecasts import score_days
 from demandtide.sources import inputs
 from demandtide.sources.model_store import ModelStore
 from demandtide.sources.tables import ParquetFolder
@@ -102,7 +101,7 @@ def test_live_scores_come_from_the_model_of_the_first_run(spark, tmp_path, outpu
         scored = forecasts.stream_sales_scoring(spark, data_dir, output_dir)
         model = model or ModelStore(Warehouse(spark, output_dir)).load("live_forecast", CalendarModel)
         _, held_out = time_split(daily_totals(*inputs.Inputs(spark, data_dir).sales()))
-        assert tuples(scored) == tuples(score_days(model, held_out))
+        assert tuples(scored) == tuples(model.score_cases(held_out))
 
 
 def test_live_scoring_trains_once_there_is_a_history(spark, tmp_path, output_dir):
