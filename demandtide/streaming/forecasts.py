@@ -16,7 +16,7 @@ from demandtide.operators.sales import daily_totals
 from demandtide.sources.inputs import Inputs
 from demandtide.sources.model_store import ModelStore
 from demandtide.sources.warehouse import Warehouse
-from demandtide.streaming.micro_batches import catch_up
+from demandtide.streaming.micro_batches import catch_up, mirror_aggregate
 
 # A week raises an alert if it has this many scores and is off by more than one part in ten.
 ALERT_MIN_SCORES, ALERT_ONE_PART_IN = 4, 10
@@ -74,7 +74,7 @@ def stream_forecast_errors(spark: SparkSession, data_dir: str, output_dir: str |
         "sqrt(squared_error / n) as rmse",
         f"n >= {ALERT_MIN_SCORES} and {ALERT_ONE_PART_IN} * absolute_error > absolute_actual as alert",
     )
-    catch_up(weeks, warehouse, "forecast_errors", lambda changed, _: table.upsert(changed, key))
+    mirror_aggregate(weeks, warehouse, "forecast_errors", table, key)
     return table.read()
 
 

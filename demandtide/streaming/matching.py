@@ -7,15 +7,12 @@ far, and the sums of those lines that came before their order.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandtide.operators.joins import within_key_range
 from demandtide.operators.sales import line_totals
-from demandtide.runtime import cached
+from demandtide.runtime import checkpointed
 from demandtide.sources.inputs import Inputs
 from demandtide.sources.warehouse import Warehouse
 
@@ -44,8 +41,7 @@ class OrderMatcher:
         self.orders = warehouse.append_table(f"{name}_orders", "order_id bigint, order_date date")
         self._waiting = warehouse.append_table(f"{name}_waiting_lines", line_schema)
 
-    @contextmanager
-    def matching(self, events: DataFrame, batch: int) -> Iterator[tuple[DataFrame, DataFrame]]:
+    def match(self, events: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
         """For a batch of :func:`order_events`: its new orders, and the newly matched lines."""
         new_orders = self.orders.append(events.where("is_order"), batch)
         waiting = within_key_range(self._waiting.read(before=batch), new_orders, "order_id")
@@ -53,6 +49,6 @@ class OrderMatcher:
         new_lines = events.where("not is_order")
         known = within_key_range(self.orders.read(before=batch + 1), new_lines, "order_id")
         known = known.withColumn("is_known", F.lit(True))
-        with cached(line_totals(new_lines, *self._grain).join(known, "order_id", "left")) as looked_up:
-            self._waiting.append(looked_up.where("is_known is null"), batch)
-            yield new_orders, looked_up.where("is_known").drop("is_known").unionByName(released)
+        looked_up = checkpointed(line_totals(new_lines, *self._grain).join(known, "order_id", "left"))
+        self._waiting.append(looked_up.where("is_known is null"), batch)
+        return new_orders, looked_up.where("is_known").drop("is_known").unionByName(released)

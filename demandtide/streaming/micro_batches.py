@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from demandtide.sources.tables import MergeTable
 from demandtide.sources.warehouse import Warehouse
 
 
@@ -28,3 +29,12 @@ def catch_up(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def mirror_aggregate(
+    groups: DataFrame, warehouse: Warehouse, name: str, table: MergeTable, key: Sequence[str]
+) -> None:
+    """:func:`catch_up` a stream that is aggregated by ``key``, upserting its changed groups into ``table``."""
+    # Nothing merges the partitions of a stateful stream, and each would write small files of its own.
+    n_writers = warehouse.spark.sparkContext.defaultParallelism
+    catch_up(groups, warehouse, name, lambda changed, _: table.upsert(changed.coalesce(n_writers), key))

@@ -13,7 +13,7 @@ from demandtide.runtime import checkpointed
 from demandtide.sources.inputs import SCHEMAS, Inputs
 from demandtide.sources.warehouse import Warehouse
 from demandtide.streaming.matching import OrderMatcher, order_events
-from demandtide.streaming.micro_batches import catch_up
+from demandtide.streaming.micro_batches import catch_up, mirror_aggregate
 
 TIMELY_DAYS = 7
 
@@ -46,14 +46,14 @@ def stream_weekday_report(spark: SparkSession, data_dir: str, output_dir: str |
     report = live_report_table(warehouse, "live_weekday_report")
 
     def refresh(events: DataFrame, batch: int) -> None:
-        with matcher.matching(events, batch) as (new_orders, matched):
-            additions = checkpointed(
-                new_orders.withColumn("n_orders", F.lit(1))
-                .unionByName(matched, allowMissingColumns=True)
-                .where("order_date is not null")
-                .groupBy("order_date")
-                .agg(F.sum("quantity").alias("quantity"), F.sum("n_orders").alias("n_orders"))
-            )
+        new_orders, matched = matcher.match(events, batch)
+        additions = checkpointed(
+            new_orders.withColumn("n_orders", F.lit(1))
+            .unionByName(matched, allowMissingColumns=True)
+            .where("order_date is not null")
+            .groupBy("order_date")
+            .agg(F.sum("quantity").alias("quantity"), F.sum("n_orders").alias("n_orders"))
+        )
         days.accumulate(additions, ["order_date"], batch)
         touched = within_months(days.read().where("quantity is not null"), months_of(additions))
         report.upsert(weekday_report(touched), ["year_month"], batch)
@@ -75,15 +75,15 @@ def stream_order_totals(spark: SparkSession, data_dir: str, output_dir: str | No
     timely = f"datediff(entry_date, order_date) between 0 and {TIMELY_DAYS - 1}"
 
     def add(events: DataFrame, batch: int) -> None:
-        with matcher.matching(events, batch) as (_, matched):
-            judged = matched.selectExpr(
-                "order_id",
-                "order_date",
-                f"if({timely}, n_lines, 0) as n_timely",
-                f"if({timely}, quantity, 0) as quantity",
-                f"if({timely}, 0, n_lines) as n_other",
-            )
-            additions.append(judged, batch)
+        _, matched = matcher.match(events, batch)
+        judged = matched.selectExpr(
+            "order_id",
+            "order_date",
+            f"if({timely}, n_lines, 0) as n_timely",
+            f"if({timely}, quantity, 0) as quantity",
+            f"if({timely}, 0, n_lines) as n_other",
+        )
+        additions.append(judged, batch)
 
     catch_up(order_events(Inputs(spark, data_dir)), warehouse, "order_totals", add)
     sums = (F.expr(f"coalesce(sum({name}), 0) as {name}") for name in ("n_timely", "quantity", "n_other"))
@@ -139,7 +139,7 @@ def stream_rolling_week(spark: SparkSession, data_dir: str, output_dir: str | No
     lines = lines.selectExpr("product_id", "date(line_ts) as entry_date", "quantity")
     key = ["category", "entry_date"]
     days = sales.line_totals(sales.line_categories(lines, inputs.read("products")), *key)
-    catch_up(days, warehouse, "rolling_week", lambda changed, _: table.upsert(changed, key))
+    mirror_aggregate(days, warehouse, "rolling_week", table, key)
     return (
         table.read()
         .withColumn("first_day", F.expr("explode(sequence(entry_date - 6, entry_date))"))

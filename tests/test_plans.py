@@ -5,7 +5,7 @@ import re
 import pytest
 
 from demandtide.catalog import jobs
-from demandtide.operators import sales
+from demandtide.operators import quality, sales
 from demandtide.plans import product_series, reports
 from demandtide.sources.inputs import Inputs
 from tests.support import AS_IF_LARGE, sql_conf
@@ -64,3 +64,10 @@ def test_the_cutoff_reaches_the_scan(spark, small_dir, plan_of):
 
 def test_best_sellers_are_cut_to_five_before_the_shuffle(spark, small_dir, plan_of):
     assert re.search("WindowGroupLimit .* 5, Partial", plan_of(reports.quarter_top_products(spark, small_dir)))
+
+
+def test_lines_are_ranked_in_the_shuffle_of_their_join_with_the_orders(spark, small_dir, plan_of):
+    inputs = Inputs(spark, small_dir)
+    orders, lines = inputs.sales()
+    plan = plan_of(quality.judge_lines(lines, orders, inputs.read("products")))
+    assert plan.count("Exchange ") == 2 * plan.count("Join ") == 4
