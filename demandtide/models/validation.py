@@ -24,6 +24,7 @@ def backtest_by_year(daily: DataFrame, recipe: Recipe) -> DataFrame:
     ``baseline_rmse`` is the error of the month-and-weekday mean of the same training days. Each
     test year is a series of its own to the trainer, so all models are fitted side by side.
     """
+    # The calendar bounds the number of years, and with it the copies of each day.
     years = sorted(row[0] for row in daily.select(F.year("order_date")).distinct().collect())
     trials = daily.withColumn("trial", F.explode(F.lit(years[1:]).cast("array<int>")))
     trials = trials.where("year(order_date) <= trial")

@@ -47,6 +47,8 @@ def export_forecast_log(warehouse: Warehouse, log: DataFrame) -> str:
     fields = [F.col("series_id"), format_day("case_id"), F.col("actual"), F.col("prediction")]
     model = F.url_encode("model_name").alias("model_name")
     path = warehouse.path("exports", "forecast_log")
+    if any(not entry.startswith(("model_name=", "_")) for entry in warehouse.files.names_in(path)):
+        raise FileExistsError(f"{path} holds more than an earlier export")
     writer = _writer(log, ("SERIES_ID", *PREDICTIONS_HEADER), fields, model).partitionBy("model_name")
     writer.option("partitionOverwriteMode", "static").save(path, mode="overwrite")
     return path

@@ -7,6 +7,7 @@ import pytest
 
 from demandtide.operators.weekday import REPORT_SCHEMA
 from demandtide.plans.charts import weekday_report_chart
+from demandtide.plans.exports import predictions_csv_export
 from demandtide.sources import csv_files
 from demandtide.sources.warehouse import Warehouse
 from tests.support import tuples
@@ -28,6 +29,15 @@ def test_report_export_keeps_empty_cells(spark, output_dir):
     assert tuples(csv_files.read_report(spark, path)) == tuples(report)
 
 
+def test_the_log_export_never_replaces_files_of_someone_else(spark, odd_dir, output_dir):
+    foreign = Path(output_dir, "exports", "forecast_log", "notes.txt")
+    foreign.parent.mkdir(parents=True)
+    foreign.write_text("keep me")
+    with pytest.raises(FileExistsError):
+        predictions_csv_export(spark, odd_dir, output_dir)
+    assert foreign.read_text() == "keep me"
+
+
 def test_an_existing_export_is_charted_without_any_table(spark, tmp_path):
     file = tmp_path / "report.csv"
     file.write_text('"LUNA_AN","MON","TUE","WED","THU","FRI","SAT","SUN"\n"2022-03",5,4,3.5,6,7,9,\n')
