@@ -5,8 +5,9 @@ from __future__ import annotations
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,11 +18,15 @@ _JOB_PACKAGES = (plans, streaming)
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of ``(spark, data_dir, …)`` in ``plans`` and ``streaming``."""
-    modules = (
+    return jobs_in(
         importlib.import_module(found.name)
         for package in _JOB_PACKAGES
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
     )
+
+
+def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of ``(spark, data_dir, …)`` in these modules."""
     return {
         name: function
         for module in modules

@@ -7,7 +7,7 @@ import dataclasses
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import Any
 
@@ -16,9 +16,9 @@ from demandtide.runtime import build_session
 from demandtide.sources.warehouse import Warehouse
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, available: Mapping[str, Callable] | None = None) -> None:
     """Run one job and show the start of its result, which is also stored if there is an output folder."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(available).parse_args(argv))
     job, output_dir, n_shown = options.pop("job"), options.pop("output_dir"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("demandtide").setLevel(logging.INFO)
@@ -32,11 +32,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     result.show(n_shown, truncate=60)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(available: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's keyword arguments."""
     parser = argparse.ArgumentParser(prog="demandtide", description=main.__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted((available or jobs()).items()):
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
         command.set_defaults(job=job)

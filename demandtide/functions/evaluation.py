@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,3 +15,8 @@ def computed_once(value: Column) -> Column:
     it is, but it doesn't look through a generator. Use one per ``select`` or ``withColumn``.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often ``body`` or a lambda in it reads it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from demandtide.runtime import is_broadcastable, shuffle_partitions
 
 # Hot keys are spotted in a sample of this share of the rows. A key with fewer rows than the minimum
-# never holds up a job, and any beyond the hottest hundred hold under 1% each.
-HOT_KEY_SAMPLE, HOT_KEY_MIN_ROWS, MAX_HOT_KEYS = 0.001, 50_000, 100
+# never holds up a job.
+HOT_KEY_SAMPLE, HOT_KEY_MIN_ROWS = 0.001, 50_000
 
 # A stream can't be sampled ahead, so each of its keys is spread over this many tasks.
 STREAM_SALTS = 16
@@ -20,30 +20,32 @@ STREAM_SALTS = 16
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The values of ``key``, null included, with more rows than an average shuffle task gets.
 
-    Reads only the key column. The answer affects how work is spread, never a result.
+    There are fewer such keys than tasks. Reads only the key column. The answer affects how work is
+    spread, never a result.
     """
+    n_tasks = shuffle_partitions(rows.sparkSession)
     counts = (
         rows.select(key)
         .sample(HOT_KEY_SAMPLE, seed=0)
         .rollup(key)
         .agg(F.count("*").alias("n"), F.grouping(key).alias("is_total"))
         .orderBy(F.desc("is_total"), F.desc("n"))
-        .take(1 + MAX_HOT_KEYS)
+        .take(1 + n_tasks)
     )
     if not counts:
         return []
     total, *leaders = counts
-    fair_share = total.n / shuffle_partitions(rows.sparkSession)
+    fair_share = total.n / n_tasks
     return [row[0] for row in leaders if row.n > max(fair_share, HOT_KEY_MIN_ROWS * HOT_KEY_SAMPLE)]
 
 
 def look_up(
     facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner", hot: Sequence | None = None
 ) -> DataFrame:
-    """An inner or left join to a ``dimension`` that is unique in ``key``, however skewed the facts.
+    """An inner or left join to a ``dimension`` with few rows per ``key``, however skewed the facts.
 
     Spark broadcasts a dimension under the session's size limit. Against a larger one, the facts of
-    each hot key are spread over all tasks and its one dimension row is copied to each. Adaptive
+    each hot key are spread over all tasks and its dimension rows are copied to each. Adaptive
     skew handling alone isn't enough: it goes by compressed bytes, and so overlooks a mass of copies.
 
     Pass the ``hot`` keys if they are known, or if ``facts`` is too costly to read an extra time.

@@ -24,6 +24,9 @@ Result = TypeVar("Result")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 16
 
+# By default Spark gives no scan task less than this.
+SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -52,7 +55,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def is_broadcastable(rows: DataFrame) -> bool:
     """Whether Spark's size estimate of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(rows) <= limit
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of ``rows``, which is close only for a plain scan of files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -96,7 +104,7 @@ def one_task_per_core(rows: DataFrame, *key: str) -> DataFrame:
 def use_all_cores(scan: DataFrame, *key: str) -> DataFrame:
     """Spread a scan that leaves most cores idle before costly row work; a larger one isn't shuffled."""
     n_cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(n_cores, *key) if scan.rdd.getNumPartitions() * 2 <= n_cores else scan
+    return scan.repartition(n_cores, *key) if estimated_bytes(scan) * 2 <= n_cores * SMALLEST_SPLIT_BYTES else scan
 
 
 def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
