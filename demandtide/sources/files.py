@@ -18,6 +18,14 @@ class Files:
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(self._conf)
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and from its root, as Spark lists it."""
+        return self._system.makeQualified(self._path(path)).toString()
+
+    def uri(self, path: str) -> str:
+        """The qualified path, escaped for other libraries."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
