@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from demandtide.functions.evaluation import let
 from demandtide.llm.documents import attach, common_prefix_length, count_words, document_key, text_or_empty
+from demandtide.llm.lookups import likely_among
 from demandtide.operators.joins import look_up
 from demandtide.sources.scratch import scratch_tables, stored
 
@@ -25,9 +26,6 @@ TOKEN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 PLACE_BITS = 9
 CHUNK_WORDS = 1 << PLACE_BITS
 
-# The Bloom filter has at most 2**20 rows of 64 bits, whatever the size of the benchmark.
-FILTER_SLOT_BITS, FILTER_PROBES = 20, 3
-
 
 @dataclass(frozen=True)
 class Winnowing:
@@ -55,7 +53,7 @@ def shared_spans(docs: DataFrame, benchmark: DataFrame, winnowing: Winnowing = W
         windows = F.lit([row.needed for row in known.select("needed").distinct().collect()]).cast("array<int>")
         chunks = docs.select(document_key().alias("doc"), "text").select("doc", _chunks(winnowing))
         prints = _fingerprints(chunks.withColumn("window", F.explode(windows)), winnowing)
-        likely = store(_with_context(_passing_filter(prints, known), winnowing))
+        likely = store(_with_context(likely_among(prints, known, "fingerprint"), winnowing))
 
         start = F.col("position") - common_prefix_length(F.reverse("before"), F.reverse("item_before"))
         end = F.col("position") + common_prefix_length(F.col("onward"), F.col("item_onward"))
@@ -147,16 +145,6 @@ def _with_context(prints: DataFrame, winnowing: Winnowing) -> DataFrame:
     return prints.withColumns(context).drop("words", "offset", "place", "mark")
 
 
-def _passing_filter(prints: DataFrame, known: DataFrame) -> DataFrame:
-    """The ``prints`` whose fingerprint is ``known``, and a few others."""
-    slot, probes = F.pmod("fingerprint", 1 << FILTER_SLOT_BITS), F.lit(0).cast("bigint")
-    for probe in range(FILTER_PROBES):
-        bit = f"int(shiftright(fingerprint, {FILTER_SLOT_BITS + 6 * probe}) & 63)"
-        probes = probes.bitwiseOR(F.expr(f"shiftleft(1L, {bit})"))
-    bloom = known.groupBy(slot.alias("slot")).agg(F.bit_or(probes).alias("bits"))
-    return prints.join(F.broadcast(bloom), [slot == bloom.slot, bloom.bits.bitwiseAND(probes) == probes], "semi")
-
-
 def _merged(spans: DataFrame, *by: str) -> DataFrame:
     """Join the spans of each group that overlap or touch."""
     in_order = Window.partitionBy(*by).orderBy("start", "end")

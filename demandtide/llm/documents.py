@@ -40,7 +40,8 @@ def digest(text: Column) -> Column:
 
 def document_key() -> Column:
     """A value that is never null, tells documents apart and sorts them by id, null first."""
-    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("version"))
+    # Typed just as it is read back from a table, or joins would cast it and shuffle once more.
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: bigint, version: bigint>")
 
 
 def common_prefix_length(left: Column, right: Column) -> Column:
@@ -74,6 +75,13 @@ def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
     return _unpacked(docs.withColumn(key, document_key()).join(packed, key, "left").drop(key), name)
 
 
+def one_row_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """A single row for each document whose :func:`document_key` is a ``doc`` of ``chosen``, in one shuffle."""
+    key = _unused_name(docs, "doc")
+    distinct = docs.withColumn(key, document_key()).dropDuplicates([key])
+    return distinct.join(chosen.select(F.col("doc").alias(key)), key, "semi").drop(key)
+
+
 def _unpacked(rows: DataFrame, struct: str) -> DataFrame:
     fields = rows.schema[struct].dataType.names
     return rows.withColumns({field: F.col(struct)[field] for field in fields}).drop(struct)
