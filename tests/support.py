@@ -55,6 +55,19 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def sold(*totals):
+    """The tables of orders and lines for these (product, day, units), with an order for each."""
+    return {
+        "shop_orders": [(number, day, None, None) for number, (_, day, _) in enumerate(totals)],
+        "order_lines": [(product, number, units, None) for number, (product, _, units) in enumerate(totals)],
+    }
+
+
+def data_files(folder):
+    """The Parquet files of a table, as (partition, name)."""
+    return {(file.parent.name, file.name) for file in Path(folder).glob("part=*/*.parquet")}
+
+
 def query(data_dir, sql):
     """The result of DuckDB SQL over an input folder, as an Arrow table."""
     with duckdb.connect() as connection:
