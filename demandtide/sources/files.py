@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -46,6 +47,13 @@ class Files:
         with closing(self._system.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def read_record(self, path: str) -> dict:
+        """The JSON object in a file. One that is missing, or whose write was cut off, reads as empty."""
+        try:
+            return json.loads(self.read_text(path))
+        except ValueError:
+            return {}
+
     def write_text(self, path: str, text: str) -> None:
         with closing(self._system.create(self._path(path), True)) as stream:
             stream.write(text.encode())

@@ -69,6 +69,6 @@ class ModelStore:
     def _current(self, name: str) -> tuple[str, dict[str, Any]]:
         for version in reversed(self._versions(name)):
             folder = self._warehouse.path("models", name, str(version))
-            if record := self._files.read_text(f"{folder}/model.json"):
-                return folder, json.loads(record)
+            if record := self._files.read_record(f"{folder}/model.json"):
+                return folder, record
         return "", {}

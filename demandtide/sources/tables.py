@@ -46,6 +46,9 @@ class ParquetFolder:
         parent, _, name = path.rpartition("/")
         self._schema_file = f"{parent}/_schemas/{name}.json"
 
+    def exists(self) -> bool:
+        return self._files.exists(self.path)
+
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The stored rows, or only those in some of the folders named by :meth:`partitions_of`."""
         return self._scan(self.path, partitions)
@@ -59,10 +62,10 @@ class ParquetFolder:
     def _schema(self) -> StructType:
         if self._declared is not None:
             return StructType(list(self._declared))
-        stored = self._files.read_text(self._schema_file)
+        stored = self._files.read_record(self._schema_file)
         if not stored:
             raise LookupError(f"no table has been written at {self.path}")
-        return StructType.fromJson(json.loads(stored))
+        return StructType.fromJson(stored)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Cast rows to the declared columns and record the folder as a table of this library."""
@@ -207,7 +210,7 @@ class MergeTable(Table):
         return stored
 
     def _publish_pending(self) -> None:
-        pending = json.loads(self._files.read_text(f"{self.path}/_pending") or "{}")
+        pending = self._files.read_record(f"{self.path}/_pending")
         if pending and not self._has_applied(pending["batch"]):
             merged = f"{self.path}/_staged/{pending['folder']}/merged"
             self._write(self._spark.read.schema(self._schema()).parquet(merged), self.path, "dynamic")
