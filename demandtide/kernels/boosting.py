@@ -20,17 +20,21 @@ CELLS_PER_YEAR = 12 * 7
 def fit_cells(series: pa.ListArray, recipe: SimpleNamespace) -> list[list[dict]]:
     """For each series, its model after the best round, or after each given ``recipe.keep_history``.
 
-    A series lists cells with ``year``, ``slot`` (month × 7 + weekday, both from 0), ``held_out``,
-    ``n_days`` and ``total``. The best round is the last, unless there are held-out cells. Then it
-    is the earliest with their lowest squared error, and boosting ends ``recipe.patience`` rounds later.
+    A series lists cells with ``year``, ``slot`` (month × 7 + weekday, both from 0), ``held_out``, ``n_days``
+    and ``total``; the days of a held-out entry all have the same value. The best round is the last, unless
+    there are such entries. Then it is the earliest with their lowest ``recipe.eval_metric``, and boosting
+    ends ``recipe.patience`` rounds later.
     """
-    year_cuts, ((n_days, total), (check_days, check_total)) = _lay_out(series)
+    year_cuts, (n_days, total), (check_row, check_cell, check_days, check_value) = _lay_out(series)
     splits = _candidate_splits(n_days.shape[1] // CELLS_PER_YEAR, recipe)
-    check_mean, validates = check_total / np.maximum(check_days, 1), check_days.any(axis=1)
+    n_checked = np.bincount(check_row, check_days, len(series))
     scores = np.empty_like(total)
     scores.T[:] = total.sum(axis=1) / n_days.sum(axis=1) if recipe.base_score is None else recipe.base_score
     gains = np.zeros((len(series), len(splits.names)))
 
+    def held_out_mean(values: np.ndarray) -> np.ndarray:
+        return np.bincount(check_row, check_days * values, len(series)) / np.maximum(n_checked, 1)
+
     active = np.arange(len(series))
     best_round, best_loss = np.zeros(len(series), dtype=int), np.full(len(series), np.inf)
     kept: list[dict] = [{} for _ in active]
@@ -39,13 +43,14 @@ def fit_cells(series: pa.ListArray, recipe: SimpleNamespace) -> list[list[dict]]
         leaves, tree_gains = _grow_trees(weight, total[active] - weight * current, splits, recipe)
         scores[active] = current = current + recipe.eta * leaves
         gains[active] = current_gains = gains[active] + tree_gains
-        check_error = (check_days[active] * np.square(current - check_mean[active])).sum(axis=1)
-        loss = np.where(validates[active], check_error, -round_no)
+        misses = np.abs(scores[check_row, check_cell] - check_value)
+        errors = {"mae": held_out_mean(misses), "rmse": np.sqrt(held_out_mean(misses * misses))}
+        loss = np.where(n_checked > 0, errors[recipe.eval_metric], -round_no)[active]
         better = loss < best_loss[active]
         best_round[active[better]], best_loss[active[better]] = round_no, loss[better]
         for row in np.flatnonzero(better | recipe.keep_history):
             place = round_no if recipe.keep_history else "best"
-            kept[active[row]][place] = round_no, current[row], current_gains[row]
+            kept[active[row]][place] = round_no, current[row], current_gains[row], errors
         active = active[round_no - best_round[active] < recipe.patience]
         if not len(active):
             break
@@ -53,29 +58,36 @@ def fit_cells(series: pa.ListArray, recipe: SimpleNamespace) -> list[list[dict]]
         [
             {
                 "round_no": round_no,
-                "is_best": round_no == best,
+                "is_best": round_no == best_round[row],
                 "year_cuts": cuts,
                 "scores": cell_scores[: (len(cuts) + 1) * CELLS_PER_YEAR],
                 "gains": list(zip(splits.names, feature_gains)),
+                **{f"validation_{metric}": values[row] for metric, values in errors.items() if n_checked[row]},
             }
-            for round_no, cell_scores, feature_gains in rounds.values()
+            for round_no, cell_scores, feature_gains, errors in kept[row].values()
         ]
-        for rounds, cuts, best in zip(kept, year_cuts, best_round)
+        for row, cuts in enumerate(year_cuts)
     ]
 
 
-def _lay_out(series: pa.ListArray) -> tuple[list[np.ndarray], np.ndarray]:
-    """The midpoints of each series' training years, and sums by [held out, days or total, series, cell]."""
+def without_trees(recipe: SimpleNamespace) -> dict:
+    """The model before its first round, which gives every day the base score, or 0 if none is set."""
+    scores, gains = [recipe.base_score or 0.0] * CELLS_PER_YEAR, dict.fromkeys(_candidate_splits(1, recipe).names, 0.0)
+    return {"round_no": 0, "is_best": True, "year_cuts": [], "scores": scores, "gains": list(gains.items())}
+
+
+def _lay_out(series: pa.ListArray) -> tuple[list[np.ndarray], np.ndarray, list[np.ndarray]]:
+    """The midpoints of each series' training years, sums by [days or total, series, cell], and the held-out entries."""
     fields = ("year", "slot", "held_out", "n_days", "total")
     lists = [[np.asarray(cells.values.field(name)) for name in fields] for cells in series]
     years = [np.unique(year[~held_out]) for year, _, held_out, _, _ in lists]
     year_cuts = [(own[:-1] + own[1:]) / 2 for own in years]
-    sums = np.zeros((2, 2, len(series), max(map(len, years)) * CELLS_PER_YEAR))
-    for row, (year, slot, held_out, *values) in enumerate(lists):
+    sums, checks = np.zeros((2, len(series), max(map(len, years)) * CELLS_PER_YEAR)), []
+    for row, (year, slot, held_out, n_days, total) in enumerate(lists):
         cell = np.searchsorted(year_cuts[row], year, side="right") * CELLS_PER_YEAR + slot
-        for kind, value in enumerate(values):
-            np.add.at(sums, (held_out.astype(int), kind, row, cell), value)
-    return year_cuts, sums
+        sums[:, row, cell[~held_out]] = n_days[~held_out], total[~held_out]
+        checks.append([values[held_out] for values in (np.full_like(cell, row), cell, n_days, total / n_days)])
+    return year_cuts, sums, list(map(np.concatenate, zip(*checks)))
 
 
 def _candidate_splits(n_years: int, recipe: SimpleNamespace) -> SimpleNamespace:

@@ -20,8 +20,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from demandtide.functions.dates import WEEKDAY_NUMBERINGS
-from demandtide.kernels.boosting import CELLS_PER_YEAR, fit_cells
-from demandtide.models.settings import FORECAST_SETTINGS, TreeSettings
+from demandtide.kernels.boosting import CELLS_PER_YEAR, fit_cells, without_trees
+from demandtide.models.settings import CALENDAR_TRAINER, FORECAST_SETTINGS, TreeSettings
 from demandtide.operators.joins import join_with_nulls
 from demandtide.operators.metrics import as_cases
 from demandtide.runtime import checkpointed, one_task_per_core
@@ -35,7 +35,7 @@ SERIES_AT_ONCE = 32
 
 _FIT_SCHEMA = (
     "round_no int, is_best boolean, year_cuts array<double>, scores array<double>, "
-    "gains array<struct<feature: string, gain: double>>"
+    "gains array<struct<feature: string, gain: double>>, validation_mae double, validation_rmse double"
 )
 
 
@@ -53,6 +53,7 @@ class Recipe:
     patience: int = 50
 
     def __post_init__(self) -> None:
+        CALENDAR_TRAINER.require(self.settings)
         if self.numbering not in WEEKDAY_NUMBERINGS:
             raise ValueError(f"weekday numbering {self.numbering!r} is none of {list(WEEKDAY_NUMBERINGS)}")
         if self.encoding not in ENCODINGS:
@@ -65,6 +66,8 @@ class Recipe:
 class CalendarModel:
     """Fitted models, one row of ``fits`` for each series that had training days.
 
+    A lone series, without ``by``, always has a row: without training days, a model of no trees.
+
     Trees on calendar features are constant within a cell and beyond the training years. A model
     is therefore stored as its score for each cell, and scoring any date is an array lookup.
     """
@@ -83,22 +86,24 @@ class CalendarModel:
     ) -> CalendarModel:
         """Train on ``quantity`` by ``order_date``; a mapping gives each series its own recipe.
 
-        With ``validation`` days, boosting stops early on their squared error and keeps its best
-        round. ``keep_history`` also keeps every other round, for :meth:`score_each_round`.
+        With ``validation`` days, boosting stops early on the settings' ``eval_metric`` and keeps its
+        best round. ``keep_history`` also keeps every other round, for :meth:`score_each_round`.
         """
         days = train.select(*by, "order_date", "quantity", F.lit(False).alias("held_out"))
         if validation is not None:
             days = days.union(validation.select(*by, "order_date", "quantity", F.lit(True)))
+        cell = [F.year("order_date").alias("year"), _slot("order_date").alias("slot")]
         series = (
             days.where("order_date is not null and quantity is not null")
-            .groupBy(*by, "held_out", F.year("order_date").alias("year"), _slot("order_date").alias("slot"))
+            # An absolute error doesn't follow from sums, so held-out days are summed only where they are equal.
+            .groupBy(*by, "held_out", *cell, F.when(F.col("held_out"), F.col("quantity")))
             .agg(F.count("*").alias("n_days"), F.sum("quantity").cast("double").alias("total"))
             .groupBy(*by)
-            .agg(F.expr("collect_list(struct(year, slot, held_out, n_days, total)) as cells"))
-            .where("array_contains(cells.held_out, false)")
+            .agg(F.expr("sort_array(collect_list(struct(year, slot, held_out, n_days, total))) as cells"))
+            .withColumn("has_training", F.array_contains("cells.held_out", False))
         )
         if by:
-            series = one_task_per_core(series, *by)
+            series = one_task_per_core(series.where("has_training"), *by)
         schema = StructType([*train.select(*by).schema.toNullable(), *StructType.fromDDL(_FIT_SCHEMA)])
         fit_series = _series_fitter(recipe, keep_history, to_arrow_schema(schema))
         return cls(tuple(by), checkpointed(series.mapInArrow(fit_series, schema)))
@@ -115,10 +120,17 @@ class CalendarModel:
     def score_each_round(self, rows: DataFrame, day: str = "order_date") -> DataFrame:
         """Each row once per kept round, with ``round_no``, ``is_best`` and that round's ``prediction``."""
         scores = F.posexplode("scores").alias("cell", "prediction")
-        by_cell = self.fits.select(*self.by, "round_no", "is_best", scores)
+        by_cell = self.fits.where("round_no > 0").select(*self.by, "round_no", "is_best", scores)
         located = self._with_fit(rows).select(*rows.columns, _cell(day).alias("cell"))
         return join_with_nulls(by_cell, located, [*self.by, "cell"], "inner").drop("cell")
 
+    def of_series(self, *key: object) -> CalendarModel:
+        """The model of one trained series, as a lone model that scores any dated rows."""
+        own = self.fits
+        for name, value in zip(self.by, key, strict=True):
+            own = own.where(F.col(name).eqNullSafe(value)).drop(name)
+        return CalendarModel((), own)
+
     def best_rounds(self) -> DataFrame:
         """The number of trees, ``round_no``, in each series' model."""
         return self._best().select(*self.by, "round_no")
@@ -147,14 +159,14 @@ class CalendarModel:
         return self.fits.where("is_best")
 
     def _with_fit(self, rows: DataFrame) -> DataFrame:
-        best = self._best().select(*self.by, "year_cuts", "scores")
+        parts = ("year_cuts", "scores")
         if self.by:
-            return join_with_nulls(rows, best, self.by, "left")
+            return join_with_nulls(rows, self._best().select(*self.by, *parts), self.by, "left")
         # A lone model is one row of a few hundred numbers, which go into the plan as constants.
-        fit = best.first()
-        if fit is None:
-            logger.warning("the model had no training days, so its predictions are null")
-        return rows.withColumns({name: _constant_array(fit and fit[name]) for name in best.columns})
+        fit = self._best().first()
+        if not fit.round_no:
+            logger.warning("the model had no training days, so it predicts its base score")
+        return rows.withColumns({name: _constant_array(fit[name]) for name in parts})
 
 
 def _series_fitter(
@@ -179,8 +191,9 @@ def _series_fitter(
         for batch in batches:
             for start in range(0, len(batch), at_once):
                 some = batch.slice(start, at_once)
-                keys = some.drop_columns("cells").to_pylist()
-                fits = fit_cells(some["cells"], shared or own[tuple(keys[0].values())])
+                keys = some.drop_columns(["cells", "has_training"]).to_pylist()
+                how = shared or own[tuple(keys[0].values())]
+                fits = fit_cells(some["cells"], how) if some["has_training"][0].as_py() else [[without_trees(how)]]
                 rows = [key | fit for key, kept in zip(keys, fits, strict=True) for fit in kept]
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
@@ -196,6 +209,5 @@ def _cell(day: str) -> Column:
     return F.expr(f"size(filter(year_cuts, cut -> cut <= year({day})))") * CELLS_PER_YEAR + _slot(day)
 
 
-def _constant_array(values: Sequence[float] | None) -> Column:
-    elements = "null" if values is None else f"array({', '.join(f'{value!r}D' for value in values)})"
-    return F.expr(f"cast({elements} as array<double>)")
+def _constant_array(values: Sequence[float]) -> Column:
+    return F.expr(f"cast(array({', '.join(f'{value!r}D' for value in values)}) as array<double>)")

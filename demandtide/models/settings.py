@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
@@ -54,12 +55,41 @@ class SettingsError(ValueError):
     """A set of settings has an unknown name, a conflict or a value that can't be honoured."""
 
 
+@dataclass(frozen=True)
+class Trainer:
+    """What one kind of model can honour: its ``objective``, its deepest tree, and all but the ``lacking`` settings."""
+
+    name: str
+    objective: str
+    lacking: tuple[str, ...]
+    deepest: float = math.inf
+
+    def honours(self, name: str, value: object) -> bool:
+        """Whether a known setting takes effect at this typed value. One that is lacking passes at its default."""
+        if name in self.lacking:
+            return value == getattr(TreeSettings(), TUNABLE_SETTINGS[name][0])
+        if name == "objective":
+            return bool(re.fullmatch(self.objective, value))
+        return name != "max_depth" or value <= self.deepest
+
+    def require(self, settings: TreeSettings) -> None:
+        """Raise :class:`SettingsError` rather than train another model than ``settings`` describe."""
+        for name, (field, _, _) in TUNABLE_SETTINGS.items():
+            if not self.honours(name, getattr(settings, field)):
+                raise SettingsError(f"{self.name} can't honour {name!r} = {getattr(settings, field)}")
+
+
+CALENDAR_TRAINER = Trainer("a calendar model", "reg:.*", ("subsample",))
+REGRESSION_TRAINER = Trainer("MLlib's regressor", "reg:.*", ("lambda", "base_score"), deepest=30)
+CLASSIFICATION_TRAINER = Trainer("MLlib's classifier", "multi:.*", ("lambda", "base_score", "eval_metric"), deepest=30)
+
+
 @dataclass(frozen=True)
 class TreeSettings:
     """Parameters of boosted trees: ``num_round`` trees of ``max_depth``, at learning rate ``eta``.
 
-    ``base_score`` (the training mean if None) and ``l2_penalty`` apply to calendar models only;
-    ``subsample`` and ``eval_metric`` apply to models on general features only.
+    ``base_score`` is the training mean if None, and ``eval_metric`` is the error on which a fit with
+    validation rows stops. Not every :class:`Trainer` can honour every parameter.
     """
 
     num_round: int = 10
@@ -76,23 +106,23 @@ class TreeSettings:
         if self.num_round < 1 or self.max_depth < 1 or not 0 < self.eta <= 1:
             raise SettingsError(f"num_round and max_depth must be at least 1, and eta in (0, 1]: {self}")
 
-    def updated(self, pairs: Iterable[tuple[str, str]], strict: bool = True) -> TreeSettings:
+    def updated(
+        self, pairs: Iterable[tuple[str, str]], strict: bool = True, trainer: Trainer = CALENDAR_TRAINER
+    ) -> TreeSettings:
         """These settings overridden by name/value ``pairs``.
 
-        Unusable pairs raise :class:`SettingsError`, or are logged and skipped if not ``strict``.
+        Pairs that ``trainer`` can't use raise :class:`SettingsError`, or are logged and skipped if not ``strict``.
         """
-        given: dict[str, set[str]] = {}
+        pairs, changes = list(pairs), {}
+        problems = unusable_settings(pairs, trainer)
+        for problem in problems.values():
+            if strict:
+                raise SettingsError(problem)
+            logger.warning("%s; keeping the default", problem)
         for name, value in pairs:
-            given.setdefault(name, set()).add(value.strip(" "))
-        changes = {}
-        for name, values in given.items():
-            if problem := _problem_with(name, values):
-                if strict:
-                    raise SettingsError(problem)
-                logger.warning("%s; keeping the default", problem)
-            elif name in TUNABLE_SETTINGS:
+            if name in TUNABLE_SETTINGS and name not in problems:
                 field, convert, _ = TUNABLE_SETTINGS[name]
-                changes[field] = convert(*values)
+                changes[field] = convert(value.strip(" "))
         return replace(self, **changes)
 
 
@@ -102,20 +132,36 @@ QUICK_SETTINGS = TreeSettings(num_round=100, max_depth=3, eta=0.05)
 
 
 def read_settings(
-    table: DataFrame, set_name: str, defaults: TreeSettings = TreeSettings(), strict: bool = False
+    table: DataFrame,
+    set_name: str,
+    defaults: TreeSettings = TreeSettings(),
+    strict: bool = False,
+    trainer: Trainer = CALENDAR_TRAINER,
 ) -> TreeSettings:
-    """The named set of a settings table, with ``defaults`` for what is absent or unusable.
+    """The named set of a settings table, with ``defaults`` for what is absent or of no use to ``trainer``."""
+    pairs = read_pairs(table.where(F.col("set_name") == set_name)).get(set_name, [])
+    return defaults.updated(pairs, strict, trainer)
+
+
+def read_pairs(table: DataFrame) -> dict[str, list[tuple[str, str]]]:
+    """The name/value pairs of each set.
 
-    Spark reduces the set to one row per known name and one for all others before it is collected.
+    Spark reduces a set to one row per known name and one for all others before it is collected.
     """
     name, value = F.col("setting_name"), F.trim("setting_value")
-    summary = (
-        table.where(F.col("set_name") == set_name)
-        .groupBy(F.when(name.isin(*KNOWN_SETTINGS), name))
-        .agg(F.min(name), F.min(value), F.max(value))
-    )
-    pairs = [(name, value) for _, name, *values in summary.collect() for value in values]
-    return defaults.updated(pairs, strict)
+    summary = table.groupBy("set_name", F.when(name.isin(*KNOWN_SETTINGS), name))
+    pairs: dict[str, list[tuple[str, str]]] = {}
+    for set_name, _, setting, *values in summary.agg(F.min(name), F.min(value), F.max(value)).collect():
+        pairs.setdefault(set_name, []).extend((setting, one) for one in values)
+    return pairs
+
+
+def unusable_settings(pairs: Iterable[tuple[str, str]], trainer: Trainer) -> dict[str, str]:
+    """The names among ``pairs`` that ``trainer`` can't use, each with the reason."""
+    given: dict[str, set[str]] = {}
+    for name, value in pairs:
+        given.setdefault(name, set()).add(value.strip(" "))
+    return {name: problem for name, values in given.items() if (problem := _problem_with(name, values, trainer))}
 
 
 def check_settings(table: DataFrame, defaults: TreeSettings = TreeSettings()) -> DataFrame:
@@ -147,7 +193,7 @@ def check_settings(table: DataFrame, defaults: TreeSettings = TreeSettings()) ->
     )
 
 
-def _problem_with(name: str, values: set[str]) -> str | None:
+def _problem_with(name: str, values: set[str], trainer: Trainer) -> str | None:
     if name not in KNOWN_SETTINGS:
         return f"unknown setting {name!r}"
     if len(values) > 1:
@@ -155,4 +201,6 @@ def _problem_with(name: str, values: set[str]) -> str | None:
     (value,) = values
     if not re.fullmatch(FIXED_SETTINGS.get(name) or TUNABLE_SETTINGS[name][2], value):
         return f"setting {name!r} can't be {value!r}"
+    if not trainer.honours(name, TUNABLE_SETTINGS[name][1](value) if name in TUNABLE_SETTINGS else value):
+        return f"{trainer.name} can't honour {name!r} = {value}"
     return None

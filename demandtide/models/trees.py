@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -10,11 +11,12 @@ from typing import Any
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandtide.functions.evaluation import let
 from demandtide.models.preparation import Preparation, feature_columns
-from demandtide.models.settings import TreeSettings
+from demandtide.models.settings import CLASSIFICATION_TRAINER, REGRESSION_TRAINER, TreeSettings
 from demandtide.runtime import (
     checkpointed,
     map_concurrently,
@@ -23,9 +25,12 @@ from demandtide.runtime import (
     small_frame,
 )
 
-CURVE_SCHEMA = "round_no int, frame string, loss double"
-MAX_CLASSES = 1000
-MLLIB_MAX_DEPTH = 30
+logger = logging.getLogger(__name__)
+
+CURVE_SCHEMA = "round_no int, frame string, loss double, is_best boolean"
+
+# MLlib can't continue a fit. To stop early, each attempt has this many times the rounds of the last.
+ROUNDS_GROWTH = 4
 
 # Each level of each tree is a job, so tasks with fewer rows would cost more than they save.
 MIN_ROWS_PER_TASK = 50_000
@@ -38,6 +43,7 @@ class TreeRegressor:
     target: str
     preparation: Preparation
     trees: GBTRegressionModel
+    best_round: int
 
     @classmethod
     def fit(
@@ -50,12 +56,14 @@ class TreeRegressor:
         validation: DataFrame | None = None,
         patience: int = 50,
         seed: int = 0,
+        keep_history: bool = False,
     ) -> TreeRegressor:
         """Learn ``target`` from all columns but itself, ``case_id`` and ``weight``.
 
-        With ``validation`` rows the model ends at the round that early stopping picks by the
-        settings' ``eval_metric``. MLlib can't cut a model short, so that takes a second fit.
+        With ``validation`` rows, training stops once ``patience`` rounds haven't lowered the settings'
+        ``eval_metric``, and the model ends at its best round, or with ``keep_history`` at the last one.
         """
+        REGRESSION_TRAINER.require(settings)
         labelled = train.where(F.isnotnull(target))
         n_rows, preparation = run_concurrently(
             train.sparkSession,
@@ -73,12 +81,25 @@ class TreeRegressor:
             # MLlib fits twice the residual, so half the step gives the asked learning rate.
             scaled = replace(settings, num_round=n_rounds, eta=settings.eta / 2)
             estimator = GBTRegressor(weightCol="weight", **_mllib_parameters(scaled, seed))
-            return cls(target, preparation, estimator.fit(examples))
-
-        model = boost(settings.num_round)
-        losses = [] if validation is None else model.losses(validation, settings.eval_metric)
-        best = best_round(losses, patience) if losses else settings.num_round
-        return model if best == settings.num_round else boost(best)
+            return cls(target, preparation, estimator.fit(examples), n_rounds)
+
+        if validation is None or validation.where(F.isnotnull(target)).isEmpty():
+            return boost(settings.num_round)
+        n_rounds = patience
+        while True:
+            n_rounds = min(n_rounds * ROUNDS_GROWTH, settings.num_round)
+            model = boost(n_rounds)
+            best = best_round(model.losses(validation, settings.eval_metric), patience)
+            last = min(best + patience, settings.num_round)
+            if last <= n_rounds:
+                return replace(model, best_round=best).cut_after(last if keep_history else best)
+
+    def cut_after(self, n_rounds: int) -> TreeRegressor:
+        """The model as it was after ``n_rounds``. PySpark has no call for that, but MLlib has a constructor."""
+        whole, mllib = self.trees._java_obj, SparkSession.active()._jvm.org.apache.spark.ml.regression
+        parts = whole.trees()[:n_rounds], whole.treeWeights()[:n_rounds]
+        trees = GBTRegressionModel(mllib.GBTRegressionModel(self.trees.uid, *parts, self.trees.numFeatures))
+        return replace(self, trees=trees.setFeaturesCol("_features"), best_round=min(self.best_round, n_rounds))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``."""
@@ -99,10 +120,10 @@ class TreeRegressor:
     def learning_curve(
         self, frames: Mapping[str, DataFrame], metric: str = "rmse", every: int = 100
     ) -> DataFrame:
-        """``(round_no, frame, loss)`` for the first, the last and each ``every``-th round."""
-        ends = (1, self.trees.getNumTrees)
+        """``(round_no, frame, loss, is_best)`` for the first, the best, the last and each ``every``-th round."""
+        ends = (1, self.best_round, self.trees.getNumTrees)
         points = [
-            (round_no, name, loss)
+            (round_no, name, loss, round_no == self.best_round)
             for name, rows in frames.items()
             for round_no, loss in enumerate(self.losses(rows, metric), 1)
             if round_no % every == 0 or round_no in ends
@@ -112,12 +133,13 @@ class TreeRegressor:
 
     def write(self, folder: str) -> dict[str, Any]:
         self.trees.save(f"{folder}/trees")
-        return {"target": self.target, "means": self.preparation.means}
+        return {"target": self.target, "means": self.preparation.means, "best_round": self.best_round}
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, details: dict[str, Any]) -> TreeRegressor:
         trees = GBTRegressionModel.load(f"{folder}/trees")
-        return cls(details["target"], Preparation(details["means"]), trees)
+        best = details.get("best_round", trees.getNumTrees)
+        return cls(details["target"], Preparation(details["means"]), trees, best)
 
 
 @dataclass(frozen=True)
@@ -142,15 +164,15 @@ class TreeClassifier:
         seed: int = 0,
     ) -> TreeClassifier:
         """Learn from the cases that have a ``target``, using all other columns but ``case_id``."""
+        CLASSIFICATION_TRAINER.require(settings)
         spark = cases.sparkSession
         labelled = cases.where(F.isnotnull(target))
         sizes, preparation = run_concurrently(
             spark,
-            lambda: dict(labelled.groupBy(target).count().take(MAX_CLASSES + 1)),
+            lambda: dict(labelled.groupBy(target).count().collect()),
             lambda: Preparation.fit(labelled, feature_columns(cases, target, case_id)),
         )
-        if len(sizes) > MAX_CLASSES:
-            raise ValueError(f"{target!r} has over {MAX_CLASSES} values; is it really a class?")
+        logger.info("training one booster for each of %d classes", len(sizes))
         examples = labelled.select(preparation.vector().alias("_features"), F.col(target).alias("class"))
         examples = _training_copy(examples, sum(sizes.values()))
 
@@ -164,16 +186,29 @@ class TreeClassifier:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``, always one of the training classes; ties go to the lowest."""
-        scored = rows.withColumn("_features", self.preparation.vector())
-        margins = []
-        for index, booster in enumerate(self.boosters):
-            margin = f"_margin_{index}"
-            unwanted = {booster.probabilityCol: "", booster.predictionCol: ""}
-            scored = booster.transform(scored, {booster.rawPredictionCol: margin, **unwanted})
-            margins.append(vector_to_array(F.col(margin))[1])
         winner = F.expr("int(array_position(_margins, array_max(_margins)))")
         prediction = F.element_at(F.lit(self.classes), winner).cast(self.class_type).alias("prediction")
-        return scored.withColumn("_margins", F.array(*margins)).select(*rows.columns, prediction)
+        return self._with_margins(rows).select(*rows.columns, prediction)
+
+    def probabilities(self, rows: DataFrame) -> DataFrame:
+        """Each row once per ``class_label``, with its ``probability`` and ``is_predicted``; ties go to the lowest.
+
+        A booster's chance of its class is the logistic function of twice its margin. The chances are
+        scaled to sum to 1.
+        """
+
+        def per_class(shares: Column) -> Column:
+            winner = F.array_position(shares, F.array_max(shares)) - 1
+            labels = F.lit(self.classes).cast(f"array<{self.class_type}>")
+            return F.transform(shares, lambda share, index: F.struct(labels[index], share, index == winner))
+
+        def scaled(chances: Column) -> Column:
+            total = F.aggregate(chances, F.lit(0.0), lambda so_far, chance: so_far + chance)
+            return let(total, lambda total: F.transform(chances, lambda chance: chance / total))
+
+        chances = F.transform("_margins", lambda margin: 1 / (1 + F.exp(-2 * margin)))
+        classes = F.inline(let(let(chances, scaled), per_class)).alias("class_label", "probability", "is_predicted")
+        return self._with_margins(rows).select(*rows.columns, classes)
 
     def write(self, folder: str) -> dict[str, Any]:
         map_concurrently(
@@ -189,6 +224,15 @@ class TreeClassifier:
         boosters = map_concurrently(spark, GBTClassificationModel.load, folders)
         return cls(details["classes"], details["class_type"], Preparation(details["means"]), boosters)
 
+    def _with_margins(self, rows: DataFrame) -> DataFrame:
+        scored, margins = rows.withColumn("_features", self.preparation.vector()), []
+        for index, booster in enumerate(self.boosters):
+            margin = f"_margin_{index}"
+            unwanted = {booster.probabilityCol: "", booster.predictionCol: ""}
+            scored = booster.transform(scored, {booster.rawPredictionCol: margin, **unwanted})
+            margins.append(vector_to_array(F.col(margin))[1])
+        return scored.withColumn("_margins", F.array(*margins))
+
 
 def best_round(losses: Sequence[float], patience: int) -> int:
     """The round, from 1, with the lowest loss before ``patience`` rounds bring no lower one."""
@@ -213,7 +257,7 @@ def _mllib_parameters(settings: TreeSettings, seed: int) -> dict[str, Any]:
     return {
         "featuresCol": "_features",
         "maxIter": settings.num_round,
-        "maxDepth": min(settings.max_depth, MLLIB_MAX_DEPTH),
+        "maxDepth": settings.max_depth,
         "stepSize": settings.eta,
         "subsamplingRate": settings.subsample,
         "minInstancesPerNode": max(1, math.ceil(settings.min_child_weight)),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from demandtide.functions.draws import DEFAULT_SEED, Draws
 from demandtide.models.preparation import Preparation, feature_columns
-from demandtide.models.settings import TreeSettings, read_settings
+from demandtide.models.settings import CLASSIFICATION_TRAINER, TreeSettings, read_settings
 from demandtide.models.trees import TreeClassifier
 from demandtide.models.validation import cross_validate
 from demandtide.runtime import use_all_cores
@@ -38,15 +38,40 @@ def case_classifier(
     *,
     set_name: str = "classifier",
     model_name: str = "case_classifier",
+    retrain: bool = True,
 ) -> DataFrame:
-    """Train a classifier from a set of settings, save it, and classify every case with the saved one."""
+    """Train a classifier from a set of settings, save it, and classify every case with the saved one.
+
+    Without ``retrain`` nothing is trained or saved, and the model must exist.
+    """
     inputs, store = Inputs(spark, data_dir), ModelStore(Warehouse(spark, output_dir))
-    cases = inputs.read("labelled_cases")
-    store.save(model_name, TreeClassifier.fit(cases, read_settings(inputs.read("model_settings"), set_name)))
-    scored = store.load(model_name, TreeClassifier).score(use_all_cores(cases, "case_id"))
+    if retrain:
+        _train_classifier(inputs, store, set_name, model_name)
+    scored = store.load(model_name, TreeClassifier).score(use_all_cores(inputs.read("labelled_cases"), "case_id"))
     return scored.select("case_id", "target", "prediction")
 
 
+def case_class_probabilities(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    set_name: str = "classifier",
+    model_name: str = "case_classifier",
+    retrain: bool = True,
+) -> DataFrame:
+    """Give every case its probability of each class, so that doubtful cases can be told from sure ones.
+
+    Trains, saves and loads the same model as ``case_classifier``; without ``retrain`` it only loads it.
+    """
+    inputs, store = Inputs(spark, data_dir), ModelStore(Warehouse(spark, output_dir))
+    if retrain:
+        _train_classifier(inputs, store, set_name, model_name)
+    cases = use_all_cores(inputs.read("labelled_cases"), "case_id")
+    chances = store.load(model_name, TreeClassifier).probabilities(cases)
+    return chances.select("case_id", "class_label", "target", "probability", "is_predicted")
+
+
 def classifier_smoke_run(
     spark: SparkSession,
     data_dir: str,
@@ -75,13 +100,13 @@ def classifier_cross_validation(
     output_dir: str | None = None,
     *,
     n_folds: int = 3,
-    settings: TreeSettings = TreeSettings(num_round=5, max_depth=5, eta=0.6),
+    settings: TreeSettings = TreeSettings(),
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Predict each labelled case with a classifier that was trained without it.
 
-    Reports in the tables ``confusion_counts`` and ``fold_accuracy``. Every fold trains a booster
-    per class, so the default settings take fewer and larger steps than the standard classifier's.
+    Reports in the tables ``confusion_counts`` and ``fold_accuracy``. The default settings are the
+    standard classifier's.
     """
     warehouse = Warehouse(spark, output_dir)
     predicted = cross_validate(Inputs(spark, data_dir).read("labelled_cases"), settings, n_folds, seed)
@@ -101,3 +126,8 @@ def random_cases(spark: SparkSession, size: int, seed: int, n_classes: int = SMO
     features = (draws.uniform(name).alias(name) for name in CASE_FEATURES)
     target = (F.col("case_id") % n_classes).cast("int").alias("target")
     return spark.range(1, size + 1).toDF("case_id").select("case_id", *features, target)
+
+
+def _train_classifier(inputs: Inputs, store: ModelStore, set_name: str, model_name: str) -> None:
+    settings = read_settings(inputs.read("model_settings"), set_name, trainer=CLASSIFICATION_TRAINER)
+    store.save(model_name, TreeClassifier.fit(inputs.read("labelled_cases"), settings))

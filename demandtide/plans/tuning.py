@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandtide.models.calendar_trees import ENCODINGS, CalendarModel, Recipe
-from demandtide.models.settings import FORECAST_SETTINGS, QUICK_SETTINGS, TreeSettings, read_settings
+from demandtide.models.settings import FORECAST_SETTINGS, REGRESSION_TRAINER, TreeSettings, read_settings
 from demandtide.models.trees import CURVE_SCHEMA, TreeRegressor
 from demandtide.models.validation import backtest_by_year, holdout_rmse
-from demandtide.operators.features import DEFAULT_CUTOFF, calendar_features, time_split
+from demandtide.operators.features import CALENDAR_FEATURES, DEFAULT_CUTOFF, calendar_features, time_split
 from demandtide.operators.sales import daily_totals, store_daily_totals
 from demandtide.runtime import checkpointed, run_concurrently, small_frame
 from demandtide.sources.inputs import SCHEMAS, Inputs
@@ -89,6 +89,7 @@ def store_learning_curve(
     """Train one early-stopped regressor on the days of all stores, save it, and trace its loss tree by tree.
 
     A store is known to the model by its mean training day. The loss is the set's ``eval_metric``.
+    The curve runs to the round at which training stopped; ``is_best`` marks the one that is saved.
     """
     inputs, store = Inputs(spark, data_dir), ModelStore(Warehouse(spark, output_dir))
     daily = store_daily_totals(*inputs.sales(), inputs.read("sales_agents"))
@@ -97,26 +98,28 @@ def store_learning_curve(
     days, settings = run_concurrently(
         spark,
         lambda: checkpointed(calendar_features(daily).withColumn("level", level).drop("store_id")),
-        lambda: read_settings(inputs.read("model_settings"), set_name),
+        lambda: read_settings(inputs.read("model_settings"), set_name, trainer=REGRESSION_TRAINER),
     )
     known, test = time_split(days, cutoff)
     train, validation = time_split(known, validation_start)
     if train.isEmpty():
         return small_frame(spark, [], CURVE_SCHEMA)
-    model = TreeRegressor.fit(
-        train, "quantity", settings, case_id="order_date", validation=validation, patience=patience
-    )
+    # Days with equal features can be one weighted row, unless the settings count or sample single days.
+    counts_days = settings.subsample < 1 or settings.min_child_weight > 1
+    alike = train.groupBy("level", *CALENDAR_FEATURES, F.when(F.lit(counts_days), F.col("order_date")).alias("day"))
+    cells = alike.agg(F.avg("quantity").alias("quantity"), F.count("*").alias("n_days"))
+    model = TreeRegressor.fit(cells, "quantity", settings, "day", "n_days", validation, patience, keep_history=True)
     frames = {"train": train, "validation": validation, "test": test}
     curve, _ = run_concurrently(
         spark,
         lambda: model.learning_curve(frames, settings.eval_metric, every=1),
-        lambda: store.save(model_name, model),
+        lambda: store.save(model_name, model.cut_after(model.best_round)),
     )
     return curve
 
 
 def forecast_backtest(
-    spark: SparkSession, data_dir: str, *, settings: TreeSettings = QUICK_SETTINGS
+    spark: SparkSession, data_dir: str, *, settings: TreeSettings = FORECAST_SETTINGS
 ) -> DataFrame:
     """Backtest the forecast year by year against the seasonal mean, always training on the earlier years."""
     return backtest_by_year(_daily(spark, data_dir), Recipe(settings))
@@ -161,7 +164,7 @@ def forecast_feature_importance(
     data_dir: str,
     *,
     cutoff: date = DEFAULT_CUTOFF,
-    settings: TreeSettings = QUICK_SETTINGS,
+    settings: TreeSettings = FORECAST_SETTINGS,
 ) -> DataFrame:
     """Rank the four calendar features by how much of the training error their splits remove."""
     train, _ = time_split(daily_totals(*Inputs(spark, data_dir).sales()), cutoff)

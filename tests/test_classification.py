@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandtide.models.preparation import Preparation
-from demandtide.models.settings import TreeSettings
+from demandtide.models.settings import SettingsError, TreeSettings
 from demandtide.models.trees import TreeClassifier
 from demandtide.models.validation import assign_folds
 from demandtide.plans import classification
@@ -44,10 +44,21 @@ def test_classifier_handles_text_classes_and_a_single_class(spark):
     assert tuples(scored.select("prediction").distinct()) == [("odd",)]
 
 
-def test_classifier_refuses_no_labels_and_a_target_that_is_no_class(spark):
-    cases = spark.range(2000).selectExpr("id as case_id", "id as feature", "id as target")
-    with pytest.raises(ValueError, match="really a class"):
-        TreeClassifier.fit(cases, TINY)
+def test_probabilities_sum_to_one_and_are_roughly_calibrated(spark, sample_dir):
+    rows = frame(classification.case_class_probabilities(spark, sample_dir))
+    chances = rows.pivot(index="case_id", columns="class_label", values="probability")
+    assert chances.sum(axis=1).sub(1).abs().max() < 1e-9 and chances.gt(0).all(axis=None)
+    assert rows[rows.is_predicted].set_index("case_id").class_label.to_dict() == chances.idxmax(axis=1).to_dict()
+    right = rows[rows.class_label == rows.target]
+    assert right.is_predicted.mean() >= 0.8 and -right.probability.map(math.log).mean() <= 0.6
+    shares = right.class_label.value_counts(normalize=True)
+    assert (chances.loc[right.case_id].mean() - shares).abs().max() <= 0.05
+
+
+def test_classifier_refuses_no_labels_and_a_depth_that_it_cannot_train(spark):
+    cases = spark.range(20).selectExpr("id as case_id", "id as feature", "id as target")
+    with pytest.raises(SettingsError, match="max_depth"):
+        TreeClassifier.fit(cases, TreeSettings(max_depth=40))
     with pytest.raises(ValueError, match="no training rows"):
         TreeClassifier.fit(cases.where("id < 0"), TINY)
 

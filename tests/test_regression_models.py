@@ -9,10 +9,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandtide.models.calendar_trees import CalendarModel, Recipe
-from demandtide.models.settings import TreeSettings
-from demandtide.models.trees import TreeRegressor, best_round
+from demandtide.models.settings import (
+    CALENDAR_TRAINER,
+    CLASSIFICATION_TRAINER,
+    FIXED_SETTINGS,
+    KNOWN_SETTINGS,
+    REGRESSION_TRAINER,
+    TreeSettings,
+    unusable_settings,
+)
+from demandtide.models.trees import TreeClassifier, TreeRegressor, best_round
 from demandtide.operators.features import CALENDAR_FEATURES, calendar_features
 from demandtide.operators.metrics import accuracy
+from demandtide.runtime import map_concurrently
 from demandtide.sources.model_store import ModelStore
 from demandtide.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, frame, tuples
@@ -127,3 +136,58 @@ def test_regressor_stops_early_when_more_trees_only_hurt(days):
     opposite = rows.withColumn("quantity", 260 - F.col("quantity"))
     model = TreeRegressor.fit(rows, "quantity", replace(SETTINGS, num_round=5), validation=opposite, patience=2)
     assert model.trees.getNumTrees == 1
+
+
+def test_regressor_trains_on_only_while_patience_lasts_and_can_be_cut_anywhere(days):
+    rows = calendar_features(days).drop("order_date")
+    opposite, endless = rows.withColumn("quantity", 260 - F.col("quantity")), replace(SETTINGS, num_round=10**6)
+    model = TreeRegressor.fit(rows, "quantity", endless, validation=opposite, patience=2, keep_history=True)
+    assert (model.best_round, model.trees.getNumTrees) == (1, 3)
+    two_rounds = TreeRegressor.fit(rows, "quantity", replace(SETTINGS, num_round=2))
+    assert_same_rows(model.cut_after(2).score(rows), two_rounds.score(rows))
+
+
+def test_calendar_models_stop_on_the_metric_of_their_settings(spark):
+    # The score climbs 10, 19, 27.1, 34.4, 41.0, … towards 100. The held-out median is 20 and their mean 40.
+    train, validation = (
+        spark.createDataFrame(
+            [(date(year, 1, 1 + 7 * week), n) for week, n in enumerate(units)], "order_date date, quantity long"
+        )
+        for year, units in ((2018, [100]), (2024, [20, 20, 80]))
+    )
+    for metric, best in (("mae", 2), ("rmse", 5)):
+        recipe = Recipe(TreeSettings(100, 1, 0.1, base_score=0, eval_metric=metric, l2_penalty=0))
+        assert CalendarModel.fit(train, recipe, validation=validation).best_rounds().first().round_no == best
+
+
+# For each known setting, a value other than the one that every trainer has by default.
+OTHER_VALUES = dict.fromkeys(FIXED_SETTINGS, "7") | {
+    "num_round": "1",
+    "max_depth": "1",
+    "eta": "0.9",
+    "base_score": "9",
+    "subsample": "0.1",
+    "min_child_weight": "400",
+    "gamma": "1000000",
+    "lambda": "50",
+}
+
+
+@pytest.mark.parametrize(
+    "trainer", [CALENDAR_TRAINER, REGRESSION_TRAINER, CLASSIFICATION_TRAINER], ids=lambda one: one.name
+)
+def test_every_setting_takes_effect_or_is_reported(days, trainer):
+    def scores(settings):
+        rows = calendar_features(days)
+        if trainer is CALENDAR_TRAINER:
+            return tuples(CalendarModel.fit(rows, Recipe(settings)).score(rows))
+        if trainer is REGRESSION_TRAINER:
+            return tuples(TreeRegressor.fit(rows, "quantity", settings, case_id="order_date").score(rows))
+        rows = rows.withColumn("quantity", F.col("quantity") > 130)
+        return tuples(TreeClassifier.fit(rows, settings, "quantity", "order_date").probabilities(rows))
+
+    assert {*OTHER_VALUES, "eval_metric"} == set(KNOWN_SETTINGS)
+    plain, reported = TreeSettings(num_round=2, max_depth=2), unusable_settings(OTHER_VALUES.items(), trainer)
+    changed = [plain.updated([pair], trainer=trainer) for pair in OTHER_VALUES.items() if pair[0] not in reported]
+    unchanged, *others = map_concurrently(days.sparkSession, scores, [plain, *changed])
+    assert len(others) >= 6 and unchanged not in others

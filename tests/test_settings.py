@@ -2,7 +2,15 @@
 
 import pytest
 
-from demandtide.models.settings import FORECAST_SETTINGS, SettingsError, TreeSettings, read_settings
+from demandtide.models.settings import (
+    CALENDAR_TRAINER,
+    CLASSIFICATION_TRAINER,
+    FORECAST_SETTINGS,
+    REGRESSION_TRAINER,
+    SettingsError,
+    TreeSettings,
+    read_settings,
+)
 from demandtide.sources.inputs import Inputs
 
 
@@ -42,3 +50,24 @@ def test_the_standard_sets_pass_a_strict_reading(spark, small_dir):
     assert forecast == TreeSettings(1000, 3, 0.01, base_score=0.5, eval_metric="mae")
     assert read_settings(table, "classifier", strict=True) == TreeSettings(10, 6, 0.3)
     assert read_settings(table, "no such set", FORECAST_SETTINGS) == FORECAST_SETTINGS
+
+
+@pytest.mark.parametrize(
+    ("pair", "refusing"),
+    [
+        (("max_depth", "40"), [REGRESSION_TRAINER, CLASSIFICATION_TRAINER]),
+        (("lambda", "50"), [REGRESSION_TRAINER, CLASSIFICATION_TRAINER]),
+        (("lambda", "1"), []),
+        (("subsample", "0.1"), [CALENDAR_TRAINER]),
+        (("eval_metric", "mae"), [CLASSIFICATION_TRAINER]),
+        (("objective", "multi:softprob"), [CALENDAR_TRAINER, REGRESSION_TRAINER]),
+        (("objective", "reg:linear"), [CLASSIFICATION_TRAINER]),
+    ],
+)
+def test_a_trainer_reports_what_it_cannot_honour(pair, refusing, caplog):
+    for trainer in (CALENDAR_TRAINER, REGRESSION_TRAINER, CLASSIFICATION_TRAINER):
+        trainer.require(TreeSettings().updated([pair], strict=False, trainer=trainer))
+        assert (trainer.name in caplog.text) == (trainer in refusing)
+    for trainer in refusing:
+        with pytest.raises(SettingsError):
+            TreeSettings().updated([pair], trainer=trainer)
