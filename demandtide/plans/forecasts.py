@@ -16,6 +16,9 @@ from demandtide.operators.demand import date_spine_for
 from demandtide.operators.features import DEFAULT_CUTOFF, calendar_features, time_split
 from demandtide.operators.metrics import accuracy, as_cases, target_summary
 from demandtide.operators.quality import split_by_status
+from demandtide.operators.reconciliation import SERIES, all_levels, reconcile
+from demandtide.operators.requests import judge_requests
+from demandtide.operators.spread import each_day
 from demandtide.plans.reports import publish_daily_sales
 from demandtide.runtime import checkpointed, run_concurrently
 from demandtide.sources.csv_files import export_predictions
@@ -33,12 +36,14 @@ def sales_forecast(
     cutoff: date = DEFAULT_CUTOFF,
     set_name: str = "forecast",
     model_name: str = "sales_forecast",
+    retrain: bool = True,
 ) -> DataFrame:
     """Forecast the shop's daily sales from the calendar, and judge the days from ``cutoff`` on.
 
     Replaces the ``daily_sales`` table and the saved model; offers the views ``sales_train``,
     ``sales_test`` and ``sales_predictions``; reports in the tables ``training_summary`` and
-    ``forecast_accuracy``; and exports ``exports/predictions.csv``.
+    ``forecast_accuracy``; and exports ``exports/predictions.csv``. Without ``retrain`` it judges the
+    model that is already saved. Without any day before ``cutoff``, the forecast is the base score.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     daily, settings = run_concurrently(
@@ -50,7 +55,8 @@ def sales_forecast(
     train, test = register_view(train, "sales_train"), register_view(test, "sales_test")
 
     store = ModelStore(warehouse)
-    store.save(model_name, CalendarModel.fit(train, Recipe(settings)))
+    if retrain:
+        store.save(model_name, CalendarModel.fit(train, Recipe(settings)))
     scored = register_view(store.load(model_name, CalendarModel).score_cases(test), "sales_predictions")
     run_concurrently(
         spark,
@@ -61,6 +67,50 @@ def sales_forecast(
     return scored
 
 
+def saved_model_scoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_name: str = "sales_forecast"
+) -> DataFrame:
+    """Give each queued request the sales that the saved forecast expects on its day, as the view ``request_scores``.
+
+    Only if no model has that name does ``sales_forecast`` run first. A request without a real day has no prediction.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    if not ModelStore(warehouse).exists(model_name):
+        sales_forecast(spark, data_dir, warehouse.root, model_name=model_name)
+    requests = judge_requests(Inputs(spark, data_dir).read("day_requests")).select("request_id", "order_date")
+    return register_view(score_days(warehouse, model_name, requests), "request_scores")
+
+
+def forecast_reconciliation(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    year: int = DEFAULT_CUTOFF.year,
+    settings: TreeSettings = QUICK_SETTINGS,
+) -> DataFrame:
+    """Forecast each day of ``year`` overall, per store, per category and per both, and make the four levels add up.
+
+    Every series gets trees of its own, trained from the shop's first selling day with gaps as zero; without
+    an earlier day its base forecast is 0. Stores and categories that are missing form a null group. The result
+    is stored as ``reconciled_forecast``.
+    """
+    inputs, first_day = Inputs(spark, data_dir), date(year, 1, 1)
+    orders, lines = inputs.sales()
+    sold = sales.counted_lines(sales.with_store(orders, inputs.read("sales_agents")), lines)
+    sold = sales.with_category(sales.line_totals(sold, "store_id", "product_id", "order_date"), inputs.read("products"))
+    totals = checkpointed(all_levels(sales.line_totals(sold, "store_id", "category", "order_date"), "quantity"))
+
+    start = totals.agg(F.least(F.min("order_date"), F.lit(first_day))).first()[0]
+    days = each_day(totals.select(SERIES).distinct(), SERIES, F.lit(start), F.lit(date(year, 12, 31)))
+    gapless = days.drop("day_index").withColumn("quantity", F.lit(0)).unionByName(totals)
+    daily = gapless.where(F.year("order_date") <= year).groupBy(*SERIES, "order_date")
+    train, test = time_split(checkpointed(daily.agg(F.sum("quantity").alias("quantity"))), first_day)
+    base = CalendarModel.fit(train, Recipe(settings), SERIES).score(test).fillna({"prediction": 0.0})
+    reconciled = reconcile(checkpointed(base.withColumnRenamed("prediction", "base_prediction")))
+    return Warehouse(spark, output_dir).table("reconciled_forecast").replace(as_cases(reconciled))
+
+
 def outlet_csv_forecast(
     spark: SparkSession,
     data_dir: str,
@@ -81,10 +131,11 @@ def outlet_csv_forecast(
     train, test = time_split(daily, cutoff)
     model = CalendarModel.fit(train, Recipe(settings, "mon0", patience=patience), outlet, validation=test)
 
-    fit = accuracy(model.score_cases(test), outlet).select(*outlet, "r2")
-    warehouse.table("outlet_models").replace(model.best_rounds().join(fit, outlet, "left"))
     held_out_only = F.when(F.col("order_date") >= cutoff, F.col("prediction"))
-    return model.score(daily).withColumn("prediction", held_out_only)
+    scored = checkpointed(model.score(daily).withColumn("prediction", held_out_only))
+    fit = accuracy(as_cases(scored.where("prediction is not null")), outlet).select(*outlet, "r2")
+    warehouse.table("outlet_models").replace(model.best_rounds().join(fit, outlet, "left"))
+    return scored
 
 
 def product_forecast(
@@ -157,6 +208,11 @@ def forecast_intervals(
     return as_cases(forecast_with_range(train, test, ["store_id"], Recipe(settings), coverage))
 
 
+def score_days(warehouse: Warehouse, model_name: str, rows: DataFrame, day: str = "order_date") -> DataFrame:
+    """Add a saved calendar model's ``prediction`` to any dated rows. An unknown name is a ``LookupError``."""
+    return ModelStore(warehouse).load(model_name, CalendarModel).score(rows, day)
+
+
 def forecast_stores(warehouse: Warehouse, model_name: str, years: range) -> DataFrame:
     """Replace the ``store_forecast`` table from a saved model. Needs no sales data."""
     model = ModelStore(warehouse).load(model_name, CalendarModel)
