@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandtide.functions.seasons import weekday_scale
+from demandtide.functions.text import has_short_year
 from demandtide.models.calendar_trees import CalendarModel, Recipe
 from demandtide.models.settings import FORECAST_SETTINGS, TreeSettings
 from demandtide.operators import sales
@@ -52,9 +53,14 @@ def daily_forecast_chart(
     """Forecast the exported daily series, export the predictions too, and lay them over the whole series.
 
     Boosting stops early on the predicted days, whose errors are reported in ``chart_accuracy``.
+    Days that a two-digit year can't hold are not charted, but kept in the ``set_aside`` part of ``chart_days``.
     """
     warehouse = Warehouse(spark, output_dir)
-    export = export or csv_files.export_daily(warehouse, sales.daily_totals(*Inputs(spark, data_dir).sales()))
+    if not export:
+        fits = has_short_year("order_date")
+        days = warehouse.table_pair("chart_days", fits, "exported", "set_aside")
+        totals = days.replace(sales.daily_totals(*Inputs(spark, data_dir).sales()))
+        export = csv_files.export_daily(warehouse, totals.where(fits))
     daily = csv_files.read_daily(spark, export)
     train, test = time_split(daily, cutoff)
     model = CalendarModel.fit(train, Recipe(settings, "mon0", patience=patience), validation=test)

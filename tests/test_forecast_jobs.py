@@ -10,7 +10,7 @@ from demandtide.catalog import sql_statements
 from demandtide.models.calendar_trees import CalendarModel
 from demandtide.models.settings import read_settings
 from demandtide.models.trees import TreeRegressor
-from demandtide.plans import charts, forecasts, tuning
+from demandtide.plans import charts, forecasts, settings_sets, tuning
 from demandtide.sources import csv_files
 from demandtide.sources.model_store import ModelStore
 from demandtide.sources.warehouse import Warehouse
@@ -23,6 +23,7 @@ from tests.support import (
     query,
     rmse,
     seasonal_mean,
+    sold,
     tuples,
     with_calendar,
     write_tables,
@@ -80,6 +81,15 @@ def test_the_chart_lays_predictions_over_the_held_out_days_only(spark, sample_di
     assert rmse(test.prediction, test.quantity) <= 1.1 * baseline_rmse(*split(totals))
 
 
+def test_days_of_other_centuries_neither_shift_nor_repeat_a_charted_day(spark, tmp_path, output_dir):
+    days = [date(1924, 3, 4), date(2023, 3, 6), date(2024, 3, 4), date(2051, 3, 6)]
+    data_dir = write_tables(tmp_path / "input", **sold(*((7, day, 5) for day in days)))
+    chart = charts.daily_forecast_chart(spark, data_dir, output_dir)
+    assert tuples(chart.select("order_date", "split")) == [(days[1], "train"), (days[2], "test")]
+    set_aside = spark.read.parquet(f"{output_dir}/chart_days/part=set_aside")
+    assert tuples(set_aside.select("order_date")) == [(days[0],), (days[3],)]
+
+
 def test_outlet_models_keep_up_with_the_seasonal_mean(spark, sample_dir, output_dir):
     days = with_calendar(frame(forecasts.outlet_csv_forecast(spark, sample_dir, output_dir)))
     train, test = split(days)
@@ -183,11 +193,13 @@ def test_learning_curve_stops_on_validation_and_keeps_the_best_model(spark, requ
     assert curve.test_mae[best] == pytest.approx((scored.prediction - scored.y).abs().mean())
 
 
-def test_store_curve_ends_at_the_best_validation_round(spark, sample_dir, output_dir):
+def test_store_curve_runs_to_the_stopping_round_and_the_best_one_is_saved(spark, sample_dir, output_dir):
     points = frame(tuning.store_learning_curve(spark, sample_dir, output_dir))
     curve = points.pivot(index="round_no", columns="frame", values="loss")
     saved = ModelStore(Warehouse(spark, output_dir)).load("store_regressor", TreeRegressor)
-    assert curve.validation.idxmin() == len(curve) == saved.trees.getNumTrees
+    best = curve.validation.idxmin()
+    assert {best} == set(points.round_no[points.is_best]) == {saved.trees.getNumTrees}
+    assert list(curve.index) == list(range(1, min(best + 5, 20) + 1))
     train, validation = split(split(daily_totals(sample_dir, "store_id"))[0], "2023-01-01")
     baseline = seasonal_mean(train, validation, "store_id")
     assert curve.validation.min() <= 1.1 * (baseline - validation.quantity).abs().mean()
@@ -258,6 +270,9 @@ def test_held_out_days_never_influence_a_model(spark, small_dir, altered_future_
         forecasts.product_forecast,
         forecasts.store_next_year_forecast,
         forecasts.forecast_intervals,
+        forecasts.forecast_reconciliation,
+        forecasts.saved_model_scoring,
+        settings_sets.settings_sets_training,
         tuning.forecast_learning_curve,
         tuning.forecast_backtest,
         tuning.store_learning_curve,
