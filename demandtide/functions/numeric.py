@@ -28,3 +28,12 @@ def is_finite(value: Column | str) -> Column:
 def angle(position: Column, period: float) -> Column:
     """A position within a cycle of length ``period``, in radians."""
     return position * math.tau / period
+
+
+def id_range(name: str, least_bits: int) -> Column:
+    """The first id of the range, at least 2 ** ``least_bits`` wide, that holds the id in this column.
+
+    Ranges widen with the ids, to under a hundredth of their size, so even sparse ids fall into few of them.
+    """
+    bits = f"greatest(length(bin({name})) - 8, {least_bits})"
+    return F.expr(f"shiftleft(shiftright({name}, {bits}), {bits})")

@@ -13,9 +13,6 @@ from demandtide.runtime import is_broadcastable, shuffle_partitions
 # never holds up a job.
 HOT_KEY_SAMPLE, HOT_KEY_MIN_ROWS = 0.001, 50_000
 
-# A stream can't be sampled ahead, so each of its keys is spread over this many tasks.
-STREAM_SALTS = 16
-
 
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The values of ``key``, null included, with more rows than an average shuffle task gets.
@@ -52,8 +49,6 @@ def look_up(
     """
     if is_broadcastable(dimension):
         return facts.join(dimension, key, how)
-    if facts.isStreaming:
-        return _salted_join(facts, dimension, key, how, F.lit(STREAM_SALTS))
     if hot is None:
         hot = hot_keys(facts, key)
     if not hot:

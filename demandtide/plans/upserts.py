@@ -15,10 +15,13 @@ from demandtide.runtime import checkpointed, run_concurrently
 from demandtide.sources.inputs import Inputs
 from demandtide.sources.tables import MergeTable
 from demandtide.sources.warehouse import Warehouse
+from demandtide.streaming.matching import OrderMatcher, order_events
+from demandtide.streaming.micro_batches import catch_up
 
 PRODUCT_SALES_SCHEMA = (
     "product_id bigint, order_date date, quantity bigint, n_lines bigint, first_load int, last_load int"
 )
+LOAD_COLUMNS = ("first_load", "last_load")
 
 
 def product_sales_upsert(
@@ -26,34 +29,52 @@ def product_sales_upsert(
 ) -> DataFrame:
     """Store daily sales per product, then merge in the lines entered from ``new_since`` on.
 
-    ``action`` tells whether that merge ``inserted``, ``updated`` or ``kept`` each row. Further
-    loads go through :func:`load_product_sales`.
+    Each later run in the same ``output_dir`` merges the files that have landed since, so the table always
+    equals a full rebuild. A line that lands before its order waits for it. ``action`` tells whether lines
+    entered from ``new_since`` on ``inserted`` a row, ``updated`` it, or have ``kept`` it as the older lines made it.
     """
-    orders, lines = Inputs(spark, data_dir).sales()
-    table = product_sales_table(Warehouse(spark, output_dir))
-    is_new = _entered_since(new_since)
-    load_product_sales(table, orders, lines.where(~is_new), load=1)
-    load_product_sales(table, orders, lines.where(is_new), load=2)
+    warehouse = Warehouse(spark, output_dir)
+    table, matcher = product_sales_table(warehouse), OrderMatcher(warehouse, "product_sales", ["product_id", "load"])
+
+    def merge(events: DataFrame, batch: int) -> None:
+        _, matched = matcher.match(events, batch)
+        sold = matched.where("order_date is not null").withColumns(dict.fromkeys(LOAD_COLUMNS, F.col("load")))
+        if batch == 0:
+            table.replace(sold.where("load = 1"))
+            sold = sold.where("load = 2")
+        table.merge(_per_product_day(sold), lambda stored, new: _per_product_day(stored.unionByName(new)), batch)
+
+    load = F.when(_entered_since(new_since), 2).otherwise(1).alias("load")
+    events = order_events(Inputs(spark, data_dir), "product_id", load)
+    catch_up(events.where("is_order or quantity is not null"), warehouse, "product_sales", merge)
     action = "case when first_load = 2 then 'inserted' when last_load = 2 then 'updated' else 'kept' end"
-    return table.read().withColumn("action", F.expr(action)).drop("first_load", "last_load")
+    return table.read().withColumn("action", F.expr(action)).drop(*LOAD_COLUMNS)
 
 
 def weekday_report_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, new_since: date = date(2024, 12, 1)
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    new_since: date = date(2024, 12, 1),
+    refresh_only: bool = False,
 ) -> DataFrame:
     """Store the weekday report, then refresh only the months that lines entered from ``new_since`` touch.
 
-    A late line can touch a month long past. ``refreshed`` marks the recomputed months.
+    A late line can touch a month long past. ``refreshed`` marks the recomputed months. With ``refresh_only``
+    the report of an earlier run stands in for the first step, and only the touched months' orders are joined.
     """
     orders, lines = Inputs(spark, data_dir).sales()
-    table = live_report_table(Warehouse(spark, output_dir))
-    is_new = _entered_since(new_since)
+    table, is_new = live_report_table(Warehouse(spark, output_dir)), _entered_since(new_since)
+    if refresh_only and not table.exists():
+        raise LookupError(f"there is no report to refresh at {table.path}")
+
+    def store_first_report() -> None:
+        if not refresh_only:
+            table.replace(weekday_report(sales.weighted_daily_totals(orders, lines.where(~is_new))))
+
     new_sales = sales.daily_totals(orders, lines.where(is_new))
-    months, _ = run_concurrently(
-        spark,
-        lambda: checkpointed(months_of(new_sales)),
-        lambda: table.replace(weekday_report(sales.weighted_daily_totals(orders, lines.where(~is_new)))),
-    )
+    months, _ = run_concurrently(spark, lambda: checkpointed(months_of(new_sales)), store_first_report)
     touched_orders = within_months(orders, months)
     touched = sales.weighted_daily_totals(touched_orders, within_key_range(lines, touched_orders, "order_id"))
     table.upsert(weekday_report(touched), ["year_month"])
@@ -62,28 +83,8 @@ def weekday_report_upsert(
 
 
 def product_sales_table(warehouse: Warehouse) -> MergeTable:
-    """Daily sales per product, with the first and the last load that added to each row."""
-    return warehouse.merge_table("product_sales", PRODUCT_SALES_SCHEMA, F.trunc("order_date", "quarter"))
-
-
-def load_product_sales(table: MergeTable, orders: DataFrame, lines: DataFrame, load: int) -> None:
-    """Add ``lines`` to their products' stored days. Loads are numbered upwards and count once each."""
-
-    def add(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return (
-            stored.unionByName(changes)
-            .groupBy("product_id", "order_date")
-            .agg(
-                F.sum("quantity").alias("quantity"),
-                F.sum("n_lines").alias("n_lines"),
-                F.min("first_load").alias("first_load"),
-                F.max("last_load").alias("last_load"),
-            )
-        )
-
-    sold = sales.counted_lines(within_key_range(orders, lines, "order_id"), lines)
-    totals = sales.line_totals(sold, "product_id", "order_date")
-    table.merge(totals.withColumns({"first_load": F.lit(load), "last_load": F.lit(load)}), add, load)
+    """Daily sales per product, with the first and the last load that added to each row: 1 if old, 2 if new."""
+    return warehouse.merge_table("product_sales", PRODUCT_SALES_SCHEMA, F.trunc("order_date", "month"))
 
 
 def live_report_table(warehouse: Warehouse, name: str = "current_weekday_report") -> MergeTable:
@@ -91,6 +92,15 @@ def live_report_table(warehouse: Warehouse, name: str = "current_weekday_report"
     return warehouse.merge_table(name, REPORT_SCHEMA, F.substring("year_month", 1, 4))
 
 
+def _per_product_day(sold: DataFrame) -> DataFrame:
+    return sold.groupBy("product_id", "order_date").agg(
+        F.sum("quantity").alias("quantity"),
+        F.sum("n_lines").alias("n_lines"),
+        F.min("first_load").alias("first_load"),
+        F.max("last_load").alias("last_load"),
+    )
+
+
 def _entered_since(day: date) -> Column:
     """Lines without a time count as old."""
     return F.expr(f"line_ts is not null and line_ts >= timestamp_ntz '{day.isoformat()}'")

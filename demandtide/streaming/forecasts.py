@@ -33,7 +33,8 @@ def stream_sales_scoring(
 ) -> DataFrame:
     """Keep ``live_scored_sales`` current: each day's sales from ``cutoff`` on, beside their forecast.
 
-    The first run trains and saves the model. Later ones only load it, so streamed lines never change it.
+    The first run that finds a history trains and saves the model. Later ones only load it, so streamed lines
+    never change it. Until then days get the base score; once there is a model, they are scored anew.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     past_orders, live_orders = time_split(inputs.read("shop_orders"), cutoff)
@@ -43,14 +44,18 @@ def stream_sales_scoring(
     table = warehouse.merge_table("live_scored_sales", schema, F.year("case_id"))
 
     def add_actuals(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        days = stored.unionByName(changes).groupBy("case_id")
-        return days.agg(F.sum("actual").alias("actual"), F.max("prediction").alias("prediction"))
+        days = stored.unionByName(changes).groupBy("case_id").agg(F.sum("actual").alias("actual"))
+        return model.score(days, "case_id")
 
     def score(lines: DataFrame, batch: int) -> None:
         additions = daily_totals(within_key_range(live_orders, lines, "order_id"), lines)
         table.merge(model.score_cases(additions), add_actuals, batch)
 
     catch_up(inputs.stream("order_lines").select("order_id", "quantity"), warehouse, "sales_scoring", score)
+    rescored = model.score(table.read().withColumnRenamed("prediction", "stored"), "case_id")
+    stale = rescored.where("not prediction <=> stored")
+    if not stale.isEmpty():
+        table.upsert(stale, ["case_id"])
     return table.read()
 
 
@@ -64,7 +69,7 @@ def stream_forecast_errors(spark: SparkSession, data_dir: str, output_dir: str |
         "series_id bigint, model_name string, week_start date, "
         "n bigint, mae double, rmse double, alert boolean"
     )
-    table = warehouse.merge_table("weekly_forecast_errors", schema, F.trunc("week_start", "quarter"))
+    table = warehouse.merge_table("weekly_forecast_errors", schema, F.trunc("week_start", "month"))
     key = ["series_id", "model_name", "week_start"]
     scores = usable_scores(Inputs(spark, data_dir).stream("forecast_log"))
     weeks = error_sums(scores.withColumn("week_start", F.trunc("case_id", "week")), key).selectExpr(
@@ -82,7 +87,7 @@ def _load_or_train(store: ModelStore, name: str, history: DataFrame, settings: T
     """Without any history nothing is saved, so that a later run can still train."""
     if not store.exists(name):
         model = CalendarModel.fit(history, Recipe(settings))
-        if model.fits.isEmpty():
+        if not model.best_rounds().first().round_no:
             return model
         store.save(name, model)
     return store.load(name, CalendarModel)

@@ -7,48 +7,66 @@ far, and the sums of those lines that came before their order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandtide.operators.joins import within_key_range
+from demandtide.functions.numeric import id_range
+from demandtide.operators.joins import look_up, within_key_range
 from demandtide.operators.sales import line_totals
 from demandtide.runtime import checkpointed
 from demandtide.sources.inputs import Inputs
 from demandtide.sources.warehouse import Warehouse
 
 
-def order_events(inputs: Inputs) -> DataFrame:
+def order_events(inputs: Inputs, *line_columns: Column | str) -> DataFrame:
     """Both streams as one, told apart by ``is_order``, so that they share batches and a checkpoint."""
     orders = inputs.stream("shop_orders").selectExpr("order_id", "order_date", "true as is_order")
-    lines = inputs.stream("order_lines").selectExpr(
-        "order_id", "quantity", "date(line_ts) as entry_date", "false as is_order"
-    )
+    lines = inputs.stream("order_lines").select("order_id", "quantity", *line_columns, F.lit(False).alias("is_order"))
     return orders.unionByName(lines, allowMissingColumns=True)
 
 
+def order_range() -> Column:
+    """The partition of a table with a row per order. Ids rise as orders are entered, so a batch touches few."""
+    return id_range("order_id", least_bits=20)
+
+
 class OrderMatcher:
     """Hands out each line exactly once, in the first batch by which its order has arrived too.
 
-    Lines come summed per order and, if ``by_entry_date``, per day of entry.
+    Lines come summed per ``order_date`` and ``by``, which are columns of the lines.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, by_entry_date: bool = False) -> None:
-        self._grain = ["order_id"]
-        line_schema = "order_id bigint, quantity bigint, n_lines bigint"
-        if by_entry_date:
-            self._grain.append("entry_date")
-            line_schema += ", entry_date date"
-        self.orders = warehouse.append_table(f"{name}_orders", "order_id bigint, order_date date")
-        self._waiting = warehouse.append_table(f"{name}_waiting_lines", line_schema)
+    def __init__(self, warehouse: Warehouse, name: str, by: Sequence[str] = ()) -> None:
+        self._by = list(by)
+        self._orders = warehouse.merge_table(f"{name}_orders", "order_id bigint, order_date date", order_range())
+        # Batches write to the two tables in turn, so that a repeated batch finds what it first read.
+        self._waiting = [warehouse.table(f"{name}_waiting_lines_{turn}") for turn in range(2)]
 
     def match(self, events: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
         """For a batch of :func:`order_events`: its new orders, and the newly matched lines."""
-        new_orders = self.orders.append(events.where("is_order"), batch)
-        waiting = within_key_range(self._waiting.read(before=batch), new_orders, "order_id")
-        released = waiting.join(new_orders, "order_id")
-        new_lines = events.where("not is_order")
-        known = within_key_range(self.orders.read(before=batch + 1), new_lines, "order_id")
-        known = known.withColumn("is_known", F.lit(True))
-        looked_up = checkpointed(line_totals(new_lines, *self._grain).join(known, "order_id", "left"))
-        self._waiting.append(looked_up.where("is_known is null"), batch)
-        return new_orders, looked_up.where("is_known").drop("is_known").unionByName(released)
+        new_orders, new_lines = events.where("is_order").select("order_id", "order_date"), events.where("not is_order")
+        self._orders.upsert(new_orders, ["order_id"], batch)
+        known = within_key_range(self._orders.read(), new_lines, "order_id")
+        looked_up = self._beside_orders(new_lines, known.withColumn("is_known", F.lit(True)))
+        if batch:
+            retried = self.waiting(batch - 1).join(new_orders.withColumn("is_known", F.lit(True)), "order_id", "left")
+            looked_up = looked_up.unionByName(retried)
+
+        groups = looked_up.groupBy(*self._by, "order_date", F.expr("if(is_known, null, order_id) as awaited"))
+        sums = checkpointed(groups.agg(F.sum("quantity").alias("quantity"), F.sum("n_lines").alias("n_lines")))
+        unmatched = sums.where("awaited is not null").withColumn("order_id", F.col("awaited"))
+        self._waiting[batch % 2].replace(unmatched.drop("awaited", "order_date"))
+        return new_orders, sums.where("awaited is null").drop("awaited")
+
+    def waiting(self, batch: int) -> DataFrame:
+        """The sums of the lines that were still without their order after the latest ``batch``."""
+        return self._waiting[batch % 2].read()
+
+    def _beside_orders(self, lines: DataFrame, orders: DataFrame) -> DataFrame:
+        grain = dict.fromkeys(["order_id", *self._by])
+        if "product_id" in grain:
+            # An order has a product about once, so summing first would cost a shuffle and save nothing.
+            return look_up(lines.selectExpr(*grain, "quantity", "1L as n_lines"), orders, "order_id", "left")
+        return line_totals(lines, *grain).join(orders, "order_id", "left")

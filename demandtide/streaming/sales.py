@@ -12,8 +12,8 @@ from demandtide.plans.upserts import live_report_table
 from demandtide.runtime import checkpointed
 from demandtide.sources.inputs import SCHEMAS, Inputs
 from demandtide.sources.warehouse import Warehouse
-from demandtide.streaming.matching import OrderMatcher, order_events
-from demandtide.streaming.micro_batches import catch_up, mirror_aggregate
+from demandtide.streaming.matching import OrderMatcher, order_events, order_range
+from demandtide.streaming.micro_batches import catch_up
 
 TIMELY_DAYS = 7
 
@@ -58,42 +58,34 @@ def stream_weekday_report(spark: SparkSession, data_dir: str, output_dir: str |
         touched = within_months(days.read().where("quantity is not null"), months_of(additions))
         report.upsert(weekday_report(touched), ["year_month"], batch)
 
-    catch_up(order_events(Inputs(spark, data_dir)).drop("entry_date"), warehouse, "weekday_report", refresh)
+    catch_up(order_events(Inputs(spark, data_dir)), warehouse, "weekday_report", refresh)
     return report.read()
 
 
 def stream_order_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show each dated order's lines entered within its week, and how many others it has.
 
-    Orders without lines show zeros. A table with a row per order is too large to rewrite for every
-    batch, so batches append their additions and the result sums them.
+    Orders without lines show zeros. A batch rewrites only the ranges of ids that it touches in ``order_totals``.
     """
-    warehouse = Warehouse(spark, output_dir)
-    matcher = OrderMatcher(warehouse, "order_totals", by_entry_date=True)
+    warehouse, key = Warehouse(spark, output_dir), ["order_id", "order_date"]
+    matcher = OrderMatcher(warehouse, "order_totals", by=["order_id", "entry_date"])
     schema = "order_id bigint, order_date date, n_timely bigint, quantity bigint, n_other bigint"
-    additions = warehouse.append_table("order_totals_additions", schema)
+    totals = warehouse.merge_table("order_totals", schema, order_range())
     timely = f"datediff(entry_date, order_date) between 0 and {TIMELY_DAYS - 1}"
 
     def add(events: DataFrame, batch: int) -> None:
-        _, matched = matcher.match(events, batch)
-        judged = matched.selectExpr(
-            "order_id",
-            "order_date",
-            f"if({timely}, n_lines, 0) as n_timely",
-            f"if({timely}, quantity, 0) as quantity",
-            f"if({timely}, 0, n_lines) as n_other",
+        new_orders, matched = matcher.match(events, batch)
+        dated = matched.unionByName(new_orders, allowMissingColumns=True).where("order_date is not null")
+        additions = dated.groupBy(*key).agg(
+            F.expr(f"coalesce(sum(if({timely}, n_lines, 0)), 0) as n_timely"),
+            F.expr(f"coalesce(sum(if({timely}, quantity, 0)), 0) as quantity"),
+            F.expr(f"coalesce(sum(if({timely}, 0, n_lines)), 0) as n_other"),
         )
-        additions.append(judged, batch)
+        totals.accumulate(additions, key, batch)
 
-    catch_up(order_events(Inputs(spark, data_dir)), warehouse, "order_totals", add)
-    sums = (F.expr(f"coalesce(sum({name}), 0) as {name}") for name in ("n_timely", "quantity", "n_other"))
-    return (
-        additions.read()
-        .unionByName(matcher.orders.read(), allowMissingColumns=True)
-        .where("order_date is not null")
-        .groupBy("order_id", "order_date")
-        .agg(*sums)
-    )
+    events = order_events(Inputs(spark, data_dir), F.to_date("line_ts").alias("entry_date"))
+    catch_up(events, warehouse, "order_totals", add)
+    return totals.read()
 
 
 def stream_line_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -136,10 +128,14 @@ def stream_rolling_week(spark: SparkSession, data_dir: str, output_dir: str | No
     schema = "category string, entry_date date, quantity bigint, n_lines bigint"
     table = warehouse.merge_table("category_entry_days", schema, F.year("entry_date"))
     lines = inputs.stream("order_lines").where("quantity is not null and line_ts is not null")
-    lines = lines.selectExpr("product_id", "date(line_ts) as entry_date", "quantity")
-    key = ["category", "entry_date"]
-    days = sales.line_totals(sales.line_categories(lines, inputs.read("products")), *key)
-    mirror_aggregate(days, warehouse, "rolling_week", table, key)
+    products, key = inputs.read("products"), ["category", "entry_date"]
+
+    def add(new_lines: DataFrame, batch: int) -> None:
+        sold = sales.with_category(sales.line_totals(new_lines, "product_id", "entry_date"), products)
+        days = sold.groupBy(*key).agg(F.sum("quantity").alias("quantity"), F.sum("n_lines").alias("n_lines"))
+        table.accumulate(days, key, batch)
+
+    catch_up(lines.selectExpr("product_id", "date(line_ts) as entry_date", "quantity"), warehouse, "rolling_week", add)
     return (
         table.read()
         .withColumn("first_day", F.expr("explode(sequence(entry_date - 6, entry_date))"))

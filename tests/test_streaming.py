@@ -16,15 +16,17 @@ from demandtide.sources.model_store import ModelStore
 from demandtide.sources.tables import ParquetFolder
 from demandtide.sources.warehouse import Warehouse
 from demandtide.streaming import forecasts, outlets, sales
+from demandtide.streaming.matching import OrderMatcher
 from tests import odd_tables
-from tests.support import assert_matches_sql, land_rows, query, stop_once, tuples, write_tables
+from tests.support import assert_matches_sql, data_files, land_rows, query, stop_once, tuples, write_tables
 
 # The tables that each job streams, and the last table that it writes in a batch.
 STREAMS = {
     "stream_daily_sales": (["order_lines"], "store_daily_sales"),
     "stream_weekday_report": (["shop_orders", "order_lines"], "live_weekday_report"),
     "stream_line_append": (["order_lines"], "distinct_lines"),
-    "stream_order_totals": (["shop_orders", "order_lines"], "order_totals_additions"),
+    "stream_order_totals": (["shop_orders", "order_lines"], "order_totals"),
+    "product_sales_upsert": (["shop_orders", "order_lines"], "product_sales"),
     "stream_rolling_week": (["order_lines"], "category_entry_days"),
     "stream_outlet_monthly_sales": (["export_lines"], "outlet_monthly_sales"),
     "stream_forecast_errors": (["forecast_log"], "weekly_forecast_errors"),
@@ -111,3 +113,39 @@ def test_live_scoring_trains_once_there_is_a_history(spark, tmp_path, output_dir
     land_rows(data_dir, "order_lines", [(7, 1, 10, None), (7, 2, 30, None)])
     (scored,) = forecasts.stream_sales_scoring(spark, data_dir, output_dir).collect()
     assert (scored.actual, scored.prediction) == pytest.approx((30, 10), abs=0.1)
+
+
+def test_days_scored_before_there_was_a_model_are_scored_anew(spark, tmp_path, output_dir):
+    orders = [(1, date(2023, 1, 2), None, None), (2, date(2024, 1, 1), None, None)]
+    data_dir = write_tables(tmp_path / "input", shop_orders=orders, order_lines=[(7, 2, 30, None)])
+    assert tuples(forecasts.stream_sales_scoring(spark, data_dir, output_dir)) == [(date(2024, 1, 1), 30, 0.5)]
+    land_rows(data_dir, "order_lines", [(7, 1, 10, None)])
+    (scored,) = forecasts.stream_sales_scoring(spark, data_dir, output_dir).collect()
+    assert (scored.actual, scored.prediction) == pytest.approx((30, 10), abs=0.1)
+
+
+def test_after_ten_deliveries_and_a_stop_only_unmatched_lines_wait(spark, tmp_path, output_dir, monkeypatch):
+    monkeypatch.setattr(inputs, "STREAM_BYTES_PER_CORE", 1)
+    data_dir = str(tmp_path / "input")
+    list(deliveries(data_dir, ["shop_orders", "order_lines"], 10))
+    stop_once(
+        monkeypatch, ParquetFolder, "_mark_applied", lambda table, batch: table.path.endswith("totals") and batch == 5
+    )
+    with pytest.raises(StreamingQueryException, match="SimulatedStop"):
+        sales.stream_order_totals(spark, data_dir, output_dir)
+    assert_matches_sql(sales.stream_order_totals(spark, data_dir, output_dir), "stream_order_totals", data_dir)
+
+    orphans = "select order_id, count(*) from order_lines anti join shop_orders using (order_id) group by all"
+    waiting = OrderMatcher(Warehouse(spark, output_dir), "order_totals").waiting(batch=10)
+    assert tuples(waiting.groupBy("order_id").sum("n_lines")) == tuples(query(data_dir, orphans))
+
+
+def test_a_new_line_rewrites_only_the_range_of_its_order(spark, tmp_path, output_dir):
+    orders = [(order_id, date(2024, 1, 1), None, None) for order_id in (1, 2**30, -(2**63), 2**63 - 1)]
+    data_dir = write_tables(tmp_path / "input", shop_orders=orders)
+    sales.stream_order_totals(spark, data_dir, output_dir)
+    before = data_files(f"{output_dir}/order_totals")
+    land_rows(data_dir, "order_lines", [(7, 2**30, 5, None)])
+    assert sales.stream_order_totals(spark, data_dir, output_dir).groupBy().sum("n_other").first()[0] == 1
+    rewritten = before ^ data_files(f"{output_dir}/order_totals")
+    assert len(before) == 4 and {partition for partition, _ in rewritten} == {f"part={2**30}"}
