@@ -42,6 +42,7 @@ def order_batches_append(
 
     Ids continue after the highest in ``shop_orders``. Requests that can't run go to
     ``skipped_requests`` with their reason, and those served by an earlier run are passed over.
+    ``served_requests`` keeps each request's ids, and so the last id in use.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     judged, pools, highest_id = run_concurrently(

@@ -7,8 +7,10 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from demandtide.functions.draws import DEFAULT_SEED
 from demandtide.models.calendar_trees import CalendarModel, Recipe
@@ -50,10 +52,10 @@ def seasonal_study_run(
     """Generate a history, roll it up, report, forecast and export it, and return one row of results.
 
     Run again with the same ``output_dir`` and arguments, it picks up after the last finished stage.
-    With other arguments it starts over.
+    With other arguments, or once the clients, agents or products have changed, it starts over.
     """
-    years = range(first_year, last_year + 1)
-    parameters = StudyParameters(str(data_dir), years, cutoff, seed, settings, shape)
+    years, keys = range(first_year, last_year + 1), _key_fingerprints(Inputs(spark, data_dir))
+    parameters = StudyParameters(str(data_dir), keys, years, cutoff, seed, settings, shape)
     study = Study(Warehouse(spark, output_dir), parameters)
     study.run([study.generate, study.roll_up, study.report, study.train, study.export])
     return study.results()
@@ -64,6 +66,7 @@ class StudyParameters:
     """Everything on which the stages' outputs depend."""
 
     data_dir: str
+    key_fingerprints: list[tuple]
     years: range
     cutoff: date
     seed: int
@@ -81,7 +84,7 @@ class Study:
     def run(self, stages: list[Callable[[], None]]) -> None:
         """Run the stages that haven't finished under these parameters, noting each that does."""
         files, path = self.warehouse.files, self.warehouse.path("study_progress.json")
-        progress = json.loads(files.read_text(path) or "{}")
+        progress = files.read_record(path)
         if progress.get("parameters") != repr(self.parameters):
             progress = {"parameters": repr(self.parameters), "finished": []}
             files.write_text(path, json.dumps(progress))
@@ -114,7 +117,7 @@ class Study:
             self.warehouse.spark,
             lambda: csv_files.export_daily(self.warehouse, self._daily()),
             lambda: csv_files.export_report(self.warehouse, self._report()),
-            lambda: csv_files.export_predictions(self.warehouse, self._scored()),
+            lambda: csv_files.export_predictions(self.warehouse, self._scored),
         )
 
     def results(self) -> DataFrame:
@@ -125,7 +128,7 @@ class Study:
             spark,
             lambda: target_summary(train).first(),
             lambda: self._report().count(),
-            lambda: accuracy(self._scored()).first(),
+            lambda: accuracy(self._scored).first(),
         )
         sizes, spread = (target.n_days, test.n, n_months), (target.mean_quantity, target.stddev_quantity)
         errors = (test.mae, test.rmse, test.r2, test.regr_r2)
@@ -137,6 +140,17 @@ class Study:
     def _report(self) -> DataFrame:
         return self.warehouse.table("weekday_report").read()
 
+    @cached_property
     def _scored(self) -> DataFrame:
         _, test = time_split(self._daily(), self.parameters.cutoff)
         return ModelStore(self.warehouse).load(MODEL_NAME, CalendarModel).score_cases(test)
+
+
+def _key_fingerprints(inputs: Inputs) -> list[tuple]:
+    """The number and a checksum of the keys in each table that the generator draws from."""
+    keys = (
+        inputs.read(table).select(F.lit(table).alias("table"), F.xxhash64(key).alias("hash"))
+        for table, key in (("shop_clients", "client_id"), ("sales_agents", "agent_id"), ("products", "product_id"))
+    )
+    sums = reduce(DataFrame.union, keys).groupBy("table").agg(F.count("*"), F.bit_xor("hash"))
+    return sorted(map(tuple, sums.collect()))
