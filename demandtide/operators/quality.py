@@ -11,17 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandtide.operators.joins import hot_keys, look_up
+from demandtide.runtime import is_broadcastable
 
 
 class ConstraintError(ValueError):
     """Rows that were about to be published break a rule of their table."""
 
 
-def row_violations(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
-    """Count the rows for which each rule's condition is true."""
-    return _totals(rows, {rule: broken.cast("int") for rule, broken in rules.items()})
-
-
 def key_violations(
     rows: DataFrame, key: Sequence[str], rules: Mapping[str, Column] | None = None
 ) -> DataFrame:
@@ -34,20 +30,34 @@ def key_violations(
     return _totals(per_key, {rule: F.col(rule) for rule in ["repeated_key", *rules]})
 
 
-def link_violations(
-    children: DataFrame, parents: DataFrame, key: str, orphan: str, childless: str | None = None
-) -> DataFrame:
+def link_violations(children: DataFrame, parents: DataFrame, key: str, orphan: str) -> DataFrame:
     """Count as ``orphan`` the children whose non-null ``key`` no parent has.
 
-    Given a name for it, also count the parents without a child. Children are counted per key
-    first, so a hot key reaches the join as one row.
+    Children are counted per key first, so a hot key reaches the join as one row.
     """
     per_key = children.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("n_children"))
-    known = parents.select(key, F.lit(True).alias("known"))
-    counts = {orphan: F.when(F.isnull("known"), F.col("n_children"))}
-    if childless:
-        counts[childless] = F.isnull("n_children").cast("int")
-    return _totals(per_key.join(known, key, "full" if childless else "left"), counts)
+    return _totals(per_key.join(parents.select(key, F.lit(True).alias("known")), key, "left"), {orphan: _orphans()})
+
+
+def order_violations(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Count all that one pass over lines and orders can tell.
+
+    For lines that is ``repeated_key``, ``null_quantity`` and ``unknown_order``;
+    for orders, ``null_date`` and ``no_lines``.
+    """
+    per_order = lines.groupBy("order_id").agg(
+        F.count("*").alias("n_children"),
+        F.count_distinct("product_id").alias("n_products"),
+        F.count_if(F.isnull("quantity")).alias("n_blank"),
+    )
+    counts = {
+        "repeated_key": F.col("n_children") - F.col("n_products"),
+        "null_quantity": F.col("n_blank"),
+        "unknown_order": _orphans(),
+        "null_date": (F.col("known") & F.isnull("order_date")).cast("int"),
+        "no_lines": F.isnull("n_children").cast("int"),
+    }
+    return _totals(per_order.join(orders.withColumn("known", F.lit(True)), "order_id", "full"), counts)
 
 
 def require_key(rows: DataFrame, key: Sequence[str]) -> None:
@@ -79,15 +89,21 @@ def judge_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> Dat
         .when(F.col("is_first"), "loaded")
         .otherwise("repeated_key")
     )
-    key, huge_orders = ["order_id", "product_id"], hot_keys(lines, "order_id")
-    checked = look_up(lines, known_products, "product_id", "left")
+    key = ["order_id", "product_id"]
+    hot_products = [] if is_broadcastable(known_products) else hot_keys(lines, "product_id")
+
+    def checked(some: DataFrame) -> DataFrame:
+        return look_up(some, known_products, "product_id", "left", hot_products)
+
+    # One shuffle serves both the ranking and the join with the orders. Only huge orders take a longer way.
+    huge_orders = hot_keys(lines, "order_id")
+    is_huge = F.coalesce(F.col("order_id").isin(huge_orders), F.isnull("order_id")) if huge_orders else F.lit(False)
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*preference))
+    ranked = checked(lines.where(~is_huge)).repartition("order_id").withColumn("is_first", place == 1)
+    dated = ranked.join(known_orders, "order_id", "left")
     if huge_orders:
-        ranked = flag_first(checked, key, preference)
-    else:
-        # One shuffle then serves both the ranking and the join with the orders.
-        place = F.row_number().over(Window.partitionBy(*key).orderBy(*preference))
-        ranked = checked.repartition("order_id").withColumn("is_first", place == 1)
-    dated = look_up(ranked, known_orders, "order_id", "left", huge_orders)
+        ranked = flag_first(checked(lines.where(is_huge)), key, preference)
+        dated = dated.unionByName(look_up(ranked, known_orders.where(is_huge), "order_id", "left", huge_orders))
     return dated.select(*lines.columns, "order_date", outcome.alias("outcome"))
 
 
@@ -110,6 +126,10 @@ def flag_first(rows: DataFrame, key: Sequence[str], preference: Sequence[Column
     )
 
 
+def _orphans() -> Column:
+    return F.when(F.isnull("known"), F.col("n_children"))
+
+
 def _totals(rows: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
     sums = (F.coalesce(F.sum(count), F.lit(0)).alias(rule) for rule, count in counts.items())
     return rows.agg(*sums).unpivot([], list(counts), "rule", "n_rows")

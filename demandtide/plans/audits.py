@@ -20,16 +20,13 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     orders, lines = inputs.sales()
     settings = inputs.read("model_settings")
-    no_quantity = F.isnull("quantity")
     too_long = (F.length("setting_name") > MAX_NAME_LENGTH) | (F.length("setting_value") > MAX_VALUE_LENGTH)
     counts = {
         "order_lines": [
-            quality.key_violations(lines, ["order_id", "product_id"], {"null_quantity": no_quantity}),
+            quality.order_violations(orders, lines),
             quality.link_violations(lines, inputs.read("products"), "product_id", "unknown_product"),
-            quality.link_violations(lines, orders, "order_id", "unknown_order", childless="no_lines"),
         ],
         "shop_orders": [
-            quality.row_violations(orders, {"null_date": F.isnull("order_date")}),
             quality.link_violations(orders, inputs.read("shop_clients"), "client_id", "unknown_client"),
             quality.link_violations(orders, inputs.read("sales_agents"), "agent_id", "unknown_agent"),
         ],
@@ -37,9 +34,9 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
             quality.key_violations(settings, ["set_name", "setting_name"], {"too_long": too_long})
         ],
     }
-    # One join finds both lines without an order and orders without lines; the latter are orders.
+    # The join of lines and orders also counts two rules of the orders.
     labelled = (
-        rules.selectExpr(f"if(rule = 'no_lines', 'shop_orders', '{table}') as table_name", "*")
+        rules.selectExpr(f"if(rule in ('null_date', 'no_lines'), 'shop_orders', '{table}') as table_name", "*")
         for table, checks in counts.items()
         for rules in checks
     )

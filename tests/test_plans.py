@@ -71,3 +71,7 @@ def test_lines_are_ranked_in_the_shuffle_of_their_join_with_the_orders(spark, sm
     orders, lines = inputs.sales()
     plan = plan_of(quality.judge_lines(lines, orders, inputs.read("products")))
     assert plan.count("Exchange ") == 2 * plan.count("Join ") == 4
+
+
+def test_the_key_checks_scan_the_lines_twice(spark, small_dir, plan_of):
+    assert plan_of(jobs()["key_violations"](spark, small_dir)).count("order_lines.parquet") == 2

@@ -38,6 +38,18 @@ def test_hot_keys_are_those_that_would_overload_a_task(lines):
     assert joins.hot_keys(lines.where("order_id < 0"), "order_id") == []
 
 
+def test_any_number_of_hot_keys_is_found(spark):
+    with sql_conf(spark, {"spark.sql.shuffle.partitions": 400}):
+        assert sorted(joins.hot_keys(spark.range(30_000_000).selectExpr("id % 150 as key"), "key")) == list(range(150))
+
+
+def test_only_the_lines_of_a_huge_order_are_ranked_in_heats(spark, lines, orders, monkeypatch):
+    ranked, flag_first = [], quality.flag_first
+    monkeypatch.setattr(quality, "flag_first", lambda rows, *rest: ranked.append(rows) or flag_first(rows, *rest))
+    quality.judge_lines(lines, orders, spark.range(50).toDF("product_id"))
+    assert [row.order_id for rows in ranked for row in rows.select("order_id").distinct().collect()] == [0]
+
+
 def test_a_huge_order_is_joined_by_many_tasks(spark, lines, orders):
     with sql_conf(spark, {"spark.sql.shuffle.partitions": 32}):
         counts = rows_per_task(sales.counted_lines(orders, lines))
