@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandtide.functions.dates import WEEKDAY_NAMES
+from demandtide.functions.numeric import id_range
 from demandtide.operators.quality import split_by_status
 from demandtide.operators.weekday import weekday_series, with_value_range
 from demandtide.runtime import cached, run_concurrently
 from demandtide.sources import csv_lines
+from demandtide.sources.export_folder import read_export_folder
 from demandtide.sources.inputs import Inputs
+from demandtide.sources.scratch import scratch_tables, stored
 from demandtide.sources.tables import MergeTable
 from demandtide.sources.warehouse import Warehouse
 
@@ -70,9 +77,49 @@ def daily_csv_merge(spark: SparkSession, data_dir: str, output_dir: str | None =
     return series.read().drop("line_no")
 
 
+def csv_folder_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load a folder of CSV files of all three layouts into a typed table each, and list every data line.
+
+    Here ``data_dir`` holds the files, as ``<layout>/<outlet id>/<file id>.csv``. Readable lines go to
+    ``daily_file_lines``, ``pivot_file_lines`` and ``predictions_file_lines``, and all others with their text to
+    ``file_line_quarantine``. The tables keep earlier deliveries, and a file that is loaded again takes its own
+    place. A corrected file needs a new id. Files whose path tells nothing are listed in ``skipped_files``.
+    """
+    warehouse, file_key = Warehouse(spark, output_dir), ["layout", "outlet_id", "file_id"]
+    lines, skipped = read_export_folder(spark, data_dir)
+    with scratch_tables(spark) as store:
+        lines = store(lines)
+        cells = F.when(F.col("status") == "ok", F.array(*WEEKDAY_NAMES))
+        renamed = {"case_id": "order_date", "actual": "quantity"}
+        layouts = (
+            csv_lines.parse_daily_lines(lines),
+            csv_lines.parse_prediction_lines(lines, "path").withColumnsRenamed(renamed),
+            csv_lines.parse_report_lines(lines).withColumn("cells", cells).drop(*WEEKDAY_NAMES),
+        )
+        parsed = stored(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), layouts).drop("path"))
+
+    def publish(name: str, condition: str, *columns: str) -> None:
+        rows = parsed.where(condition).select(*file_key, "line_no", *columns)
+        table = warehouse.merge_table(name, rows.schema.toDDL(), id_range("file_id", least_bits=12))
+        table.upsert(rows, file_key)
+
+    def loader(layout: str, *columns: str) -> Callable[[], None]:
+        return partial(publish, f"{layout}_file_lines", f"status = 'ok' and layout = '{layout}'", *columns)
+
+    run_concurrently(
+        spark,
+        loader("daily", "order_date", "quantity"),
+        loader("pivot", "year_month", "cells"),
+        loader("predictions", "order_date", "quantity", "prediction"),
+        lambda: publish("file_line_quarantine", "status != 'ok'", "line_text", "status"),
+        lambda: warehouse.table("skipped_files").replace(skipped),
+    )
+    return parsed
+
+
 def outlet_daily_table(warehouse: Warehouse, name: str = "outlet_daily_sales") -> MergeTable:
     """The current value of each outlet's day, with the line that it came from."""
-    return warehouse.merge_table(name, OUTLET_DAILY_SCHEMA, F.trunc("order_date", "quarter"))
+    return warehouse.merge_table(name, OUTLET_DAILY_SCHEMA, F.trunc("order_date", "month"))
 
 
 def merge_outlet_days(series: MergeTable, days: DataFrame, batch: int | None = None) -> None:

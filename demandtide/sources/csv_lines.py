@@ -51,18 +51,18 @@ def parse_report_lines(export_lines: DataFrame) -> DataFrame:
     return _parse(_data_lines(export_lines, "pivot"), REPORT_FIELDS)
 
 
-def parse_prediction_lines(export_lines: DataFrame) -> DataFrame:
+def parse_prediction_lines(export_lines: DataFrame, file_key: str = "file_id") -> DataFrame:
     """The data lines of ``predictions`` files, whose line 1 gives the order of the fields."""
     header = F.regexp_replace("line_text", f"^{_BYTE_ORDER_MARK}", "")
     names = F.transform(F.split(text.ascii_upper(header), ","), text.unquote)
     positions = [(F.array_position("names", name) - 1).cast("int") for name in PREDICTIONS_HEADER]
     good_headers = (
         export_lines.where("line_no = 1")
-        .select("file_id", names.alias("names"))
+        .select(file_key, names.alias("names"))
         .where(F.sort_array("names") == F.lit(sorted(PREDICTIONS_HEADER)))
-        .select("file_id", F.array(*positions).alias("positions"))
+        .select(file_key, F.array(*positions).alias("positions"))
     )
-    lines = look_up(_data_lines(export_lines, "predictions"), good_headers, "file_id", "left")
+    lines = look_up(_data_lines(export_lines, "predictions"), good_headers, file_key, "left")
     found_at = [lines.positions[index] for index in range(len(PREDICTION_FIELDS))]
     return _parse(lines, PREDICTION_FIELDS, found_at).drop("positions")
 
