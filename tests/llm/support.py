@@ -21,12 +21,16 @@ def words(seed, count, syllables="ka lo mi nu ré ta shi vo ber dan el fo gu".sp
 def prose(seed, n_words, words_per_line=12):
     """Lines of invented words, each a sentence."""
     said = words(seed, n_words)
-    return "\n".join(" ".join(said[start : start + words_per_line]) + "." for start in range(0, n_words, words_per_line))
+    return "\n".join(
+        " ".join(said[start : start + words_per_line]) + "." for start in range(0, n_words, words_per_line)
+    )
 
 
 def documents(spark, texts):
     """A table of these texts, with ids from 0."""
-    return small_frame(spark, [(number, text, "en", "web", len(text or "")) for number, text in enumerate(texts)], DOCUMENTS)
+    return small_frame(
+        spark, [(number, text, "en", "web", len(text or "")) for number, text in enumerate(texts)], DOCUMENTS
+    )
 
 
 def by_id(result, *columns):

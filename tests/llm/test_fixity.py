@@ -36,7 +36,8 @@ def archive(folder, **files):
 
 
 def test_written_pages_come_back_byte_for_byte(spark, tmp_path):
-    rows = [(1, "http://a.example/x y\r\n", "<p>é</p>\r\n\r\nWARC/1.1\r\n"), (2, None, None), (3, "", ""), (None, "u", prose(1, 50_000))]
+    rows = [(1, "http://a.example/x y\r\n", "<p>é</p>\r\n\r\nWARC/1.1\r\n"), (2, None, None)]
+    rows += [(3, "", ""), (None, "u", prose(1, 50_000))]
     pages = small_frame(spark, rows + rows[:1], PAGES).withColumns({"record": F.lit(1), "file": F.lit(1)})
     folder = tmp_path / "new archive"
     places = write_warc(pages.repartition(2), str(folder), FETCHED_AT).collect()
@@ -46,7 +47,8 @@ def test_written_pages_come_back_byte_for_byte(spark, tmp_path):
         member = (folder / file).read_bytes()[offset : offset + length]
         header, _, rest = gzip.decompress(member).partition(b"\r\n\r\n")
         size = int(re.search(rb"Content-Length: (\d+)", header)[1])
-        assert header.startswith(b"WARC/1.1\r\n") and b"WARC-Date: 2024-05-06T07:08:09Z" in header and rest[size:] == b"\r\n\r\n"
+        assert header.startswith(b"WARC/1.1\r\n") and b"WARC-Date: 2024-05-06T07:08:09Z" in header
+        assert rest[size:] == b"\r\n\r\n"
         blocks.append((page_id, rest[:size].decode()))
         digests.add((file, offset, length, hashlib.sha256(member).hexdigest()))
     assert len(blocks) == 5 and dict(blocks) == {page_id: html or "" for page_id, _, html in rows}
@@ -70,7 +72,9 @@ def test_records_are_the_same_however_a_file_is_split(spark, tmp_path, monkeypat
 
 def test_each_kind_of_damage_is_located(spark, tmp_path):
     good = [record(number) for number in range(60)]
-    primary = archive(tmp_path / "primary", same=good, flip=good, cut=good[:4], gap=good[:4], head=good[:3], lost=good[:1])
+    primary = archive(
+        tmp_path / "primary", same=good, flip=good, cut=good[:4], gap=good[:4], head=good[:3], lost=good[:1]
+    )
     replica = archive(
         tmp_path / "replica",
         same=good,
@@ -98,12 +102,13 @@ def test_each_kind_of_damage_is_located(spark, tmp_path):
 
 def test_the_descent_looks_below_mismatching_nodes_only(spark, tmp_path):
     good = [record(number) for number in range(60)]
-    folders = archive(tmp_path / "primary", a=good, b=good), archive(tmp_path / "replica", a=good, b=[flipped(good[0], 99), *good[1:]])
+    bad = [flipped(good[0], 99), *good[1:]]
+    folders = archive(tmp_path / "primary", a=good, b=good), archive(tmp_path / "replica", a=good, b=bad)
     expected, actual = (merkle_trees(hash_records(spark, folder)) for folder in folders)
     assert dict(compare_roots(expected, actual).select("file", "intact").collect()) == {"a.warc": True, "b.warc": False}
 
     without_sound_leaves = actual.where("level > 0 or (file = 'b.warc' and offset < 65536)")
-    assert [(row.file, row.offset) for row in locate_damage(expected, without_sound_leaves).collect()] == [("b.warc", 0)]
+    assert locate_damage(expected, without_sound_leaves).select("file", "offset").collect() == [("b.warc", 0)]
     assert locate_damage(expected, expected).isEmpty()
 
 

@@ -34,7 +34,9 @@ def test_suffix_order_lcp_and_earlier_copies_equal_brute_force(spark):
     assert in_order == sorted(suffixes.values())
     assert list(lcps) == list(map(shared, [[], *in_order], in_order))
 
-    longest = {at: max((shared(suffixes[at], suffixes[earlier]) for earlier in range(at)), default=0) for at in suffixes}
+    longest = {
+        at: max((shared(suffixes[at], suffixes[earlier]) for earlier in range(at)), default=0) for at in suffixes
+    }
     for block_suffixes in (2, 13, 10_000):
         copies = later_copies(array, count, stored, block_suffixes).collect()
         assert sorted(copy[:2] for copy in copies) == [found for found in longest.items() if found[1]]
@@ -44,22 +46,29 @@ def test_suffix_order_lcp_and_earlier_copies_equal_brute_force(spark):
 def test_deleted_lines_equal_brute_force(spark):
     draw = random.Random(2)
     stock = ["a", "b b", "c c c", "d d d d d d"]
-    docs = [[draw.choice([*stock, *stock, f"once {doc} {line}"]) for line in range(draw.randrange(14))] for doc in range(40)]
+    docs = [
+        [draw.choice([*stock, *stock, f"once {doc} {line}"]) for line in range(draw.randrange(14))] for doc in range(40)
+    ]
     seen, expected = set(), []
     for lines in docs:
         gone = set()
         for start in range(len(lines)):
             runs = [tuple(lines[start:stop]) for stop in range(start + 1, len(lines) + 1)]
-            gone.update(*(range(start, start + len(run)) for run in runs if run in seen and len(" ".join(run).split()) >= 6))
+            gone.update(
+                *(range(start, start + len(run)) for run in runs if run in seen and len(" ".join(run).split()) >= 6)
+            )
             seen.update(runs)
         expected.append(("\n".join(line for place, line in enumerate(lines) if place not in gone), len(gone)))
-    with sql_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}):
+    with sql_conf(
+        spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    ):
         result = dedup_lines(documents(spark, map("\n".join, docs)).repartition(3), min_words=6)
     assert by_id(result, "text", "n_lines_removed") == expected
 
 
 def test_runs_skip_blank_lines_end_with_their_document_and_name_their_source(spark):
-    texts = ["intro\none two\nthree four", "five six", "\nnew\none two\n \nthree four\n\nfive six", "three four\nfive six"]
+    texts = ["intro\none two\nthree four", "five six", "\nnew\none two\n \nthree four\n\nfive six"]
+    texts.append("three four\nfive six")
     assert by_id(dedup_lines(documents(spark, texts), min_words=4), "text", "n_words_removed", "removed_runs") == [
         (texts[0], 0, []),
         (texts[1], 0, []),

@@ -51,7 +51,9 @@ def test_verdicts_turn_exactly_at_their_bounds(spark):
 
 
 def test_own_rules_replace_the_standard_ones(spark):
-    cleaned = clean_lines(documents(spark, ["one\ntwo words"]), {"short": lambda line, n_words: n_words < 2}, min_words=1)
+    cleaned = clean_lines(
+        documents(spark, ["one\ntwo words"]), {"short": lambda line, n_words: n_words < 2}, min_words=1
+    )
     assert by_id(cleaned, "clean_text", "n_short_lines", "kept") == [("two words", 1, True)]
 
 

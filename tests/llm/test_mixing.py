@@ -35,7 +35,9 @@ def test_the_excess_of_capped_sources_is_reshared_until_none_is_above(spark):
 
 def test_the_sample_is_the_head_of_each_source_in_pareto_order(spark):
     draw = random.Random(1)
-    docs = corpus(spark, {source: [draw.randrange(80) for _ in range(n)] for source, n in (("a", 900), ("b", 500), (None, 700))})
+    docs = corpus(
+        spark, {source: [draw.randrange(80) for _ in range(n)] for source, n in (("a", 900), ("b", 500), (None, 700))}
+    )
     with sql_conf(spark, AS_IF_LARGE):
         allocated = Mixture(cyclic_weights(docs, [5, 2, 1]), share=1.2).allocate(docs.repartition(5))
         rows = allocated.withColumn("uniform", Draws(DEFAULT_SEED, "doc_id", "size").uniform("mix")).collect()

@@ -87,7 +87,9 @@ def test_classes_equal_those_of_aligning_all_pairs(spark, block_shingles):
         said += [child, grandchild, edited(grandchild, 200 + seed, 2)]
     said += [base[45:] + base[:45], words(2, 90), *(base[:60] + words(seed, 30) for seed in range(3, 8))]
     shingles = [list(zip(*(one[shift:] for shift in range(5)))) for one in said]
-    links = [pair for pair in combinations(range(len(said)), 2) if similarity(*(shingles[node] for node in pair)) >= 0.8]
+    links = [
+        pair for pair in combinations(range(len(said)), 2) if similarity(*(shingles[node] for node in pair)) >= 0.8
+    ]
     expected = least_linked(len(said), links)
     assert 10 < len(set(expected)) < 30
 
@@ -107,9 +109,12 @@ def test_short_wordless_and_very_long_texts(spark):
 
 def test_large_groups_and_a_shared_passage_cost_linear_work(spark, monkeypatch):
     seats, link = [], near_duplicates._links
-    monkeypatch.setattr(near_duplicates, "_links", lambda tiles, *rest: seats.append(tiles.count()) or link(tiles, *rest))
+    monkeypatch.setattr(
+        near_duplicates, "_links", lambda tiles, *rest: seats.append(tiles.count()) or link(tiles, *rest)
+    )
     base, passage = words(1, 200), words(2, 100)
-    said = [base] * 300 + [edited(base, seed, 1) for seed in range(300)] + [passage + words(seed, 40) for seed in range(3, 303)]
+    said = [base] * 300 + [edited(base, seed, 1) for seed in range(300)]
+    said += [passage + words(seed, 40) for seed in range(3, 303)]
     classes = near_duplicate_classes(documents(spark, map(" ".join, said)), block_shingles=4000)
     assert by_id(classes, "class_id") == [0] * 600 + list(range(600, 900))
     assert seats[0] < 5 * 600 and seats[1] == 0

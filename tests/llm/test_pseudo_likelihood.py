@@ -39,7 +39,10 @@ def test_the_gradient_equals_finite_differences():
     network = WindowNetwork(5, 2, 3)
     weights, symbols = random_weights(network), network.joined([b"\1\2\3\4\1\1", b"\2"])
     masked, nudges = np.flatnonzero(symbols), np.eye(len(weights)) * 1e-6
-    slopes = [network.log_likelihood(weights - nudge, symbols) - network.log_likelihood(weights + nudge, symbols) for nudge in nudges]
+    slopes = [
+        network.log_likelihood(weights - nudge, symbols) - network.log_likelihood(weights + nudge, symbols)
+        for nudge in nudges
+    ]
     assert network.gradient(weights, symbols, masked) == pytest.approx(np.array(slopes) / 2e-6 / len(masked), abs=1e-6)
 
 
@@ -74,7 +77,9 @@ def test_unseen_text_scores_better_than_its_words_shuffled(spark, model):
 def test_neither_the_partitions_nor_the_lexicon_size_change_a_score(spark, model, texts):
     docs = documents(spark, texts)
     other = MaskedLanguageModel.fit(docs.repartition(3), NETWORK, replace(TRAINING, lexicon_words=10_000))
-    assert by_id(other.score(docs), "log_likelihood") == pytest.approx(by_id(model.score(docs), "log_likelihood"), rel=1e-5)
+    assert by_id(other.score(docs), "log_likelihood") == pytest.approx(
+        by_id(model.score(docs), "log_likelihood"), rel=1e-5
+    )
 
 
 def test_training_beats_word_frequencies_on_held_out_documents(spark, sample_dir):

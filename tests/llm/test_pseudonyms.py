@@ -25,7 +25,8 @@ VALID = {
     "29.02.2000": "date",
     "12/31/2099": "date",
 }
-INVALID = ["4111111111111112", "666-45-6789", "123-00-6789", "1.2.3.256", "1.2.3.4.5", "2001-02-29", "1899-12-31", "x2000-01-01", "42"]
+INVALID = ["4111111111111112", "666-45-6789", "123-00-6789", "1.2.3.256", "1.2.3.4.5"]
+INVALID += ["2001-02-29", "1899-12-31", "x2000-01-01", "42"]
 
 
 def shape(value):
@@ -42,7 +43,9 @@ def passes_luhn(number):
 
 def test_the_network_permutes_a_whole_mixed_radix_domain(spark):
     number = F.col("id")
-    places = F.array(place(number % 7 + 3, (3, 9)), place(F.floor(number / 7) % 10, (0, 9)), place(F.floor(number / 70), (0, 12)))
+    places = F.array(
+        place(number % 7 + 3, (3, 9)), place(F.floor(number / 7) % 10, (0, 9)), place(F.floor(number / 70), (0, 12))
+    )
     images = [tuple(row[0]) for row in spark.range(910).select(permute(places, "key", "test")).collect()]
     domain = [(n % 7 + 3, n // 7 % 10, n // 70) for n in range(910)]
     assert sorted(images) == sorted(domain)
