@@ -21,8 +21,8 @@ from pyspark.sql.types import DataType
 
 from demandtide.functions.evaluation import computed_once
 
-# Words are parted by ASCII white space, as they are by bytes.split().
-WORD = r"[^\x20\x09-\x0D]+"
+# Words are parted by the six ASCII white space characters, both in Spark's patterns and by bytes.split().
+WORD = r"\S+"
 
 
 def text_or_empty() -> Column:

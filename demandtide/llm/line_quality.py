@@ -115,7 +115,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
     """Add ``word_chars``, ``n_symbols`` and ``n_dup_lines``, which explain a verdict; all 0 for a null text."""
     worded = F.filter(_lines(), lambda line: line.rlike(WORD))
     measures = {
-        "word_chars": F.length(F.regexp_replace(text_or_empty(), r"[\x20\x09-\x0D]+", "")),
+        "word_chars": F.length(F.regexp_replace(text_or_empty(), r"\s+", "")),
         "n_symbols": F.regexp_count(text_or_empty(), F.lit(SYMBOL)),
         "n_dup_lines": let(worded, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
     }
