@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandtide.llm.documents import WORD, attach, digest, document_key, with_fields
+from demandtide.llm.lookups import stored_with_salt
 from demandtide.llm.suffix_array import later_copies, ranked_by, suffix_array
 from demandtide.operators.joins import look_up
 from demandtide.sources.scratch import Store, scratch_tables, stored
@@ -78,7 +79,7 @@ def _repeated_lines(docs: DataFrame, store: Store) -> DataFrame:
         .select("doc", F.posexplode(worded).alias("place", "worded"))
         .select("doc", "place", "worded.*")
     )
-    repeated = store(ranked_by(store(lines), ["digest"], ["doc", "place"], min_count=2).distinct())
+    repeated = store(ranked_by(stored_with_salt(lines, store), ["digest"], min_count=2).distinct())
     in_order = repeated.repartitionByRange("doc").sortWithinPartitions("doc", "place")
     numbered = in_order.withColumn("position", F.monotonically_increasing_id())
     sequence = Window.partitionBy("doc", F.col("position") - F.col("place"))

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from demandtide.llm.documents import common_prefix_length
+from demandtide.llm.lookups import stored_with_salt
 from demandtide.operators.spread import number_rows
-from demandtide.runtime import shuffle_partitions
 from demandtide.sources.scratch import Store
 
 # Common prefixes are measured by comparing this many ranks of one width at a time. A power of two.
@@ -28,13 +28,12 @@ BLOCK_SUFFIXES, BLOCKS_PER_PASS = 1 << 16, 256
 _WALKED = pa.schema({name: pa.int64() for name in ("index", "position", "lcp", "source")})
 
 
-def ranked_by(rows: DataFrame, key: Sequence[str], identity: Sequence[str], min_count: int = 1) -> DataFrame:
+def ranked_by(salted: DataFrame, key: Sequence[str], min_count: int = 1) -> DataFrame:
     """Replace the ``key`` columns by a ``rank`` that sorts and ties as they do; store the result before reusing it.
 
-    Keys with under ``min_count`` rows are dropped. Only distinct keys are sorted, and the rows of each
-    are salted by their ``identity``, so a hot key spreads over all tasks.
+    Keys with under ``min_count`` rows are dropped. Only distinct keys are sorted, and they are joined back
+    by the rows' ``salt`` too, so a hot key stays spread over many tasks.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*identity), shuffle_partitions(rows.sparkSession)).cast("int"))
     keys = salted.groupBy(*key).agg(F.collect_set("salt").alias("salts"), F.count("*").alias("n"))
     ranks = keys.where(F.col("n") >= min_count).orderBy(*key).withColumn("new_rank", F.monotonically_increasing_id())
     per_salt = ranks.select(*key, "new_rank", F.explode("salts").alias("salt")).hint("shuffle_hash")
@@ -85,12 +84,12 @@ def _prefix_ranks(elements: DataFrame, store: Store) -> dict[int, DataFrame]:
     levels, width = {}, 1
     while True:
         next_rank = F.lead("rank", width, -1).over(sequence.orderBy("position"))
-        level = levels[width] = store(rows.withColumn("next", next_rank))
+        level = levels[width] = stored_with_salt(rows.withColumn("next", next_rank), store)
         if width == 1:
             longest = level.agg(F.max("length")).first()[0] or 0
         if width >= longest:
             return levels
-        doubled = ranked_by(level.where(F.col("length") > width), ["rank", "next"], ["position"])
+        doubled = ranked_by(level.where(F.col("length") > width), ["rank", "next"])
         rows, width = doubled.withColumn("history", F.array_append("history", F.col("rank"))), 2 * width
 
 
