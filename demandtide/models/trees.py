@@ -98,7 +98,8 @@ class TreeRegressor:
         """The model as it was after ``n_rounds``. PySpark has no call for that, but MLlib has a constructor."""
         whole, mllib = self.trees._java_obj, SparkSession.active()._jvm.org.apache.spark.ml.regression
         parts = whole.trees()[:n_rounds], whole.treeWeights()[:n_rounds]
-        trees = GBTRegressionModel(mllib.GBTRegressionModel(self.trees.uid, *parts, self.trees.numFeatures))
+        cut = mllib.GBTRegressionModel(self.trees.uid, *parts, self.trees.numFeatures)
+        trees = GBTRegressionModel(cut.setFeaturesCol("_features"))
         return replace(self, trees=trees.setFeaturesCol("_features"), best_round=min(self.best_round, n_rounds))
 
     def score(self, rows: DataFrame) -> DataFrame:
