@@ -56,7 +56,7 @@ def assign_id_ranges(batches: DataFrame, key: str, after_id: int) -> tuple[DataF
 
 def expand_orders(ranges: DataFrame, key: str, pools: ShopPools, seed: int) -> DataFrame:
     """The orders of batches with id ranges, each with its batch's ``key``, an agent and a client."""
-    orders = repeat_rows(ranges, [key], F.col("n_orders"), "_nth")
+    orders = repeat_rows(ranges, [key], F.col("n_orders"), "_nth", in_order=True)
     orders = orders.withColumn("order_id", _order_id(F.col("_nth") + 1))
     draws = Draws(seed, "order_id")
     staffed = pools.clients.draw(pools.agents.draw(orders, draws), draws)
@@ -86,7 +86,8 @@ def with_line_counts(batches: DataFrame, n_products: int, refill: bool = False)
 
 def draw_lines(batches: DataFrame, key: str, products: KeyPool, seed: int, refill: bool = False) -> DataFrame:
     """One row per line, adding ``order_no`` and ``slot`` (both from 1), ``product_id`` and ``line_ts``."""
-    lines = repeat_rows(with_line_counts(batches, products.size, refill), [key], F.col("n_lines"), "_nth")
+    counted = with_line_counts(batches, products.size, refill)
+    lines = repeat_rows(counted, [key], F.col("n_lines"), "_nth", in_order=True)
     lines = lines.selectExpr("*", "_nth div full_order + 1 as order_no", "_nth % full_order + 1 as slot")
     if refill:
         dealt = products.deal(lines, Draws(seed, key, "order_no"), F.col("slot") - 1)

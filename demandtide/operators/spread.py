@@ -36,19 +36,23 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], name: str) -> tuple[Da
     return running_total(rows, order_by, F.lit(1), name)
 
 
-def repeat_rows(rows: DataFrame, key: Sequence[str], times: Column, name: str) -> DataFrame:
+def repeat_rows(rows: DataFrame, key: Sequence[str], times: Column, name: str, in_order: bool = False) -> DataFrame:
     """Repeat each row ``times`` times, counting from 0 in ``name``; none for zero, less or null.
 
     Rows are cut into chunks and shuffled *before* they grow, so the shuffle is small and a single
     huge count still spreads over all tasks. Spark estimates the result to be as small as the
     input, so keep it on the left of outer joins, where it can't be chosen for a broadcast.
+
+    ``in_order`` gives each task a range of the keys, so that filters can skip the files that it writes.
+    That takes one more look at ``rows``.
     """
     chunks = (
         rows.withColumn("_times", times.cast("bigint"))
         .where("_times > 0")
         .withColumn("_from", F.expr(f"explode(sequence(0L, greatest(_times - 1, 0), {EXPANSION_CHUNK}L))"))
-        .repartition(shuffle_partitions(rows.sparkSession), *key, "_from")
     )
+    spread = chunks.repartitionByRange if in_order else chunks.repartition
+    chunks = spread(shuffle_partitions(rows.sparkSession), *key, "_from")
     counter = F.expr(f"explode(sequence(_from, least(_from + {EXPANSION_CHUNK}, _times) - 1))")
     return chunks.withColumn(name, counter).drop("_times", "_from")
 

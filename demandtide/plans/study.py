@@ -57,7 +57,7 @@ def seasonal_study_run(
     years, keys = range(first_year, last_year + 1), _key_fingerprints(Inputs(spark, data_dir))
     parameters = StudyParameters(str(data_dir), keys, years, cutoff, seed, settings, shape)
     study = Study(Warehouse(spark, output_dir), parameters)
-    study.run([study.generate, study.roll_up, study.report, study.train, study.export])
+    study.run([study.generate, study.roll_up, study.report_and_train, study.export])
     return study.results()
 
 
@@ -104,13 +104,14 @@ class Study:
         history = Inputs(self.warehouse.spark, self.warehouse.root).sales()
         self.warehouse.table("daily_sales").replace(weighted_daily_totals(*history))
 
-    def report(self) -> None:
-        publish_report(self.warehouse, weekday_report(self._daily()))
-
-    def train(self) -> None:
+    def report_and_train(self) -> None:
         train, _ = time_split(self._daily(), self.parameters.cutoff)
-        model = CalendarModel.fit(train, Recipe(self.parameters.settings))
-        ModelStore(self.warehouse).save(MODEL_NAME, model)
+        store, recipe = ModelStore(self.warehouse), Recipe(self.parameters.settings)
+        run_concurrently(
+            self.warehouse.spark,
+            lambda: publish_report(self.warehouse, weekday_report(self._daily())),
+            lambda: store.save(MODEL_NAME, CalendarModel.fit(train, recipe)),
+        )
 
     def export(self) -> None:
         run_concurrently(

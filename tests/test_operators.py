@@ -56,3 +56,9 @@ def test_one_huge_count_is_expanded_by_many_tasks(spark):
     per_key = expanded.groupBy("key").agg(F.count("*"), F.count_distinct("nth"), F.min("nth"), F.max("nth"))
     assert tuples(per_key) == [(1, 1_000_003, 1_000_003, 0, 1_000_002), (2, 1, 1, 0, 0)]
     assert max(row["count"] for row in expanded.groupBy(F.spark_partition_id()).count().collect()) < 250_000
+
+
+def test_rows_repeated_in_order_give_each_task_a_range_of_keys(spark):
+    repeated = spread.repeat_rows(spark.range(100), ["id"], F.lit(3), "nth", in_order=True)
+    ranges = sorted(row[1:] for row in repeated.groupBy(F.spark_partition_id()).agg(F.min("id"), F.max("id")).collect())
+    assert len(ranges) > 1 and all(last < first for (_, last), (first, _) in zip(ranges, ranges[1:]))
