@@ -24,8 +24,8 @@ Result = TypeVar("Result")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 16
 
-# By default Spark gives no scan task less than this.
-SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+# Only one task can read a row group, and a Parquet file of this size is usually a single one.
+ROW_GROUP_BYTES = 32 * 1024 * 1024
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -104,7 +104,8 @@ def one_task_per_core(rows: DataFrame, *key: str) -> DataFrame:
 def use_all_cores(scan: DataFrame, *key: str) -> DataFrame:
     """Spread a scan that leaves most cores idle before costly row work; a larger one isn't shuffled."""
     n_cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(n_cores, *key) if estimated_bytes(scan) * 2 <= n_cores * SMALLEST_SPLIT_BYTES else scan
+    is_narrow = estimated_bytes(scan) * 2 <= n_cores * ROW_GROUP_BYTES and len(scan.inputFiles()) * 2 <= n_cores
+    return scan.repartition(n_cores, *key) if is_narrow else scan
 
 
 def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
