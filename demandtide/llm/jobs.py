@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from demandtide.llm.decontamination import TOKEN, find_contamination
 from demandtide.llm.documents import count_words, text_or_empty
+from demandtide.llm.fixity import audit_replica
 from demandtide.llm.language import LanguageProfiles
 from demandtide.llm.line_dedup import dedup_lines
 from demandtide.llm.line_quality import LINE_RULES, clean_lines, text_measures
@@ -52,6 +53,13 @@ def line_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *measures, "base_failed", "kept", *losses, "clean_text")
 
 
+def replica_audit(spark: SparkSession, data_dir: str, *, replica: str = "") -> DataFrame:
+    """Name the records in which the WARC files of ``replica`` differ from those in ``data_dir``."""
+    if not replica:
+        raise ValueError("name the folder of the replica")
+    return audit_replica(spark, data_dir, replica)
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, learning from three quarters of them so that the rest shows the accuracy."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
