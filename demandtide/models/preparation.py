@@ -16,6 +16,11 @@ def feature_columns(rows: DataFrame, *not_features: str | None) -> list[str]:
     return [name for name in rows.columns if name not in not_features]
 
 
+def feature_means(features: Sequence[str]) -> list[Column]:
+    """The aggregates of a :class:`Preparation`, for a scan that also computes others."""
+    return [F.expr(f"coalesce(avg({_present(name)}), 0D)") for name in features]
+
+
 @dataclass(frozen=True)
 class Preparation:
     """The training mean of each feature, which stands in for null, NaN and infinite values."""
@@ -25,8 +30,7 @@ class Preparation:
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str]) -> Preparation:
         """Learn from the training rows alone. A feature without any value is filled with 0."""
-        means = train.selectExpr(*(f"coalesce(avg({_present(name)}), 0D)" for name in features))
-        return cls(dict(zip(features, means.first())))
+        return cls(dict(zip(features, train.agg(*feature_means(features)).first())))
 
     def values(self) -> Column:
         """The filled features as an array of doubles."""

@@ -15,15 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandtide.functions.evaluation import let
-from demandtide.models.preparation import Preparation, feature_columns
+from demandtide.models.preparation import Preparation, feature_columns, feature_means
 from demandtide.models.settings import CLASSIFICATION_TRAINER, REGRESSION_TRAINER, TreeSettings
-from demandtide.runtime import (
-    checkpointed,
-    map_concurrently,
-    run_concurrently,
-    shuffle_partitions,
-    small_frame,
-)
+from demandtide.runtime import checkpointed, map_concurrently, shuffle_partitions, small_frame
 
 logger = logging.getLogger(__name__)
 
@@ -64,12 +58,9 @@ class TreeRegressor:
         ``eval_metric``, and the model ends at its best round, or with ``keep_history`` at the last one.
         """
         REGRESSION_TRAINER.require(settings)
-        labelled = train.where(F.isnotnull(target))
-        n_rows, preparation = run_concurrently(
-            train.sparkSession,
-            labelled.count,
-            lambda: Preparation.fit(labelled, feature_columns(train, target, case_id, weight)),
-        )
+        labelled, features = train.where(F.isnotnull(target)), feature_columns(train, target, case_id, weight)
+        n_rows, *means = labelled.agg(F.count("*"), *feature_means(features)).first()
+        preparation = Preparation(dict(zip(features, means)))
         examples = labelled.select(
             preparation.vector().alias("_features"),
             F.col(target).cast("double").alias("label"),
@@ -166,23 +157,19 @@ class TreeClassifier:
     ) -> TreeClassifier:
         """Learn from the cases that have a ``target``, using all other columns but ``case_id``."""
         CLASSIFICATION_TRAINER.require(settings)
-        spark = cases.sparkSession
-        labelled = cases.where(F.isnotnull(target))
-        sizes, preparation = run_concurrently(
-            spark,
-            lambda: dict(labelled.groupBy(target).count().collect()),
-            lambda: Preparation.fit(labelled, feature_columns(cases, target, case_id)),
-        )
-        logger.info("training one booster for each of %d classes", len(sizes))
+        labelled, features = cases.where(F.isnotnull(target)), feature_columns(cases, target, case_id)
+        summary = labelled.agg(F.count("*"), F.sort_array(F.collect_set(target)), *feature_means(features))
+        n_rows, classes, *means = summary.first()
+        preparation = Preparation(dict(zip(features, means)))
+        logger.info("training one booster for each of %d classes", len(classes))
         examples = labelled.select(preparation.vector().alias("_features"), F.col(target).alias("class"))
-        examples = _training_copy(examples, sum(sizes.values()))
+        examples = _training_copy(examples, n_rows)
 
         def against_the_rest(label: object) -> GBTClassificationModel:
             one_class = examples.withColumn("label", (F.col("class") == label).cast("double"))
             return GBTClassifier(**_mllib_parameters(settings, seed)).fit(one_class)
 
-        classes = sorted(sizes)
-        boosters = map_concurrently(spark, against_the_rest, classes)
+        boosters = map_concurrently(cases.sparkSession, against_the_rest, classes)
         return cls(classes, dict(cases.dtypes)[target], preparation, boosters)
 
     def score(self, rows: DataFrame) -> DataFrame:
