@@ -10,12 +10,13 @@ from demandtide.models.preparation import Preparation, feature_columns
 from demandtide.models.settings import CLASSIFICATION_TRAINER, TreeSettings, read_settings
 from demandtide.models.trees import TreeClassifier
 from demandtide.models.validation import cross_validate
-from demandtide.runtime import use_all_cores
+from demandtide.runtime import small_frame, use_all_cores
 from demandtide.sources.inputs import CASE_FEATURES, SCHEMAS, Inputs
 from demandtide.sources.model_store import ModelStore
 from demandtide.sources.warehouse import Warehouse
 
 SMOKE_CLASSES = 5
+PROBABILITY_SCHEMA = "case_id bigint, class_label int, target int, probability double, is_predicted boolean"
 
 
 def case_preparation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -63,12 +64,15 @@ def case_class_probabilities(
     """Give every case its probability of each class, so that doubtful cases can be told from sure ones.
 
     Trains, saves and loads the same model as ``case_classifier``; without ``retrain`` it only loads it.
+    Without any labelled case to train on there are no classes, and so no rows.
     """
     inputs, store = Inputs(spark, data_dir), ModelStore(Warehouse(spark, output_dir))
+    cases = inputs.read("labelled_cases")
     if retrain:
+        if cases.where("target is not null").isEmpty():
+            return small_frame(spark, [], PROBABILITY_SCHEMA)
         _train_classifier(inputs, store, set_name, model_name)
-    cases = use_all_cores(inputs.read("labelled_cases"), "case_id")
-    chances = store.load(model_name, TreeClassifier).probabilities(cases)
+    chances = store.load(model_name, TreeClassifier).probabilities(use_all_cores(cases, "case_id"))
     return chances.select("case_id", "class_label", "target", "probability", "is_predicted")
 
 

@@ -104,6 +104,13 @@ def test_folds_are_even_within_each_class_however_the_data_is_split(spark):
     assert tuples(assign_folds(cases, 3, seed=2)) != tuples(folds)
 
 
-@pytest.mark.parametrize("job", [classification.classifier_smoke_run, classification.classifier_cross_validation])
+@pytest.mark.parametrize(
+    "job",
+    [
+        classification.classifier_smoke_run,
+        classification.classifier_cross_validation,
+        classification.case_class_probabilities,
+    ],
+)
 def test_no_cases_give_no_predictions(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
