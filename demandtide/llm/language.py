@@ -10,12 +10,13 @@ from __future__ import annotations
 import hashlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from typing import Any
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandtide.functions.draws import DEFAULT_SEED
@@ -98,7 +99,7 @@ class Encoder:
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """One prototype vector for each language, in the order of their names."""
+    """One prototype vector for each language, in the order of their names. A ``ModelStore`` can save it."""
 
     encoder: Encoder
     languages: tuple[str, ...]
@@ -147,6 +148,7 @@ class LanguageProfiles:
         Only ``text`` is read, all of it. A tie goes to the first language by name. A null text, a text
         without a letter, and any text if no language was learned, is ``und`` with score 0. Each row is
         judged on its own, so repeated rows agree and nothing is shuffled.
+        An input column named like a result is replaced, and an empty table stays empty.
         """
         shared = docs.sparkSession.sparkContext.broadcast((self.languages, _unit_rows(self.prototypes)))
         encoder = self.encoder
@@ -166,6 +168,14 @@ class LanguageProfiles:
 
         return with_fields(docs, nearest(F.make_valid_utf8(text_or_empty())))
 
+    def write(self, folder: str) -> dict[str, Any]:
+        return {"encoder": asdict(self.encoder), "languages": self.languages, "prototypes": self.prototypes.tolist()}
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str, details: dict[str, Any]) -> LanguageProfiles:
+        encoder = Encoder(**details["encoder"])
+        return cls(encoder, tuple(details["languages"]), np.reshape(details["prototypes"], (-1, encoder.dimensions)))
+
 
 def _unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)

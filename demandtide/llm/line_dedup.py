@@ -41,7 +41,9 @@ def dedup_lines(docs: DataFrame, *, min_words: int = 10) -> DataFrame:
     ``n_words_removed`` and ``removed_runs``, which tell where each run came from.
 
     A null or empty text stays as it is, and a later copy of a whole document becomes empty. Documents and
-    runs may have any length: doubling it adds one round to the suffix sort.
+    runs may have any length: doubling it adds one step to the suffix sort. Repeated rows are one document and get
+    the same result. A null id comes first, and texts that share an id are ordered by a hash.
+    An input column named like a result is replaced, and an empty table stays empty.
     """
 
     @F.arrow_udf("text string, n_lines_removed bigint, n_words_removed bigint, removed array<int>")

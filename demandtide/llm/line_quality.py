@@ -83,6 +83,7 @@ def clean_lines(
 
     A null or empty text has no words, is not kept and stays as it is. Each row is judged whole and on
     its own, in time linear in its length, so repeated rows agree and nothing is shuffled.
+    An input column named like a result is replaced, and an empty table stays empty.
     """
 
     def judged(line: Column, n_words: Column) -> Column:
@@ -112,7 +113,7 @@ def clean_lines(
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
-    """Add ``word_chars``, ``n_symbols`` and ``n_dup_lines``, which explain a verdict; all 0 for a null text."""
+    """Add ``word_chars``, ``n_symbols`` and ``n_dup_lines``, which explain a decision; all 0 for a null text."""
     worded = F.filter(_lines(), lambda line: line.rlike(WORD))
     measures = {
         "word_chars": F.length(F.regexp_replace(text_or_empty(), r"\s+", "")),

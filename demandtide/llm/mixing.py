@@ -48,7 +48,8 @@ class Mixture:
 
     Null is a source like any other, and a source without a positive weight gives nothing. A null or empty
     text has size 0 and is never taken. The draw is a hash of ``seed``, ``doc_id`` and size, so reruns agree
-    however the rows are split, and rows that tie in all of it are taken or left together.
+    however the rows are split, and rows that tie in all of it are taken or left together. A text of any length is
+    taken whole or not at all. No other input column can clash, and an empty table gives an empty mix.
     """
 
     weights: DataFrame

@@ -112,16 +112,19 @@ FORMATS = (
 def pseudonymize(
     docs: DataFrame, key: str, *, formats: Sequence[Format] = FORMATS, restore: bool = False
 ) -> DataFrame:
-    """Replace each valid card, social security and phone number, IP and mail address and date in ``text``.
+    """Replace each valid card, social security and phone number, IPv4 and mail address and date in ``text``.
 
     A pseudonym is a valid value of the same format, and depends only on the value and the ``key``. So equal
     values stay linked across documents and runs, different ones stay different, and ``restore`` with the
     same key brings the values back. What fails validation, such as a wrong check digit or 30 February,
-    is left alone. Adds ``pseudonyms``, with the ``kind`` and new ``value`` of each, and ``n_replaced``.
+    is left alone, as is a date in none of the ``DATE_LAYOUTS``.
+    Adds ``pseudonyms``, with the ``kind`` and new ``value`` of each, and ``n_replaced``.
 
     A null or empty text stays as it is and has no pseudonyms. Each row is rewritten whole and on its own,
-    so repeated rows agree and nothing is shuffled. A digest of the key is part of the query plan, and
-    can undo the pseudonyms: guard Spark's event logs as you guard the key.
+    so repeated rows agree and nothing is shuffled.
+    An input column named like a result is replaced, and an empty table stays empty.
+
+    A digest of the key is part of the query plan and can undo the pseudonyms, so guard Spark's event logs too.
     """
     if not key:
         raise ValueError("the key must not be empty")

@@ -84,6 +84,7 @@ def find_secrets(
 
     A null or empty text has no spans and stays as it is. Each row is searched whole and on its own, in
     time linear in its length, so repeated rows agree and nothing is shuffled.
+    An input column named like a result is replaced, and an empty table stays empty.
     """
     shortest = min(alphabet.window for alphabet in classes)
     candidate = re.compile(f"[{''.join(alphabet.characters for alphabet in classes)}]{{{shortest},}}")

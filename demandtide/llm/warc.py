@@ -43,6 +43,7 @@ def write_warc(pages: DataFrame, folder: str, fetched_at: datetime) -> DataFrame
     ``folder`` must be new or empty, and ``fetched_at`` is in UTC. Each record is a gzip member of its own. Each
     partition with rows becomes one file, which gets its name only when it is complete, so a retried task
     does no harm. Every row is archived, repeated or not. Null html is an empty block, a null url ``about:blank``.
+    Other columns are ignored, and an empty table gives no file.
     """
     files = Files(pages.sparkSession, folder)
     if files.names_in(folder):

@@ -9,7 +9,9 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from demandtide.llm import warc
+from demandtide import cli
+from demandtide.catalog import jobs_in
+from demandtide.llm import jobs, warc
 from demandtide.llm.fixity import audit_replica, compare_roots, locate_damage, merkle_trees
 from demandtide.llm.warc import hash_records, write_warc
 from demandtide.runtime import small_frame
@@ -84,7 +86,8 @@ def test_each_kind_of_damage_is_located(spark, tmp_path):
         head=[good[0], flipped(good[1], 0), good[2]],
         new=good[:1],
     )
-    findings = audit_replica(spark, primary, replica).collect()
+    cli.main(["replica_audit", primary, f"{tmp_path}/audit", "--replica", replica], jobs_in([jobs]))
+    findings = spark.read.parquet(f"{tmp_path}/audit/replica_audit_result").collect()
     assert sorted((row.file[:-5], int(row.record_id[5:-1]), row.finding) for row in findings) == [
         ("cut", 2, "corrupt"),
         ("cut", 3, "missing"),

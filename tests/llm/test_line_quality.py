@@ -1,4 +1,4 @@
-"""Line rules, and the verdict that follows from what they remove."""
+"""Line rules, and the decision that follows from what they remove."""
 
 from pyspark.sql import functions as F
 
@@ -33,7 +33,7 @@ def test_each_rule_removes_its_lines_and_nothing_else(spark):
     ]
 
 
-def test_verdicts_turn_exactly_at_their_bounds(spark):
+def test_decisions_turn_exactly_at_their_bounds(spark):
     def repeating(n_other_words):
         refrain = " ".join(words(3, 9)) + "."
         return f"{refrain}\n{prose(4, n_other_words)}\n{refrain}"
@@ -57,7 +57,7 @@ def test_own_rules_replace_the_standard_ones(spark):
     assert by_id(cleaned, "clean_text", "n_short_lines", "kept") == [("two words", 1, True)]
 
 
-def test_verdicts_agree_with_the_labels_of_the_sample(spark, sample_dir):
+def test_decisions_agree_with_the_labels_of_the_sample(spark, sample_dir):
     judged = line_quality_report(spark, sample_dir).join(spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id")
     kept = dict(judged.where("n_words >= 20").groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] >= 0.97 and kept[0] <= 0.05

@@ -3,7 +3,6 @@
 import re
 from datetime import datetime
 
-import pytest
 from pyspark.sql import functions as F
 
 from demandtide.llm.feistel import permute, place
