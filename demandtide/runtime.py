@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -54,8 +54,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def is_broadcastable(rows: DataFrame) -> bool:
     """Whether Spark's size estimate of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= _sql_settings(rows.sparkSession).autoBroadcastJoinThreshold()
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -104,7 +103,8 @@ def one_task_per_core(rows: DataFrame, *key: str) -> DataFrame:
 def use_all_cores(scan: DataFrame, *key: str) -> DataFrame:
     """Spread a scan that leaves most cores idle before costly row work; a larger one isn't shuffled."""
     n_cores = scan.sparkSession.sparkContext.defaultParallelism
-    is_narrow = estimated_bytes(scan) * 2 <= n_cores * ROW_GROUP_BYTES and len(scan.inputFiles()) * 2 <= n_cores
+    task_bytes = min(_sql_settings(scan.sparkSession).filesMaxPartitionBytes(), ROW_GROUP_BYTES)
+    is_narrow = estimated_bytes(scan) * 2 <= n_cores * task_bytes and len(scan.inputFiles()) * 2 <= n_cores
     return scan.repartition(n_cores, *key) if is_narrow else scan
 
 
@@ -138,3 +138,8 @@ def map_concurrently(
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent actions side by side, so that small ones don't leave the cluster idle."""
     return map_concurrently(spark, lambda action: action(), actions)
+
+
+def _sql_settings(spark: SparkSession) -> Any:
+    """The session's settings as the JVM has parsed them, with sizes in bytes."""
+    return spark._jsparkSession.sessionState().conf()
