@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandtide.functions.evaluation import let
+from demandtide.functions.evaluation import computed_once, let
 from demandtide.llm.documents import WORD, count_words, per_text, text_or_empty, with_fields
 
 # Says whether a line fails, given its text and its number of words.
@@ -105,8 +105,9 @@ def clean_lines(
     n_words = F.col("n_words")
     repetitive = F.col("n_repeat_words") * 100 > n_words * max_repeat_percent
     mostly_left = F.col("n_lost_words") * 100 <= n_words * max_lost_percent
+    counted = docs.withColumn("n_repeat_words", computed_once(per_text(_n_repeat_words, "bigint")))
     return (
-        with_fields(docs.withColumn("n_repeat_words", per_text(_n_repeat_words, "bigint")), let(lines, outcome))
+        with_fields(counted, let(lines, outcome))
         .withColumn("base_failed", (n_words < min_words) | repetitive)
         .withColumn("kept", ~F.col("base_failed") & mostly_left)
     )

@@ -62,3 +62,8 @@ def test_decisions_agree_with_the_labels_of_the_sample(spark, sample_dir):
     kept = dict(judged.where("n_words >= 20").groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] >= 0.97 and kept[0] <= 0.05
     assert judged.where("quality = 1 and not base_failed and not kept").isEmpty()
+
+
+def test_filtering_on_the_decision_counts_the_repeats_only_once(spark, small_dir, capsys):
+    clean_lines(spark.read.parquet(f"{small_dir}/documents.parquet")).where("kept").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
