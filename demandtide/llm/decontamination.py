@@ -8,6 +8,7 @@ joined, and each hit is extended word by word, so the result is exact. All of it
 from __future__ import annotations
 
 import string
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,7 +21,7 @@ from demandtide.operators.joins import look_up
 from demandtide.sources.scratch import scratch_tables, stored
 
 # ASCII letters and digits, and everything beyond ASCII. Only A to Z are folded to lower case.
-TOKEN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+TOKEN = r"[a-z0-9A-Z\x{80}-\x{10FFFF}]+"
 
 # Texts are cut into overlapping chunks, so that a place in a chunk fits in the lowest bits of a hash.
 PLACE_BITS = 9
@@ -47,12 +48,16 @@ def shared_spans(docs: DataFrame, benchmark: DataFrame, winnowing: Winnowing = W
     benchmark's leave the scan, each with the few words around it.
     """
     with scratch_tables(docs.sparkSession) as store:
-        known = store(_item_fingerprints(benchmark, winnowing))
-
+        window = F.least(count_words(text_or_empty(), TOKEN), F.lit(winnowing.window)).cast("int")
+        items = benchmark.select("item_id", "text", window.alias("window")).where("window > 0")
         # There are at most as many lengths of window as a full window has words.
-        windows = F.lit([row.needed for row in known.select("needed").distinct().collect()]).cast("array<int>")
+        lengths = sorted(row.window for row in items.select("window").distinct().collect()) or [winnowing.window]
+        item_prints = _fingerprints(items.select("item_id", "window", _chunks(winnowing)), winnowing, lengths)
+        renamed = {"window": "needed", "before": "item_before", "onward": "item_onward"}
+        known = store(_with_context(item_prints, winnowing).withColumnsRenamed(renamed).drop("position").distinct())
+
         chunks = docs.select(document_key().alias("doc"), "text").select("doc", _chunks(winnowing))
-        prints = _fingerprints(chunks.withColumn("window", F.explode(windows)), winnowing)
+        prints = _fingerprints(chunks.withColumn("window", F.explode(F.lit(lengths))), winnowing, lengths)
         likely = store(_with_context(likely_among(prints, known, "fingerprint"), winnowing))
 
         start = F.col("position") - common_prefix_length(F.reverse("before"), F.reverse("item_before"))
@@ -67,7 +72,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, winnowing: Winnowi
     ``benchmark`` has ``item_id`` and ``text``. ``item_ids`` are sorted as strings, and ``spans`` are the
     stretches of hit words, each with ``start`` and ``end``. A null or empty text has no words, so it neither
     hits nor is hit. Repeated items count once, an item without an id hits but isn't listed, and an empty
-    benchmark leaves every document clean. Texts of any length are searched whole.
+    benchmark leaves every document clean. Texts of any length are searched whole. Repeated rows get the same
+    result, and a null id is an id like any other.
+    An input column named like a result is replaced, and an empty table stays empty.
     """
     spans = shared_spans(docs, benchmark, winnowing)
     items = spans.groupBy("doc").agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"))
@@ -85,15 +92,6 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, winnowing: Winnowi
     )
 
 
-def _item_fingerprints(benchmark: DataFrame, winnowing: Winnowing) -> DataFrame:
-    """The items' distinct fingerprints in their contexts, each with the words ``needed`` for a match."""
-    window = F.least(count_words(text_or_empty(), TOKEN), F.lit(winnowing.window)).cast("int")
-    items = benchmark.select("item_id", "text", window.alias("window")).where("window > 0")
-    prints = _with_context(_fingerprints(items.select("item_id", "window", _chunks(winnowing)), winnowing), winnowing)
-    renamed = {"window": "needed", "before": "item_before", "onward": "item_onward"}
-    return prints.withColumnsRenamed(renamed).drop("position").distinct()
-
-
 def _chunks(winnowing: Winnowing) -> Column:
     """Rows of ``offset`` and ``words``, such that each window of the text lies wholly in one of them."""
     stride = CHUNK_WORDS - winnowing.window + 1
@@ -108,35 +106,39 @@ def _chunks(winnowing: Winnowing) -> Column:
     return F.inline(let(F.regexp_extract_all(folded, F.lit(TOKEN), 0), cut))
 
 
-def _gram(winnowing: Winnowing) -> Column:
-    return F.least("window", F.lit(winnowing.gram))
+def _fingerprints(chunks: DataFrame, winnowing: Winnowing, lengths: Sequence[int]) -> DataFrame:
+    """A row for each k-gram that has the least hash of some ``window``, with its ``fingerprint`` and ``place``."""
+    marks = F.coalesce(*(F.when(F.col("window") == n, _winnowed(n, min(n, winnowing.gram))) for n in lengths))
+    return chunks.withColumn("mark", F.explode(marks)).withColumns(
+        {"fingerprint": F.shiftright("mark", PLACE_BITS), "place": F.pmod("mark", CHUNK_WORDS).cast("int")}
+    )
+
 
+def _winnowed(window: int, gram: int) -> Column:
+    """The distinct window minima of ``words``. A hash has its place in the low bits, so the leftmost of equals wins."""
+    words = F.col("words")
 
-def _fingerprints(chunks: DataFrame, winnowing: Winnowing) -> DataFrame:
-    """A row for each k-gram that has the least hash of some window, with its ``fingerprint`` and ``place``.
+    def run(values: Column, start: Column, length: int) -> list[Column]:
+        """Picking elements one by one is several times faster than ``slice``."""
+        return [values[start], *(values[start + step] for step in range(1, length))]
 
-    The place rides in the low bits of the hash, so the leftmost of equal k-grams wins.
-    """
-    words, window, gram = F.col("words"), F.col("window"), _gram(winnowing)
+    def starts(length: int) -> Column:
+        return F.sequence(F.lit(0), F.size(words) - length)
 
     def mark(place: Column) -> Column:
-        return F.shiftleft(F.xxhash64(window, F.slice(words, place + 1, gram)), PLACE_BITS) + place
+        return F.shiftleft(F.xxhash64(F.lit(window), *run(words, place, gram)), PLACE_BITS) + place
 
     def minima(marks: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(words) - window + 1)
-        return F.transform(starts, lambda start: F.array_min(F.slice(marks, start, window - gram + 1)))
+        return F.transform(starts(window), lambda start: F.least(*run(marks, start, window - gram + 1)))
 
-    marks = F.transform(F.sequence(F.lit(0), F.size(words) - gram), mark)
-    selected = F.when(F.size(words) >= window, F.array_distinct(let(marks, minima)))
-    return chunks.withColumn("mark", F.explode(selected)).withColumns(
-        {"fingerprint": F.shiftright("mark", PLACE_BITS), "place": F.pmod("mark", CHUNK_WORDS).cast("int")}
-    )
+    marks = F.transform(starts(gram), mark)
+    return F.when(F.size(words) >= window, marks if gram == window else F.array_distinct(let(marks, minima)))
 
 
 def _with_context(prints: DataFrame, winnowing: Winnowing) -> DataFrame:
     """Swap each fingerprint's chunk for the words ``before`` it and ``onward`` that a window over it can reach."""
     place = F.col("place")
-    reach = F.least(place, F.col("window") - _gram(winnowing))
+    reach = F.least(place, F.greatest(F.col("window") - winnowing.gram, F.lit(0)))
     context = {
         "position": F.col("offset") + place,
         "before": F.slice("words", place - reach + 1, reach),
