@@ -35,7 +35,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, of the document with the least id, from each group of copies and near copies."""
-    return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS)).select(DOCUMENT_COLUMNS)
+    return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

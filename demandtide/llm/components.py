@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandtide.operators.joins import look_up
+from demandtide.llm.lookups import with_group_aggregates
 from demandtide.sources.scratch import Store
 
 
@@ -15,13 +15,13 @@ def least_connected(links: DataFrame, store: Store) -> DataFrame:
     No step adds edges, and the number of steps grows at most with the square of the logarithm of a
     component's size. A node's neighbours are only ever aggregated, or joined with a salt.
     """
-    edges = store(_downward(links))
+    edges, least = store(_downward(links)), F.least(F.min("node"), F.min("root"))
     while not _are_stars(edges):
         # Large star: link each node's greater neighbours to its least one.
-        raised = look_up(edges, _least_neighbours(edges).withColumnRenamed("node", "root"), "root", "left")
-        edges = store(raised.select("node", F.coalesce("least", "root").alias("root")))
+        around = with_group_aggregates(edges.union(edges.select("root", "node")), "node", store, least=least)
+        raised = around.where("root > node").selectExpr("root as node", "least as root")
         # Small star: link each node, and its lesser neighbours, to the least of them.
-        lowered = look_up(edges, _least_neighbours(edges), "node")
+        lowered = with_group_aggregates(raised, "node", store, least=least)
         edges = store(_downward(lowered.select("least", F.explode(F.array("node", "root")))))
     return edges
 
@@ -31,10 +31,6 @@ def _downward(pairs: DataFrame) -> DataFrame:
     return oriented.where("node != root").distinct()
 
 
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("least"))
-
-
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that points to a root has no other edge."""
     ends = edges.select(F.posexplode(F.array("node", "root")).alias("side", "end"))

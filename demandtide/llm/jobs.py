@@ -109,7 +109,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document the id of its class of copies and near copies."""
     classes = near_duplicate_classes(read_table(spark, data_dir, "documents"))
-    return classes.select("doc_id", "class_id", "class_size", "is_first")
+    return classes.select("doc_id", "class_id", "is_first")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,12 @@
 
 No bucket is capped, and the pairs of a bucket are never listed.
 
-1. Equal texts are one node.
+1. Equal texts are one node, which goes by the first of their documents.
 2. The texts that share a sketch follow the best connected among them, their *pivot*. A pivot and its
    followers are a *neighbourhood*, so every candidate pair lies within some neighbourhood.
 3. A neighbourhood is cut into blocks of bounded size, and a task links the texts of a block and the pivot.
    That settles small neighbourhoods, and any number of near copies of one text.
-4. In a neighbourhood of several blocks, the *strays*, which aren't linked to the pivot, meet all other
+4. In a neighbourhood of several blocks, the *strays*, which their block didn't link to the pivot, meet all other
    blocks too. Those with too many shingles of their own to resemble anyone are left out of that, so a
    passage that many different texts share costs linear time as well.
 """
@@ -19,14 +19,17 @@ from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from demandtide.llm.alignment import similarity_classes
 from demandtide.llm.components import least_connected
-from demandtide.llm.documents import attach, digest, document_key, per_text, with_fields
+from demandtide.llm.documents import attach, digest, document_key, one_row_each, per_text, with_fields
+from demandtide.llm.lookups import likely_among, with_group_aggregates
 from demandtide.llm.order_minhash import OrderMinHash, occurrence_labelled
-from demandtide.operators.joins import look_up
+from demandtide.operators.spread import repeat_rows
 from demandtide.runtime import shuffle_partitions
 from demandtide.sources.scratch import Store, scratch_tables, stored
 
@@ -37,150 +40,156 @@ TEXT_OVERHEAD = 200
 def near_duplicate_classes(
     docs: DataFrame, sketcher: OrderMinHash = OrderMinHash(), *, threshold: float = 0.8, block_shingles: int = 500_000
 ) -> DataFrame:
-    """Add ``class_id``, the least id among a document's copies and near copies, ``class_size`` and ``is_first``.
+    """Add ``class_id``, the least id among a document's copies and near copies, and ``is_first``.
 
     Texts are linked if their sequences of shingles align with an identity of ``threshold``, and a class is all
     that is connected by links. ``is_first`` marks one document of each class. ``block_shingles`` bounds the
     work of a task and doesn't change the result.
 
     A null text resembles nothing. A text without words resembles only its exact copies, and one of under
-    five words only texts of the same words. Texts of any length are sketched and aligned whole.
+    five words only texts of the same words. Texts of any length are sketched and aligned whole. Repeated rows
+    are one document and get the same result. A null id sorts first, and texts that share an id sort by a hash.
+    An input column named like a result is replaced, and an empty table stays empty.
     """
+    classes = _classes(docs, sketcher, threshold, block_shingles)
+    return attach(docs, classes.selectExpr("doc", "root.doc_id as class_id", "doc = root as is_first"))
+
+
+def drop_near_duplicates(
+    docs: DataFrame, sketcher: OrderMinHash = OrderMinHash(), *, threshold: float = 0.8, block_shingles: int = 500_000
+) -> DataFrame:
+    """One row of the first document of each of the :func:`near_duplicate_classes`."""
+    return one_row_each(docs, _classes(docs, sketcher, threshold, block_shingles).where("doc = root"))
+
+
+def _classes(docs: DataFrame, sketcher: OrderMinHash, threshold: float, block_shingles: int) -> DataFrame:
+    """Each ``doc`` with the first document of its class as ``root``."""
 
     def sketch(text: str) -> tuple[int, np.ndarray]:
         shingles = sketcher.shingles(text)
         return len(shingles), sketcher.sketches(shingles)
 
     keyed = docs.select(document_key().alias("doc"), "text")
-    node = F.coalesce(digest(F.col("text")), F.to_json("doc").cast("binary"))
+    identity = F.coalesce(digest(F.col("text")), F.to_json("doc").cast("binary"))
+    sketched = with_fields(keyed.withColumn("digest", identity), per_text(sketch, "length int, sketches array<bigint>"))
     with scratch_tables(docs.sparkSession) as store:
-        sketches = per_text(sketch, "length bigint, sketches array<bigint>")
-        rows = store(with_fields(keyed.withColumn("node", node), sketches).drop("text"))
-        members = store(_neighbourhoods(rows, store))
-
-        wanted = rows.groupBy("node").agg(F.min("doc").alias("doc")).join(members, "node", "semi")
-        texts = keyed.join(store(wanted), "doc").dropDuplicates(["doc"])
-        shingles = per_text(lambda text: sketcher.shingles(text).view(np.int64), "array<bigint>")
-        sequences = store(texts.select("node", shingles.alias("shingles")))
-
-        blocks = store(_in_blocks(members, block_shingles))
-        roots = least_connected(_links(_own_tiles(blocks), sequences, threshold), store)
-        divided = blocks.where("n_blocks > 1")
-        if not divided.isEmpty():
-            strays = store(_strays(divided, roots, sequences, threshold))
-            further = _links(_stray_tiles(divided, strays, block_shingles), sequences, threshold)
-            roots = least_connected(roots.union(further), store)
-        return attach(docs, stored(_classes(rows, roots, store)))
-
+        rows = store(with_group_aggregates(sketched.drop("text"), "digest", store, node=F.min("doc")))
+        members = _in_blocks(_neighbourhoods(rows.where("doc = node"), store), block_shingles, store)
+        texts = likely_among(keyed.toDF("node", "text"), members, "node").dropDuplicates(["node"])
+        seated = store(texts.join(members.hint("shuffle_hash"), "node"))
 
-def drop_near_duplicates(
-    docs: DataFrame, sketcher: OrderMinHash = OrderMinHash(), *, threshold: float = 0.8
-) -> DataFrame:
-    """One row of the first document of each class, with its ``class_id`` and ``class_size``."""
-    firsts = near_duplicate_classes(docs, sketcher, threshold=threshold).where("is_first").drop("is_first")
-    return firsts.dropDuplicates(["doc_id", "text"])
-
-
-def _neighbourhoods(rows: DataFrame, store: Store) -> DataFrame:
-    """``pivot``, ``node`` and ``length`` for each text that shares a sketch, once for each pivot that it follows."""
-    entries = store(rows.select(F.explode("sketches").alias("sketch"), "node", "length").distinct())
-    sizes = entries.groupBy("sketch").agg(F.count("*").alias("size")).where("size > 1")
-    shared = store(look_up(entries, store(sizes), "sketch"))
-    reach = shared.groupBy("node").agg(F.sum("size").alias("reach"), F.collect_list("sketch").alias("sketches"))
-    pivots = (
-        reach.select(F.explode("sketches").alias("sketch"), "reach", "node")
-        .groupBy("sketch")
-        .agg(F.max(F.struct("reach", "node"))["node"].alias("pivot"))
+        links, divided = store(_links(_own_tiles(seated), sketcher, threshold)), seated.where("n_blocks > 1")
+        if not divided.isEmpty():
+            flagged = _with_strays(divided, links, sketcher, threshold)
+            links = links.union(_links(_stray_tiles(flagged, block_shingles, store), sketcher, threshold))
+        roots = least_connected(links.select("node", "root"), store)
+
+        # A node may have any number of copies, so its root reaches them as an aggregate.
+        both = rows.select("doc", "node").unionByName(roots, allowMissingColumns=True)
+        rooted = with_group_aggregates(both, "node", store, linked_to=F.max("root")).where("doc is not null")
+        return stored(rooted.select("doc", F.coalesce("linked_to", "node").alias("root"))).dropDuplicates(["doc"])
+
+
+def _neighbourhoods(nodes: DataFrame, store: Store) -> DataFrame:
+    """Each ``node`` that shares a sketch, with its ``length``, once for each ``pivot`` that it follows."""
+    entries = nodes.select("node", "length", F.explode("sketches").alias("sketch"))
+    shared = likely_among(entries, entries.groupBy("sketch").count().where("count > 1"), "sketch")
+    reach = (
+        with_group_aggregates(shared, "sketch", store, size=F.count("*"))
+        .where("size > 1")
+        .groupBy("node", "length")
+        .agg(F.sum("size").alias("reach"), F.collect_set("sketch").alias("sketch"))
+        .withColumn("sketch", F.explode("sketch"))
     )
-    return look_up(shared, pivots, "sketch").select("pivot", "node", "length").distinct()
+    following = with_group_aggregates(reach, "sketch", store, pivot=F.max(F.struct("reach", "node"))["node"])
+    return following.select("pivot", "node", "length").distinct()
 
 
-def _in_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
+def _in_blocks(members: DataFrame, block_shingles: int, store: Store) -> DataFrame:
     """Deal the members of each neighbourhood to its ``n_blocks`` blocks, and note its ``shortest`` length."""
-    needed = F.ceil(F.sum(F.col("length") + TEXT_OVERHEAD) / block_shingles)
-    n_blocks = F.least(needed, F.ceil(F.count("*") / 2))
-    sizes = members.groupBy("pivot").agg(n_blocks.alias("n_blocks"), F.min("length").alias("shortest"))
-    return look_up(members, sizes, "pivot").withColumn("block", F.pmod(F.xxhash64("node"), F.col("n_blocks")))
-
-
-def _own_tiles(blocks: DataFrame) -> DataFrame:
-    """A tile for each block, in which its members and the pivot are all compared with each other."""
-    tile = _tile("pivot", "block")
-    followers = blocks.where("node != pivot").select(tile, "node", F.lit(1).alias("turn"))
-    return followers.union(blocks.select(tile, "pivot", F.lit(0)).distinct())
-
-
-def _strays(divided: DataFrame, roots: DataFrame, sequences: DataFrame, threshold: float) -> DataFrame:
-    """The members that aren't in their pivot's class, but have enough shingles in common with others to be linked."""
-    rooted = divided.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    pivot_roots = rooted.where("node = pivot").select("pivot", F.col("root").alias("pivot_root"))
-    unlinked = look_up(rooted, pivot_roots, "pivot").where("root != pivot_root")
-
-    # Members and neighbourhoods go by 64-bit hashes here. A collision can only keep a stray needlessly.
-    own_shingles = (
-        divided.join(sequences, "node")
-        .select(F.xxhash64("pivot").alias("place"), _member_hash(), F.explode("shingles").alias("shingle"))
+    n_blocks = _n_parts(F.col("length"), block_shingles)
+    sized = with_group_aggregates(members, "pivot", store, n_blocks=n_blocks, shortest=F.min("length"))
+    return store(sized.withColumn("block", _own_part("n_blocks")))
+
+
+def _own_tiles(seated: DataFrame) -> DataFrame:
+    """A tile for each block, in which its members and the pivot are all compared with each other, the pivot first."""
+    pivots = repeat_rows(seated.where("node = pivot"), ["pivot"], F.col("n_blocks"), "block")
+    seats = pivots.unionByName(seated.where("node != pivot"))
+    return seats.withColumns({"tile": _tile("pivot", "block"), "turn": F.expr("int(node != pivot)")})
+
+
+def _with_strays(divided: DataFrame, links: DataFrame, sketcher: OrderMinHash, threshold: float) -> DataFrame:
+    """Set ``is_stray`` on the members that are apart from their pivot, but have enough in common with others."""
+    # Members and neighbourhoods go by 64-bit hashes here, which keeps the rows of this large shuffle narrow.
+    member = F.xxhash64("tile", "node").alias("member")
+    seats = divided.withColumn("tile", _tile("pivot", "block")).select("*", member)
+    shingles = per_text(lambda text: sketcher.shingles(text).view(np.int64), "array<bigint>")
+    findings = (
+        seats.select(F.xxhash64("pivot").alias("place"), "member", F.explode(shingles).alias("shingle"))
         .groupBy(F.xxhash64("place", "shingle"))
-        .agg(F.min("member").alias("member"), F.max("member").alias("last"), F.count("*").alias("n"))
+        .agg(F.min("member").alias("member"), F.max("member").alias("last"), F.count("*").alias("n_own"))
         .where("member = last")
+        .select("member", "n_own")
+        .unionByName(links.select(member, "is_apart", F.lit(0).alias("n_own")), allowMissingColumns=True)
         .groupBy("member")
-        .agg(F.sum("n").alias("n_own"))
+        .agg(F.sum("n_own").alias("n_own"), F.bool_or("is_apart").alias("is_apart"))
     )
-    n_common = F.col("length") - F.coalesce("n_own", F.lit(0))
+    n_common = F.col("length") - F.col("n_own")
     fewest_columns = F.col("length") + F.greatest(F.col("shortest") - n_common, F.lit(0))
-    hopeful = unlinked.select("*", _member_hash()).join(own_shingles, "member", "left")
-    return hopeful.where(n_common + 1e-6 >= fewest_columns * threshold).select("pivot", "node", "length")
+    could_link = n_common + 1e-6 >= fewest_columns * threshold
+    return seats.join(findings.hint("shuffle_hash"), "member").withColumn("is_stray", F.col("is_apart") & could_link)
 
 
-def _stray_tiles(divided: DataFrame, strays: DataFrame, block_shingles: int) -> DataFrame:
-    """A tile for each party of strays and each block of their neighbourhood. Only the strays have a turn."""
-    parties = _in_blocks(strays, block_shingles).selectExpr("pivot", "node", "block as party", "n_blocks as n_parties")
-    grid = parties.select("pivot", "n_parties").distinct().join(divided.select("pivot", "n_blocks").distinct(), "pivot")
-    guests = look_up(parties, grid.drop("n_parties"), "pivot").withColumn("block", _each_below("n_blocks"))
-    hosts = look_up(divided, grid.drop("n_blocks"), "pivot").withColumn("party", _each_below("n_parties"))
-    tile = _tile("pivot", "party", "block")
-    seats = guests.select(tile, "node", F.lit(1).alias("turn")).union(hosts.select(tile, "node", F.lit(None)))
-    return seats.groupBy("tile", "node").agg(F.max("turn").alias("turn"))
+def _stray_tiles(flagged: DataFrame, block_shingles: int, store: Store) -> DataFrame:
+    """A tile for each party of strays and each block of their neighbourhood. Only the party has a turn."""
+    n_parties = _n_parts(F.when(F.col("is_stray"), F.col("length")), block_shingles)
+    visited = with_group_aggregates(flagged, "pivot", store, n_parties=n_parties).where("n_parties > 0")
+    own_party = F.when(F.col("is_stray"), _own_part("n_parties"))
+    # A member meets every party in its own block, and goes with its own party to every block.
+    blocks = F.when(F.col("party") == own_party, _all_parts("n_blocks")).otherwise(F.array("block"))
+    seats = visited.withColumn("party", F.explode(_all_parts("n_parties"))).withColumn("block", F.explode(blocks))
+    return seats.withColumns({"tile": _tile("pivot", "party", "block"), "turn": F.when(F.col("party") == own_party, 1)})
 
 
-def _links(tiles: DataFrame, sequences: DataFrame, threshold: float) -> DataFrame:
-    """Compare each text of a tile that has a ``turn`` with all others. Gives at most one link per text and tile."""
+def _links(tiles: DataFrame, sketcher: OrderMinHash, threshold: float) -> DataFrame:
+    """Compare each text of a tile that has a ``turn`` with all others.
+
+    Each ``node`` gets the least one that it is connected to there as ``root``, and ``is_apart`` from the tile's first.
+    """
 
     def link_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seats = chain.from_iterable(
-            zip(*batch.drop_columns("shingles").to_pydict().values(), batch["shingles"]) for batch in batches
-        )
+        seats = chain.from_iterable(zip(*batch.columns) for batch in batches)
         for _, tile in groupby(seats, key=lambda seat: seat[0]):
-            _, nodes, turns, cells = zip(*tile)
-            shingles = [cell.values.to_numpy().view(np.uint64) for cell in cells]
-            n_turns = len(turns) - turns.count(None)
+            numbers, nodes, turns, texts = ([cell.as_py() for cell in column] for column in zip(*tile))
+            shingles, n_turns = list(map(sketcher.shingles, texts)), len(turns) - turns.count(None)
             labels = similarity_classes(shingles, list(map(occurrence_labelled, shingles)), n_turns, threshold)
-            least = {}
-            links = [(node, least.setdefault(label, node)) for node, label in sorted(zip(nodes, labels))]
-            yield pa.record_batch(list(map(list, zip(*links))), names=["node", "root"])
-
-    seated = tiles.join(sequences, "node").select("tile", "node", "turn", "shingles")
-    spread = seated.repartition(shuffle_partitions(tiles.sparkSession), "tile")
-    in_order = spread.sortWithinPartitions("tile", F.asc_nulls_last("turn"))
-    return in_order.mapInArrow(link_tiles, "node binary, root binary")
-
+            nodes = pa.array(nodes, schema.field("node").type)
+            in_order = pc.array_sort_indices(nodes, null_placement="at_start").to_pylist()
+            least = {labels[place]: place for place in reversed(in_order)}
+            roots = nodes.take([least[label] for label in labels])
+            yield pa.record_batch([numbers, nodes, roots, labels != labels[0]], schema)
 
-def _classes(rows: DataFrame, roots: DataFrame, store: Store) -> DataFrame:
-    rooted = look_up(rows.select("doc", "node"), roots, "node", "left")
-    members = store(rooted.select("doc", F.coalesce("root", "node").alias("root")).distinct())
-    classes = members.groupBy("root").agg(F.min("doc").alias("first"), F.count("*").alias("class_size"))
-    classed = look_up(members, classes, "root")
-    return classed.selectExpr("doc", "first.doc_id as class_id", "class_size", "doc = first as is_first")
+    linked = tiles.selectExpr("tile", "node", "node as root", "true as is_apart").schema
+    schema = to_arrow_schema(linked)
+    seats = tiles.select("tile", "node", "turn", F.make_valid_utf8("text"))
+    spread = seats.repartition(shuffle_partitions(tiles.sparkSession), "tile")
+    return spread.sortWithinPartitions("tile", F.asc_nulls_last("turn")).mapInArrow(link_tiles, linked)
 
 
 def _tile(*coordinates: str) -> Column:
     """Tiles whose numbers collide are worked as one, which loses no link."""
-    return F.xxhash64(*coordinates).alias("tile")
+    return F.xxhash64(*coordinates)
+
+
+def _n_parts(length: Column, block_shingles: int) -> Column:
+    """Into how many blocks the texts that have a ``length`` are divided. Even the longest go in twos."""
+    return F.least(F.ceil(F.sum(length + TEXT_OVERHEAD) / block_shingles), F.ceil(F.count(length) / 2))
 
 
-def _member_hash() -> Column:
-    return F.xxhash64("pivot", "node").alias("member")
+def _own_part(count: str) -> Column:
+    return F.pmod(F.xxhash64("node"), F.col(count))
 
 
-def _each_below(count: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+def _all_parts(count: str) -> Column:
+    return F.sequence(F.lit(0), F.col(count) - 1)

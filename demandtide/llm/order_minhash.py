@@ -15,6 +15,8 @@ _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(
 # The increment and the multipliers of SplitMix64.
 _GOLDEN, _FIRST_MIXER, _SECOND_MIXER = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
+_HASHES_AT_ONCE = 1 << 18
+
 
 @dataclass(frozen=True)
 class OrderMinHash:
@@ -45,8 +47,10 @@ class OrderMinHash:
         numbers = np.arange(1, self.n_sketches + 1, dtype=np.uint64)
         # Multiplying by an odd number permutes the hashes.
         orders = _mixed(numbers * _GOLDEN + np.uint64(self.seed)) | np.uint64(1)
-        least = [np.argpartition(labelled * order, n_minima - 1)[:n_minima].copy() for order in orders]
-        return _row_hashes(np.c_[orders, shingles[np.sort(least)]]).view(np.int64)
+        at_once = max(_HASHES_AT_ONCE // len(shingles), 1)
+        permuted = (np.outer(orders[first : first + at_once], labelled) for first in range(0, len(orders), at_once))
+        least = [_least_places(hashes, n_minima) for hashes in permuted]
+        return _row_hashes(np.column_stack([orders, shingles[np.sort(np.concatenate(least))]])).view(np.int64)
 
 
 def occurrence_labelled(shingles: np.ndarray) -> np.ndarray:
@@ -57,6 +61,15 @@ def occurrence_labelled(shingles: np.ndarray) -> np.ndarray:
     return _mixed(shingles + occurrence * _GOLDEN)
 
 
+def _least_places(hashes: np.ndarray, count: int) -> np.ndarray:
+    """Where the ``count`` least values of each row are. A few plain scans are much faster than a partition."""
+    rows, places = np.arange(len(hashes)), []
+    for _ in range(count):
+        places.append(hashes.argmin(axis=1))
+        hashes[rows, places[-1]] = 2**64 - 1
+    return np.transpose(places)
+
+
 def _row_hashes(rows: np.ndarray) -> np.ndarray:
     hashes = np.zeros(len(rows), np.uint64)
     for column in rows.T:

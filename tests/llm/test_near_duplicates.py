@@ -95,9 +95,7 @@ def test_classes_equal_those_of_aligning_all_pairs(spark, block_shingles):
 
     with sql_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         classes = near_duplicate_classes(documents(spark, map(" ".join, said)), block_shingles=block_shingles)
-    assert by_id(classes, "class_id", "class_size", "is_first") == [
-        (label, expected.count(label), label == node) for node, label in enumerate(expected)
-    ]
+    assert by_id(classes, "class_id", "is_first") == [(label, label == node) for node, label in enumerate(expected)]
 
 
 def test_short_wordless_and_very_long_texts(spark):

@@ -50,7 +50,7 @@ OPERATORS = {
         lambda docs: find_contamination(docs, small_frame(docs.sparkSession, [(1, LEAKED)], BENCHMARK)),
         {"n_hit": 0, "item_ids": [], "spans": [], "contaminated": False},
     ),
-    "near_duplicates": (near_duplicate_classes, {"class_id": 2, "class_size": 1, "is_first": True}),
+    "near_duplicates": (near_duplicate_classes, {"class_id": 2, "is_first": True}),
     "lines": (dedup_lines, {"text": None, "n_lines_removed": 0, "removed_runs": []}),
     "mixing": (lambda docs: Mixture(cyclic_weights(docs, [5, 2, 1])).allocate(docs), {"size": 0, "taken": 0}),
 }
