@@ -11,9 +11,12 @@ the same result. A null or reused id is otherwise an id like any other.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import pairwise
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -24,6 +27,8 @@ from demandtide.functions.evaluation import computed_once
 # Words are parted by the six ASCII white space characters, both in Spark's patterns and by bytes.split().
 WORD = r"\S+"
 
+BATCH_BYTES = 2 << 20
+
 
 def text_or_empty() -> Column:
     return F.coalesce("text", F.lit(""))
@@ -52,12 +57,18 @@ def common_prefix_length(left: Column, right: Column) -> Column:
 
 def per_text(function: Callable[[str], Any], result_type: str) -> Column:
     """``function`` of each row's text, exchanged in Arrow batches. A null text is passed as empty."""
-    spark_type = DataType.fromDDL(result_type)
-    arrow_type = to_arrow_type(spark_type)
+    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
+    return per_batch(lambda texts: pa.array(map(function, texts.to_pylist()), arrow_type), result_type)
+
+
+def per_batch(function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+    """``function`` of the texts in arrays of at most ``BATCH_BYTES`` and one text. A null text is passed as empty."""
 
-    @F.arrow_udf(spark_type)
+    @F.arrow_udf(result_type)
     def on_texts(texts: pa.Array) -> pa.Array:
-        return pa.array([function(text.as_py()) for text in texts], arrow_type)
+        batch_of = np.cumsum(pc.binary_length(texts), dtype=np.int64) // BATCH_BYTES
+        cuts = [0, *np.flatnonzero(np.diff(batch_of)) + 1, len(texts)]
+        return pa.concat_arrays([function(texts[start:stop]) for start, stop in pairwise(cuts)])
 
     return on_texts(F.make_valid_utf8(text_or_empty()))
 

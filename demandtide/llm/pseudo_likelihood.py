@@ -11,18 +11,21 @@ The first factor is a :class:`WindowNetwork`. The second is a ratio of exact cou
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
-from itertools import repeat
+from dataclasses import asdict, dataclass
+from itertools import pairwise
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandtide.functions.draws import DEFAULT_SEED
-from demandtide.llm.documents import WORD, attach, document_key, per_text, text_or_empty, with_fields
+from demandtide.llm.documents import WORD, attach, document_key, per_batch, text_or_empty, with_fields
 from demandtide.llm.window_network import BOUNDARY, WindowNetwork
+from demandtide.runtime import shuffle_partitions
 from demandtide.sources.scratch import scratch_tables, stored
 
 OTHER = BOUNDARY + 1
@@ -47,53 +50,69 @@ class Training:
     seed: int = DEFAULT_SEED
 
 
+@dataclass(frozen=True)
+class EncodedTexts:
+    """Per text: its words' classes as ``symbols``, two sums over its words, and the ``rare`` ones, outside the lexicon.
+
+    ``log_counts`` leaves out the rare words. ``owners`` has the number of the text for each word.
+    """
+
+    symbols: list[bytes]
+    owners: np.ndarray
+    log_counts: np.ndarray
+    log_class_sizes: np.ndarray
+    rare: pa.ListArray
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """Each very common word is a class, and so is each common ending of the other words; the rest share one."""
 
-    word_numbers: dict[bytes, int]
+    words: pa.Array
     word_classes: np.ndarray
     log_counts: np.ndarray
-    ending_classes: dict[str, int]
+    endings: pa.Array
     class_sizes: np.ndarray
 
     @classmethod
     def of(cls, counts: DataFrame, n_classes: int, n_words: int) -> Lexicon:
         """From the ``word`` and ``n`` of a whole corpus. Each class counts one more word, for those never seen."""
-        n_alone = n_classes // 2 - 1
-        frequent = counts.orderBy(F.desc("n"), "word").limit(max(n_words, n_alone)).toArrow()
-        words, n = frequent["word"].to_pylist(), frequent["n"].to_numpy()
-        endings = (
-            counts.where(~F.col("word").isin(words[:n_alone]))
+        frequent = counts.orderBy(F.desc("n"), "word").limit(max(n_words, n_classes)).toArrow()
+        words, n = frequent["word"].combine_chunks(), frequent["n"].to_numpy()
+        n_alone = min(n_classes // 2 - 1, len(words))
+        # The total comes first, as the ending null.
+        sums = (
+            counts.where(~F.col("word").isin(words[:n_alone].to_pylist()))
             .select(F.right("word", F.lit(ENDING_LENGTH)).alias("ending"), "n")
             .rollup("ending")
             .agg(F.sum("n").alias("n"))
             .orderBy(F.isnotnull("ending"), F.desc("n"), "ending")
             .take(n_classes - n_alone - OTHER)
         )
-        n_other = sum(row.n if row.ending is None else -row.n for row in endings)
-        ending_classes = {row.ending: OTHER + number for number, row in enumerate(endings) if number}
-        first_alone = OTHER + 1 + len(ending_classes)
-        classes = [ending_classes.get(word[-ENDING_LENGTH:], OTHER) for word in words]
-        classes[:n_alone] = range(first_alone, first_alone + len(words[:n_alone]))
-        sizes = [0, n_other, *(row.n for row in endings[1:]), *n[:n_alone]]
-        return cls(
-            word_numbers={word.encode(): number for number, word in enumerate(words)},
-            word_classes=np.array([*classes, OTHER], np.uint8),
-            log_counts=np.log([*n, 1]),
-            ending_classes=ending_classes,
-            class_sizes=np.pad(sizes, (0, n_classes - len(sizes))) + 1,
+        endings = pa.array([row.ending for row in sums[1:]], pa.string())
+        n_other = sum(row.n if row.ending is None else -row.n for row in sums)
+        sizes = [0, n_other, *(row.n for row in sums[1:]), *n[:n_alone]]
+        classes = _classes_by_ending(words, endings)
+        classes[:n_alone] = range(len(sizes) - n_alone, len(sizes))
+        return cls(words, classes, np.log(n), endings, np.pad(sizes, (0, n_classes - len(sizes))) + 1)
+
+    def encode(self, texts: pa.Array) -> EncodedTexts:
+        split = pc.ascii_split_whitespace(texts)
+        is_word = pc.not_equal(split.flatten(), "")
+        words, owners = split.flatten().filter(is_word), pc.list_parent_indices(split).filter(is_word).to_numpy()
+        numbers = pc.index_in(words, self.words)
+        known, is_rare = numbers.drop_null().to_numpy(), numbers.is_null().to_numpy(zero_copy_only=False)
+        rare, classes = words.filter(is_rare), np.empty(len(words), np.uint8)
+        classes[~is_rare], classes[is_rare] = self.word_classes[known], _classes_by_ending(rare, self.endings)
+        starts, rare_starts = (np.searchsorted(some, np.arange(len(texts) + 1)) for some in (owners, owners[is_rare]))
+        return EncodedTexts(
+            symbols=[classes[start:stop].tobytes() for start, stop in pairwise(starts)],
+            owners=owners,
+            log_counts=np.bincount(owners[~is_rare], self.log_counts[known], len(texts)),
+            log_class_sizes=np.bincount(owners, np.log(self.class_sizes)[classes], len(texts)),
+            rare=pa.ListArray.from_arrays(rare_starts, rare),
         )
 
-    def encode(self, text: str) -> tuple[np.ndarray, float, list[str]]:
-        """Each word's class, the summed log-counts of the frequent words, and the other words."""
-        words = text.encode().split()
-        numbers = np.fromiter(map(self.word_numbers.get, words, repeat(-1)), np.intp, len(words))
-        classes, places = self.word_classes[numbers], np.flatnonzero(numbers < 0)
-        rare = [words[place].decode() for place in places.tolist()]
-        classes[places] = [self.ending_classes.get(word[-ENDING_LENGTH:], OTHER) for word in rare]
-        return classes, self.log_counts[numbers].sum(), rare
-
 
 @dataclass(frozen=True)
 class MaskedLanguageModel:
@@ -117,20 +136,19 @@ class MaskedLanguageModel:
         words = F.regexp_extract_all(F.make_valid_utf8(text_or_empty()), F.lit(WORD), 0)
         counts = stored(docs.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("n")))
         lexicon = Lexicon.of(counts, network.n_symbols, training.lexicon_words)
-        # A broadcast is pickled by reference, so it holds plain values that load without this library.
+        # Classes don't travel with a broadcast, so it holds plain values that load without this library.
         shared = spark.sparkContext.broadcast(vars(lexicon))
 
         shards_per_round = math.ceil(lexicon.class_sizes.sum() / training.shard_words / training.rounds)
-        encoded = docs.select(
-            F.xxhash64(F.lit(training.seed), document_key()).alias("order"),
-            per_text(lambda text: Lexicon(**shared.value).encode(text)[0].tobytes(), "binary").alias("symbols"),
-        )
+        n_tasks = min(shards_per_round, shuffle_partitions(spark))
+        symbols = per_batch(lambda texts: pa.array(Lexicon(**shared.value).encode(texts).symbols), "binary")
+        encoded = docs.select(F.xxhash64(F.lit(training.seed), document_key()).alias("order"), symbols.alias("symbols"))
         weights = network.initial_weights(lexicon.class_sizes, training.seed)
         with scratch_tables(spark) as store:
             shards = store(encoded).withColumn("shard", F.pmod("order", shards_per_round * training.rounds))
             for step in range(training.epochs * training.rounds):
                 due = shards.where(F.col("shard") % training.rounds == step % training.rounds)
-                weights = _averaged_round(due.repartition(shards_per_round, "shard"), network, weights, training, step)
+                weights = _averaged_round(due.repartition(n_tasks, "shard"), network, weights, training, step)
         return cls(network, weights, shared, counts)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -139,16 +157,19 @@ class MaskedLanguageModel:
         A word that training never saw counts as seen once. A null or empty text has no tokens, a
         log-likelihood of 0 and a null perplexity. Texts of any length are scored whole, a batch of words at
         a time. The words that are joined to their counts are outside the lexicon, so none of them is hot.
+        Repeated rows get the same score, and a null id is an id like any other.
+        An input column named like a result is replaced, and an empty table stays empty.
         """
         network, weights, shared = self.network, self.weights, self.lexicon
 
-        def all_but_rare_counts(text: str) -> tuple[int, float, list[str]]:
-            lexicon = Lexicon(**shared.value)
-            classes, log_counts, rare = lexicon.encode(text)
-            of_classes = network.log_likelihood(weights, network.joined([classes.tobytes()]))
-            return len(classes), of_classes + log_counts - np.log(lexicon.class_sizes)[classes].sum(), rare
+        def all_but_rare_counts(texts: pa.Array) -> pa.Array:
+            encoded = Lexicon(**shared.value).encode(texts)
+            predicted = network.log_probabilities(weights, network.joined(encoded.symbols))
+            part = np.bincount(encoded.owners, predicted, len(texts)) + encoded.log_counts - encoded.log_class_sizes
+            fields = {"n_tokens": list(map(len, encoded.symbols)), "part": part.astype(float), "rare": encoded.rare}
+            return pa.record_batch(fields).to_struct_array()
 
-        partial = per_text(all_but_rare_counts, "n_tokens bigint, part double, rare array<string>")
+        partial = per_batch(all_but_rare_counts, "n_tokens bigint, part double, rare array<string>")
         with scratch_tables(docs.sparkSession) as store:
             parts = store(with_fields(docs.select(document_key().alias("doc"), "text"), partial).drop("text"))
             repeated_words = self.counts.where("n > 1").hint("shuffle_hash")
@@ -162,6 +183,24 @@ class MaskedLanguageModel:
             )
         return attach(docs, scores.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens"))))
 
+    def write(self, folder: str) -> dict[str, Any]:
+        """For a ``ModelStore``. The lexicon follows from the counts, so only its size is kept."""
+        self.counts.write.parquet(f"{folder}/counts")
+        n_words = len(self.lexicon.value["words"])
+        return {"network": asdict(self.network), "weights": self.weights.tolist(), "lexicon_words": n_words}
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str, details: dict[str, Any]) -> MaskedLanguageModel:
+        network, counts = WindowNetwork(**details["network"]), spark.read.parquet(f"{folder}/counts")
+        lexicon = Lexicon.of(counts, network.n_symbols, details["lexicon_words"])
+        weights = np.array(details["weights"], np.float32)
+        return cls(network, weights, spark.sparkContext.broadcast(vars(lexicon)), counts)
+
+
+def _classes_by_ending(words: pa.Array, endings: pa.Array) -> np.ndarray:
+    found = pc.index_in(pc.utf8_slice_codeunits(words, -ENDING_LENGTH), endings)
+    return (found.fill_null(-1).to_numpy() + OTHER + 1).astype(np.uint8)
+
 
 def _averaged_round(
     shards: DataFrame, network: WindowNetwork, weights: np.ndarray, training: Training, step: int

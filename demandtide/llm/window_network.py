@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,15 +10,17 @@ import numpy as np
 # Stands before and after every text, so that a window never reaches into another one.
 BOUNDARY = 0
 
+GROUP_SIZE = 16
 BATCH_SIZE = 256
 ADAM_DECAYS = (0.9, 0.99)
 
 
 @dataclass(frozen=True)
 class WindowNetwork:
-    """One embedding per symbol and side position, summed, rectified and put through a softmax.
+    """One embedding per symbol and side position, summed and rectified, under a softmax in two levels.
 
-    The weights are one flat float32 vector, which makes them easy to ship and to average.
+    The network chooses a group of ``GROUP_SIZE`` symbols and then one of them, which takes a fraction of the
+    exponentials of a flat softmax. The weights are one float32 vector, so they are easy to ship and to average.
     """
 
     n_symbols: int = 128
@@ -25,31 +28,34 @@ class WindowNetwork:
     n_hidden: int = 32
 
     def __post_init__(self) -> None:
-        if not 4 <= self.n_symbols <= 256:
-            raise ValueError("a symbol is stored in one byte, so there can be 4 to 256 of them")
+        if self.n_symbols not in range(GROUP_SIZE, 257, GROUP_SIZE):
+            raise ValueError(f"the symbols must fill groups of {GROUP_SIZE} and fit in one byte")
+
+    @property
+    def n_groups(self) -> int:
+        return self.n_symbols // GROUP_SIZE
 
     def initial_weights(self, frequencies: np.ndarray, seed: int) -> np.ndarray:
         """Random embeddings under an output layer that predicts the plain ``frequencies``."""
-        weights = np.zeros(((2 * self.radius + 1) * self.n_hidden + 1) * self.n_symbols, np.float32)
-        embeddings, _, bias = self._layers(weights)
-        embeddings[:] = np.random.default_rng(seed).normal(0, 0.1, embeddings.shape)
-        bias[:] = np.log(frequencies / frequencies.sum())
-        return weights
+        embeddings = np.random.default_rng(seed).normal(0, 0.1, 2 * self.radius * self.n_symbols * self.n_hidden)
+        bias = np.log(np.r_[frequencies, frequencies.reshape(-1, GROUP_SIZE).sum(axis=1)] / frequencies.sum())
+        return np.r_[embeddings, np.zeros(self.n_hidden * len(bias)), bias].astype(np.float32)
 
     def joined(self, texts: list[bytes]) -> np.ndarray:
         """Texts of one byte per symbol, end to end, with boundaries around each."""
         gap = bytes([BOUNDARY] * self.radius)
         return np.frombuffer(gap + gap.join(texts) + gap, np.uint8)
 
-    def log_likelihood(self, weights: np.ndarray, symbols: np.ndarray) -> float:
-        """The sum of the log-probabilities of all :meth:`joined` symbols, each masked in turn."""
-        places, total = np.flatnonzero(symbols != BOUNDARY), 0.0
+    def log_probabilities(self, weights: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """The log-probability of each of the :meth:`joined` symbols when it alone is masked."""
+        places = np.flatnonzero(symbols != BOUNDARY)
+        results = np.zeros(len(places))
         for first in range(0, len(places), 4 * BATCH_SIZE):
-            batch = places[first : first + 4 * BATCH_SIZE]
-            _, logits = self._forward(weights, self._inputs(symbols, batch))
-            right = logits[np.arange(len(batch)), symbols[batch]]
-            total += np.sum(right - np.log(np.exp(logits).sum(axis=1)), dtype=np.float64)
-        return float(total)
+            batch = slice(first, first + 4 * BATCH_SIZE)
+            _, logits = self._forward(weights, self._inputs(symbols, places[batch]))
+            for _, right, log_total in self._choices(logits, symbols[places[batch]]):
+                results[batch] += logits.take(right) - log_total
+        return results
 
     def trained(self, weights: np.ndarray, symbols: np.ndarray, masked: np.ndarray, rate: float) -> np.ndarray:
         """The weights after one pass of Adam (Kingma and Ba, 2015) over the ``masked`` places."""
@@ -66,34 +72,41 @@ class WindowNetwork:
         """The gradient of the mean cross-entropy at the ``masked`` places."""
         inputs = self._inputs(symbols, masked)
         hidden, logits = self._forward(weights, inputs)
-        error = np.exp(logits)
-        error /= error.sum(axis=1, keepdims=True)
-        error[np.arange(len(masked)), symbols[masked]] -= 1
-
-        gradient = np.zeros_like(weights)
-        d_embeddings, d_output, d_bias = self._layers(gradient)
-        d_output[:], d_bias[:] = hidden.T @ error, error.sum(axis=0)
+        error = np.zeros_like(logits)
+        for offered, right, log_total in self._choices(logits, symbols[masked]):
+            error.put(offered, np.exp(logits.take(offered) - log_total) - (offered == right))
         d_hidden = (error @ self._layers(weights)[1].T) * (hidden > 0)
-        for rows in inputs:
-            cells = rows[:, None] * self.n_hidden + np.arange(self.n_hidden)
-            np.add.at(d_embeddings.reshape(-1), cells.ravel(), d_hidden.ravel())
-        return gradient / len(masked)
+        cells = inputs[:, :, None] * self.n_hidden + np.arange(self.n_hidden)
+        n_cells = len(inputs) * self.n_symbols * self.n_hidden
+        d_embeddings = np.bincount(cells.ravel(), np.tile(d_hidden.ravel(), len(inputs)), n_cells)
+        layers = d_embeddings, hidden.T @ error, error.sum(axis=0)
+        return np.concatenate(layers, axis=None, dtype=weights.dtype) / len(masked)
 
-    def _inputs(self, symbols: np.ndarray, places: np.ndarray) -> list[np.ndarray]:
+    def _inputs(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
         """For each side position, the embedding rows of the symbols there. The masked symbol itself is never read."""
-        shifts = [shift for shift in range(-self.radius, self.radius + 1) if shift]
-        return [symbols[places + shift].astype(np.intp) + side * self.n_symbols for side, shift in enumerate(shifts)]
+        shifts = np.array([[shift] for shift in range(-self.radius, self.radius + 1) if shift])
+        return symbols.take(places + shifts) + np.arange(len(shifts))[:, None] * self.n_symbols
 
-    def _forward(self, weights: np.ndarray, inputs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    def _forward(self, weights: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         embeddings, output, bias = self._layers(weights)
-        hidden = np.maximum(sum(embeddings.take(rows, axis=0) for rows in inputs), 0)
+        hidden = np.maximum(embeddings.take(inputs, axis=0).sum(axis=0), 0)
         logits = hidden @ output
         logits += bias
-        logits -= logits.max(axis=1, keepdims=True)
         return hidden, logits
 
+    def _choices(self, logits: np.ndarray, targets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For both levels: the flat cells of ``logits`` on offer, the right ones, and the log of the softmax's sum."""
+        rows = np.arange(len(logits)) * logits.shape[1]
+        groups, members = np.divmod(targets.astype(np.intp), GROUP_SIZE)
+        levels = (rows + self.n_symbols, self.n_groups, groups), (rows + groups * GROUP_SIZE, GROUP_SIZE, members)
+        for first, n_offered, right in levels:
+            offered = first + np.arange(n_offered)[:, None]
+            values = logits.take(offered)
+            top = values.max(axis=0)
+            yield offered, first + right, top + np.log(np.exp(values - top).sum(axis=0))
+
     def _layers(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Views of the embeddings, the output matrix and its bias."""
+        """Views of the embeddings, the output matrix and its bias. The symbols' outputs come before the groups'."""
         n_embedded = 2 * self.radius * self.n_symbols * self.n_hidden
-        output = weights[n_embedded:].reshape(self.n_hidden + 1, self.n_symbols)
+        output = weights[n_embedded:].reshape(self.n_hidden + 1, -1)
         return weights[:n_embedded].reshape(-1, self.n_hidden), output[:-1], output[-1]

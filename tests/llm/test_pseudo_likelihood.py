@@ -6,10 +6,13 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from demandtide.llm.pseudo_likelihood import Lexicon, MaskedLanguageModel, Training
 from demandtide.llm.window_network import WindowNetwork
+from demandtide.sources.model_store import ModelStore
+from demandtide.sources.warehouse import Warehouse
 from tests.llm.support import by_id, documents, prose, words
 
 NETWORK = WindowNetwork(n_symbols=32, n_hidden=16)
@@ -36,11 +39,11 @@ def random_weights(network):
 
 
 def test_the_gradient_equals_finite_differences():
-    network = WindowNetwork(5, 2, 3)
-    weights, symbols = random_weights(network), network.joined([b"\1\2\3\4\1\1", b"\2"])
+    network = WindowNetwork(32, 2, 3)
+    weights, symbols = random_weights(network), network.joined([b"\1\2\23\4\1\1", b"\2"])
     masked, nudges = np.flatnonzero(symbols), np.eye(len(weights)) * 1e-6
     slopes = [
-        network.log_likelihood(weights - nudge, symbols) - network.log_likelihood(weights + nudge, symbols)
+        sum(network.log_probabilities(weights - nudge, symbols) - network.log_probabilities(weights + nudge, symbols))
         for nudge in nudges
     ]
     assert network.gradient(weights, symbols, masked) == pytest.approx(np.array(slopes) / 2e-6 / len(masked), abs=1e-6)
@@ -48,20 +51,26 @@ def test_the_gradient_equals_finite_differences():
 
 def test_scores_equal_masking_one_word_at_a_time(spark, model, texts):
     counts, lexicon = Counter(" ".join(texts).split()), Lexicon(**model.lexicon.value)
+
+    def classes_of(text):
+        return lexicon.encode(pa.array([text])).symbols[0]
+
     class_sizes = Counter()
     for word, count in counts.items():
-        class_sizes[lexicon.encode(word)[0][0]] += count
+        class_sizes[classes_of(word)[0]] += count
     embeddings, output = np.split(model.weights.astype(float), [4 * 32 * 16])
-    embeddings, output = embeddings.reshape(4, 32, 16), output.reshape(17, 32)
+    embeddings, output = embeddings.reshape(4, 32, 16), output.reshape(17, 34)
 
     def one_at_a_time(text):
-        classes = [0, 0, *lexicon.encode(text)[0], 0, 0]
+        classes = [0, 0, *classes_of(text), 0, 0]
         for place, word in enumerate(text.split(), 2):
             both_sides = classes[place - 2 : place] + classes[place + 1 : place + 3]
             odds = np.exp(np.r_[np.maximum(embeddings[range(4), both_sides].sum(axis=0), 0), 1] @ output)
-            yield math.log(odds[classes[place]] / odds.sum() * max(counts[word], 1) / (class_sizes[classes[place]] + 1))
+            own, group = classes[place], classes[place] // 16
+            of_class = odds[32 + group] / odds[32:].sum() * odds[own] / odds[16 * group : 16 * group + 16].sum()
+            yield math.log(of_class * max(counts[word], 1) / (class_sizes[own] + 1))
 
-    scored = [texts[0], "the", "never seen wörds", prose(1, 2500)]
+    scored = [texts[0], "the", " never\x0bseen wörds\n", prose(1, 2500)]
     docs = documents(spark, scored)
     expected = [(len(text.split()), pytest.approx(sum(one_at_a_time(text)), rel=1e-5)) for text in scored]
     assert by_id(model.score(docs.union(docs)).distinct(), "n_tokens", "log_likelihood") == expected
@@ -74,9 +83,10 @@ def test_unseen_text_scores_better_than_its_words_shuffled(spark, model):
     assert 3 * max(perplexities[:10]) < min(perplexities[10:])
 
 
-def test_neither_the_partitions_nor_the_lexicon_size_change_a_score(spark, model, texts):
-    docs = documents(spark, texts)
-    other = MaskedLanguageModel.fit(docs.repartition(3), NETWORK, replace(TRAINING, lexicon_words=10_000))
+def test_partitions_lexicon_size_and_saving_change_no_score(spark, model, texts, output_dir):
+    docs, store = documents(spark, texts), ModelStore(Warehouse(spark, output_dir))
+    store.save("other", MaskedLanguageModel.fit(docs.repartition(3), NETWORK, replace(TRAINING, lexicon_words=10_000)))
+    other = store.load("other", MaskedLanguageModel)
     assert by_id(other.score(docs), "log_likelihood") == pytest.approx(
         by_id(model.score(docs), "log_likelihood"), rel=1e-5
     )
