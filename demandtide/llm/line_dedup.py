@@ -41,8 +41,8 @@ def dedup_lines(docs: DataFrame, *, min_words: int = 10) -> DataFrame:
     ``n_words_removed`` and ``removed_runs``, which tell where each run came from.
 
     A null or empty text stays as it is, and a later copy of a whole document becomes empty. Documents and
-    runs may have any length: doubling it adds one step to the suffix sort. Repeated rows are one document and get
-    the same result. A null id comes first, and texts that share an id are ordered by a hash.
+    runs may have any length: sixteen times as many lines add one ranking to the suffix sort. Repeated rows are one
+    document and get the same result. A null id comes first, and texts that share an id are ordered by a hash.
     An input column named like a result is replaced, and an empty table stays empty.
     """
 
@@ -81,7 +81,7 @@ def _repeated_lines(docs: DataFrame, store: Store) -> DataFrame:
         .select("doc", F.posexplode(worded).alias("place", "worded"))
         .select("doc", "place", "worded.*")
     )
-    repeated = store(ranked_by(stored_with_salt(lines, store), ["digest"], min_count=2).distinct())
+    repeated = store(ranked_by(stored_with_salt(lines, store), "digest", min_count=2).drop("digest").distinct())
     in_order = repeated.repartitionByRange("doc").sortWithinPartitions("doc", "place")
     numbered = in_order.withColumn("position", F.monotonically_increasing_id())
     sequence = Window.partitionBy("doc", F.col("position") - F.col("place"))

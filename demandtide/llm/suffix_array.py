@@ -6,21 +6,22 @@ The input has a row per element: its ``position``, which is unique and rises by
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import reduce
+from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from demandtide.llm.documents import common_prefix_length
 from demandtide.llm.lookups import stored_with_salt
-from demandtide.operators.spread import number_rows
+from demandtide.runtime import small_frame
 from demandtide.sources.scratch import Store
 
-# Common prefixes are measured by comparing this many ranks of one width at a time. A power of two.
-RANKS_PER_STEP = 16
+# Prefixes are doubled this many times between two rankings, so a key has up to KEY_RANKS ranks.
+DOUBLINGS_PER_RANKING = 4
+KEY_RANKS = 1 << DOUBLINGS_PER_RANKING
 
 # A task walks this many neighbouring suffixes. Each later pass joins what is still open in so many blocks.
 BLOCK_SUFFIXES, BLOCKS_PER_PASS = 1 << 16, 256
@@ -28,30 +29,25 @@ BLOCK_SUFFIXES, BLOCKS_PER_PASS = 1 << 16, 256
 _WALKED = pa.schema({name: pa.int64() for name in ("index", "position", "lcp", "source")})
 
 
-def ranked_by(salted: DataFrame, key: Sequence[str], min_count: int = 1) -> DataFrame:
-    """Replace the ``key`` columns by a ``rank`` that sorts and ties as they do; store the result before reusing it.
+def ranked_by(salted: DataFrame, key: str, min_count: int = 1) -> DataFrame:
+    """Add a ``rank`` that sorts and ties as the ``key`` column does; store the result before reusing it.
 
     Keys with under ``min_count`` rows are dropped. Only distinct keys are sorted, and they are joined back
     by the rows' ``salt`` too, so a hot key stays spread over many tasks.
     """
-    keys = salted.groupBy(*key).agg(F.collect_set("salt").alias("salts"), F.count("*").alias("n"))
-    ranks = keys.where(F.col("n") >= min_count).orderBy(*key).withColumn("new_rank", F.monotonically_increasing_id())
-    per_salt = ranks.select(*key, "new_rank", F.explode("salts").alias("salt")).hint("shuffle_hash")
-    return salted.join(per_salt, [*key, "salt"]).drop(*key, "salt").withColumnRenamed("new_rank", "rank")
+    keys = salted.groupBy(key).agg(F.collect_set("salt").alias("salts"), F.count("*").alias("n"))
+    ranks = keys.where(F.col("n") >= min_count).orderBy(key).withColumn("rank", F.monotonically_increasing_id())
+    per_salt = ranks.select(key, "rank", F.explode("salts").alias("salt")).hint("shuffle_hash")
+    return salted.join(per_salt, [key, "salt"]).drop("salt")
 
 
 def suffix_array(elements: DataFrame, store: Store) -> tuple[DataFrame, int]:
     """The suffixes, with ``index`` in sorted order, ``position`` and ``lcp`` with the one before; and their count."""
-    levels = _prefix_ranks(elements, store)
-    finished = (level.where(F.col("length") <= width) for width, level in levels.items())
-    suffixes = reduce(DataFrame.unionByName, finished).select("history", "position", "end")
-    numbered, count = number_rows(suffixes, ["history", "position"], "index")
-    ordered = store(numbered.selectExpr("index", "position", "end - position as size", "history[0] as head"))
-
-    previous = ordered.selectExpr("index + 1 as index", "position as other", "size as other_size", "head as other_head")
-    limit = F.when(F.col("head") == F.col("other_head"), F.least("size", "other_size")).otherwise(0)
-    neighbours = ordered.join(previous, "index", "left").select("index", "position", "other", limit.alias("limit"))
-    return _common_prefixes(store(neighbours), levels), count
+    levels = _doubled_prefixes(elements, store)
+    finished = reduce(DataFrame.unionByName, (level.where("is_covered") for level in levels.values()))
+    size = (F.col("end") - F.col("position")).alias("size")
+    neighbours, count = _sorted_neighbours(finished.select(_longer_history().alias("history"), "position", size), store)
+    return _common_prefixes(neighbours, levels), count
 
 
 def later_copies(suffixes: DataFrame, count: int, store: Store, block_suffixes: int = BLOCK_SUFFIXES) -> DataFrame:
@@ -72,51 +68,88 @@ def later_copies(suffixes: DataFrame, count: int, store: Store, block_suffixes:
         still_open, span = walked.where("source is null").drop("source"), span * BLOCKS_PER_PASS
 
 
-def _prefix_ranks(elements: DataFrame, store: Store) -> dict[int, DataFrame]:
-    """Prefix doubling (Manber and Myers, 1993): every suffix's ``rank`` by its first 1, 2, 4, … elements.
+def _doubled_prefixes(elements: DataFrame, store: Store) -> dict[int, DataFrame]:
+    """Prefix doubling (Manber and Myers, 1993): a ``key`` that sorts the suffixes by their first 2, 4, 8, … elements.
 
-    A sequence drops out once the width covers its ``length``. A suffix's ``history`` of ranks then sorts it among
-    all others, whichever width they reach. Only the elements of one sequence ever share a window.
+    A key is doubled by appending the key that starts where it ends, which only takes the suffix's own sequence.
+    Replacing keys by their ranks takes a sort of all of them, so that waits until they have ``KEY_RANKS`` ranks.
+    The result has a level for each width that a rank has stood for. A sequence drops out once it ``is_covered``
+    by a key.
     """
-    sequence = Window.partitionBy("end")
-    length = F.count("*").over(sequence)
-    rows = elements.select("position", "end", "rank", length.alias("length"), F.array("rank").alias("history"))
+    sequence = Window.partitionBy("end").orderBy("position")
+    longest = elements.agg(F.max(F.col("end") - F.col("position"))).first()[0] or 0
+    rows = elements.select("position", "end", "rank", F.array("rank").alias("history"))
     levels, width = {}, 1
     while True:
-        next_rank = F.lead("rank", width, -1).over(sequence.orderBy("position"))
-        level = levels[width] = stored_with_salt(rows.withColumn("next", next_rank), store)
-        if width == 1:
-            longest = level.agg(F.max("length")).first()[0] or 0
+        is_covered = F.col("end") - F.first("position").over(sequence) <= width * KEY_RANKS
+        rows = rows.select("position", "end", "history", F.array("rank").alias("key"), is_covered.alias("is_covered"))
+        for doubling in range(DOUBLINGS_PER_RANKING):
+            onward = F.lead("key", width << doubling).over(sequence)
+            rows = rows.withColumn("key", F.concat("key", F.coalesce(onward, F.array())))
+        level = levels[width] = stored_with_salt(rows, store)
+        width *= KEY_RANKS
         if width >= longest:
             return levels
-        doubled = ranked_by(level.where(F.col("length") > width), ["rank", "next"])
-        rows, width = doubled.withColumn("history", F.array_append("history", F.col("rank"))), 2 * width
+        rows = ranked_by(level.where("not is_covered"), "key").withColumn("history", _longer_history())
 
 
-def _common_prefixes(neighbours: DataFrame, levels: dict[int, DataFrame]) -> DataFrame:
-    """Measure the ``lcp`` of the suffixes at ``position`` and ``other``, which is known to be at most ``limit``.
+def _longer_history() -> Column:
+    """The ranks of a suffix's consecutive, ever wider stretches, up to the end of its ``key``.
 
-    Equal ranks of a width mean equal stretches of that width, so the prefix is paced off from wide steps to
-    single ones. A pair joins in at the widest step that fits its limit.
+    They sort it among all others, whichever level those reach. ``history`` already spells out the key's first rank.
     """
-    limit, unmeasured = F.col("limit"), neighbours.withColumn("lcp", F.lit(0).cast("bigint"))
-    pairs = unmeasured.where(F.lit(False))
-    for width in sorted((width for width in levels if _is_step(width)), reverse=True):
-        pairs = pairs.unionByName(unmeasured.where(limit.between(max(width, 2), width * RANKS_PER_STEP - 1)))
-        stride = Window.partitionBy("end", F.col("position") % width).orderBy("position")
-        ranks = F.collect_list("rank").over(stride.rowsBetween(0, RANKS_PER_STEP - 1))
-        ahead = levels[width].where("length > 1").select("position", ranks)
-        for side in ("position", "other"):
-            pairs = pairs.withColumn("at", F.col(side) + F.col("lcp"))
-            pairs = pairs.join(ahead.toDF("at", f"{side}_ranks"), "at", "left")
-        steps = F.coalesce(common_prefix_length(F.col("position_ranks"), F.col("other_ranks")), F.lit(0))
-        pairs = pairs.select(*neighbours.columns, F.least(F.col("lcp") + steps * width, limit).alias("lcp"))
-    plain = neighbours.where(limit < 2).withColumn("lcp", limit)
-    return pairs.unionByName(plain).select("index", "position", "lcp")
+    return F.concat("history", F.slice("key", 2, KEY_RANKS))
 
 
-def _is_step(width: int) -> bool:
-    return (width.bit_length() - 1) % (RANKS_PER_STEP.bit_length() - 1) == 0
+def _sorted_neighbours(suffixes: DataFrame, store: Store) -> tuple[DataFrame, int]:
+    """Give each suffix its ``index`` and the position of the ``other`` one before it; also return their count.
+
+    ``n_equal`` ranks agree in the two histories, and ``limit`` is the size of the shorter suffix.
+    Each range of the order is sorted by one task. Only its size and its last suffix are collected.
+    """
+    ranged = store(suffixes.repartitionByRange("history", "position").withColumn("part", F.spark_partition_id()))
+    suffix = F.struct("history", "position", "size")
+    parts = sorted(ranged.groupBy("part").agg(F.count("*").alias("n"), F.max(suffix).alias("last")).collect())
+    offsets = list(accumulate((part.n for part in parts), initial=0))
+    starts = small_frame(
+        suffixes.sparkSession,
+        zip((part.part for part in parts), offsets, [None, *(part.last.asDict() for part in parts)]),
+        "part int, offset bigint, before struct<history: array<bigint>, position: bigint, size: bigint>",
+    )
+    in_part = Window.partitionBy("part").orderBy("history", "position")
+    index, previous = F.col("offset") + F.row_number().over(in_part), F.coalesce(F.lag(suffix).over(in_part), "before")
+    paired = ranged.join(F.broadcast(starts), "part").withColumns({"index": index, "previous": previous})
+    neighbours = paired.select(
+        "index",
+        "position",
+        F.col("previous.position").alias("other"),
+        F.coalesce(common_prefix_length(F.col("history"), F.col("previous.history")), F.lit(0)).alias("n_equal"),
+        F.least("size", "previous.size").alias("limit"),
+    )
+    return store(neighbours), offsets[-1]
+
+
+def _common_prefixes(neighbours: DataFrame, levels: dict[int, DataFrame]) -> DataFrame:
+    """Measure the ``lcp`` of the suffixes at ``position`` and ``other``.
+
+    Their histories tell it, unless they part at a rank that stands for several elements. That stretch is then
+    paced off with the keys of ever narrower levels.
+    """
+    n_equal, lcp, limit = F.col("n_equal"), F.col("lcp"), F.col("limit")
+    widths = [1, *(width for width in levels for _ in range(KEY_RANKS - 1))]
+    parting_width, agreed = F.lit([*widths, 1])[n_equal], F.lit(list(accumulate(widths, initial=0)))[n_equal]
+    rough = neighbours.withColumn("lcp", F.least(agreed, limit))
+    is_exact = (parting_width == 1) | (lcp == limit)
+    pairs = rough.where(F.lit(False))
+    for width in reversed(list(levels)[:-1]):
+        pairs = pairs.union(rough.where(~is_exact & (parting_width == width * KEY_RANKS)))
+        keys = levels[width].where("not is_covered").select("position", "key")
+        for side in ("position", "other"):
+            at = F.col(side) + F.least(lcp, limit - 1)
+            pairs = pairs.withColumn("at", at).join(keys.toDF("at", f"{side}_key"), "at")
+        steps = common_prefix_length(F.col("position_key"), F.col("other_key"))
+        pairs = pairs.withColumn("lcp", F.least(lcp + steps * width, limit)).select(rough.columns)
+    return pairs.union(rough.where(is_exact)).select("index", "position", "lcp")
 
 
 def _close_intervals(block: pa.Table) -> pa.Table:

@@ -15,11 +15,8 @@ def shared(left, right):
     return len(commonprefix([left, right]))
 
 
-def test_suffix_order_lcp_and_earlier_copies_equal_brute_force(spark):
-    draw = random.Random(1)
-    long = draw.choices(range(3), k=50)
-    sequences = [draw.choices(range(3), k=draw.randint(1, 12)) for _ in range(25)]
-    sequences += [long, long[5:], long[:37] + [7] + long[38:], [1] * 40, [1] * 16, [0, 1] * 16]
+def checked_suffix_array(spark, sequences):
+    """The suffix array, its size and the suffixes by position, once its order and lcp have equalled brute force."""
     suffixes, rows = {}, []
     for sequence in sequences:
         start = len(rows)
@@ -33,6 +30,23 @@ def test_suffix_order_lcp_and_earlier_copies_equal_brute_force(spark):
     assert list(indexes) == list(range(1, count + 1)) and sorted(positions) == sorted(suffixes)
     assert in_order == sorted(suffixes.values())
     assert list(lcps) == list(map(shared, [[], *in_order], in_order))
+    return array, count, suffixes
+
+
+def test_suffixes_that_end_or_part_around_each_ranked_width_are_sorted_across_tasks(spark):
+    long = random.Random(3).choices(range(2), k=600)
+    edges = (15, 16, 17, 31, 32, 33, 255, 256, 257, 272, 511, 512, 530)
+    sequences = [long, long, [1] * 300, *(long[:edge] for edge in edges), *([*long[:edge], 7, 0] for edge in edges)]
+    with sql_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        checked_suffix_array(spark, sequences)
+
+
+def test_suffix_order_lcp_and_earlier_copies_equal_brute_force(spark):
+    draw = random.Random(1)
+    long = draw.choices(range(3), k=50)
+    sequences = [draw.choices(range(3), k=draw.randint(1, 12)) for _ in range(25)]
+    sequences += [long, long[5:], long[:37] + [7] + long[38:], [1] * 40, [1] * 16, [0, 1] * 16]
+    array, count, suffixes = checked_suffix_array(spark, sequences)
 
     longest = {
         at: max((shared(suffixes[at], suffixes[earlier]) for earlier in range(at)), default=0) for at in suffixes
