@@ -33,11 +33,11 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
         return stored(look_up(maximal, sources, "source").drop("source"))
 
 
-def dedup_lines(docs: DataFrame, *, min_words: int = 10) -> DataFrame:
-    """Delete from ``text`` each of the :func:`repeated_runs` that has ``min_words``, be it one line or many.
+def dedup_lines(docs: DataFrame, *, min_words: int = 1) -> DataFrame:
+    """Delete from ``text`` each of the :func:`repeated_runs`, be it one short line or many long ones.
 
-    So a short line such as "Yes." stays, unless it is part of a longer repeat, and the first occurrence of any
-    line always stays. Blank lines inside a deleted run go with it. Adds ``n_lines_removed``,
+    So only the first occurrence of any line stays, unless the caller raises ``min_words`` to spare the runs
+    with fewer words. Blank lines inside a deleted run go with it. Adds ``n_lines_removed``,
     ``n_words_removed`` and ``removed_runs``, which tell where each run came from.
 
     A null or empty text stays as it is, and a later copy of a whole document becomes empty. Documents and

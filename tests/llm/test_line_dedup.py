@@ -3,6 +3,8 @@
 import random
 from os.path import commonprefix
 
+import corpus_pipeline
+from demandtide.llm.jobs import deduplicated_lines
 from demandtide.llm.line_dedup import dedup_lines
 from demandtide.llm.suffix_array import later_copies, suffix_array
 from demandtide.runtime import small_frame
@@ -89,3 +91,13 @@ def test_runs_skip_blank_lines_end_with_their_document_and_name_their_source(spa
         ("\nnew\n\nfive six", 4, [(2, 2, 0, 1)]),
         ("", 4, [(0, 2, 2, 4)]),
     ]
+
+
+def test_job_and_stage_keep_only_the_first_copy_of_a_short_line(spark, tmp_path):
+    nine_words = "one two three four five six seven eight nine"
+    texts = [f"{nine_words}\nown line {number}\nYes." for number in range(50)]
+    docs, folder = documents(spark, texts), str(tmp_path)
+    docs.write.parquet(f"{folder}/documents.parquet")
+    expected = [texts[0], *(f"own line {number}" for number in range(1, 50))]
+    assert by_id(deduplicated_lines(spark, folder), "text") == expected
+    assert by_id(corpus_pipeline.remove_repeated_lines(spark, docs, folder), "text") == expected
