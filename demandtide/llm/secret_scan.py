@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 import re
+import string
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,9 @@ from demandtide.llm.documents import per_text, with_fields
 # Kind, start, end and, for a span found by entropy, the bits per character of its best window.
 Span = tuple[str, int, int, float | None]
 
+# In fewer characters, ordinary words and codes repeat as little as keys do.
+SHORTEST_KEY = 16
+
 
 @dataclass(frozen=True)
 class Signature:
@@ -31,7 +36,9 @@ class CharacterClass:
     """An alphabet in which keys are written.
 
     A run of its characters is a secret if it uses every one of the ``parts``, which words and plain
-    numbers don't, and if some ``window`` of it has an entropy of ``min_bits`` per character.
+    numbers don't, and if some ``window`` of it has an entropy of ``min_bits`` per character. A shorter run, from
+    ``SHORTEST_KEY`` characters on, is one window. If the alphabet ``spells_words`` too, the window must also be
+    spelled unlike them.
     """
 
     kind: str
@@ -39,6 +46,15 @@ class CharacterClass:
     parts: tuple[str, ...]
     window: int
     min_bits: float
+    spells_words: bool = False
+
+    @property
+    def shortest(self) -> int:
+        return min(self.window, SHORTEST_KEY)
+
+    def bar(self, width: int) -> float:
+        """``min_bits``, scaled to the most entropy that a window of this width can have."""
+        return self.min_bits if width == self.window else self.min_bits * math.log(width, self.window)
 
 
 SIGNATURES = (
@@ -55,8 +71,19 @@ CHARACTER_CLASSES = (
     CharacterClass("entropy_upper", "A-Z0-9", ("G-Z", "0-9"), window=20, min_bits=3.5),
     CharacterClass("entropy_lower", "a-z0-9", ("g-z", "0-9"), window=24, min_bits=3.75),
     CharacterClass("entropy_hex", "0-9A-Fa-f", ("A-Fa-f", "0-9"), window=16, min_bits=2.8),
+    CharacterClass("entropy_letters", "A-Za-z+/_\\-", ("A-Za-z",), window=24, min_bits=3.45, spells_words=True),
 )
 
+# Roughly how many of a thousand letters of West European text are a, b, … z, and the share of capitals in a name
+# such as "ProxyFactoryBean".
+LETTERS_PER_MILLE = 85, 15, 34, 45, 145, 14, 19, 29, 70, 4, 6, 45, 28, 73, 61, 20, 6, 66, 74, 68, 40, 12, 11, 2, 8, 5
+CAPITAL_SHARE = 0.15
+
+# A window is unlike words if its letters are so many bits likelier to have been drawn at random.
+UNLIKE_WORDS_BITS = 6
+
+_LETTER_BITS = {letter: math.log2(1000 / 26 / n) for letter, n in zip(string.ascii_letters, 2 * LETTERS_PER_MILLE)}
+
 # Strings that look random but are public: UUIDs, integrity digests, placeholders and spelled-out alphabets.
 ALLOW_LIST = (
     r"(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}",
@@ -86,7 +113,7 @@ def find_secrets(
     time linear in its length, so repeated rows agree and nothing is shuffled.
     An input column named like a result is replaced, and an empty table stays empty.
     """
-    shortest = min(alphabet.window for alphabet in classes)
+    shortest = min(alphabet.shortest for alphabet in classes)
     candidate = re.compile(f"[{''.join(alphabet.characters for alphabet in classes)}]{{{shortest},}}")
 
     def scan(text: str) -> tuple[list[Span], str | None]:
@@ -134,16 +161,33 @@ def _entropy_spans(candidate: str, offset: int, classes: Sequence[CharacterClass
     """The secret runs of a candidate, each under the first class that finds it."""
     reported = bytearray(len(candidate))
     for alphabet in classes:
-        for run in re.finditer(f"[{alphabet.characters}]{{{alphabet.window},}}", candidate):
+        for run in re.finditer(f"[{alphabet.characters}]{{{alphabet.shortest},}}", candidate):
             start, end = run.span()
             if all(reported[start:end]) or not all(re.search(f"[{part}]", run[0]) for part in alphabet.parts):
                 continue
-            peak = round(max(window_entropies(run[0], alphabet.window)), 6)
-            if peak >= alphabet.min_bits:
+            width = min(alphabet.window, end - start)
+            entropies = window_entropies(run[0], width)
+            if alphabet.spells_words:
+                entropies = compress(entropies, _unlike_words(run[0], width))
+            peak = round(max(entropies, default=-1), 6)
+            if peak >= alphabet.bar(width):
                 reported[start:end] = b"\1" * (end - start)
                 yield alphabet.kind, offset + start, offset + end, peak
 
 
+def _unlike_words(run: str, width: int) -> Iterator[bool]:
+    """For each window of ``run``, whether chance explains its letters and their case better than language does."""
+    rarer_case, usual_case = math.log2(0.5 / CAPITAL_SHARE), math.log2(0.5 / (1 - CAPITAL_SHARE))
+    bits, n_upper, n_lower = 0.0, 0, 0
+    for end, (entering, leaving) in enumerate(zip(run, " " * width + run), 1):
+        bits += _LETTER_BITS.get(entering, 0) - _LETTER_BITS.get(leaving, 0)
+        n_upper += entering.isupper() - leaving.isupper()
+        n_lower += entering.islower() - leaving.islower()
+        if end >= width:
+            few, many = sorted((n_upper, n_lower))
+            yield bits + (few * rarer_case + many * usual_case if few else 0) >= UNLIKE_WORDS_BITS
+
+
 def _blanked(candidate: str, allow_list: Sequence[str]) -> str:
     for allowed in allow_list:
         candidate = re.sub(allowed, lambda found: " " * len(found[0]), candidate)
