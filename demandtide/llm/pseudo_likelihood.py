@@ -11,6 +11,7 @@ The first factor is a :class:`WindowNetwork`. The second is a ratio of exact cou
 from __future__ import annotations
 
 import math
+import zlib
 from dataclasses import asdict, dataclass
 from itertools import pairwise
 from typing import Any
@@ -24,11 +25,11 @@ from pyspark.sql import functions as F
 
 from demandtide.functions.draws import DEFAULT_SEED
 from demandtide.llm.documents import WORD, attach, document_key, per_batch, text_or_empty, with_fields
-from demandtide.llm.window_network import BOUNDARY, WindowNetwork
+from demandtide.llm.window_network import BOUNDARY, WindowNetwork, symbol_type
 from demandtide.runtime import shuffle_partitions
 from demandtide.sources.scratch import scratch_tables, stored
 
-OTHER = BOUNDARY + 1
+FIRST_HASHED = BOUNDARY + 1
 ENDING_LENGTH = 2
 
 
@@ -66,35 +67,38 @@ class EncodedTexts:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Each very common word is a class, and so is each common ending of the other words; the rest share one."""
+    """Each very common word is a class, and so is each common ending of the other words.
+
+    The remaining endings are hashed over ``n_hashed`` classes, so that the words of a rare language or script
+    still differ from each other as context.
+    """
 
     words: pa.Array
     word_classes: np.ndarray
     log_counts: np.ndarray
     endings: pa.Array
+    n_hashed: int
     class_sizes: np.ndarray
 
     @classmethod
-    def of(cls, counts: DataFrame, n_classes: int, n_words: int) -> Lexicon:
+    def of(cls, counts: DataFrame, n_classes: int, n_hashed: int, n_words: int) -> Lexicon:
         """From the ``word`` and ``n`` of a whole corpus. Each class counts one more word, for those never seen."""
         frequent = counts.orderBy(F.desc("n"), "word").limit(max(n_words, n_classes)).toArrow()
         words, n = frequent["word"].combine_chunks(), frequent["n"].to_numpy()
         n_alone = min(n_classes // 2 - 1, len(words))
-        # The total comes first, as the ending null.
-        sums = (
+        by_ending = (
             counts.where(~F.col("word").isin(words[:n_alone].to_pylist()))
-            .select(F.right("word", F.lit(ENDING_LENGTH)).alias("ending"), "n")
-            .rollup("ending")
+            .groupBy(F.right("word", F.lit(ENDING_LENGTH)).alias("ending"))
             .agg(F.sum("n").alias("n"))
-            .orderBy(F.isnotnull("ending"), F.desc("n"), "ending")
-            .take(n_classes - n_alone - OTHER)
         )
-        endings = pa.array([row.ending for row in sums[1:]], pa.string())
-        n_other = sum(row.n if row.ending is None else -row.n for row in sums)
-        sizes = [0, n_other, *(row.n for row in sums[1:]), *n[:n_alone]]
-        classes = _classes_by_ending(words, endings)
+        common = by_ending.orderBy(F.desc("n"), "ending").take(n_classes - n_alone - n_hashed - FIRST_HASHED)
+        endings = pa.array([row.ending for row in common], pa.string())
+        remaining = by_ending.where(~F.col("ending").isin(endings.to_pylist()))
+        hashed = dict(remaining.groupBy(F.crc32("ending") % n_hashed).agg(F.sum("n")).collect())
+        sizes = [0, *(hashed.get(number, 0) for number in range(n_hashed)), *(row.n for row in common), *n[:n_alone]]
+        classes = _classes_by_ending(words, endings, n_hashed).astype(symbol_type(n_classes))
         classes[:n_alone] = range(len(sizes) - n_alone, len(sizes))
-        return cls(words, classes, np.log(n), endings, np.pad(sizes, (0, n_classes - len(sizes))) + 1)
+        return cls(words, classes, np.log(n), endings, n_hashed, np.pad(sizes, (0, n_classes - len(sizes))) + 1)
 
     def encode(self, texts: pa.Array) -> EncodedTexts:
         split = pc.ascii_split_whitespace(texts)
@@ -102,8 +106,9 @@ class Lexicon:
         words, owners = split.flatten().filter(is_word), pc.list_parent_indices(split).filter(is_word).to_numpy()
         numbers = pc.index_in(words, self.words)
         known, is_rare = numbers.drop_null().to_numpy(), numbers.is_null().to_numpy(zero_copy_only=False)
-        rare, classes = words.filter(is_rare), np.empty(len(words), np.uint8)
-        classes[~is_rare], classes[is_rare] = self.word_classes[known], _classes_by_ending(rare, self.endings)
+        rare, classes = words.filter(is_rare), np.empty(len(words), self.word_classes.dtype)
+        classes[~is_rare] = self.word_classes[known]
+        classes[is_rare] = _classes_by_ending(rare, self.endings, self.n_hashed)
         starts, rare_starts = (np.searchsorted(some, np.arange(len(texts) + 1)) for some in (owners, owners[is_rare]))
         return EncodedTexts(
             symbols=[classes[start:stop].tobytes() for start, stop in pairwise(starts)],
@@ -125,17 +130,19 @@ class MaskedLanguageModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, network: WindowNetwork = WindowNetwork(), training: Training = Training()
+        cls, docs: DataFrame, network: WindowNetwork | None = None, training: Training = Training()
     ) -> MaskedLanguageModel:
         """Count every word of ``docs``, and train on all of them. Repeated rows count again.
 
         Shards, their order and their masks follow from hashes of the documents, so the model doesn't depend on
         how the rows are split or on which tasks are retried. Without any word the model stays untrained.
+        Unless a ``network`` is given, the number of classes grows with the vocabulary.
         """
         spark = docs.sparkSession
         words = F.regexp_extract_all(F.make_valid_utf8(text_or_empty()), F.lit(WORD), 0)
         counts = stored(docs.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("n")))
-        lexicon = Lexicon.of(counts, network.n_symbols, training.lexicon_words)
+        network = network or WindowNetwork.for_vocabulary(counts.count())
+        lexicon = Lexicon.of(counts, network.n_symbols, network.n_symbols // 4, training.lexicon_words)
         # Classes don't travel with a broadcast, so it holds plain values that load without this library.
         shared = spark.sparkContext.broadcast(vars(lexicon))
 
@@ -166,7 +173,8 @@ class MaskedLanguageModel:
             encoded = Lexicon(**shared.value).encode(texts)
             predicted = network.log_probabilities(weights, network.joined(encoded.symbols))
             part = np.bincount(encoded.owners, predicted, len(texts)) + encoded.log_counts - encoded.log_class_sizes
-            fields = {"n_tokens": list(map(len, encoded.symbols)), "part": part.astype(float), "rare": encoded.rare}
+            n_tokens = np.bincount(encoded.owners, minlength=len(texts))
+            fields = {"n_tokens": n_tokens, "part": part.astype(float), "rare": encoded.rare}
             return pa.record_batch(fields).to_struct_array()
 
         partial = per_batch(all_but_rare_counts, "n_tokens bigint, part double, rare array<string>")
@@ -184,22 +192,25 @@ class MaskedLanguageModel:
         return attach(docs, scores.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens"))))
 
     def write(self, folder: str) -> dict[str, Any]:
-        """For a ``ModelStore``. The lexicon follows from the counts, so only its size is kept."""
+        """For a ``ModelStore``. The lexicon follows from the counts, so only its sizes are kept."""
         self.counts.write.parquet(f"{folder}/counts")
-        n_words = len(self.lexicon.value["words"])
-        return {"network": asdict(self.network), "weights": self.weights.tolist(), "lexicon_words": n_words}
+        sizes = {"lexicon_words": len(self.lexicon.value["words"]), "n_hashed": self.lexicon.value["n_hashed"]}
+        return {"network": asdict(self.network), "weights": self.weights.tolist(), **sizes}
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, details: dict[str, Any]) -> MaskedLanguageModel:
         network, counts = WindowNetwork(**details["network"]), spark.read.parquet(f"{folder}/counts")
-        lexicon = Lexicon.of(counts, network.n_symbols, details["lexicon_words"])
+        # A model saved without this number has one class for all remaining endings.
+        lexicon = Lexicon.of(counts, network.n_symbols, details.get("n_hashed", 1), details["lexicon_words"])
         weights = np.array(details["weights"], np.float32)
         return cls(network, weights, spark.sparkContext.broadcast(vars(lexicon)), counts)
 
 
-def _classes_by_ending(words: pa.Array, endings: pa.Array) -> np.ndarray:
-    found = pc.index_in(pc.utf8_slice_codeunits(words, -ENDING_LENGTH), endings)
-    return (found.fill_null(-1).to_numpy() + OTHER + 1).astype(np.uint8)
+def _classes_by_ending(words: pa.Array, endings: pa.Array, n_hashed: int) -> np.ndarray:
+    own = pc.utf8_slice_codeunits(words, -ENDING_LENGTH).dictionary_encode()
+    found = pc.index_in(own.dictionary, endings).fill_null(-1).to_numpy()
+    hashed = np.array([zlib.crc32(ending.encode()) % n_hashed for ending in own.dictionary.to_pylist()], int)
+    return (FIRST_HASHED + np.where(found < 0, hashed, n_hashed + found))[own.indices.to_numpy()]
 
 
 def _averaged_round(

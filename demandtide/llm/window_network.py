@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -14,6 +15,14 @@ GROUP_SIZE = 16
 BATCH_SIZE = 256
 ADAM_DECAYS = (0.9, 0.99)
 
+# A vocabulary gets this many symbols times the cube root of its size.
+SYMBOL_GROWTH = 8
+
+
+def symbol_type(n_symbols: int) -> np.dtype:
+    """The narrowest integer that holds any of so many symbols."""
+    return np.min_scalar_type(n_symbols - 1)
+
 
 @dataclass(frozen=True)
 class WindowNetwork:
@@ -28,13 +37,23 @@ class WindowNetwork:
     n_hidden: int = 32
 
     def __post_init__(self) -> None:
-        if self.n_symbols not in range(GROUP_SIZE, 257, GROUP_SIZE):
-            raise ValueError(f"the symbols must fill groups of {GROUP_SIZE} and fit in one byte")
+        if self.n_symbols < GROUP_SIZE or self.n_symbols % GROUP_SIZE:
+            raise ValueError(f"the symbols must fill groups of {GROUP_SIZE}")
+
+    @classmethod
+    def for_vocabulary(cls, n_words: int) -> WindowNetwork:
+        """A network whose symbols grow in number with the distinct words, from the default on and without a limit."""
+        return cls(max(cls.n_symbols, GROUP_SIZE * math.ceil(SYMBOL_GROWTH * math.cbrt(n_words) / GROUP_SIZE)))
 
     @property
     def n_groups(self) -> int:
         return self.n_symbols // GROUP_SIZE
 
+    @property
+    def batch_size(self) -> int:
+        """A step touches every weight, so larger networks share it among more places."""
+        return max(BATCH_SIZE, self.n_symbols)
+
     def initial_weights(self, frequencies: np.ndarray, seed: int) -> np.ndarray:
         """Random embeddings under an output layer that predicts the plain ``frequencies``."""
         embeddings = np.random.default_rng(seed).normal(0, 0.1, 2 * self.radius * self.n_symbols * self.n_hidden)
@@ -42,27 +61,28 @@ class WindowNetwork:
         return np.r_[embeddings, np.zeros(self.n_hidden * len(bias)), bias].astype(np.float32)
 
     def joined(self, texts: list[bytes]) -> np.ndarray:
-        """Texts of one byte per symbol, end to end, with boundaries around each."""
-        gap = bytes([BOUNDARY] * self.radius)
-        return np.frombuffer(gap + gap.join(texts) + gap, np.uint8)
+        """Texts of one :func:`symbol_type` per symbol, end to end, with boundaries around each."""
+        gap = np.full(self.radius, BOUNDARY, symbol_type(self.n_symbols))
+        return np.frombuffer(gap.tobytes().join([b"", *texts, b""]), gap.dtype)
 
     def log_probabilities(self, weights: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The log-probability of each of the :meth:`joined` symbols when it alone is masked."""
         places = np.flatnonzero(symbols != BOUNDARY)
         results = np.zeros(len(places))
-        for first in range(0, len(places), 4 * BATCH_SIZE):
-            batch = slice(first, first + 4 * BATCH_SIZE)
-            _, logits = self._forward(weights, self._inputs(symbols, places[batch]))
-            for _, right, log_total in self._choices(logits, symbols[places[batch]]):
-                results[batch] += logits.take(right) - log_total
+        for first in range(0, len(places), 4 * self.batch_size):
+            batch = first + np.argsort(symbols[places[first : first + 4 * self.batch_size]], kind="stable")
+            choices = np.divmod(symbols[places[batch]], GROUP_SIZE)
+            _, levels = self._forward(weights, self._inputs(symbols, places[batch]), self._stretches(choices[0]))
+            for logits, right in zip(levels, choices):
+                results[batch] += logits[right, np.arange(len(batch))] - np.log(np.exp(logits).sum(axis=0))
         return results
 
     def trained(self, weights: np.ndarray, symbols: np.ndarray, masked: np.ndarray, rate: float) -> np.ndarray:
         """The weights after one pass of Adam (Kingma and Ba, 2015) over the ``masked`` places."""
         weights, (mean, square) = weights.copy(), np.zeros((2, len(weights)), np.float32)
         fast, slow = ADAM_DECAYS
-        for step, first in enumerate(range(0, len(masked), BATCH_SIZE), 1):
-            gradient = self.gradient(weights, symbols, masked[first : first + BATCH_SIZE])
+        for step, first in enumerate(range(0, len(masked), self.batch_size), 1):
+            gradient = self.gradient(weights, symbols, masked[first : first + self.batch_size])
             mean += (1 - fast) * (gradient - mean)
             square += (1 - slow) * (gradient * gradient - square)
             weights -= rate * (1 - slow**step) ** 0.5 / (1 - fast**step) * mean / (np.sqrt(square) + 1e-6)
@@ -70,40 +90,59 @@ class WindowNetwork:
 
     def gradient(self, weights: np.ndarray, symbols: np.ndarray, masked: np.ndarray) -> np.ndarray:
         """The gradient of the mean cross-entropy at the ``masked`` places."""
-        inputs = self._inputs(symbols, masked)
-        hidden, logits = self._forward(weights, inputs)
-        error = np.zeros_like(logits)
-        for offered, right, log_total in self._choices(logits, symbols[masked]):
-            error.put(offered, np.exp(logits.take(offered) - log_total) - (offered == right))
-        d_hidden = (error @ self._layers(weights)[1].T) * (hidden > 0)
+        masked = masked[np.argsort(symbols[masked], kind="stable")]
+        choices = np.divmod(symbols[masked], GROUP_SIZE)
+        inputs, stretches = self._inputs(symbols, masked), self._stretches(choices[0])
+        hidden, errors = self._forward(weights, inputs, stretches)
+        for error, right in zip(errors, choices):
+            np.exp(error, out=error)
+            error /= error.sum(axis=0)
+            error[right, np.arange(len(masked))] -= 1
+        (of_groups, of_members), (_, output, bias) = errors, self._layers(weights)
+        d_hidden, d_output, d_bias = np.empty_like(hidden), np.zeros_like(output), np.zeros_like(bias)
+        for stretch, members in stretches:
+            error = of_members[:, stretch].T
+            d_hidden[stretch] = error @ output[:, members].T
+            d_output[:, members], d_bias[members] = hidden[stretch].T @ error, error.sum(axis=0)
+        d_output[:, self.n_symbols :], d_bias[self.n_symbols :] = (of_groups @ hidden).T, of_groups.sum(axis=1)
+        d_hidden += of_groups.T @ output[:, self.n_symbols :].T
+        d_hidden *= hidden > 0
         cells = inputs[:, :, None] * self.n_hidden + np.arange(self.n_hidden)
         n_cells = len(inputs) * self.n_symbols * self.n_hidden
         d_embeddings = np.bincount(cells.ravel(), np.tile(d_hidden.ravel(), len(inputs)), n_cells)
-        layers = d_embeddings, hidden.T @ error, error.sum(axis=0)
-        return np.concatenate(layers, axis=None, dtype=weights.dtype) / len(masked)
+        return np.concatenate((d_embeddings, d_output, d_bias), axis=None, dtype=weights.dtype) / len(masked)
 
     def _inputs(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
         """For each side position, the embedding rows of the symbols there. The masked symbol itself is never read."""
         shifts = np.array([[shift] for shift in range(-self.radius, self.radius + 1) if shift])
         return symbols.take(places + shifts) + np.arange(len(shifts))[:, None] * self.n_symbols
 
-    def _forward(self, weights: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _stretches(self, groups: np.ndarray) -> list[tuple[slice, slice]]:
+        """For each group that occurs in the sorted ``groups``: where it does, and the symbols that are its members."""
+        edges = np.searchsorted(groups, np.arange(self.n_groups + 1)).tolist()
+        return [
+            (slice(start, stop), slice(group * GROUP_SIZE, (group + 1) * GROUP_SIZE))
+            for group, (start, stop) in enumerate(pairwise(edges))
+            if start < stop
+        ]
+
+    def _forward(
+        self, weights: np.ndarray, inputs: np.ndarray, stretches: list[tuple[slice, slice]]
+    ) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray]]:
+        """The hidden layer, and the logits of all groups and of the right group's members.
+
+        Logits have a column per place, whose greatest is 0.
+        """
         embeddings, output, bias = self._layers(weights)
         hidden = np.maximum(embeddings.take(inputs, axis=0).sum(axis=0), 0)
-        logits = hidden @ output
-        logits += bias
-        return hidden, logits
-
-    def _choices(self, logits: np.ndarray, targets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For both levels: the flat cells of ``logits`` on offer, the right ones, and the log of the softmax's sum."""
-        rows = np.arange(len(logits)) * logits.shape[1]
-        groups, members = np.divmod(targets.astype(np.intp), GROUP_SIZE)
-        levels = (rows + self.n_symbols, self.n_groups, groups), (rows + groups * GROUP_SIZE, GROUP_SIZE, members)
-        for first, n_offered, right in levels:
-            offered = first + np.arange(n_offered)[:, None]
-            values = logits.take(offered)
-            top = values.max(axis=0)
-            yield offered, first + right, top + np.log(np.exp(values - top).sum(axis=0))
+        of_groups = output[:, self.n_symbols :].T @ hidden.T
+        of_groups += bias[self.n_symbols :, None]
+        of_members = np.empty((GROUP_SIZE, len(hidden)), hidden.dtype)
+        for stretch, members in stretches:
+            of_members[:, stretch] = output[:, members].T @ hidden[stretch].T + bias[members, None]
+        for logits in (of_groups, of_members):
+            logits -= logits.max(axis=0)
+        return hidden, (of_groups, of_members)
 
     def _layers(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Views of the embeddings, the output matrix and its bias. The symbols' outputs come before the groups'."""

@@ -92,6 +92,26 @@ def test_partitions_lexicon_size_and_saving_change_no_score(spark, model, texts,
     )
 
 
+def test_classes_grow_with_the_vocabulary_beyond_one_byte(spark):
+    text = " ".join(f"w{number}" for number in range(50_000))
+    docs = documents(spark, [text])
+    model = MaskedLanguageModel.fit(docs)
+    lexicon = Lexicon(**model.lexicon.value)
+    symbols = model.network.joined(lexicon.encode(pa.array([text])).symbols)[2:-2]
+    assert symbols.max() > 255
+    assert list(np.bincount(symbols, minlength=model.network.n_symbols) + 1) == list(lexicon.class_sizes)
+    assert by_id(model.score(docs), "n_tokens") == [50_000]
+
+
+def test_word_order_counts_in_a_script_whose_endings_are_all_rare(spark):
+    sentence = "мы вчера долго читали новую книгу дома".split()
+    corpus = [*(prose(seed, 300) for seed in range(100)), *[" ".join(sentence)] * 40]
+    model = MaskedLanguageModel.fit(documents(spark, corpus), NETWORK, TRAINING)
+    scored = model.score(documents(spark, [" ".join(sentence), " ".join(sorted(sentence))]))
+    fluent, reordered = by_id(scored, "log_likelihood")
+    assert fluent > reordered + 1
+
+
 def test_training_beats_word_frequencies_on_held_out_documents(spark, sample_dir):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
     trained = MaskedLanguageModel.fit(docs.where("doc_id % 4 != 0"))
