@@ -38,14 +38,15 @@ class Training:
     """How the network is fitted: local descent on shards, with the weights averaged after each round.
 
     Every document is in one shard of about ``shard_words``, and every shard in one of an epoch's ``rounds``.
-    ``mask_rate`` of its words are masked, other ones in each epoch. The ``lexicon_words`` most frequent words
-    are broadcast with their counts and the others are joined, so that setting doesn't change a score.
+    Each of its words is masked in turn; a ``mask_rate`` below 1 trains on a random share of them, drawn anew in
+    each epoch. The ``lexicon_words`` most frequent words are broadcast with their counts and the others are
+    joined, so that setting doesn't change a score.
     """
 
     epochs: int = 1
     rounds: int = 4
     shard_words: int = 1_000_000
-    mask_rate: float = 0.15
+    mask_rate: float = 1.0
     learning_rate: float = 0.01
     lexicon_words: int = 1 << 17
     seed: int = DEFAULT_SEED

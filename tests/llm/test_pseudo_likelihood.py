@@ -112,6 +112,15 @@ def test_word_order_counts_in_a_script_whose_endings_are_all_rare(spark):
     assert fluent > reordered + 1
 
 
+def test_every_word_is_a_training_target(spark):
+    class CountingNetwork(WindowNetwork):
+        def trained(self, weights, symbols, masked, rate):
+            return np.full_like(weights, len(set(masked)))
+
+    model = MaskedLanguageModel.fit(documents(spark, [prose(1, 200)]), CountingNetwork())
+    assert set(model.weights) == {200}
+
+
 def test_training_beats_word_frequencies_on_held_out_documents(spark, sample_dir):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
     trained = MaskedLanguageModel.fit(docs.where("doc_id % 4 != 0"))
