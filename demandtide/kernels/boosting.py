@@ -44,13 +44,13 @@ def fit_cells(series: pa.ListArray, recipe: SimpleNamespace) -> list[list[dict]]
         scores[active] = current = current + recipe.eta * leaves
         gains[active] = current_gains = gains[active] + tree_gains
         misses = np.abs(scores[check_row, check_cell] - check_value)
-        errors = {"mae": held_out_mean(misses), "rmse": np.sqrt(held_out_mean(misses * misses))}
-        loss = np.where(n_checked > 0, errors[recipe.eval_metric], -round_no)[active]
+        error = held_out_mean(misses) if recipe.eval_metric == "mae" else np.sqrt(held_out_mean(misses * misses))
+        loss = np.where(n_checked > 0, error, -round_no)[active]
         better = loss < best_loss[active]
         best_round[active[better]], best_loss[active[better]] = round_no, loss[better]
         for row in np.flatnonzero(better | recipe.keep_history):
             place = round_no if recipe.keep_history else "best"
-            kept[active[row]][place] = round_no, current[row], current_gains[row], errors
+            kept[active[row]][place] = round_no, current[row], current_gains[row]
         active = active[round_no - best_round[active] < recipe.patience]
         if not len(active):
             break
@@ -62,9 +62,8 @@ def fit_cells(series: pa.ListArray, recipe: SimpleNamespace) -> list[list[dict]]
                 "year_cuts": cuts,
                 "scores": cell_scores[: (len(cuts) + 1) * CELLS_PER_YEAR],
                 "gains": list(zip(splits.names, feature_gains)),
-                **{f"validation_{metric}": values[row] for metric, values in errors.items() if n_checked[row]},
             }
-            for round_no, cell_scores, feature_gains, errors in kept[row].values()
+            for round_no, cell_scores, feature_gains in kept[row].values()
         ]
         for row, cuts in enumerate(year_cuts)
     ]

@@ -52,7 +52,12 @@ def settings_sets_training(
     train, validation = time_split(copies, validation_start)
     models = CalendarModel.fit(train, recipes, ["set_name", "eval_metric"], validation, keep_history=True)
 
-    rounds = models.fits.where("validation_mae is not null")
+    rounds = checkpointed(
+        models.score_each_round(validation.where("quantity is not null"))
+        .withColumn("error", F.expr("prediction - quantity"))
+        .groupBy(*models.by, "round_no", "is_best")
+        .agg(F.expr("avg(abs(error)) as validation_mae"), F.expr("sqrt(avg(error * error)) as validation_rmse"))
+    )
     trained, store = rounds.where("is_best").select(*models.by).collect(), ModelStore(warehouse)
     map_concurrently(spark, lambda key: store.save(model_name_of(key.set_name), models.of_series(*key)), trained)
     return rounds.select("set_name", "round_no", "eval_metric", "validation_mae", "validation_rmse", "is_best")

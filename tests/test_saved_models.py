@@ -80,3 +80,17 @@ def test_sets_may_have_any_name_but_need_a_known_metric_and_validation_days(spar
     rounds = tuples(settings_sets_training(spark, data_dir))
     assert rounds == [("../é", 1, "mae", 3, 3, True), ("../é", 2, "mae", 3, 3, False)]
     assert settings_sets_training(spark, data_dir, cutoff=date(2023, 1, 2)).isEmpty()
+
+
+def test_reported_errors_are_those_of_the_scored_validation_days(spark, tmp_path, monkeypatch):
+    score_each_round = CalendarModel.score_each_round
+
+    def one_lower(model, rows):
+        assert not {"validation_mae", "validation_rmse"} & set(model.fits.columns)
+        scored = score_each_round(model, rows)
+        return scored.withColumn("prediction", scored.prediction - 1)
+
+    monkeypatch.setattr(CalendarModel, "score_each_round", one_lower)
+    sales = sold((7, date(2022, 1, 3), 10), (7, date(2023, 1, 2), 10), (7, date(2023, 1, 9), 16))
+    data_dir = write_tables(tmp_path, model_settings=[("one", "num_round", "1")], **sales)
+    assert tuples(settings_sets_training(spark, data_dir).select("validation_mae", "validation_rmse")) == [(4, 5)]
