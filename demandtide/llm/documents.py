@@ -61,18 +61,22 @@ def per_text(function: Callable[[str], Any], result_type: str) -> Column:
     return per_batch(lambda texts: pa.array(map(function, texts.to_pylist()), arrow_type), result_type)
 
 
-def per_batch(function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
-    """``function`` of the texts in arrays of at most ``BATCH_BYTES`` and one text. A null text is passed as empty."""
+def per_batch(function: Callable[[pa.Array], pa.Array], result_type: str, batch_bytes: int = BATCH_BYTES) -> Column:
+    """``function`` of the texts in arrays of at most ``batch_bytes`` and one text. A null text is passed as empty."""
 
     @F.arrow_udf(result_type)
     def on_texts(texts: pa.Array) -> pa.Array:
-        batch_of = np.cumsum(pc.binary_length(texts), dtype=np.int64) // BATCH_BYTES
-        cuts = [0, *np.flatnonzero(np.diff(batch_of)) + 1, len(texts)]
-        return pa.concat_arrays([function(texts[start:stop]) for start, stop in pairwise(cuts)])
+        return pa.concat_arrays([function(texts[part]) for part in bounded_slices(texts, batch_bytes)])
 
     return on_texts(F.make_valid_utf8(text_or_empty()))
 
 
+def bounded_slices(values: pa.Array, n_bytes: int) -> list[slice]:
+    """Cut an array of strings or binaries into slices of at most ``n_bytes`` and one value."""
+    slice_of = np.cumsum(pc.binary_length(values), dtype=np.int64) // n_bytes
+    return [slice(*ends) for ends in pairwise([0, *np.flatnonzero(np.diff(slice_of)) + 1, len(values)])]
+
+
 def with_fields(docs: DataFrame, results: Column) -> DataFrame:
     """Add each field of the struct ``results`` as a column. The struct is computed once per row."""
     name = _unused_name(docs, "results")

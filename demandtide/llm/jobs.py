@@ -2,27 +2,37 @@
 
 ``documents`` has ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``.
 ``benchmark`` has ``item_id`` and ``text``.
+``conversations`` has ``conv_id``, ``turn``, ``role`` and ``text``.
 """
 
 from __future__ import annotations
 
 import logging
+import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandtide.llm.conversations import repair_conversations
 from demandtide.llm.decontamination import TOKEN, find_contamination
-from demandtide.llm.documents import count_words, text_or_empty
+from demandtide.llm.documents import attach, count_words, text_or_empty
 from demandtide.llm.fixity import audit_replica
+from demandtide.llm.jaccard_join import jaccard_components
 from demandtide.llm.language import LanguageProfiles
 from demandtide.llm.line_dedup import dedup_lines
 from demandtide.llm.line_quality import LINE_RULES, clean_lines, text_measures
 from demandtide.llm.mixing import Mixture, cyclic_weights
 from demandtide.llm.near_duplicates import near_duplicate_classes
+from demandtide.llm.prefix_filter import Jaccard
 from demandtide.llm.pseudo_likelihood import MaskedLanguageModel
 from demandtide.llm.pseudonyms import pseudonymize
+from demandtide.llm.repair_search import EditCosts
 from demandtide.llm.secret_scan import SIGNATURES, find_secrets, spans_as_text
+from demandtide.llm.token_alignment import Alignment
+from demandtide.llm.tokenizer_pair import TokenizerPair
 from demandtide.runtime import use_all_cores
+from demandtide.sources.scratch import scratch_tables, stored
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +42,8 @@ SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 PSEUDONYM_KEY_SETTING = "spark.demandtide.pseudonym.secret"
 TRIAL_PSEUDONYM_KEY = "public key for trial runs"
 
+TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A whole table, whose first column is its id. One that is too small to occupy the cores is spread over them."""
@@ -128,3 +140,41 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         log.warning("%s is not set, so anyone can undo these pseudonyms", PSEUDONYM_KEY_SETTING)
     docs = pseudonymize(read_table(spark, data_dir, "documents"), key or TRIAL_PSEUDONYM_KEY)
     return docs.select("doc_id", "text", "n_replaced", "pseudonyms")
+
+
+def jaccard_link_report(
+    spark: SparkSession, data_dir: str, *, similarity: Jaccard = Jaccard(shingle_words=4, percent=85)
+) -> DataFrame:
+    """Link all documents that share 85% of their four-word shingles, and give each its component and link count."""
+    linked = jaccard_components(read_table(spark, data_dir, "documents"), similarity)
+    return linked.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def conversation_repair_report(spark: SparkSession, data_dir: str, *, costs: EditCosts = EditCosts()) -> DataFrame:
+    """Count each conversation's faults, and tell the cheapest edits that make it well formed."""
+    return repair_conversations(spark.read.parquet(f"{data_dir}/conversations.parquet"), costs).report()
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str, *, costs: EditCosts = EditCosts()) -> DataFrame:
+    """Return the turns of all conversations after the cheapest edits that make them well formed."""
+    return repair_conversations(spark.read.parquet(f"{data_dir}/conversations.parquet"), costs).turns()
+
+
+def token_alignment_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    byte_level_file: str = "byte_bpe_50k.json",
+    sentencepiece_file: str = "piece_bpe_32k.model",
+) -> DataFrame:
+    """Align each document's tokens under two tokenizers, and tell how usual its links are in the corpus.
+
+    Relative file names start from the folder in the environment variable TOKENIZER_DIR.
+    """
+    folder, docs = Path(os.environ.get(TOKENIZER_FOLDER_VARIABLE, "")), read_table(spark, data_dir, "documents")
+    tokenizers = TokenizerPair.load(folder / byte_level_file, folder / sentencepiece_file)
+    with scratch_tables(spark) as store:
+        alignment = Alignment.of(docs, tokenizers, store)
+        digests = alignment.as_text().selectExpr("doc", "if(groups = '', '', sha2(groups, 256)) as groups_sha256")
+        results = stored(alignment.scores(alignment.link_counts()).join(digests, "doc"))
+    return attach(docs, results).select("doc_id", *results.drop("doc").columns)

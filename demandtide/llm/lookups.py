@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandtide.operators.joins import hot_keys
 from demandtide.runtime import shuffle_partitions
 from demandtide.sources.scratch import Store
 
@@ -36,3 +37,17 @@ def with_group_aggregates(rows: DataFrame, key: str, store: Store, **aggregates:
     named = (aggregate.alias(name) for name, aggregate in aggregates.items())
     groups = salted.groupBy(key).agg(F.collect_set("salt").alias("salt"), *named)
     return salted.join(groups.withColumn("salt", F.explode("salt")), [key, "salt"]).drop("salt")
+
+
+def with_frequency(rows: DataFrame, key: str) -> DataFrame:
+    """Add the ``frequency`` of each row's ``key``, which is never null, in one shuffle.
+
+    The rows of hot keys stay where they are and get theirs by a broadcast, of fewer counts than there are tasks.
+    """
+    hot = hot_keys(rows, key)
+    is_hot = F.col(key).isin(hot)
+    counted = rows.where(~is_hot).withColumn("frequency", F.count("*").over(Window.partitionBy(key)))
+    if not hot:
+        return counted
+    frequencies = rows.where(is_hot).groupBy(key).agg(F.count("*").alias("frequency"))
+    return counted.unionByName(rows.where(is_hot).join(F.broadcast(frequencies), key))

@@ -1,10 +1,14 @@
 """Made-up documents, and ways to read results."""
 
+import os
 import random
+from functools import cache
 from importlib import resources
+from pathlib import Path
 
 import duckdb
 
+from demandtide.llm.tokenizer_pair import TokenizerPair
 from demandtide.runtime import small_frame
 from tests.support import assert_same_rows
 
@@ -33,6 +37,12 @@ def documents(spark, texts):
     )
 
 
+@cache
+def tokenizer_pair():
+    folder = Path(os.environ["TOKENIZER_DIR"])
+    return TokenizerPair.load(folder / "byte_bpe_50k.json", folder / "piece_bpe_32k.model")
+
+
 def by_id(result, *columns):
     """The columns of each row, or the one column, in the order of the ids."""
     rows = result.orderBy("doc_id").select(*columns).collect()

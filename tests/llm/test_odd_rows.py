@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from demandtide.llm.decontamination import find_contamination
+from demandtide.llm.jaccard_join import jaccard_components
 from demandtide.llm.language import LanguageProfiles
 from demandtide.llm.line_dedup import dedup_lines
 from demandtide.llm.line_quality import clean_lines, text_measures
@@ -15,9 +16,10 @@ from demandtide.llm.near_duplicates import near_duplicate_classes
 from demandtide.llm.pseudo_likelihood import MaskedLanguageModel
 from demandtide.llm.pseudonyms import pseudonymize
 from demandtide.llm.secret_scan import find_secrets
+from demandtide.llm.token_alignment import score_links
 from demandtide.runtime import small_frame
 from tests.llm.conftest import LEAKED, ODD_DOCUMENTS
-from tests.llm.support import BENCHMARK, DOCUMENTS, prose
+from tests.llm.support import BENCHMARK, DOCUMENTS, prose, tokenizer_pair
 
 REPEATED_ID, REUSED_ID = 20, 21
 ROWS = [
@@ -32,6 +34,7 @@ ROWS = [
 # Names that the operators use on their way, and names of their results.
 BYSTANDERS = "doc _doc Results _results row words window salt rank node line position source_key a.b".split()
 RESULT_NAMES = "kept n_words Score secrets pseudonyms n_hit spans class_id removed_runs size copy n_tokens".split()
+RESULT_NAMES += "n_shingles component_id N_Links n_a count_sum".split()
 
 # Each operator with its result for a null text.
 OPERATORS = {
@@ -51,6 +54,8 @@ OPERATORS = {
         {"n_hit": 0, "item_ids": [], "spans": [], "contaminated": False},
     ),
     "near_duplicates": (near_duplicate_classes, {"class_id": 2, "is_first": True}),
+    "jaccard": (jaccard_components, {"n_shingles": 0, "component_id": 2, "n_links": 0}),
+    "token_links": (lambda docs: score_links(docs, tokenizer_pair()), {"n_a": 0, "n_links": 0, "count_sum": 0}),
     "lines": (dedup_lines, {"text": None, "n_lines_removed": 0, "removed_runs": []}),
     "mixing": (lambda docs: Mixture(cyclic_weights(docs, [5, 2, 1])).allocate(docs), {"size": 0, "taken": 0}),
 }
