@@ -86,8 +86,8 @@ def csv_folder_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     place. A corrected file needs a new id. Files whose path tells nothing are listed in ``skipped_files``.
     """
     warehouse, file_key = Warehouse(spark, output_dir), ["layout", "outlet_id", "file_id"]
-    lines, skipped = read_export_folder(spark, data_dir)
     with scratch_tables(spark) as store:
+        lines, skipped = read_export_folder(spark, data_dir, store)
         lines = store(lines)
         cells = F.when(F.col("status") == "ok", F.array(*WEEKDAY_NAMES))
         renamed = {"case_id": "order_date", "actual": "quantity"}

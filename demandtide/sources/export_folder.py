@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from demandtide.sources.scratch import stored
+from demandtide.sources.scratch import Store, stored
 
 # Matches daily/5/17.csv, and also layout=daily/outlet_id=5/file_id=17/part-0.txt as Spark would write it.
 EXPORT_PATH = (
@@ -13,31 +13,36 @@ EXPORT_PATH = (
 )
 
 
-def read_export_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def read_export_folder(spark: SparkSession, folder: str, store: Store = stored) -> tuple[DataFrame, DataFrame]:
     """The lines, like those of ``export_lines`` but with a ``path`` and no time; and the skipped paths.
 
-    A file is skipped if its path doesn't tell whose it is, or if a later path tells the same. A large file is
-    split over tasks: each split numbers its own lines, and only the splits' sizes are added up per file.
+    A file is skipped if its path doesn't tell whose it is, or if a later path tells the same.
+
+    A large file is split over tasks by ranges of bytes, and where these start depends on the cores that the cluster
+    has just then. So the files are scanned exactly once, into ``store``, each line with the offset of its range.
+    A line's number is its place in the range plus the lines of the ranges before it. No line is sorted.
     """
-    raw = spark.read.text(folder, recursiveFileLookup=True).select(
+    scanned = spark.read.text(folder, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split"),
+        F.col("_metadata.file_block_start").alias("offset"),
         F.col("value").alias("line_text"),
-        F.monotonically_increasing_id().alias("read_order"),
+        # One task reads a range from its start to its end, so within a range this counts up by one.
+        F.monotonically_increasing_id().alias("serial"),
     )
+    scanned = store(scanned)
     told = {
         name: F.nullif(F.regexp_extract("path", EXPORT_PATH, group), F.lit("")).try_cast(kind)
         for group, (name, kind) in enumerate({"layout": "string", "outlet_id": "long", "file_id": "long"}.items(), 1)
     }
     is_latest = F.col("path") == F.max("path").over(Window.partitionBy(*told))
-    splits = stored(
-        raw.groupBy("path", "split")
-        .count()
+    lines_before = F.sum("n_lines").over(Window.partitionBy(*told, "path").orderBy("offset")) - F.col("n_lines")
+    ranges = stored(
+        scanned.groupBy("path", "offset")
+        .agg(F.count("*").alias("n_lines"), F.min("serial").alias("first_serial"))
         .withColumns(told)
-        .withColumn("before", F.sum("count").over(Window.partitionBy(*told, "path").orderBy("split")) - F.col("count"))
+        .withColumn("shift", lines_before + 1 - F.col("first_serial"))
         .withColumn("is_used", is_latest & F.isnotnull("outlet_id") & F.isnotnull("file_id"))
     )
-    within_split = F.row_number().over(Window.partitionBy("path", "split").orderBy("read_order"))
-    lines = raw.withColumn("number", within_split).join(splits.where("is_used"), ["path", "split"])
-    numbered = lines.selectExpr(*told, "int(before + number) as line_no", "line_text", "path")
-    return numbered, splits.where("not is_used").select("path").distinct()
+    lines = scanned.join(ranges.where("is_used"), ["path", "offset"])
+    numbered = lines.selectExpr(*told, "int(serial + shift) as line_no", "line_text", "path")
+    return numbered, ranges.where("not is_used").select("path").distinct()

@@ -35,14 +35,14 @@ class SimulatedStop(Exception):
     """Stands for a job being killed at this point."""
 
 
-def land_rows(folder, name, rows):
-    """Add a file with these tuples to an input table, and return its path."""
+def land_rows(folder, name, rows, file_name=None):
+    """Add a file with these tuples to an input table, or write over a named one, and return its path."""
     columns = [column.split() for column in SCHEMAS[name].split(",")]
     schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in columns])
     table_dir = Path(folder) / f"{name}.parquet"
     table_dir.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    file = table_dir / f"{uuid.uuid4().hex}.parquet"
+    file = table_dir / f"{file_name or uuid.uuid4().hex}.parquet"
     pq.write_table(pa.Table.from_pylist(records, schema), file)
     return file
 
@@ -156,7 +156,16 @@ def sql_conf(spark, settings):
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def final_plan(rows):
+    """The physical plan by which ``rows`` were computed."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
 def stop_once(monkeypatch, owner, method, when=lambda *args, **kwargs: True):

@@ -3,6 +3,8 @@
 from collections import defaultdict
 from datetime import date
 
+import pytest
+
 from demandtide.plans import loads
 from demandtide.sources.export_folder import read_export_folder
 from demandtide.sources.warehouse import Warehouse
@@ -43,6 +45,21 @@ def test_a_large_file_is_numbered_across_its_splits(spark, tmp_path):
         assert sorted(lines.select("line_no", "line_text").collect()) == [(n, str(n)) for n in range(1, 3001)]
 
 
+@pytest.mark.parametrize(("cores_before", "cores_after"), [(4, 3), (1, 7), (9, 1)])
+def test_no_line_is_lost_or_misnumbered_when_the_cluster_changes_size(spark, tmp_path, cores_before, cores_after):
+    sizes = {2: 5000, 3: 1, 4: 700}
+    for file_id, n_lines in sizes.items():
+        deliver(tmp_path / f"daily/1/{file_id}.csv", "".join(f"é{number}\n" for number in range(1, n_lines + 1)))
+    # Spark splits files so that there is a task for each core, or for each of this setting's partitions.
+    cores = "spark.sql.files.minPartitionNum"
+    with sql_conf(spark, {"spark.sql.files.openCostInBytes": 1, cores: cores_before}):
+        lines, _ = read_export_folder(spark, str(tmp_path))
+        spark.conf.set(cores, cores_after)
+        assert sorted(lines.select("file_id", "line_no", "line_text").collect()) == [
+            (file_id, number, f"é{number}") for file_id, n_lines in sizes.items() for number in range(1, n_lines + 1)
+        ]
+
+
 def test_deliveries_add_up_and_a_repeated_one_doubles_nothing(spark, tmp_path, output_dir):
     deliver(tmp_path / "first/predictions/1/5.csv", "ACTUAL,CASE_ID,PREDICTION\n3,01-JAN-24,2.5\n\n")
     deliver(tmp_path / "second/predictions/2/5.csv", "DAY\n01-JAN-24")
