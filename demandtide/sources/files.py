@@ -9,6 +9,9 @@ from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+# The folders that this process has made with Files.new_folder, and may therefore remove again.
+_own_folders: set[str] = set()
+
 
 class Files:
     """The file system that holds ``location``: local, HDFS or an object store."""
@@ -64,6 +67,22 @@ class Files:
         system = self._system
         file_util.copy(system, self._path(source), system, self._path(target), False, self._conf)
 
+    def new_folder(self, path: str) -> str:
+        """Make a folder that doesn't exist yet, which :meth:`release` may then remove."""
+        if self.exists(path):
+            raise FileExistsError(path)
+        self._system.mkdirs(self._path(path))
+        _own_folders.add(self.qualified(path))
+        return path
+
+    def release(self, path: str) -> bool:
+        """Remove a folder if this process made it by :meth:`new_folder`, and tell whether it did. Others stay."""
+        folder = self.qualified(path)
+        if folder not in _own_folders:
+            return False
+        _own_folders.remove(folder)
+        return self._system.delete(self._path(folder), True)
+
     @contextmanager
     def staging_folder(self, parent: str) -> Iterator[str]:
         """A new, uniquely named folder for the block, removed once the block has succeeded.

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import json
+import logging
+from itertools import dropwhile
 from typing import Any, Protocol, TypeVar
 
 from pyspark.sql import SparkSession
 
 from demandtide.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 class Storable(Protocol):
     """A model that can write itself to a folder and be read from it again."""
@@ -51,24 +55,43 @@ class ModelStore:
     def exists(self, name: str) -> bool:
         return "kind" in self._current(name)[1]
 
-    def drop(self, name: str) -> None:
-        """Stop ``name`` from loading. A missing model is no error."""
-        if self.exists(name):
-            self._write_record(self._next_folder(name), {"dropped": True})
-
-    def _versions(self, name: str) -> list[int]:
-        entries = self._files.names_in(self._warehouse.path("models", name))
-        return sorted(int(entry) for entry in entries if entry.isdecimal())
+    def drop(self, name: str) -> list[str]:
+        """Stop ``name`` from loading, and free the storage of its versions. A missing model is no error.
+
+        The library removes only what the running process has written. The folders of versions that an earlier
+        process saved are logged and returned, for their owner to delete.
+        """
+        versions = self._version_folders(name)
+        # This record comes first and goes last, so that a stop in between can't bring an older version back.
+        tombstone = self._next_folder(name) if self.exists(name) else None
+        if tombstone:
+            self._write_record(tombstone, {"dropped": True})
+        left = list(dropwhile(self._files.release, versions))
+        left = [folder for folder in left if self._is_tombstone(folder) or not self._files.release(folder)]
+        if left:
+            logger.warning("%r is dropped, but an earlier run's folders stay: %s", name, ", ".join(left))
+        elif tombstone:
+            self._files.release(tombstone)
+        return left
+
+    def _version_folders(self, name: str) -> list[str]:
+        """From the oldest to the newest."""
+        folder = self._warehouse.path("models", name)
+        numbers = sorted(int(entry) for entry in self._files.names_in(folder) if entry.isdecimal())
+        return [f"{folder}/{number}" for number in numbers]
 
     def _next_folder(self, name: str) -> str:
-        return self._warehouse.path("models", name, str(max(self._versions(name), default=0) + 1))
+        newest = max((int(folder.rpartition("/")[2]) for folder in self._version_folders(name)), default=0)
+        return self._files.new_folder(self._warehouse.path("models", name, str(newest + 1)))
+
+    def _is_tombstone(self, folder: str) -> bool:
+        return "dropped" in self._files.read_record(f"{folder}/model.json")
 
     def _write_record(self, folder: str, record: dict[str, Any]) -> None:
         self._files.write_text(f"{folder}/model.json", json.dumps(record))
 
     def _current(self, name: str) -> tuple[str, dict[str, Any]]:
-        for version in reversed(self._versions(name)):
-            folder = self._warehouse.path("models", name, str(version))
+        for folder in reversed(self._version_folders(name)):
             if record := self._files.read_record(f"{folder}/model.json"):
                 return folder, record
         return "", {}
