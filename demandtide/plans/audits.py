@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +14,28 @@ from demandtide.functions.dates import year_month
 from demandtide.models.settings import MAX_NAME_LENGTH, MAX_VALUE_LENGTH, check_settings
 from demandtide.operators import quality
 from demandtide.operators.sales import line_totals
-from demandtide.sources.inputs import Inputs
+from demandtide.runtime import map_concurrently, small_frame
+from demandtide.sources.guarded_tables import GuardedTable, RefusedWrite, TableRules, WriteReport
+from demandtide.sources.inputs import SCHEMAS, Inputs
+from demandtide.sources.scratch import scratch_tables
 from demandtide.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
+TABLE_RULES = {
+    "order_lines": TableRules(key=["order_id", "product_id"], not_null=["quantity"]),
+    "model_settings": TableRules(
+        key=["set_name", "setting_name"],
+        not_null=["setting_value"],
+        max_length={"setting_name": MAX_NAME_LENGTH, "setting_value": MAX_VALUE_LENGTH},
+    ),
+    "products": TableRules(key=["product_id"], max_length={"description": 4000}),
+}
+WRITES_SCHEMA = (
+    "table_name string, write_no int, n_offered bigint, n_null bigint, n_too_long bigint, n_repeated bigint, "
+    "accepted boolean, n_stored bigint"
+)
+
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that break each key, not-null and foreign-key rule of the shop's tables."""
@@ -59,3 +81,34 @@ def order_lines_load(spark: SparkSession, data_dir: str, output_dir: str | None
 def model_settings_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type each set of training settings, or name the problem that keeps it from being used."""
     return check_settings(Inputs(spark, data_dir).read("model_settings"))
+
+
+def guarded_table_writes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load lines, settings and products into tables that enforce their rules, and report on every write.
+
+    Each table starts empty under ``guarded/``. It is replaced by the sound rows that are alone with their key, and
+    takes one sound row of each other key as an append. Then come the two mistakes that the rules are there for:
+    replacing it by the raw source, and appending the same rows again. A refused write is logged and changes nothing.
+    """
+    inputs, guarded = Inputs(spark, data_dir), Warehouse(spark, Warehouse(spark, output_dir).path("guarded"))
+
+    def load(name: str) -> list[tuple]:
+        source, rules = inputs.read(name), TABLE_RULES[name]
+        table = GuardedTable.create(guarded, name, SCHEMAS[name], rules)
+        per_key = source.where(rules.is_sound()).groupBy(*rules.key)
+        with scratch_tables(spark) as store:
+            sound = store(per_key.agg(F.min(F.struct("*")).alias("row"), (F.count("*") > 1).alias("is_contested")))
+            single, contested = (sound.where(F.col("is_contested") == flag).select("row.*") for flag in (False, True))
+            writes = zip([table.replace, table.append] * 2, [single, contested, source, contested])
+            return [(name, number, *_attempt(*write), table.read().count()) for number, write in enumerate(writes, 1)]
+
+    return small_frame(spark, chain.from_iterable(map_concurrently(spark, load, TABLE_RULES)), WRITES_SCHEMA)
+
+
+def _attempt(write: Callable[[DataFrame], WriteReport], rows: DataFrame) -> tuple[int, int, int, int, bool]:
+    try:
+        report = write(rows)
+    except RefusedWrite as refusal:
+        logger.warning("%s", refusal)
+        report = refusal.report
+    return report.n_offered, report.n_null, report.n_too_long, report.n_repeated, not report.broken
