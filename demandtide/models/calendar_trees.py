@@ -92,7 +92,7 @@ class CalendarModel:
         days = train.select(*by, "order_date", "quantity", F.lit(False).alias("held_out"))
         if validation is not None:
             days = days.union(validation.select(*by, "order_date", "quantity", F.lit(True)))
-        cell = [F.year("order_date").alias("year"), _slot("order_date").alias("slot")]
+        cell = [F.year("order_date").alias("year"), F.expr(_slot("order_date")).alias("slot")]
         series = (
             days.where("order_date is not null and quantity is not null")
             # An absolute error doesn't follow from sums, so held-out days are summed only where they are equal.
@@ -110,7 +110,7 @@ class CalendarModel:
 
     def score(self, rows: DataFrame, day: str = "order_date") -> DataFrame:
         """Add the ``prediction`` for each row's ``day``; null for a series without a model."""
-        scored = self._with_fit(rows).withColumn("prediction", F.get("scores", _cell(day)))
+        scored = self._with_fit(rows).withColumn("prediction", F.expr(f"get(scores, {cell_of(day)})"))
         return scored.select(*rows.columns, "prediction")
 
     def score_cases(self, daily: DataFrame) -> DataFrame:
@@ -121,7 +121,7 @@ class CalendarModel:
         """Each row once per kept round, with ``round_no``, ``is_best`` and that round's ``prediction``."""
         scores = F.posexplode("scores").alias("cell", "prediction")
         by_cell = self.fits.where("round_no > 0").select(*self.by, "round_no", "is_best", scores)
-        located = self._with_fit(rows).select(*rows.columns, _cell(day).alias("cell"))
+        located = self._with_fit(rows).select(*rows.columns, F.expr(cell_of(day)).alias("cell"))
         return join_with_nulls(by_cell, located, [*self.by, "cell"], "inner").drop("cell")
 
     def of_series(self, *key: object) -> CalendarModel:
@@ -169,6 +169,11 @@ class CalendarModel:
         return rows.withColumns({name: _constant_array(fit[name]) for name in parts})
 
 
+def cell_of(day: str, year_cuts: str = "year_cuts") -> str:
+    """SQL for the day's place in a fit's ``scores``. A year that wasn't trained on goes with the nearest that was."""
+    return f"size(filter({year_cuts}, cut -> cut <= year({day}))) * {CELLS_PER_YEAR} + {_slot(day)}"
+
+
 def _series_fitter(
     recipe: Recipe | Mapping[tuple, Recipe], keep_history: bool, schema: pa.Schema
 ) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -200,13 +205,8 @@ def _series_fitter(
     return fit_series
 
 
-def _slot(day: str) -> Column:
-    return F.expr(f"(month({day}) - 1) * 7 + weekday({day})")
-
-
-def _cell(day: str) -> Column:
-    """The day's place in ``scores``. A year that wasn't trained on goes with the nearest that was."""
-    return F.expr(f"size(filter(year_cuts, cut -> cut <= year({day})))") * CELLS_PER_YEAR + _slot(day)
+def _slot(day: str) -> str:
+    return f"(month({day}) - 1) * 7 + weekday({day})"
 
 
 def _constant_array(values: Sequence[float]) -> Column:

@@ -7,8 +7,9 @@ count, and a line belongs to its order's day however late it was entered.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandtide.operators.joins import look_up
@@ -24,6 +25,11 @@ def counted_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return join_lines(orders.where("order_date is not null"), lines.where("quantity is not null"))
 
 
+def entered_since(day: date) -> Column:
+    """Whether a line was entered on ``day`` or later. Lines without a time count as old."""
+    return F.expr(f"line_ts is not null and line_ts >= timestamp_ntz '{day.isoformat()}'")
+
+
 def line_totals(lines: DataFrame, *by: str) -> DataFrame:
     """``quantity`` and ``n_lines`` per group. Partial sums keep a huge group off the shuffle."""
     return lines.groupBy(*by).agg(F.sum("quantity").alias("quantity"), F.count("*").alias("n_lines"))
