@@ -1,10 +1,10 @@
-"""Jobs that bring stored roll-ups up to date with newly entered lines."""
+"""Jobs that bring stored roll-ups up to date with lines that are new, changed or withdrawn."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandtide.functions.dates import year_month
@@ -13,15 +13,12 @@ from demandtide.operators.joins import within_key_range
 from demandtide.operators.weekday import REPORT_SCHEMA, months_of, weekday_report, within_months
 from demandtide.runtime import checkpointed, run_concurrently
 from demandtide.sources.inputs import Inputs
+from demandtide.sources.line_ledger import LineLedger
 from demandtide.sources.tables import MergeTable
 from demandtide.sources.warehouse import Warehouse
-from demandtide.streaming.matching import OrderMatcher, order_events
-from demandtide.streaming.micro_batches import catch_up
 
-PRODUCT_SALES_SCHEMA = (
-    "product_id bigint, order_date date, quantity bigint, n_lines bigint, first_load int, last_load int"
-)
-LOAD_COLUMNS = ("first_load", "last_load")
+PRODUCT_SALES_SCHEMA = "product_id bigint, order_date date, quantity bigint, n_lines bigint, n_new_lines bigint"
+DAILY_TOTALS_SCHEMA = "order_date date, quantity bigint, n_lines bigint"
 
 
 def product_sales_upsert(
@@ -29,26 +26,47 @@ def product_sales_upsert(
 ) -> DataFrame:
     """Store daily sales per product, then merge in the lines entered from ``new_since`` on.
 
-    Each later run in the same ``output_dir`` merges the files that have landed since, so the table always
-    equals a full rebuild. A line that lands before its order waits for it. ``action`` tells whether lines
+    Each later run in the same ``output_dir`` follows the files that were added, rewritten or removed since, so the
+    table always equals a full rebuild. A line that lands before its order waits for it. ``action`` tells whether lines
     entered from ``new_since`` on ``inserted`` a row, ``updated`` it, or have ``kept`` it as the older lines made it.
     """
-    warehouse = Warehouse(spark, output_dir)
-    table, matcher = product_sales_table(warehouse), OrderMatcher(warehouse, "product_sales", ["product_id", "load"])
+    inputs, warehouse, key = Inputs(spark, data_dir), Warehouse(spark, output_dir), ["product_id", "order_date"]
+    table = product_sales_table(warehouse)
 
-    def merge(events: DataFrame, batch: int) -> None:
-        _, matched = matcher.match(events, batch)
-        sold = matched.where("order_date is not null").withColumns(dict.fromkeys(LOAD_COLUMNS, F.col("load")))
+    def post(entries: DataFrame, batch: int) -> None:
+        entries = entries.withColumn("n_new_lines", F.expr("if(is_new, n_lines, 0)"))
         if batch == 0:
-            table.replace(sold.where("load = 1"))
-            sold = sold.where("load = 2")
-        table.merge(_per_product_day(sold), lambda stored, new: _per_product_day(stored.unionByName(new)), batch)
+            table.replace(_summed(entries.where("not is_new").drop("is_new"), key))
+            entries = entries.where("is_new")
+        table.accumulate(_summed(entries.drop("is_new"), key), key, batch, count="n_lines")
 
-    load = F.when(_entered_since(new_since), 2).otherwise(1).alias("load")
-    events = order_events(Inputs(spark, data_dir), "product_id", load)
-    catch_up(events.where("is_order or quantity is not null"), warehouse, "product_sales", merge)
-    action = "case when first_load = 2 then 'inserted' when last_load = 2 then 'updated' else 'kept' end"
-    return table.read().withColumn("action", F.expr(action)).drop(*LOAD_COLUMNS)
+    by = ["product_id", sales.entered_since(new_since).alias("is_new")]
+    LineLedger(warehouse, "product_sales", inputs.files("shop_orders"), inputs.files("order_lines"), by).sync(post)
+    action = "case n_new_lines when n_lines then 'inserted' when 0 then 'kept' else 'updated' end"
+    return table.read().withColumn("action", F.expr(action)).drop("n_new_lines")
+
+
+def line_folder_sync(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, lines_dir: str = ""
+) -> DataFrame:
+    """Make the stored ``daily_totals`` equal a rebuild from a folder of line files, and show what that restates.
+
+    The folder is ``lines_dir``, by default the table ``order_lines``. Its files may have been added, rewritten,
+    compacted or removed since the last run in this ``output_dir``; only new and changed ones are read. Each day that
+    was or is stored comes with its old and its new values, and an ``action``: inserted, deleted, updated or kept.
+    """
+    inputs, warehouse, key = Inputs(spark, data_dir), Warehouse(spark, output_dir), ["order_date"]
+    table = warehouse.merge_table("daily_totals", DAILY_TOTALS_SCHEMA, F.year("order_date"))
+    before = checkpointed(table.read().toDF("order_date", "old_quantity", "old_n_lines"))
+    ledger = LineLedger(warehouse, "daily_totals", inputs.files("shop_orders"), inputs.files("order_lines", lines_dir))
+    ledger.sync(lambda entries, batch: table.accumulate(_summed(entries, key), key, batch, count="n_lines"))
+    action = (
+        F.when(F.isnull("old_n_lines"), "inserted")
+        .when(F.isnull("n_lines"), "deleted")
+        .when(F.expr("quantity = old_quantity and n_lines = old_n_lines"), "kept")
+        .otherwise("updated")
+    )
+    return checkpointed(before.join(table.read(), key, "full").withColumn("action", action))
 
 
 def weekday_report_upsert(
@@ -65,7 +83,7 @@ def weekday_report_upsert(
     the report of an earlier run stands in for the first step, and only the touched months' orders are joined.
     """
     orders, lines = Inputs(spark, data_dir).sales()
-    table, is_new = live_report_table(Warehouse(spark, output_dir)), _entered_since(new_since)
+    table, is_new = live_report_table(Warehouse(spark, output_dir)), sales.entered_since(new_since)
     if refresh_only and not table.exists():
         raise LookupError(f"there is no report to refresh at {table.path}")
 
@@ -83,7 +101,7 @@ def weekday_report_upsert(
 
 
 def product_sales_table(warehouse: Warehouse) -> MergeTable:
-    """Daily sales per product, with the first and the last load that added to each row: 1 if old, 2 if new."""
+    """Daily sales per product, with how many of each row's lines were newly entered."""
     return warehouse.merge_table("product_sales", PRODUCT_SALES_SCHEMA, F.trunc("order_date", "month"))
 
 
@@ -92,15 +110,8 @@ def live_report_table(warehouse: Warehouse, name: str = "current_weekday_report"
     return warehouse.merge_table(name, REPORT_SCHEMA, F.substring("year_month", 1, 4))
 
 
-def _per_product_day(sold: DataFrame) -> DataFrame:
-    return sold.groupBy("product_id", "order_date").agg(
-        F.sum("quantity").alias("quantity"),
-        F.sum("n_lines").alias("n_lines"),
-        F.min("first_load").alias("first_load"),
-        F.max("last_load").alias("last_load"),
-    )
-
-
-def _entered_since(day: date) -> Column:
-    """Lines without a time count as old."""
-    return F.expr(f"line_ts is not null and line_ts >= timestamp_ntz '{day.isoformat()}'")
+def _summed(entries: DataFrame, key: list[str]) -> DataFrame:
+    """The net change of each key. Entries that cancel out, as after a compaction, leave their partition alone."""
+    sums = entries.drop(*key).columns
+    changes = entries.groupBy(key).agg(*(F.sum(name).alias(name) for name in sums))
+    return changes.where(" or ".join(f"{name} != 0" for name in sums))

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from demandtide.sources.file_sets import FileSet
 from demandtide.sources.files import Files
 
 CASE_FEATURES = tuple(f"col_{number:02d}" for number in range(1, 11))
@@ -55,6 +56,10 @@ class Inputs:
         """The orders and their lines."""
         return self.read("shop_orders"), self.read("order_lines")
 
+    def files(self, name: str, path: str = "") -> FileSet:
+        """The table file by file; with a ``path``, the files there that have the table's columns."""
+        return FileSet(self.spark, path or f"{self.folder}/{name}.parquet", SCHEMAS[name])
+
     def stream(self, name: str) -> DataFrame:
         """The table as a stream of the files that land in it."""
         path = f"{self.folder}/{name}.parquet"

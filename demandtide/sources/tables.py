@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from demandtide.operators.joins import join_with_nulls
+from demandtide.runtime import map_concurrently
 from demandtide.sources.files import Files
 
 PARTITION = "part"
@@ -134,10 +135,12 @@ class AppendTable(ParquetFolder):
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Add a batch, by default the next, and read it back. A repeat takes its own place."""
         batch = self.next_batch() if batch is None else batch
-        folder = f"{self.path}/{BATCH}={batch}"
-        self._write(self._conform(rows), folder)
+        self._write(self._conform(rows), f"{self.path}/{BATCH}={batch}")
         self._mark_applied(batch)
-        return self._scan(folder, None)
+        return self.read_batch(batch)
+
+    def read_batch(self, batch: int, partitions: Sequence[str] | None = None) -> DataFrame:
+        return self._scan(f"{self.path}/{BATCH}={batch}", partitions)
 
     def next_batch(self) -> int:
         """The number after that of the last batch that was written to its end."""
@@ -151,6 +154,12 @@ class AppendTable(ParquetFolder):
         return rows.drop(BATCH)
 
 
+class AppendPair(AppendTable):
+    """A growing table of two partitions, which can be read apart."""
+
+    _arrange = TablePair._arrange
+
+
 class MergeTable(Table):
     """A keyed table that takes changes by rewriting only the partitions that they touch.
 
@@ -163,10 +172,12 @@ class MergeTable(Table):
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         batch: int | str | None = None,
+        removes_rows: bool = False,
     ) -> None:
         """Store ``combine(stored, changes)``, unless this batch has been applied before.
 
-        ``changes`` has one row per key. Without a ``batch`` they are always applied.
+        ``changes`` has one row per key. Without a ``batch`` they are always applied. Set ``removes_rows`` if
+        ``combine`` can leave a partition without any.
         """
         batch = uuid.uuid4().hex if batch is None else batch
         self._publish_pending()
@@ -180,9 +191,12 @@ class MergeTable(Table):
         with self._files.staging_folder(f"{self.path}/_staged") as staging:
             changes.write.parquet(f"{staging}/changes")
             changes = self._spark.read.schema(changes.schema).parquet(f"{staging}/changes")
-            merged = combine(self.read(self.partitions_of(changes)), changes)
-            merged.write.parquet(f"{staging}/merged")
+            touched = self.partitions_of(changes)
+            combine(self.read(touched), changes).write.parquet(f"{staging}/merged")
             pending = {"batch": batch, "folder": staging.rpartition("/")[2]}
+            if removes_rows:
+                merged = self._spark.read.schema(changes.schema).parquet(f"{staging}/merged")
+                pending["emptied"] = sorted(set(touched) - set(self.partitions_of(merged)))
             self._files.write_text(f"{self.path}/_pending", json.dumps(pending))
             self._publish_pending()
 
@@ -194,14 +208,18 @@ class MergeTable(Table):
 
         self.merge(changes, prefer_changes, batch)
 
-    def accumulate(self, changes: DataFrame, key: Sequence[str], batch: int | str) -> None:
-        """Add every column of ``changes`` other than the key to the stored value."""
+    def accumulate(self, changes: DataFrame, key: Sequence[str], batch: int | str, count: str | None = None) -> None:
+        """Add every column of ``changes`` other than the key to the stored value.
+
+        A row goes when signed changes bring its column ``count`` to zero.
+        """
         sums = [F.sum(name).alias(name) for name in changes.columns if name not in key]
 
         def add_changes(stored: DataFrame, changed: DataFrame) -> DataFrame:
-            return stored.unionByName(changed).groupBy(*key).agg(*sums)
+            summed = stored.unionByName(changed).groupBy(*key).agg(*sums)
+            return summed.where(F.col(count) != 0) if count else summed
 
-        self.merge(changes, add_changes, batch)
+        self.merge(changes, add_changes, batch, removes_rows=bool(count))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Start over from ``rows``, forgetting which batches had been applied."""
@@ -213,5 +231,8 @@ class MergeTable(Table):
         pending = self._files.read_record(f"{self.path}/_pending")
         if pending and not self._has_applied(pending["batch"]):
             merged = f"{self.path}/_staged/{pending['folder']}/merged"
-            self._write(self._spark.read.schema(self._schema()).parquet(merged), self.path, "dynamic")
+            rows = self._spark.read.schema(self._schema()).parquet(merged)
+            self._write(rows, self.path, "dynamic")
+            folders = [f"{self.path}/{PARTITION}={name}" for name in pending.get("emptied", ())]
+            map_concurrently(self._spark, lambda folder: rows.limit(0).write.parquet(folder, "overwrite"), folders)
             self._mark_applied(pending["batch"])

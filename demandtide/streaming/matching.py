@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandtide.functions.numeric import id_range
-from demandtide.operators.joins import look_up, within_key_range
+from demandtide.operators.joins import within_key_range
 from demandtide.operators.sales import line_totals
 from demandtide.runtime import checkpointed
 from demandtide.sources.inputs import Inputs
@@ -65,8 +65,4 @@ class OrderMatcher:
         return self._waiting[batch % 2].read()
 
     def _beside_orders(self, lines: DataFrame, orders: DataFrame) -> DataFrame:
-        grain = dict.fromkeys(["order_id", *self._by])
-        if "product_id" in grain:
-            # An order has a product about once, so summing first would cost a shuffle and save nothing.
-            return look_up(lines.selectExpr(*grain, "quantity", "1L as n_lines"), orders, "order_id", "left")
-        return line_totals(lines, *grain).join(orders, "order_id", "left")
+        return line_totals(lines, *dict.fromkeys(["order_id", *self._by])).join(orders, "order_id", "left")

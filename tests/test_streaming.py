@@ -26,7 +26,6 @@ STREAMS = {
     "stream_weekday_report": (["shop_orders", "order_lines"], "live_weekday_report"),
     "stream_line_append": (["order_lines"], "distinct_lines"),
     "stream_order_totals": (["shop_orders", "order_lines"], "order_totals"),
-    "product_sales_upsert": (["shop_orders", "order_lines"], "product_sales"),
     "stream_rolling_week": (["order_lines"], "category_entry_days"),
     "stream_outlet_monthly_sales": (["export_lines"], "outlet_monthly_sales"),
     "stream_forecast_errors": (["forecast_log"], "weekly_forecast_errors"),
