@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
-import numpy as np
+import logging
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandtide.operators.joins import join_with_nulls
-from demandtide.runtime import run_concurrently, small_frame
+from demandtide.runtime import checkpointed, small_frame
+from demandtide.sources.scratch import Store, scratch_tables
+
+logger = logging.getLogger(__name__)
 
 SERIES = ["level", "store_id", "category"]
 
 # In the order of the grouping ids of a cube over store and category.
 LEVELS = ["pair", "store", "category", "all"]
 
+_UNKNOWN = ["category", "order_date"]
+
 
 def all_levels(pairs: DataFrame, value: str) -> DataFrame:
     """Sum a ``value`` per ``order_date`` to every ``level``. The columns that a level sums over are null."""
@@ -23,54 +30,83 @@ def all_levels(pairs: DataFrame, value: str) -> DataFrame:
     return sums.agg(level.alias("level"), F.sum(value).alias(value)).select(*SERIES, "order_date", value)
 
 
-def reconcile(base: DataFrame) -> DataFrame:
+def reconcile(base: DataFrame, tolerance: float = 1e-8) -> DataFrame:
     """Add the ``prediction`` values that add up and have the least squared distance from ``base_prediction``.
 
-    ``base`` must have every series of :func:`all_levels` on every one of its days. At the optimum, a pair moves by
-    one amount for its store and one for its category. A store's amount follows from its own rows, so the stores,
-    however many, are eliminated on the cluster. That leaves a small system, of one equation per category.
+    ``base`` must have every series of :func:`all_levels` on every one of its days, with finite values. At the optimum,
+    a pair moves by one amount for its store and one, the *shift*, for its category. A store's amount follows from its
+    own rows. That leaves one equation per category and day, which are solved until no prediction can be further than
+    ``tolerance`` from the optimum. Stores and categories may be as many as they like.
     """
-    stores = base.where("level = 'store'").selectExpr("store_id", "order_date", "base_prediction as store_base")
-    pairs = join_with_nulls(base.where("level = 'pair'"), stores, ["store_id", "order_date"], "inner")
-    shifted = join_with_nulls(pairs, _category_shifts(base, pairs), ["category", "order_date"], "inner")
-    settled = shifted.withColumn("prediction", _settled_with_store(F.col("base_prediction") - F.col("shift")))
+    # Seen from below, the categories' forecasts and the overall one act like one more store with the signs reversed.
+    is_margin = F.col("level").isin("category", "all")
+    signed = F.when(is_margin, -1).otherwise(1) * F.col("base_prediction")
+    signed = base.select("level", is_margin.alias("is_margin"), "store_id", *_UNKNOWN, signed.alias("value"))
+    totals = signed.where("level in ('store', 'all')").withColumnRenamed("value", "total").drop("level", "category")
+    parts = signed.where("level in ('pair', 'category')").drop("level")
+    cells = checkpointed(join_with_nulls(parts, totals, ["is_margin", "store_id", "order_date"], "inner"))
+    with scratch_tables(base.sparkSession) as store:
+        shifts = checkpointed(_shifts(cells, tolerance, store))
+    shifted = join_with_nulls(cells.where("not is_margin"), shifts, _UNKNOWN, "inner")
+    settled = shifted.withColumn("prediction", _settled(F.col("value") - F.col("shift"), F.col("total")))
     return join_with_nulls(base, all_levels(settled, "prediction"), [*SERIES, "order_date"], "inner")
 
 
-def _settled_with_store(value: Column) -> Column:
-    """The pairs of a store and day, and the store's own forecast, share the gap between them equally."""
-    store_day = Window.partitionBy("store_id", "order_date")
-    return value - (F.sum(value).over(store_day) - F.col("store_base")) / (F.count("*").over(store_day) + 1)
+def _settled(value: Column, total: Column) -> Column:
+    """The cells of a store and day, and their ``total``, share the gap between them equally."""
+    return value - (_per_store_day(F.sum(value)) - total) * _share()
 
 
-def _category_shifts(base: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The ``shift`` of each category and day. Collects a number per category and day, and per two categories."""
-    from_below = all_levels(pairs.withColumn("gap", _settled_with_store(F.col("base_prediction"))), "gap")
-    gaps = (
-        from_below.unionByName(base.selectExpr(*SERIES, "order_date", "-base_prediction as gap"))
-        .where("level in ('category', 'all')")
-        .groupBy("level", "category", "order_date")
-        .agg(F.sum("gap"))
-    )
-    # How much one category's total gives way when the pairs of another are pushed, the stores pushing back.
-    assortments = pairs.groupBy("store_id").agg(F.collect_set(F.struct("category")).alias("sold"))
-    couplings = (
-        assortments.select("sold", F.inline("sold").alias("one"))
-        .select("sold", "one", F.inline("sold").alias("other"))
-        .groupBy("one", "other")
-        .agg(F.sum(F.expr("int(one <=> other) - 1 / (size(sold) + 1)")))
+def _share() -> Column:
+    return 1 / (_per_store_day(F.count("*")) + 1)
+
+
+def _per_store_day(aggregate: Column) -> Column:
+    return aggregate.over(Window.partitionBy("is_margin", "store_id", "order_date"))
+
+
+def _shifts(cells: DataFrame, tolerance: float, store: Store) -> DataFrame:
+    """The ``shift`` of each category and day that makes its settled cells sum to zero, by conjugate gradients.
+
+    The matrix, with its entry for every two categories, is never formed: multiplying by it is a join to the cells,
+    a sum per store and a sum per category. All days are solved side by side. In this form of the method
+    (Chronopoulos and Gear, 1989) a step needs one such product, and collects three sums for each day.
+    """
+    parts = cells.select(*_UNKNOWN, _settled(F.col("value"), F.col("total")).alias("gap"), _share().alias("share"))
+    equations = parts.groupBy(_UNKNOWN).agg(F.expr("sum(gap) as residual"), F.expr("sum(1 - share) as diagonal"))
+    state, last_steps = store(equations.withColumns(dict.fromkeys(["shift", "direction", "effect"], F.lit(0.0)))), {}
+    for step in count():
+        state = store(_with_response(state.withColumn("push", F.expr("residual / diagonal")), cells))
+        # With n categories no eigenvalue is below 1 / (n + 1), which bounds the error of all predictions together.
+        sums = ("sum(residual * push)", "sum(response * push)", "sqrt((count(*) + 1) * sum(residual * residual))")
+        per_day = state.groupBy("order_date").agg(*map(F.expr, sums)).collect()
+        steps = []
+        for day, progress, curvature, error in per_day:
+            if error > tolerance:
+                last_progress, last_length = last_steps.get(day, (float("inf"), 1.0))
+                carry = progress / last_progress
+                last_steps[day] = progress, progress / (curvature - carry * progress / last_length)
+                steps.append((day, last_steps[day][1], carry))
+        if not steps:
+            logger.info("the levels were reconciled in %d steps", step)
+            return state.select(*_UNKNOWN, "shift")
+        state = _stepped(state, small_frame(cells.sparkSession, steps, "order_date date, length double, carry double"))
+
+
+def _with_response(state: DataFrame, cells: DataFrame) -> DataFrame:
+    """Add by how much each category's settled cells move when every category's are moved by its ``push``."""
+    pushed = join_with_nulls(cells, state.select(*_UNKNOWN, "push"), _UNKNOWN, "inner")
+    responses = pushed.select(*_UNKNOWN, _settled(F.col("push"), F.lit(0.0)).alias("response"))
+    both = responses.unionByName(state.drop("response"), allowMissingColumns=True)
+    return both.groupBy(_UNKNOWN).agg(*(F.sum(name).alias(name) for name in both.drop(*_UNKNOWN).columns))
+
+
+def _stepped(state: DataFrame, steps: DataFrame) -> DataFrame:
+    """Move each day ``length`` along its new direction. A day that has no step is finished and stays."""
+    return (
+        state.join(F.broadcast(steps), "order_date", "left")
+        .fillna(0.0, ["length", "carry"])
+        .withColumns({"direction": F.expr("push + carry * direction"), "effect": F.expr("response + carry * effect")})
+        .withColumns({"shift": F.expr("shift + length * direction"), "residual": F.expr("residual - length * effect")})
+        .drop("length", "carry")
     )
-    gaps, couplings = run_concurrently(base.sparkSession, gaps.collect, couplings.collect)
-
-    categories = {category: index for index, category in enumerate(sorted({row[0] for row in couplings}, key=repr))}
-    days = {day: index for index, day in enumerate(sorted({row.order_date for row in gaps}))}
-    coupling, gap = np.zeros((len(categories),) * 2), np.zeros((len(categories) + 1, len(days)))
-    for one, other, value in couplings:
-        coupling[categories[one], categories[other]] = value
-    for level, category, day, value in gaps:
-        gap[-1 if level == "all" else categories[category], days[day]] = value
-    # A category's pairs count towards two sums: its own, and the overall one.
-    counts_in = np.c_[np.eye(len(categories)), np.ones(len(categories))]
-    shifts = counts_in @ np.linalg.solve(np.eye(len(gap)) + counts_in.T @ coupling @ counts_in, gap)
-    rows = [(name, day, shifts[row, column]) for name, row in categories.items() for day, column in days.items()]
-    return small_frame(base.sparkSession, rows, "category string, order_date date, shift double")

@@ -5,7 +5,10 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
+from demandtide.operators.reconciliation import all_levels, reconcile
 from demandtide.plans.forecasts import forecast_reconciliation
 from tests.support import frame, query, rmse, seasonal_mean, sold, tuples, with_calendar, write_tables
 
@@ -50,6 +53,49 @@ def test_levels_add_up_at_the_least_distance_from_their_base_forecasts(spark, re
             assert rmse(wide.prediction[own], actual) <= 1.1 * rmse(baseline[own], actual)
 
 
+def random_base(spark, n_stores, n_categories, sells):
+    """Unrelated base forecasts for two days, at all levels of the pairs that meet a condition."""
+    pairs = spark.range(2 * n_stores * n_categories).selectExpr(
+        f"nullif(id % {n_stores}, 0) as store_id",
+        f"string(nullif(id div {n_stores} % {n_categories}, 0)) as category",
+        f"date '2024-01-01' + int(id div {n_stores * n_categories}) as order_date",
+        f"id % {n_stores} as s",
+        f"id div {n_stores} % {n_categories} as c",
+        "1 as size",
+    )
+    noise = F.pmod(F.xxhash64(*SERIES, "order_date"), 1000) / 100
+    return all_levels(pairs.where(sells), "size").withColumn("base_prediction", F.col("size") * noise).checkpoint()
+
+
+@pytest.mark.parametrize("sells", ["pmod(xxhash64(s, c), 10) < 3 or s = 0", "c - 3 * s between 0 and 3"])
+def test_sparse_assortments_reach_the_dense_solution(spark, sells):
+    wide = frame(reconcile(random_base(spark, 6, 20, sells))).fillna(NULL_AS).pivot(index=SERIES, columns="order_date")
+    _, summing = summing_matrix(wide.index)
+    nearest = summing @ np.linalg.lstsq(summing, wide.base_prediction.to_numpy())[0]
+    assert np.abs(wide.prediction.to_numpy() - nearest).max() < 1e-7
+
+
+def test_thousands_of_categories_are_reconciled_without_collecting_any(spark, monkeypatch):
+    base, collected = random_base(spark, 12, 4000, "pmod(xxhash64(s, c), 10) < 3 or s = 0"), []
+    for method in ("collect", "toArrow", "toPandas"):
+        fetch = getattr(DataFrame, method)
+        monkeypatch.setattr(DataFrame, method, lambda rows, fetch=fetch: collected.append(fetch(rows)) or collected[-1])
+    reconciled = reconcile(base)
+    assert max(map(len, collected)) == 2
+
+    # At the optimum, the changes of the four series that a pair counts in cancel out. What is left of that sum
+    # bounds the error: its mean that of the overall forecast, and the rest that of the others.
+    rows = frame(reconciled).fillna(NULL_AS).eval("change = prediction - base_prediction")
+    pairs = rows[rows.level == "pair"]
+    slope = pairs.change.copy()
+    for level, key in {"store": ["store_id"], "category": ["category"], "all": []}.items():
+        own = rows[rows.level == level].set_index(["order_date", *key])
+        slope += pairs.join(own.change.rename("above"), on=own.index.names).above
+        assert np.abs(pairs.groupby(own.index.names).prediction.sum() - own.prediction).max() < 1e-6
+    mean = slope.groupby(pairs.order_date).transform("mean")
+    assert pairs.category.nunique() == 4000 and np.abs(mean).max() + np.linalg.norm(slope - mean) < 1e-6
+
+
 def test_without_earlier_days_every_forecast_is_zero(spark, tmp_path):
     result = forecast_reconciliation(spark, write_tables(tmp_path, **sold((1, date(2024, 5, 1), 3))))
     assert tuples(result.groupBy("base_prediction", "prediction").count()) == [(0, 0, 4 * 366)]
