@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
@@ -23,12 +24,15 @@ logger = logging.getLogger(__name__)
 
 CURVE_SCHEMA = "round_no int, frame string, loss double, is_best boolean"
 
-# MLlib can't continue a fit. To stop early, each attempt has this many times the rounds of the last.
-ROUNDS_GROWTH = 4
+# While boosting towards an early stop, the residuals are stored after at most this many trees.
+BLOCK_ROUNDS = 20
 
 # Each level of each tree is a job, so tasks with fewer rows would cost more than they save.
 MIN_ROWS_PER_TASK = 50_000
 
+# A tree, as MLlib holds it in the JVM, and its weight in the sum.
+WeightedTree = tuple[Any, float]
+
 
 @dataclass(frozen=True)
 class TreeRegressor:
@@ -67,31 +71,16 @@ class TreeRegressor:
             (F.col(weight) if weight else F.lit(1.0)).alias("weight"),
         )
         examples = _training_copy(examples, n_rows)
-
-        def boost(n_rounds: int) -> TreeRegressor:
-            # MLlib fits twice the residual, so half the step gives the asked learning rate.
-            scaled = replace(settings, num_round=n_rounds, eta=settings.eta / 2)
-            estimator = GBTRegressor(weightCol="weight", **_mllib_parameters(scaled, seed))
-            return cls(target, preparation, estimator.fit(examples), n_rounds)
-
         if validation is None or validation.where(F.isnotnull(target)).isEmpty():
-            return boost(settings.num_round)
-        n_rounds = patience
-        while True:
-            n_rounds = min(n_rounds * ROUNDS_GROWTH, settings.num_round)
-            model = boost(n_rounds)
-            best = best_round(model.losses(validation, settings.eval_metric), patience)
-            last = min(best + patience, settings.num_round)
-            if last <= n_rounds:
-                return replace(model, best_round=best).cut_after(last if keep_history else best)
+            return cls(target, preparation, _booster(settings, seed).fit(examples), settings.num_round)
+        held_out = checkpointed(_held_out_examples(validation, target, preparation))
+        trees, best = _boost_until_stopped(examples, held_out, settings, patience, seed)
+        return cls(target, preparation, _ensemble(trees if keep_history else trees[:best]), best)
 
     def cut_after(self, n_rounds: int) -> TreeRegressor:
-        """The model as it was after ``n_rounds``. PySpark has no call for that, but MLlib has a constructor."""
-        whole, mllib = self.trees._java_obj, SparkSession.active()._jvm.org.apache.spark.ml.regression
-        parts = whole.trees()[:n_rounds], whole.treeWeights()[:n_rounds]
-        cut = mllib.GBTRegressionModel(self.trees.uid, *parts, self.trees.numFeatures)
-        trees = GBTRegressionModel(cut.setFeaturesCol("_features"))
-        return replace(self, trees=trees.setFeaturesCol("_features"), best_round=min(self.best_round, n_rounds))
+        """The model as it was after ``n_rounds``."""
+        trees = _ensemble(_weighted_trees(self.trees)[:n_rounds])
+        return replace(self, trees=trees, best_round=min(self.best_round, n_rounds))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``."""
@@ -99,15 +88,8 @@ class TreeRegressor:
 
     def losses(self, rows: DataFrame, metric: str = "rmse") -> list[float]:
         """The ``mae`` or ``rmse`` on ``rows`` after each round, from one pass; empty without rows."""
-        examples = rows.where(F.isnotnull(self.target)).select(
-            self.preparation.vector().alias("_features"),
-            F.col(self.target).cast("double").alias("label"),
-            F.lit(1.0).alias("weight"),
-        )
-        if examples.isEmpty():
-            return []
-        means = self.trees.evaluateEachIteration(examples, {"mae": "absolute", "rmse": "squared"}[metric])
-        return [math.sqrt(mean) if metric == "rmse" else mean for mean in means]
+        examples = _held_out_examples(rows, self.target, self.preparation)
+        return [] if examples.isEmpty() else _losses(self.trees, examples, metric)
 
     def learning_curve(
         self, frames: Mapping[str, DataFrame], metric: str = "rmse", every: int = 100
@@ -233,6 +215,72 @@ def best_round(losses: Sequence[float], patience: int) -> int:
     return best + 1
 
 
+def _boost_until_stopped(
+    examples: DataFrame, held_out: DataFrame, settings: TreeSettings, patience: int, seed: int
+) -> tuple[list[WeightedTree], int]:
+    """The trees up to the round at which patience runs out, and the best round. No other tree is trained.
+
+    MLlib can't continue a fit, so boosting goes on from what the trees so far leave unexplained. A block is as many
+    rounds as are due whatever their losses. One pass over the held-out rows then judges all of them.
+    """
+    trees, block, losses = [], [], []
+    while n_due := min(best_round(losses, patience) + patience, settings.num_round) - len(trees):
+        if block:
+            both = [_residuals(rows, block) for rows in (examples, held_out)]
+            (examples, held_out), block = map_concurrently(examples.sparkSession, checkpointed, both), []
+        for _ in range(min(n_due, BLOCK_ROUNDS)):
+            block.append(_next_tree(_residuals(examples, block), len(trees) + len(block), settings, seed))
+        trees += block
+        losses += _losses(_ensemble(block), held_out, settings.eval_metric)
+        logger.info("round %d: validation %s %.6g", len(trees), settings.eval_metric, losses[-1])
+    return trees, best_round(losses, patience)
+
+
+def _next_tree(residuals: DataFrame, n_before: int, settings: TreeSettings, seed: int) -> WeightedTree:
+    """The tree that one long fit would add: the first fits the target in full, each later one twice the residual."""
+    factor, weight = (2.0, settings.eta / 2) if n_before else (1.0, 1.0)
+    booster = _booster(replace(settings, num_round=1), seed + n_before * (settings.subsample < 1))
+    ((tree, _),) = _weighted_trees(booster.fit(residuals.withColumn("label", factor * F.col("label"))))
+    return tree, weight
+
+
+def _residuals(examples: DataFrame, trees: Sequence[WeightedTree]) -> DataFrame:
+    if not trees:
+        return examples
+    return _ensemble(trees).transform(examples).withColumn("label", F.expr("label - prediction")).drop("prediction")
+
+
+def _booster(settings: TreeSettings, seed: int) -> GBTRegressor:
+    # MLlib fits twice the residual, so half the step gives the asked learning rate.
+    return GBTRegressor(weightCol="weight", **_mllib_parameters(replace(settings, eta=settings.eta / 2), seed))
+
+
+def _weighted_trees(model: GBTRegressionModel) -> list[WeightedTree]:
+    return list(zip(model._java_obj.trees(), model._java_obj.treeWeights()))
+
+
+def _ensemble(trees: Sequence[WeightedTree]) -> GBTRegressionModel:
+    """The model that sums these trees. PySpark has no call for that, but MLlib has a constructor."""
+    gateway = SparkSession.active().sparkContext._gateway
+    mllib = gateway.jvm.org.apache.spark.ml.regression
+    members = gateway.new_array(mllib.DecisionTreeRegressionModel, len(trees))
+    weights = gateway.new_array(gateway.jvm.double, len(trees))
+    for index, (tree, weight) in enumerate(trees):
+        members[index], weights[index] = tree, weight
+    model = mllib.GBTRegressionModel(f"gbt_{uuid.uuid4().hex}", members, weights, members[0].numFeatures())
+    return GBTRegressionModel(model.setFeaturesCol("_features")).setFeaturesCol("_features")
+
+
+def _held_out_examples(rows: DataFrame, target: str, preparation: Preparation) -> DataFrame:
+    label, weight = F.col(target).cast("double").alias("label"), F.lit(1.0).alias("weight")
+    return rows.where(F.isnotnull(target)).select(preparation.vector().alias("_features"), label, weight)
+
+
+def _losses(trees: GBTRegressionModel, examples: DataFrame, metric: str) -> list[float]:
+    means = trees.evaluateEachIteration(examples, {"mae": "absolute", "rmse": "squared"}[metric])
+    return [math.sqrt(mean) if metric == "rmse" else mean for mean in means]
+
+
 def _training_copy(examples: DataFrame, n_rows: int) -> DataFrame:
     """Evenly split examples in the shared folder, so that a lost executor costs only a reread."""
     if not n_rows:

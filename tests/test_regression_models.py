@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from demandtide.models import trees
 from demandtide.models.calendar_trees import CalendarModel, Recipe
 from demandtide.models.settings import (
     CALENDAR_TRAINER,
@@ -147,6 +148,21 @@ def test_regressor_trains_on_only_while_patience_lasts_and_can_be_cut_anywhere(d
     assert_same_rows(model.cut_after(2).score(rows), two_rounds.score(rows))
 
 
+@pytest.mark.parametrize("metric", ["rmse", "mae"])
+def test_early_stopping_trains_each_round_once_and_gives_the_trees_of_one_long_fit(days, monkeypatch, metric):
+    rows, settings = calendar_features(days).drop("order_date"), TreeSettings(14, 1, 0.5, eval_metric=metric)
+    whole = TreeRegressor.fit(rows, "quantity", settings)
+    # These days are just what five rounds predict, so every further round hurts.
+    validation = whole.cut_after(5).score(rows).withColumn("quantity", F.col("prediction")).drop("prediction")
+
+    trained, fit = [], trees.GBTRegressor._fit
+    monkeypatch.setattr(trees.GBTRegressor, "_fit", lambda gbt, on: trained.append(gbt.getMaxIter()) or fit(gbt, on))
+    monkeypatch.setattr(trees, "BLOCK_ROUNDS", 3)
+    stopped = TreeRegressor.fit(rows, "quantity", settings, validation=validation, patience=4, keep_history=True)
+    assert (stopped.best_round, stopped.trees.getNumTrees, sum(trained)) == (5, 9, 9)
+    assert_same_rows(stopped.score(rows), whole.cut_after(9).score(rows))
+
+
 def test_calendar_models_stop_on_the_metric_of_their_settings(spark):
     # The score climbs 10, 19, 27.1, 34.4, 41.0, … towards 100. The held-out median is 20 and their mean 40.
     train, validation = (
