@@ -11,6 +11,7 @@ from demandtide.models.calendar_trees import CalendarModel, Recipe
 from demandtide.models.intervals import forecast_with_range
 from demandtide.models.pooled import POOLED_SETTINGS, PooledModel
 from demandtide.models.settings import FORECAST_SETTINGS, QUICK_SETTINGS, TreeSettings, read_settings
+from demandtide.models.week_ahead import WEEK_AHEAD_SETTINGS, WeekAheadModel, sunday_through
 from demandtide.operators import sales
 from demandtide.operators.demand import date_spine_for
 from demandtide.operators.features import DEFAULT_CUTOFF, calendar_features, time_split
@@ -168,6 +169,50 @@ def product_forecast(
     return stored
 
 
+def product_week_ahead_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    cutoff: date = DEFAULT_CUTOFF,
+    settings: TreeSettings = WEEK_AHEAD_SETTINGS,
+    model_name: str = "product_week_ahead",
+) -> DataFrame:
+    """Forecast every product's days from ``cutoff`` on, each from its sales through the Sunday before.
+
+    One model learns from the weeks that ended before ``cutoff``, and is saved. A product is forecast once 28 days
+    have passed since its first sale, and the mean of its last 28 days stands beside the forecast as a baseline.
+    """
+    daily = checkpointed(sales.product_daily_totals(*Inputs(spark, data_dir).sales()))
+    last_day = daily.agg(F.max("order_date")).first()[0] or cutoff
+    model = WeekAheadModel.fit(daily, "product_id", min(sunday_through(cutoff - timedelta(1)), last_day), settings)
+    ModelStore(Warehouse(spark, output_dir)).save(model_name, model)
+    return model.backtest(daily, cutoff, last_day).withColumnRenamed("order_date", "case_id")
+
+
+def product_coming_week(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    sunday: str = "",
+    model_name: str = "product_week_ahead",
+) -> DataFrame:
+    """Forecast each product's week after a ``sunday``, as YYYY-MM-DD, into the table ``coming_week``.
+
+    By default that is the last Sunday that the sales reach. The saved model is used as it is. Only if none has
+    that name is one trained first, on the days through the Sunday.
+    """
+    warehouse, daily = Warehouse(spark, output_dir), sales.product_daily_totals(*Inputs(spark, data_dir).sales())
+    store, daily = ModelStore(warehouse), checkpointed(daily)
+    last_day = daily.agg(F.max("order_date")).first()[0] or DEFAULT_CUTOFF
+    origin = date.fromisoformat(sunday) if sunday else sunday_through(last_day)
+    if not store.exists(model_name):
+        store.save(model_name, WeekAheadModel.fit(daily, "product_id", min(origin, last_day)))
+    forecast = store.load(model_name, WeekAheadModel).forecast(daily, origin)
+    return warehouse.table("coming_week").replace(forecast.withColumnRenamed("order_date", "forecast_date"))
+
+
 def store_next_year_forecast(
     spark: SparkSession,
     data_dir: str,
