@@ -9,6 +9,7 @@ from __future__ import annotations
 import itertools
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,10 +18,13 @@ from demandtide.sources.files import Files
 
 Store = Callable[[DataFrame], DataFrame]
 
+_short_lived: ContextVar[Store | None] = ContextVar("short_lived", default=None)
+
 
 def stored(rows: DataFrame) -> DataFrame:
-    """``rows``, computed once into a new table that stays after the run."""
-    return _written(rows, fresh_folder(rows.sparkSession))
+    """``rows``, computed once into a new table. It stays after the run, unless :func:`short_lived_tables` applies."""
+    store = _short_lived.get()
+    return store(rows) if store else _written(rows, fresh_folder(rows.sparkSession))
 
 
 @contextmanager
@@ -31,6 +35,20 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
         yield lambda rows: _written(rows, f"{folder}/{next(numbers)}")
 
 
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Whatever this thread has :func:`stored` during the block is removed once the block has succeeded.
+
+    Use it around operators whose results are written somewhere else within the block.
+    """
+    with scratch_tables(spark) as store:
+        outer = _short_lived.set(store)
+        try:
+            yield
+        finally:
+            _short_lived.reset(outer)
+
+
 def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
