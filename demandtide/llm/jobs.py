@@ -19,7 +19,7 @@ from demandtide.llm.decontamination import TOKEN, find_contamination
 from demandtide.llm.documents import attach, count_words, text_or_empty
 from demandtide.llm.fixity import audit_replica
 from demandtide.llm.jaccard_join import jaccard_components
-from demandtide.llm.language import LanguageProfiles
+from demandtide.llm.language import BROADCAST_BYTES, LanguageProfiles
 from demandtide.llm.line_dedup import dedup_lines
 from demandtide.llm.line_quality import LINE_RULES, clean_lines, text_measures
 from demandtide.llm.mixing import Mixture, cyclic_weights
@@ -61,7 +61,7 @@ def line_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean each document line by line, and tell whether it is worth keeping and why."""
     judged = text_measures(clean_lines(read_table(spark, data_dir, "documents")))
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    losses = [*(f"n_{rule}_lines" for rule in LINE_RULES), "n_lost_words"]
+    losses = [*(f"n_{rule}_lines" for rule in ("boilerplate", *LINE_RULES)), "n_lost_words"]
     return judged.select("doc_id", *measures, "base_failed", "kept", *losses, "clean_text")
 
 
@@ -72,11 +72,14 @@ def replica_audit(spark: SparkSession, data_dir: str, *, replica: str = "") -> D
     return audit_replica(spark, data_dir, replica)
 
 
-def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict every document's language, learning from three quarters of them so that the rest shows the accuracy."""
+def language_predictions(spark: SparkSession, data_dir: str, *, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Predict every document's language, learning from three quarters of them so that the rest shows the accuracy.
+
+    Each language takes 16 KB of the ``broadcast_bytes`` that may be sent to every task.
+    """
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", F.coalesce(held_out, F.lit(False)))
-    profiles = LanguageProfiles.fit(docs.where("not held_out"))
+    profiles = LanguageProfiles.fit(docs.where("not held_out"), broadcast_bytes=broadcast_bytes)
     return profiles.predict(docs).select("doc_id", "held_out", "lang_pred", "score")
 
 

@@ -27,6 +27,9 @@ UNDETERMINED = "und"
 # A task encodes so many characters, texts and distinct n-grams at a time, which bounds its memory.
 BLOCK_CHARACTERS, BLOCK_TEXTS, BLOCK_GRAMS = 1 << 19, 128, 1024
 
+# The prototypes go to every task. By default they may take so much, which is enough for 16,384 languages.
+BROADCAST_BYTES = 256 << 20
+
 _SPACE = ord(" ")
 _GRAM_HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -106,11 +109,13 @@ class LanguageProfiles:
     prototypes: np.ndarray
 
     @classmethod
-    def fit(cls, labelled: DataFrame, encoder: Encoder = Encoder(), *, max_languages: int = 2000) -> LanguageProfiles:
+    def fit(
+        cls, labelled: DataFrame, encoder: Encoder = Encoder(), *, broadcast_bytes: int = BROADCAST_BYTES
+    ) -> LanguageProfiles:
         """Sum all texts of each ``lang``. Rows without a label or a letter add nothing; repeated rows add again.
 
         Each task hands on one vector per language. The sums are integers, so they don't depend on how the
-        rows are split. The prototypes are broadcast, so more than ``max_languages`` is an error.
+        rows are split. The prototypes are broadcast, so it is an error if they outgrow ``broadcast_bytes``.
         """
 
         def partial_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,6 +131,7 @@ class LanguageProfiles:
                 if vector.any():
                     yield pa.record_batch({"lang": [lang], "vector": [vector]})
 
+        max_languages = broadcast_bytes // (8 * encoder.dimensions)
         examples = labelled.select(F.col("lang").cast("string"), F.make_valid_utf8("text").alias("text")).dropna()
         rows = (
             examples.mapInArrow(partial_sums, "lang string, vector array<bigint>")
@@ -138,7 +144,7 @@ class LanguageProfiles:
             .take(max_languages + 1)
         )
         if len(rows) > max_languages:
-            raise ValueError(f"the rows have more than {max_languages} languages")
+            raise ValueError(f"the rows have more than {max_languages} languages; raise broadcast_bytes")
         prototypes = np.array([row.vector for row in rows], np.float64).reshape(len(rows), encoder.dimensions)
         return cls(encoder, tuple(row.lang for row in rows), prototypes)
 

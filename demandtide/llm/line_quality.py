@@ -4,31 +4,19 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandtide.functions.evaluation import computed_once, let
+from demandtide.llm.boilerplate import Boilerplate
 from demandtide.llm.documents import WORD, count_words, per_text, text_or_empty, with_fields
 
 # Says whether a line fails, given its text and its number of words.
 LineRule = Callable[[Column, Column], Column]
 
-# Phrases that mark a short line as a legal notice or as part of a site's frame.
-NOTICE_PHRASES = (
-    "all rights reserved",
-    "licensed under",
-    "released under the",
-    "©",
-    "terms of use",
-    "privacy policy",
-    "cookie policy",
-    "uses cookies",
-    "enable javascript",
-    "subscribe to our newsletter",
-    "skip to content",
-)
-LONGEST_NOTICE_WORDS = 30
+MIN_WORDS = 20
 
 # A line is a menu, or is noise, if it has a separator, or a run of marks, for every so many words.
 WORDS_PER_MARK = 4
@@ -41,11 +29,6 @@ SYMBOL = "[#*$%&|<>]"
 REPEAT_WINDOW_WORDS = 8
 
 
-def is_boilerplate(line: Column, n_words: Column) -> Column:
-    """A short licence, cookie or subscription notice. A long line may well be about such things."""
-    return (n_words <= LONGEST_NOTICE_WORDS) & line.rlike(f"(?i){'|'.join(NOTICE_PHRASES)}")
-
-
 def is_navigation(line: Column, n_words: Column) -> Column:
     """A menu or breadcrumb trail: short labels between separators."""
     return F.regexp_count(line, F.lit(MENU_SEPARATOR)) * WORDS_PER_MARK >= n_words
@@ -57,37 +40,44 @@ def is_badly_punctuated(line: Column, n_words: Column) -> Column:
     return unfinished | (F.regexp_count(line, F.lit(MARK_RUN)) * WORDS_PER_MARK >= n_words)
 
 
-LINE_RULES: Mapping[str, LineRule] = {
-    "boilerplate": is_boilerplate,
-    "navigation": is_navigation,
-    "punctuation": is_badly_punctuated,
-}
+LINE_RULES: Mapping[str, LineRule] = {"navigation": is_navigation, "punctuation": is_badly_punctuated}
 
 
 def clean_lines(
     docs: DataFrame,
     rules: Mapping[str, LineRule] = LINE_RULES,
     *,
+    boilerplate: Boilerplate | None = Boilerplate(),
+    max_boilerplate_percent: int = 80,
     max_lost_percent: int = 50,
-    min_words: int = 20,
+    min_words: int = MIN_WORDS,
     max_repeat_percent: int = 30,
 ) -> DataFrame:
-    """Remove each line that fails a rule, and judge the document by what it lost.
+    """Remove each line that is ``boilerplate`` or fails one of the ``rules``, and judge the document by what it lost.
 
     Adds
     - ``clean_text``, without the failing lines. Lines without a word are never judged and stay;
-    - ``n_<rule>_lines``, where a line counts for the first rule that it fails, and ``n_lost_words``;
+    - ``boilerplate_lines``, their numbers from 0;
+    - ``n_boilerplate_lines`` and ``n_<rule>_lines``, where a line counts for the first that it fails;
+    - ``n_lost_words``, the words of all these lines, and ``n_boilerplate_words`` among them;
     - ``n_words`` and ``n_repeat_words`` (those in an 8-word window that occurs twice) of the original;
     - ``base_failed``: the original is too short or too repetitive, whatever its lines are like;
-    - ``kept``: it didn't fail so, and lost at most ``max_lost_percent`` of its words.
+    - ``kept``: it didn't fail so, and didn't lose too much. A frame says little about the text in it, so
+      ``max_boilerplate_percent`` of the words may be boilerplate. Of the others, ``max_lost_percent`` may go.
 
-    A null or empty text has no words, is not kept and stays as it is. Each row is judged whole and on
-    its own, in time linear in its length, so repeated rows agree and nothing is shuffled.
+    A null or empty text has no words, is not kept and stays as it is. Each row is judged whole, in time linear
+    in its length. Repeated rows agree, and a null id is an id like any other. Only the boilerplate rule looks at
+    other documents; with None for it, nothing is shuffled.
     An input column named like a result is replaced, and an empty table stays empty.
     """
+    faults = ["boilerplate", *rules] if boilerplate else list(rules)
+    if boilerplate:
+        docs = boilerplate.mark(docs)
 
-    def judged(line: Column, n_words: Column) -> Column:
+    def judged(line: Column, number: Column, n_words: Column) -> Column:
         fault = F.when(n_words == 0, F.lit(None).cast("string"))
+        if boilerplate:
+            fault = fault.when(F.array_contains("boilerplate_lines", number), "boilerplate")
         for name, fails in rules.items():
             fault = fault.when(fails(line, n_words), name)
         return F.struct(line.alias("text"), n_words.alias("n_words"), fault.alias("fault"))
@@ -96,20 +86,23 @@ def clean_lines(
         passed = F.filter(lines, lambda line: line.fault.isNull())
         return F.struct(
             F.when(F.isnotnull("text"), F.array_join(passed["text"], "\n")).alias("clean_text"),
-            *(_n_failing(lines, name).alias(f"n_{name}_lines") for name in rules),
+            *(_n_failing(lines, name).alias(f"n_{name}_lines") for name in faults),
             _total_words(F.filter(lines, lambda line: line.fault.isNotNull())).alias("n_lost_words"),
+            _total_words(F.filter(lines, lambda line: line.fault == "boilerplate")).alias("n_boilerplate_words"),
             _total_words(lines).alias("n_words"),
         )
 
-    lines = F.transform(_lines(), lambda line: let(count_words(line), lambda n_words: judged(line, n_words)))
+    lines = F.transform(_lines(), lambda line, number: let(count_words(line), partial(judged, line, number)))
     n_words = F.col("n_words")
     repetitive = F.col("n_repeat_words") * 100 > n_words * max_repeat_percent
-    mostly_left = F.col("n_lost_words") * 100 <= n_words * max_lost_percent
+    n_frame = F.col("n_boilerplate_words")
+    mostly_frame = n_frame * 100 > n_words * max_boilerplate_percent
+    mostly_left = (F.col("n_lost_words") - n_frame) * 100 <= (n_words - n_frame) * max_lost_percent
     counted = docs.withColumn("n_repeat_words", computed_once(per_text(_n_repeat_words, "bigint")))
     return (
         with_fields(counted, let(lines, outcome))
         .withColumn("base_failed", (n_words < min_words) | repetitive)
-        .withColumn("kept", ~F.col("base_failed") & mostly_left)
+        .withColumn("kept", ~F.col("base_failed") & ~mostly_frame & mostly_left)
     )
 
 

@@ -1,7 +1,13 @@
 """Line rules, and the decision that follows from what they remove."""
 
+import re
+import unicodedata
+from collections import defaultdict
+
+import pytest
 from pyspark.sql import functions as F
 
+from demandtide.llm.boilerplate import Boilerplate
 from demandtide.llm.jobs import line_quality_report
 from demandtide.llm.line_quality import clean_lines
 from tests.llm.support import by_id, documents, prose, words
@@ -25,7 +31,9 @@ def test_each_rule_removes_its_lines_and_nothing_else(spark):
         " ".join(words(2, 30)) + " says the privacy policy.": None,
         " \t": None,
     }
-    cleaned = clean_lines(documents(spark, [f"{BODY}\n{line}" for line in faults]))
+    notices = "\n".join(line for line, fault in faults.items() if fault == "boilerplate")
+    texts = [f"{BODY}\n{line}" for line in faults] + [f"{prose(seed, 30)}\n{notices}" for seed in range(10, 14)]
+    cleaned = clean_lines(documents(spark, texts)).where(F.col("doc_id") < len(faults))
     rules = ("boilerplate", "navigation", "punctuation")
     assert by_id(cleaned, "clean_text", *(f"n_{rule}_lines" for rule in rules), "kept") == [
         (BODY if fault else f"{BODY}\n{line}", *(int(rule == fault) for rule in rules), True)
@@ -33,6 +41,72 @@ def test_each_rule_removes_its_lines_and_nothing_else(spark):
     ]
 
 
+def test_recurring_notices_go_in_any_language_and_prose_stays(spark):
+    notices = ["Alle Rechte vorbehalten.", "We use cookies to improve your experience.", "Copyright {} Acme Inc."]
+    notices += ["Tous droits réservés !", "Todos los derechos reservados.", "版权所有。"]
+    sentence, bodies = "The prisoner was released under the amnesty of 1953.", [prose(seed, 84) for seed in range(30)]
+    framed = [f"{body}\n{notices[number % 6].format(2000 + number)}" for number, body in enumerate(bodies)]
+    untouched = [
+        *(f"{prose(seed, 36)}\n{sentence}\n{prose(-seed, 36)}" for seed in range(100, 120)),
+        f"{sentence}\n{prose(120, 36)}",
+        *(f"{prose(seed, 36)}\nOnly four unrelated pages end like this." for seed in range(130, 134)),
+        *(f"A story that is often copied.\n{prose(140, 36, 36)} Copy {number}." for number in range(20)),
+    ]
+    mid_text = f"{prose(150, 36)}\nALLE RECHTE – vorbehalten!\n{prose(151, 36)}"
+    cleaned = by_id(clean_lines(documents(spark, [*framed, *untouched, mid_text])), "clean_text")
+    assert cleaned == [*bodies, *untouched, f"{prose(150, 36)}\n{prose(151, 36)}"]
+
+
+def test_a_document_that_is_over_four_fifths_frame_is_rejected(spark):
+    framed = [f"{prose('frame', 48, 8)}\n{prose(seed, size, 30)}" for seed, size in enumerate([30] * 6 + [12, 11])]
+    assert by_id(clean_lines(documents(spark, framed), boilerplate=Boilerplate(edge_lines=6)), "kept")[-2:] == [1, 0]
+
+
+def plainly_cleaned(texts):
+    """Each text's lines with their faults, by the standard rules."""
+
+    def form(line):
+        kept = (one for one in line if one.encode().strip() and unicodedata.category(one)[0] not in "PZ")
+        return re.sub(r"\d+", "0", "".join(kept).lower()) if len(line) <= 250 else None
+
+    families = defaultdict(lambda: defaultdict(bool))
+    for text in texts:
+        worded = [line for line in (text or "").split("\n") if line.encode().split()]
+        longest = max(worded, key=lambda line: (len(line), line), default="")
+        for place, line in enumerate(worded):
+            families[form(line)][longest[:32]] |= place < 3 or place >= len(worded) - 3
+    notices = {one for one, seen in families.items() if len(seen) >= 5 and 5 * sum(seen.values()) >= 4 * len(seen)}
+
+    def fault(line):
+        n_words = len(line.encode().split())
+        ends = [found.end() for found in re.finditer(r"""(?a)([.!?…؟।]["'”’»)\]]*(?!\S)|[。！？])\s*""", line)]
+        verdicts = {
+            None: n_words == 0,
+            "boilerplate": form(line) in notices - {None},
+            "navigation": 4 * len(re.findall(r"\|| [>›•·] ", line)) >= n_words,
+            "punctuation": 2 * max(ends, default=0) < len(line)
+            or 4 * len(re.findall("[!?#*$%&<>~^=]{2,}", line)) >= n_words,
+        }
+        return next((name for name, applies in verdicts.items() if applies), None)
+
+    return [[(line, fault(line)) for line in (text or "").split("\n")] for text in texts]
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_corpus"])
+def test_the_job_equals_judging_each_line_in_plain_python(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    texts = by_id(spark.read.parquet(f"{data_dir}/documents.parquet"), "text")
+    rows = line_quality_report(spark, data_dir).orderBy("doc_id").collect()
+    for row, text, lines in zip(rows, texts, plainly_cleaned(texts), strict=True):
+        clean_text = "\n".join(line for line, fault in lines if not fault)
+        n_left = len(clean_text.encode().split())
+        assert row.clean_text == (text and clean_text) and row.n_lost_words == row.n_words - n_left
+        n_own = sum(len(line.encode().split()) for line, fault in lines if fault != "boilerplate")
+        assert row.kept == (not row.base_failed and 5 * n_own >= row.n_words and 2 * n_left >= n_own)
+        for rule in ("boilerplate", "navigation", "punctuation"):
+            assert row[f"n_{rule}_lines"] == sum(fault == rule for _, fault in lines)
+
+
 def test_decisions_turn_exactly_at_their_bounds(spark):
     def repeating(n_other_words):
         refrain = " ".join(words(3, 9)) + "."
