@@ -59,8 +59,11 @@ def locate_damage(expected: DataFrame, actual: DataFrame) -> DataFrame:
 
     - ``moved``: its bytes are intact but elsewhere in the file, as after an insertion before it;
     - ``corrupt``: other bytes start at its offset;
-    - ``missing``: nothing starts there. If only its start is unreadable, the record before it shows as corrupt too;
+    - ``missing``: nothing starts there;
     - ``unexpected``: only the actual replica has it.
+
+    Of identical records in one file, those that have kept their offset are intact. The others are paired as ``moved``
+    in the order of their offsets, so it is the last ones that count as lost or added.
     """
     with scratch_tables(expected.sparkSession) as store:
         suspects = None
@@ -78,7 +81,8 @@ def locate_damage(expected: DataFrame, actual: DataFrame) -> DataFrame:
 
 def audit_replica(spark: SparkSession, primary: str, replica: str) -> DataFrame:
     """:func:`locate_damage` between two folders of WARC files. Equal folders, empty ones too, give no rows."""
-    return locate_damage(merkle_trees(hash_records(spark, primary)), merkle_trees(hash_records(spark, replica)))
+    with scratch_tables(spark) as store:
+        return locate_damage(*(merkle_trees(hash_records(spark, folder, store=store)) for folder in (primary, replica)))
 
 
 def _range_start(level: int) -> Column:

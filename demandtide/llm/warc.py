@@ -10,29 +10,34 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from datetime import datetime
 from itertools import batched, chain, pairwise
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from demandtide.runtime import shuffle_partitions, small_frame
 from demandtide.sources.files import Files
-from demandtide.sources.scratch import stored
+from demandtide.sources.scratch import Store, stored
 
 # A task hashes the records that start in so many bytes of a file, and holds so many of them at a time.
 SPLIT_BYTES, BUFFER_BYTES = 32 << 20, 4 << 20
 
-# A record is recognised, and named, by its first so many bytes.
-HEADER_BYTES = 2048
+# Headers and gzip members are read in steps that start at so many bytes.
+FIRST_STEP_BYTES = 4096
 
 # The first bytes of a gzip member and of a plain record.
 _GZIP_MAGIC, _VERSION_LINE = b"\x1f\x8b\x08", rb"WARC/1\.[01]\r\n"
+_START = re.compile(_GZIP_MAGIC + b"|" + _VERSION_LINE)
+
+# A version line, its named or continued fields, and as much of the next line as could still be one.
+_HEADER = re.compile(rb"(%b(?:(?:[\w-]++:|[ \t])[^\r\n\0]*+\r\n)*+)[^\r\n\0]*+" % _VERSION_LINE)
 
 RECORD_SCHEMA = "file string, offset bigint, length bigint, digest string, record_id string, url string"
 
@@ -70,33 +75,49 @@ def write_warc(pages: DataFrame, folder: str, fetched_at: datetime) -> DataFrame
     return stored(records.mapInArrow(write, "page_id bigint, file string, offset bigint, length bigint"))
 
 
-def hash_records(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+def hash_records(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES, store: Store = stored) -> DataFrame:
     """Each record of the ``.warc`` and ``.warc.gz`` files under ``folder``, with the SHA-256 of its stored bytes.
 
-    A record reaches from its version line, plain or at the start of a gzip member, to the next one. No stated
-    length is trusted, so damage doesn't spread, a large file can be split over tasks, and every byte belongs
-    to exactly one row. Bytes before the first record are a row without a ``record_id``. ``file`` is relative to the
-    folder. An empty file has no rows, and nor has an empty or missing folder.
+    A record starts with a version line, plain or at the start of a gzip member. It ends where it says, if that checks
+    out: the member has its checksum, or an empty line follows the ``Content-Length``. A header that it quotes is
+    thus part of it. A damaged record reaches to the next header instead, so damage doesn't spread. Bytes between
+    records are a row without a ``record_id``, so every byte belongs to exactly one row, however a file is split.
+
+    ``file`` is relative to the folder, and hidden names count like any other. An empty file has no rows, and nor
+    has an empty or missing folder.
     """
-    files = Files(spark, folder)
-    if not files.exists(folder):
-        return small_frame(spark, [], RECORD_SCHEMA)
-    location = files.uri(folder)
-    schema = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
+    location = Files(spark, folder).uri(folder)
+    schema = to_arrow_schema(StructType.fromDDL(f"{RECORD_SCHEMA}, start bigint"))
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(location)
         for split in chain.from_iterable(batch.to_pylist() for batch in batches):
             with system.open_input_file(f"{root}/{split['file']}") as file:
-                for records in batched(_records(file, split["start"], split["start"] + split_bytes), 10_000):
-                    yield pa.RecordBatch.from_pylist([record | {"file": split["file"]} for record in records], schema)
-
-    listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
-    splits = listing.where("length > 0").select(
-        F.substr("path", F.lit(len(files.qualified(folder)) + 2)).alias("file"),
-        F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))).alias("start"),
-    )
-    return splits.repartition(shuffle_partitions(spark), "file", "start").mapInArrow(scan, RECORD_SCHEMA)
+                for records in batched(_records(_Reader(file), split["start"], split["start"] + split_bytes), 10_000):
+                    yield pa.RecordBatch.from_pylist([record | split for record in records], schema)
+
+    sizes = _file_sizes(location)
+    starts = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(split_bytes)))
+    splits = small_frame(spark, sizes.items(), "file string, size bigint").select("file", starts.alias("start"))
+    rows = splits.repartition(shuffle_partitions(spark), "file", "start").mapInArrow(scan, from_arrow_schema(schema))
+    if max(sizes.values(), default=0) <= split_bytes:
+        return rows.drop("start")
+
+    # A task that starts inside a record takes its quotations for records. The splits before it tell how far it reaches.
+    rows, earlier = store(rows), Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    reaches = rows.groupBy("file", "start").agg(F.max(F.col("offset") + F.col("length")).alias("reach"))
+    covered = reaches.select("file", "start", F.max("reach").over(earlier).alias("covered"))
+    return rows.join(covered, ["file", "start"]).where("offset >= coalesce(covered, 0)").drop("start", "covered")
+
+
+def _file_sizes(location: str) -> dict[str, int]:
+    """The WARC files with any bytes. Spark's own listing would hide the names that start with ``_`` or ``.``."""
+    system, root = FileSystem.from_uri(location)
+    return {
+        found.path.removeprefix(root).lstrip("/"): found.size
+        for found in system.get_file_info(FileSelector(root, allow_not_found=True, recursive=True))
+        if found.is_file and found.size and found.base_name.lower().endswith((".warc", ".warc.gz"))
+    }
 
 
 def _resource_record(fetched_at: datetime) -> Column:
@@ -114,46 +135,94 @@ def _resource_record(fetched_at: datetime) -> Column:
     return F.concat_ws("\r\n", F.lit("WARC/1.1"), *header, F.lit(""), block, F.lit("\r\n")).cast("binary")
 
 
-def _records(file: pa.NativeFile, start: int, stop: int) -> Iterator[dict]:
-    """The records that begin from ``start`` up to ``stop``. The last one is read to its end."""
-    record = checksum = None
-    for offset, header, piece in _pieces(file, start):
-        begins = header is not None or offset == 0
-        if offset >= stop and (begins or not record):
-            break
-        if begins:
-            if record:
-                yield record | {"digest": checksum.hexdigest()}
-            names = {"record_id": _field(header, b"WARC-Record-ID"), "url": _field(header, b"WARC-Target-URI")}
-            record, checksum = {"offset": offset, "length": 0, **names}, hashlib.sha256()
-        if record:
-            checksum.update(piece)
-            record["length"] += len(piece)
-    if record:
-        yield record | {"digest": checksum.hexdigest()}
-
-
-def _pieces(file: pa.NativeFile, start: int) -> Iterator[tuple[int, bytes | None, bytes]]:
-    """The bytes from ``start`` on, cut where a record or a buffer begins: offset, header if a record does, bytes."""
-    for at in range(start, file.size(), BUFFER_BYTES):
-        data = file.read_at(BUFFER_BYTES + HEADER_BYTES, at)
-        marks = (mark.start() for mark in re.finditer(_GZIP_MAGIC + b"|" + _VERSION_LINE, data))
-        headers = {mark: _header(data[mark : mark + HEADER_BYTES]) for mark in marks if mark < BUFFER_BYTES}
-        for cut, next_cut in pairwise(sorted({0, *headers, min(len(data), BUFFER_BYTES)})):
-            yield at + cut, headers.get(cut), data[cut:next_cut]
-
-
-def _header(data: bytes) -> bytes | None:
-    """The header of the record that ``data`` starts with, as far as it can be read; None if it starts none."""
+class _Reader:
+    """A file that is searched one buffer at a time. Reads within that buffer don't go to the file again."""
+
+    def __init__(self, file: pa.NativeFile) -> None:
+        self.size, self._file, self._buffer_start, self._buffer = file.size(), file, 0, b""
+
+    def read(self, at: int, n_bytes: int) -> bytes:
+        start = at - self._buffer_start
+        if 0 <= start <= len(self._buffer) - n_bytes:
+            return self._buffer[start : start + n_bytes]
+        return self._file.read_at(n_bytes, at) if at < self.size else b""
+
+    def marks(self, start: int, stop: int) -> Iterator[int]:
+        """The offsets in this range at which a record might start."""
+        for at in range(start, min(stop, self.size), BUFFER_BYTES):
+            n_bytes = min(BUFFER_BYTES, stop - at)
+            self._buffer_start, self._buffer = at, self.read(at, n_bytes + FIRST_STEP_BYTES)
+            yield from [at + mark.start() for mark in _START.finditer(self._buffer) if mark.start() < n_bytes]
+
+
+def _records(reader: _Reader, start: int, stop: int) -> Iterator[dict]:
+    """The records whose header begins from ``start`` up to ``stop``, each with any stray bytes that follow it."""
+    for (offset, header), (end, _) in pairwise(_cuts(reader, start, stop)):
+        checksum = hashlib.sha256()
+        for at in range(offset, end, BUFFER_BYTES):
+            checksum.update(reader.read(at, min(BUFFER_BYTES, end - at)))
+        names = {"record_id": _field(header, b"WARC-Record-ID"), "url": _field(header, b"WARC-Target-URI")}
+        yield {"offset": offset, "length": end - offset, "digest": checksum.hexdigest(), **names}
+
+
+def _cuts(reader: _Reader, start: int, stop: int) -> Iterator[tuple[int, bytes | None]]:
+    """Where each row of a split begins, with its header if it has one, and at last where they end."""
+    if start and not any(_record_at(reader, mark)[0] for mark in reader.marks(start, stop)):
+        return
+    proven_end = None if start else 0
+    for mark in reader.marks(start, reader.size):
+        header, end = _record_at(reader, mark)
+        if header and proven_end and mark < proven_end:
+            proven_end = max(proven_end, end or 0)
+        elif header:
+            if proven_end not in (None, mark):
+                yield proven_end, None
+            yield mark, header
+            if mark >= stop:
+                return
+            proven_end = end
+    if proven_end not in (None, reader.size):
+        yield proven_end, None
+    yield reader.size, None
+
+
+def _record_at(reader: _Reader, offset: int) -> tuple[bytes | None, int | None]:
+    """The header at a mark, as far as it can be read, and the record's end if that checks out."""
+    data = reader.read(offset, FIRST_STEP_BYTES)
     if data.startswith(_GZIP_MAGIC):
-        inflater, packed, data = zlib.decompressobj(wbits=31), data, b""
-        try:
-            while packed and b"\r\n\r\n" not in data and len(data) < HEADER_BYTES and not inflater.eof:
-                data += inflater.decompress(packed, 128)
-                packed = inflater.unconsumed_tail
-        except zlib.error:
-            pass
-    return data.partition(b"\r\n\r\n")[0] if re.match(_VERSION_LINE, data) else None
+        return _member_at(reader, offset)
+    while _is_cut_short(data) and offset + len(data) < reader.size:
+        data = reader.read(offset, 2 * len(data))
+    header = _HEADER.match(data)[1]
+    length = re.search(rb"(?im)^Content-Length: *(\d{1,18}) *\r$", header)
+    end = length and offset + len(header) + len(b"\r\n") + int(length[1])
+    return header, end + 4 if end and reader.read(end, 4) == b"\r\n\r\n" else None
+
+
+def _member_at(reader: _Reader, offset: int) -> tuple[bytes | None, int | None]:
+    """:func:`_record_at` for a gzip member, of which only the header is held in memory."""
+    inflater, start, packed = zlib.decompressobj(wbits=31), b"", b""
+    with suppress(zlib.error):
+        while not inflater.eof and (packed or offset < reader.size):
+            if not packed:
+                packed = reader.read(offset, 16 * FIRST_STEP_BYTES)
+                offset += len(packed)
+            if _is_cut_short(start):
+                # Small steps save the header of a member that is damaged just after it.
+                start += inflater.decompress(packed, max(len(start), 128))
+            elif _HEADER.match(start):
+                inflater.decompress(packed, BUFFER_BYTES)
+            else:
+                break
+            packed = inflater.unconsumed_tail
+    header = _HEADER.match(start)
+    return header and header[1], offset - len(inflater.unused_data) if inflater.eof else None
+
+
+def _is_cut_short(data: bytes) -> bool:
+    """Whether more bytes could make these the start of a header, or of a longer one."""
+    header = _HEADER.match(data)
+    return len(data) < len(b"WARC/1.1\r\n") or bool(header) and header.end() >= len(data) - 1
 
 
 def _field(header: bytes | None, name: bytes) -> str | None:

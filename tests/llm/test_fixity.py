@@ -2,8 +2,10 @@
 
 import gzip
 import hashlib
+import random
 import re
 from datetime import datetime
+from functools import partial
 from itertools import accumulate
 
 import pytest
@@ -16,13 +18,14 @@ from demandtide.llm.fixity import audit_replica, compare_roots, locate_damage, m
 from demandtide.llm.warc import hash_records, write_warc
 from demandtide.runtime import small_frame
 from tests.llm.support import prose
+from tests.support import assert_same_rows
 
 PAGES = "page_id bigint, url string, html string"
 FETCHED_AT = datetime(2024, 5, 6, 7, 8, 9)
 
 
-def record(number):
-    block = prose(number, 400).encode()
+def record(number, quoted=b""):
+    block = prose(number, 200).encode() + quoted + prose(-number, 200).encode()
     return b"WARC/1.0\r\nWARC-Record-ID: <urn:%d>\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (number, len(block), block)
 
 
@@ -59,10 +62,11 @@ def test_written_pages_come_back_byte_for_byte(spark, tmp_path):
         write_warc(pages, str(folder), FETCHED_AT)
 
 
-@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+@pytest.mark.parametrize("pack", [bytes, gzip.compress, partial(gzip.compress, compresslevel=0)])
 def test_records_are_the_same_however_a_file_is_split(spark, tmp_path, monkeypatch, pack):
     monkeypatch.setattr(warc, "BUFFER_BYTES", 301)
-    pieces = [b"litter", *(pack(record(number)) for number in range(5))]
+    quotations = [b"", record(98) + gzip.compress(record(99)), b"WARC/1.1\r\nContent-Length: 5000\r\n\r\n", b"", b""]
+    pieces = [b"litter", *(pack(record(*quoting)) for quoting in enumerate(quotations))]
     archive(tmp_path / "crawl" / "day 1", a=pieces)
     expected = [
         ("day 1/a.warc", offset, len(piece), hashlib.sha256(piece).hexdigest(), f"<urn:{number}>" if offset else None)
@@ -95,14 +99,56 @@ def test_each_kind_of_damage_is_located(spark, tmp_path):
         ("gap", 1, "missing"),
         ("gap", 2, "moved"),
         ("gap", 3, "moved"),
-        ("head", 0, "corrupt"),
-        ("head", 1, "missing"),
+        ("head", 1, "corrupt"),
         ("lost", 0, "missing"),
         ("new", 0, "unexpected"),
     ]
     assert [row.offset for row in findings if row.file == "flip.warc"] == [sum(map(len, good[:40]))]
 
 
+def test_hidden_files_are_audited_and_damage_is_blamed_on_the_quoting_record(spark, tmp_path):
+    good = [record(1), record(2, record(99)), record(3)]
+    for side, records in (("primary", good), ("replica", [good[0], flipped(good[1], len(good[1]) // 2), good[2]])):
+        archive(tmp_path / side / "_2024", **{"a": records, ".b": records})
+    findings = audit_replica(spark, f"{tmp_path}/primary", f"{tmp_path}/replica").select("file", "record_id", "finding")
+    assert sorted(findings.collect()) == [(f"_2024/{name}.warc", "<urn:2>", "corrupt") for name in (".b", "a")]
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_a_header_of_any_length_is_read_whole(spark, tmp_path, pack):
+    url = "http://a.example/" + random.Random(1).randbytes(100_000).hex()
+    long = record(1).replace(b"\r\n", b"\r\nWARC-Target-URI: %b\r\n" % url.encode(), 1)
+    records = hash_records(spark, archive(tmp_path / "crawl", a=[pack(long), pack(record(2))]))
+    assert sorted(records.select("record_id", "url").collect()) == [("<urn:1>", url), ("<urn:2>", None)]
+
+
+def differences(expected, actual):
+    """The (finding, offset, actual offset) of two lists of records, from comparing all of them."""
+    before, after = (dict(zip(accumulate(map(len, side), initial=0), side)) for side in (expected, actual))
+    for offset, _ in before.items() & after.items():
+        del before[offset], after[offset]
+    for offset, content in list(before.items()):
+        if places := [place for place, found in after.items() if found == content]:
+            del before[offset], after[places[0]]
+            yield "moved", offset, places[0]
+    yield from (("corrupt", offset, offset) if offset in after else ("missing", offset, None) for offset in before)
+    yield from (("unexpected", None, offset) for offset in after.keys() - before.keys())
+
+
+@pytest.mark.parametrize("pack", [bytes, partial(gzip.compress, mtime=0)])
+def test_random_damage_gives_the_findings_of_comparing_all_records(spark, tmp_path, pack):
+    draw, pool = random.Random(2), [pack(record(number, record(99) * (number % 2))) for number in range(12)]
+    primary = {f"f{number}": draw.choices(pool, k=draw.randint(5, 90)) for number in range(30)}
+    replica = {name: list(records) for name, records in primary.items()}
+    for records in replica.values():
+        for at in sorted(draw.sample(range(len(records)), draw.randrange(4)), reverse=True):
+            spoiled = flipped(records[at], len(records[at]) - draw.randint(9, 300))
+            records[at : at + 1] = draw.choice([[], [spoiled], [spoiled], [records[at]] * 2, [draw.choice(pool)]])
+    findings = audit_replica(spark, archive(tmp_path / "primary", **primary), archive(tmp_path / "replica", **replica))
+    expected = [(f"{name}.warc", *found) for name in primary for found in differences(primary[name], replica[name])]
+    assert_same_rows(findings.select("file", "finding", "offset", "actual_offset"), expected)
+
+
 def test_the_descent_looks_below_mismatching_nodes_only(spark, tmp_path):
     good = [record(number) for number in range(60)]
     bad = [flipped(good[0], 99), *good[1:]]
