@@ -56,10 +56,37 @@ def near_duplicate_classes(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, sketcher: OrderMinHash = OrderMinHash(), *, threshold: float = 0.8, block_shingles: int = 500_000
+    docs: DataFrame,
+    sketcher: OrderMinHash = OrderMinHash(),
+    *,
+    originals: DataFrame | None = None,
+    threshold: float = 0.8,
+    block_shingles: int = 500_000,
 ) -> DataFrame:
-    """One row of the first document of each of the :func:`near_duplicate_classes`."""
-    return one_row_each(docs, _classes(docs, sketcher, threshold, block_shingles).where("doc = root"))
+    """One row of the first document of each of the :func:`near_duplicate_classes`.
+
+    Deleting repeated lines strips a near copy of just what made it one. So pass the ``originals`` if ``docs`` have
+    lost lines. A document then also goes if its original and that of an earlier one of ``docs`` are in one class.
+    An original is a row with the document's id and all of its lines; a document without one goes by its text alone.
+    """
+    if originals is None:
+        return one_row_each(docs, _classes(docs, sketcher, threshold, block_shingles).where("doc = root"))
+    both = docs.select("doc_id", "text").union(originals.select("doc_id", "text"))
+    classes = _classes(both, sketcher, threshold, block_shingles).toDF("version", "root")
+    with scratch_tables(docs.sparkSession) as store:
+        members = store(_versions(docs, originals).join(classes, "version").select("doc", "root").distinct())
+        firsts = members.groupBy("root").agg(F.min("doc").alias("doc"))
+        tally = members.selectExpr("doc", "1 as n").union(firsts.selectExpr("doc", "-1"))
+        return one_row_each(docs, stored(tally.groupBy("doc").agg(F.sum("n").alias("n_lost")).where("n_lost = 0")))
+
+
+def _versions(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """Each ``doc`` with itself as a ``version``, and with its original."""
+    lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line)).alias("lines")
+    before = originals.groupBy("doc_id").agg(F.min(F.struct(document_key().alias("doc"), lines)).alias("original"))
+    both = docs.select("doc_id", document_key().alias("doc"), lines).distinct().join(before, "doc_id", "left")
+    original = F.when(F.size(F.array_except("lines", "original.lines")) == 0, F.col("original.doc"))
+    return both.select("doc", F.explode(F.array_compact(F.array("doc", original))).alias("version"))
 
 
 def _classes(docs: DataFrame, sketcher: OrderMinHash, threshold: float, block_shingles: int) -> DataFrame:

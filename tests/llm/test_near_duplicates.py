@@ -11,11 +11,11 @@ from hypothesis import strategies as st
 from demandtide.llm import near_duplicates
 from demandtide.llm.alignment import aligns
 from demandtide.llm.components import least_connected
-from demandtide.llm.near_duplicates import near_duplicate_classes
+from demandtide.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from demandtide.llm.order_minhash import OrderMinHash
 from demandtide.runtime import small_frame
 from demandtide.sources.scratch import stored
-from tests.llm.support import by_id, documents, words
+from tests.llm.support import by_id, documents, prose, words
 from tests.support import sql_conf
 
 SKETCHER = OrderMinHash()
@@ -116,3 +116,11 @@ def test_large_groups_and_a_shared_passage_cost_linear_work(spark, monkeypatch):
     classes = near_duplicate_classes(documents(spark, map(" ".join, said)), block_shingles=4000)
     assert by_id(classes, "class_id") == [0] * 600 + list(range(600, 900))
     assert seats[0] < 5 * 600 and seats[1] == 0
+
+
+def test_documents_that_lost_lines_are_also_compared_by_their_originals(spark):
+    story, other, remnant = prose(1, 300), prose(2, 300), prose(3, 24)
+    originals = documents(spark, [story, story, f"{story}\n{remnant}", story, other, f"{prose(4, 300)}\n{other}"])
+    # The first is gone, the third is a remnant, the fourth isn't what its id once held, and the last has become a copy.
+    docs = documents(spark, [None, story, remnant, prose(5, 30), other, other]).where("doc_id > 0")
+    assert by_id(drop_near_duplicates(docs, originals=originals), "doc_id") == [1, 3, 4]

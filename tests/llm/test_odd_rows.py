@@ -91,7 +91,7 @@ def test_operator_returns_no_rows_for_an_empty_table(spark, name):
     ("name", "removed"),
     [
         ("quality_rules", [2, 3, 4, 8, 9, 10, None]),
-        ("line_dedup", [5]),
+        ("line_dedup", [5, 10]),
         ("near_dedup", [5, REPEATED_ID, REPEATED_ID]),
         ("decontamination", [6, 7, 9]),
     ],
