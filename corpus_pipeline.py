@@ -2,7 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and works on all that
 the stage before it kept. Columns other than those of ``documents`` are left behind, a null text goes at the
-first stage, a null in any other column is carried along, and an empty table stays empty.
+first stage, a null in any other column is carried along, and an empty table stays empty. Every stage works on
+whole texts of any length. Repeated rows are treated alike until the near-duplicate stage keeps one of them, and
+where documents tie, the one with the least id is the first.
 """
 
 from __future__ import annotations
@@ -11,31 +13,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandtide.llm.decontamination import find_contamination
-from demandtide.llm.documents import WORD
+from demandtide.llm.documents import count_words
 from demandtide.llm.jobs import SOURCE_WEIGHTS, read_table
 from demandtide.llm.line_dedup import dedup_lines
-from demandtide.llm.line_quality import clean_lines
+from demandtide.llm.line_quality import MIN_WORDS, clean_lines
 from demandtide.llm.mixing import Mixture, cyclic_weights
 from demandtide.llm.near_duplicates import drop_near_duplicates
-from demandtide.sources.scratch import scratch_tables, stored
+from demandtide.runtime import fresh_folder
+from demandtide.sources.scratch import scratch_tables, short_lived_tables
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_clean_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove menus, notices and noise, and the documents that the quality rules reject."""
-    kept = clean_lines(docs).where("kept")
+    """Remove menus, notices and noise, and the documents that the quality rules reject or leave too short."""
+    kept = clean_lines(docs).where(f"kept and n_words - n_lost_words >= {MIN_WORDS}")
     return _recounted(kept.withColumn("text", F.col("clean_text")))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, and the documents of which that leaves no word."""
-    return _recounted(dedup_lines(docs).where((F.col("n_lines_removed") == 0) | F.col("text").rlike(WORD)))
+    """Delete later copies of runs of lines, and the documents that this leaves too short for the quality rules."""
+    is_long_enough = (F.col("n_lines_removed") == 0) | (count_words(F.col("text")) >= MIN_WORDS)
+    return _recounted(dedup_lines(docs).where(is_long_enough))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, of the document with the least id, from each group of copies and near copies."""
-    return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS))
+    """Keep one row, of the document with the least id, from each group of copies and near copies.
+
+    The stage before has deleted the lines that a near copy shares with its original. So the documents are compared
+    both as they are now and as they stand in ``documents``.
+    """
+    return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), originals=read_table(spark, sf_dir, "documents"))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,13 +67,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's result is written to the shared folder and read from there."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to ``documents``. Each one's result is written to the shared folder and read from there.
+
+    Only the last stage's table stays. All others, and those that the operators store on their way, are removed.
+    """
+    docs, result = read_table(spark, sf_dir, "documents"), fresh_folder(spark)
     with scratch_tables(spark) as store:
         for _, stage in STAGES[:-1]:
-            docs = store(stage(spark, docs, sf_dir))
-        _, last_stage = STAGES[-1]
-        return stored(last_stage(spark, docs, sf_dir))
+            with short_lived_tables(spark):
+                docs = store(stage(spark, docs, sf_dir))
+        with short_lived_tables(spark):
+            STAGES[-1][1](spark, docs, sf_dir).write.parquet(result)
+    return spark.read.parquet(result)
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
