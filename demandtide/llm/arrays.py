@@ -1,8 +1,9 @@
-"""NumPy idioms for lists of uneven length that lie end to end in one array."""
+"""Idioms for lists of uneven length that lie end to end in one array."""
 
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -25,3 +26,15 @@ def distinct(values: np.ndarray) -> np.ndarray:
     ordered, is_new = np.sort(values), np.ones(len(values), bool)
     np.not_equal(ordered[1:], ordered[:-1], out=is_new[1:])
     return ordered[is_new]
+
+
+def binaries(data: np.ndarray | pa.Buffer, starts: np.ndarray) -> pa.BinaryArray:
+    """The bytes of ``data`` from each of the ``starts`` to the next, without copying them."""
+    buffers = [None, pa.array(starts, pa.int32()).buffers()[1], pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(starts) - 1, buffers)
+
+
+def joined(values: pa.BinaryArray | pa.StringArray, starts: np.ndarray) -> pa.BinaryArray:
+    """The ``values`` from each of the ``starts`` to the next as one, without copying them."""
+    _, ends, data = values.buffers()
+    return binaries(data, np.frombuffer(ends, np.int32)[values.offset + starts])

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from demandtide.llm.arrays import distinct, offsets, owners, ranges
+from demandtide.llm.arrays import distinct, joined, offsets, owners, ranges
 from demandtide.llm.documents import attach, bounded_slices, document_key, per_batch, with_fields
-from demandtide.llm.tokenizer_pair import TokenizerPair, binaries
+from demandtide.llm.tokenizer_pair import TokenizerPair
 from demandtide.sources.scratch import Store, scratch_tables, stored
 
 # The more text is encoded at once, the more of its words repeat. Links are worked out in slices that fit the cache.
@@ -107,8 +107,7 @@ class Groups:
         chosen[a_edges[1:] + b_edges[:-1] - 1] += 1
         chosen[a_edges[1:] + b_edges[1:] - 1] += 2
         chosen[starts[starts > 0] - 1] |= 3
-        _, ends, data = numerals.take(chosen).buffers()
-        return binaries(data, np.frombuffer(ends, np.int32)[starts]).view(pa.string())
+        return joined(numerals.take(chosen), starts).view(pa.string())
 
     def _distinct_ids(self, side: int, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Group, id and occurrences. A long run of one character can be a single group, but it has few ids."""

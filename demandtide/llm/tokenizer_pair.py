@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import re
 import sys
+from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched, chain
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from demandtide.llm.arrays import offsets, owners, ranges
+from demandtide.llm.arrays import binaries, joined, offsets
 
 SPACE, PIECE_SPACE = ord(" "), "▁"
 
@@ -70,26 +72,27 @@ class TokenizerPair:
         A text gets no ids at all unless the tokens of both spell it exactly. Each distinct word is encoded once.
         """
         words, n_words = self._words(texts)
-        words = words.dictionary_encode()
-        calls = batched(words.dictionary.to_pylist(), WORDS_PER_CALL)
-        encoded = [part for some in calls for part in self._encode_words(some)]
-        *word_ids, n_bytes = (np.fromiter(chain.from_iterable(lists), np.int32) for lists in zip(*encoded))
-
-        said, text_of = words.indices.to_numpy(), owners(n_words)
-        is_spelled = np.bincount(text_of[n_bytes[said] == 0], minlength=len(texts)) == 0
-        said, text_starts = said[is_spelled[text_of]], offsets(n_words * is_spelled)
+        words, collected = words.dictionary_encode(), (array("i"), array("i"), array("i"))
+        for first in range(0, len(words.dictionary), WORDS_PER_CALL):
+            for part in self._encode_words(words.dictionary[first : first + WORDS_PER_CALL].to_pylist()):
+                for numbers, more in zip(collected, part):
+                    numbers.fromlist(more)
+        *word_ids, n_bytes = map(np.asarray, collected)
+
+        said = words.indices.to_numpy()
+        is_spelled = np.logical_and.reduceat((n_bytes > 0)[said], offsets(n_words)[:-1])
+        said, text_starts = said[np.repeat(is_spelled, n_words)], offsets(n_words * is_spelled)
         packed = []
         for ids, lengths in zip(word_ids, self.token_lengths):
             firsts = np.searchsorted(offsets(lengths[ids]), offsets(n_bytes))
-            n_tokens = np.diff(firsts)[said]
-            in_order = ids.astype(self.id_type)[ranges(firsts[said], n_tokens)]
-            packed.append(binaries(in_order, offsets(n_tokens)[text_starts] * in_order.itemsize))
+            per_word = binaries(ids.astype(self.id_type), firsts * self.id_type.itemsize)
+            packed.append(joined(per_word.take(said), text_starts))
         return packed
 
     def _words(self, texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
         """All words, each a space and what follows it, and how many each text has."""
-        spaced = [b" " + text for text in texts.cast(pa.binary()).to_pylist()]
-        data, text_starts = np.frombuffer(b"".join(spaced), np.uint8), offsets([len(text) for text in spaced])
+        data = np.frombuffer(b" ".join([b"", *(text.as_buffer() for text in texts)]), np.uint8)
+        text_starts = offsets(pc.binary_length(texts).to_numpy() + 1)
         starts_word = np.zeros(len(data) + 1, bool)
         starts_word[1:-1] = (data[1:] == SPACE) & self.ends_word[data[:-1]]
         # B adds the space only if something follows it.
@@ -119,12 +122,6 @@ class TokenizerPair:
         return ids if all(one == spaced for one in spelled) else None
 
 
-def binaries(data: np.ndarray | pa.Buffer, starts: np.ndarray) -> pa.BinaryArray:
-    """The bytes of ``data`` from each of the ``starts`` to the next, without copying them."""
-    buffers = [None, pa.array(starts, pa.int32()).buffers()[1], pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.binary(), len(starts) - 1, buffers)
-
-
 def _byte_level_tokens(tokenizer: Tokenizer) -> list[bytes]:
     others = sorted(set(range(256)) - set(PRINTABLE_BYTES))
     byte_of = {0x100 + number: byte for number, byte in enumerate(others)}
