@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import math
 import zlib
+from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import Any
 
 import numpy as np
@@ -32,6 +34,9 @@ from demandtide.sources.scratch import scratch_tables, stored
 FIRST_HASHED = BOUNDARY + 1
 ENDING_LENGTH = 2
 
+# A task averages at most this many numbers, over all copies of its block of weights.
+AVERAGED_AT_ONCE = 1 << 20
+
 
 @dataclass(frozen=True)
 class Training:
@@ -156,7 +161,7 @@ class MaskedLanguageModel:
             shards = store(encoded).withColumn("shard", F.pmod("order", shards_per_round * training.rounds))
             for step in range(training.epochs * training.rounds):
                 due = shards.where(F.col("shard") % training.rounds == step % training.rounds)
-                weights = _averaged_round(due.repartition(n_tasks, "shard"), network, weights, training, step)
+                weights = _averaged_round(due, n_tasks, network, weights, training, step)
         return cls(network, weights, shared, counts)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -215,25 +220,39 @@ def _classes_by_ending(words: pa.Array, endings: pa.Array, n_hashed: int) -> np.
 
 
 def _averaged_round(
-    shards: DataFrame, network: WindowNetwork, weights: np.ndarray, training: Training, step: int
+    shards: DataFrame, n_tasks: int, network: WindowNetwork, weights: np.ndarray, training: Training, step: int
 ) -> np.ndarray:
-    """Train a copy of the ``weights`` on each shard, and let Spark average the copies by their masked words."""
-    rate = training.learning_rate * (1 - step / (training.epochs * training.rounds))
-
-    def train(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
-        symbols = network.joined(shard.sort_by("order")["symbols"].to_pylist())
-        random = np.random.default_rng([training.seed, step, key[0].as_py()])
-        places = random.permutation(np.flatnonzero(symbols != BOUNDARY))
-        masked = places[: math.ceil(len(places) * training.mask_rate)]
-        return pa.table({"n_masked": [len(masked)], "weights": [network.trained(weights, symbols, masked, rate)]})
+    """Train a copy of the ``weights`` on each shard, and average the copies by their masked words.
 
+    The shards are dealt to the tasks in turn. A task sums its own copies, and hands the sum on in blocks.
+    """
+    rate = training.learning_rate * (1 - step / (training.epochs * training.rounds))
+    edges = [*range(0, len(weights), max(AVERAGED_AT_ONCE // n_tasks, 1)), len(weights)]
+
+    def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, n_masked = np.zeros(len(weights)), 0
+        for shard, texts in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("shard")):
+            symbols = network.joined([text["symbols"] for text in texts])
+            random = np.random.default_rng([training.seed, step, shard])
+            places = random.permutation(np.flatnonzero(symbols != BOUNDARY))
+            masked = places[: math.ceil(len(places) * training.mask_rate)]
+            total += network.trained(weights, symbols, masked, rate) * np.float64(len(masked))
+            n_masked += len(masked)
+        if n_masked:
+            blocks = pa.ListArray.from_arrays(edges, total)
+            yield pa.record_batch({"start": edges[:-1], "n_masked": [n_masked] * len(blocks), "total": blocks})
+
+    def average(blocks: pa.Table) -> pa.Table:
+        total = pc.list_flatten(blocks["total"]).to_numpy().reshape(len(blocks), -1).sum(axis=0)
+        return pa.table({"start": blocks["start"][:1], "weights": [total / pc.sum(blocks["n_masked"]).as_py()]})
+
+    dealt = shards.repartitionById(n_tasks, F.expr(f"int(shard div {training.rounds} % {n_tasks})"))
     averaged = (
-        shards.groupBy("shard")
-        .applyInArrow(train, "n_masked bigint, weights array<float>")
-        .where("n_masked > 0")
-        .select("n_masked", F.posexplode("weights").alias("index", "weight"))
-        .groupBy("index")
-        .agg((F.sum(F.col("weight").cast("double") * F.col("n_masked")) / F.sum("n_masked")).alias("weight"))
+        dealt.sortWithinPartitions("shard", "order")
+        .mapInArrow(train, "start bigint, n_masked bigint, total array<double>")
+        .groupBy("start")
+        .applyInArrow(average, "start bigint, weights array<double>")
         .toArrow()
+        .sort_by("start")
     )
-    return averaged.sort_by("index")["weight"].to_numpy().astype(np.float32) if len(averaged) else weights
+    return pc.list_flatten(averaged["weights"]).to_numpy().astype(np.float32) if len(averaged) else weights

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 
@@ -13,6 +12,7 @@ BOUNDARY = 0
 
 GROUP_SIZE = 16
 BATCH_SIZE = 256
+TILE_PLACES = 16
 ADAM_DECAYS = (0.9, 0.99)
 
 # A vocabulary gets this many symbols times the cube root of its size.
@@ -24,6 +24,28 @@ def symbol_type(n_symbols: int) -> np.dtype:
     return np.min_scalar_type(n_symbols - 1)
 
 
+class Tiles:
+    """The places of a batch, seated in tiles whose masked symbols are all of one group; spare seats stay empty.
+
+    One stacked matrix product then serves all groups, each with its own slice of the output layer.
+    """
+
+    def __init__(self, sorted_groups: np.ndarray) -> None:
+        self.present, firsts, sizes = np.unique(sorted_groups, return_index=True, return_counts=True)
+        n_tiles = -(-sizes // TILE_PLACES)
+        self.first_tiles, self.groups = np.cumsum(n_tiles) - n_tiles, np.repeat(self.present, n_tiles)
+        self._seats = np.repeat(self.first_tiles * TILE_PLACES - firsts, sizes) + np.arange(len(sorted_groups))
+
+    def seated(self, rows: np.ndarray) -> np.ndarray:
+        """From a row per place to a matrix per tile."""
+        tiles = np.zeros((len(self.groups) * TILE_PLACES, rows.shape[1]), rows.dtype)
+        tiles[self._seats] = rows
+        return tiles.reshape(len(self.groups), TILE_PLACES, -1)
+
+    def unseated(self, tiles: np.ndarray) -> np.ndarray:
+        return tiles.reshape(-1, tiles.shape[2]).take(self._seats, axis=0)
+
+
 @dataclass(frozen=True)
 class WindowNetwork:
     """One embedding per symbol and side position, summed and rectified, under a softmax in two levels.
@@ -72,80 +94,76 @@ class WindowNetwork:
         for first in range(0, len(places), 4 * self.batch_size):
             batch = first + np.argsort(symbols[places[first : first + 4 * self.batch_size]], kind="stable")
             choices = np.divmod(symbols[places[batch]], GROUP_SIZE)
-            _, levels = self._forward(weights, self._inputs(symbols, places[batch]), self._stretches(choices[0]))
+            _, levels = self._forward(weights, self._inputs(symbols, places[batch]), Tiles(choices[0]))
             for logits, right in zip(levels, choices):
                 results[batch] += logits[right, np.arange(len(batch))] - np.log(np.exp(logits).sum(axis=0))
         return results
 
     def trained(self, weights: np.ndarray, symbols: np.ndarray, masked: np.ndarray, rate: float) -> np.ndarray:
         """The weights after one pass of Adam (Kingma and Ba, 2015) over the ``masked`` places."""
-        weights, (mean, square) = weights.copy(), np.zeros((2, len(weights)), np.float32)
+        weights, (total, square) = weights.copy(), np.zeros((2, len(weights)), np.float32)
         fast, slow = ADAM_DECAYS
         for step, first in enumerate(range(0, len(masked), self.batch_size), 1):
-            gradient = self.gradient(weights, symbols, masked[first : first + self.batch_size])
-            mean += (1 - fast) * (gradient - mean)
-            square += (1 - slow) * (gradient * gradient - square)
-            weights -= rate * (1 - slow**step) ** 0.5 / (1 - fast**step) * mean / (np.sqrt(square) + 1e-6)
+            # The moments are kept as decayed sums, and the gradient's array is reused, so a step allocates nothing.
+            change = self.gradient(weights, symbols, masked[first : first + self.batch_size])
+            total *= fast
+            total += change
+            square *= slow
+            square += np.square(change, out=change)
+            np.sqrt(square, out=change)
+            change += 1e-6 / (1 - slow) ** 0.5
+            np.divide(total, change, out=change)
+            change *= rate * ((1 - slow**step) / (1 - slow)) ** 0.5 * (1 - fast) / (1 - fast**step)
+            weights -= change
         return weights
 
     def gradient(self, weights: np.ndarray, symbols: np.ndarray, masked: np.ndarray) -> np.ndarray:
         """The gradient of the mean cross-entropy at the ``masked`` places."""
         masked = masked[np.argsort(symbols[masked], kind="stable")]
         choices = np.divmod(symbols[masked], GROUP_SIZE)
-        inputs, stretches = self._inputs(symbols, masked), self._stretches(choices[0])
-        hidden, errors = self._forward(weights, inputs, stretches)
+        inputs, tiles = self._inputs(symbols, masked), Tiles(choices[0])
+        hidden, errors = self._forward(weights, inputs, tiles)
         for error, right in zip(errors, choices):
             np.exp(error, out=error)
-            error /= error.sum(axis=0)
-            error[right, np.arange(len(masked))] -= 1
-        (of_groups, of_members), (_, output, bias) = errors, self._layers(weights)
-        d_hidden, d_output, d_bias = np.empty_like(hidden), np.zeros_like(output), np.zeros_like(bias)
-        for stretch, members in stretches:
-            error = of_members[:, stretch].T
-            d_hidden[stretch] = error @ output[:, members].T
-            d_output[:, members], d_bias[members] = hidden[stretch].T @ error, error.sum(axis=0)
-        d_output[:, self.n_symbols :], d_bias[self.n_symbols :] = (of_groups @ hidden).T, of_groups.sum(axis=1)
-        d_hidden += of_groups.T @ output[:, self.n_symbols :].T
-        d_hidden *= hidden > 0
-        cells = inputs[:, :, None] * self.n_hidden + np.arange(self.n_hidden)
-        n_cells = len(inputs) * self.n_symbols * self.n_hidden
-        d_embeddings = np.bincount(cells.ravel(), np.tile(d_hidden.ravel(), len(inputs)), n_cells)
-        return np.concatenate((d_embeddings, d_output, d_bias), axis=None, dtype=weights.dtype) / len(masked)
+            error /= error.sum(axis=0) * len(masked)
+            error[right, np.arange(len(masked))] -= 1 / len(masked)
+        of_groups, of_members = errors[0], tiles.seated(errors[1].T)
+
+        gradient = np.zeros_like(weights)
+        (d_embeddings, d_groups, d_members), (_, groups, members) = self._layers(gradient), self._layers(weights)
+        d_groups[:] = (of_groups @ hidden).T
+        d_members[tiles.present] = np.add.reduceat(tiles.seated(hidden).mT @ of_members, tiles.first_tiles)
+        d_hidden = tiles.unseated(of_members @ members[tiles.groups, :-1].mT) + of_groups.T @ groups[:-1].T
+        d_hidden *= hidden[:, :-1] > 0
+        for rows in inputs:
+            cells = rows[:, None] * self.n_hidden + np.arange(self.n_hidden)
+            np.add.at(d_embeddings.ravel(), cells.ravel(), d_hidden.ravel())
+        return gradient
 
     def _inputs(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
         """For each side position, the embedding rows of the symbols there. The masked symbol itself is never read."""
         shifts = np.array([[shift] for shift in range(-self.radius, self.radius + 1) if shift])
         return symbols.take(places + shifts) + np.arange(len(shifts))[:, None] * self.n_symbols
 
-    def _stretches(self, groups: np.ndarray) -> list[tuple[slice, slice]]:
-        """For each group that occurs in the sorted ``groups``: where it does, and the symbols that are its members."""
-        edges = np.searchsorted(groups, np.arange(self.n_groups + 1)).tolist()
-        return [
-            (slice(start, stop), slice(group * GROUP_SIZE, (group + 1) * GROUP_SIZE))
-            for group, (start, stop) in enumerate(pairwise(edges))
-            if start < stop
-        ]
-
     def _forward(
-        self, weights: np.ndarray, inputs: np.ndarray, stretches: list[tuple[slice, slice]]
+        self, weights: np.ndarray, inputs: np.ndarray, tiles: Tiles
     ) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray]]:
-        """The hidden layer, and the logits of all groups and of the right group's members.
+        """The hidden layer, whose last unit is always 1, and the logits of all groups and the right one's members.
 
         Logits have a column per place, whose greatest is 0.
         """
-        embeddings, output, bias = self._layers(weights)
-        hidden = np.maximum(embeddings.take(inputs, axis=0).sum(axis=0), 0)
-        of_groups = output[:, self.n_symbols :].T @ hidden.T
-        of_groups += bias[self.n_symbols :, None]
-        of_members = np.empty((GROUP_SIZE, len(hidden)), hidden.dtype)
-        for stretch, members in stretches:
-            of_members[:, stretch] = output[:, members].T @ hidden[stretch].T + bias[members, None]
+        embeddings, groups, members = self._layers(weights)
+        hidden = np.ones((inputs.shape[1], self.n_hidden + 1), weights.dtype)
+        hidden[:, :-1] = np.maximum(embeddings.take(inputs, axis=0).sum(axis=0), 0)
+        of_groups = groups.T @ hidden.T
+        of_members = tiles.unseated(tiles.seated(hidden) @ members[tiles.groups]).T.copy()
         for logits in (of_groups, of_members):
             logits -= logits.max(axis=0)
         return hidden, (of_groups, of_members)
 
     def _layers(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Views of the embeddings, the output matrix and its bias. The symbols' outputs come before the groups'."""
+        """Views of the embeddings, and of the output matrices of the groups and their members, biases last."""
         n_embedded = 2 * self.radius * self.n_symbols * self.n_hidden
         output = weights[n_embedded:].reshape(self.n_hidden + 1, -1)
-        return weights[:n_embedded].reshape(-1, self.n_hidden), output[:-1], output[-1]
+        members = output[:, : self.n_symbols].reshape(-1, self.n_groups, GROUP_SIZE).swapaxes(0, 1)
+        return weights[:n_embedded].reshape(-1, self.n_hidden), output[:, self.n_symbols :], members
