@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from demandtide.functions.evaluation import computed_once
+from demandtide.llm.lookups import likely_among
 
 # Words are parted by the six ASCII white space characters, both in Spark's patterns and by bytes.split().
 WORD = r"\S+"
@@ -79,31 +80,36 @@ def bounded_slices(values: pa.Array, n_bytes: int) -> list[slice]:
 
 def with_fields(docs: DataFrame, results: Column) -> DataFrame:
     """Add each field of the struct ``results`` as a column. The struct is computed once per row."""
-    name = _unused_name(docs, "results")
+    name = unused_name(docs, "results")
     return _unpacked(docs.withColumn(name, computed_once(results)), name)
 
 
 def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
     """Add the columns of ``results``, which is unique in its :func:`document_key` ``doc``; null where it has no row."""
-    key, name = _unused_name(docs, "doc"), _unused_name(docs, "results")
+    key, name = unused_name(docs, "doc"), unused_name(docs, "results")
     packed = results.select(F.col("doc").alias(key), F.struct(*results.drop("doc").columns).alias(name))
     return _unpacked(docs.withColumn(key, document_key()).join(packed, key, "left").drop(key), name)
 
 
-def one_row_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """A single row for each document whose :func:`document_key` is a ``doc`` of ``chosen``, in one shuffle."""
-    key = _unused_name(docs, "doc")
-    distinct = docs.withColumn(key, document_key()).dropDuplicates([key])
-    return distinct.join(chosen.select(F.col("doc").alias(key)), key, "semi").drop(key)
+def thinned(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """A single row for each ``doc`` of ``verdicts`` that ``stays``, none for its others, and all rows that it lacks.
 
+    A Bloom filter sets the latter aside, so that only the texts with a verdict are shuffled.
+    """
+    key = unused_name(docs, "doc")
+    keyed, verdicts = docs.withColumn(key, document_key()), verdicts.withColumnRenamed("doc", key)
+    judged = likely_among(keyed, verdicts, key).dropDuplicates([key]).join(verdicts.where("not stays"), key, "anti")
+    return likely_among(keyed, verdicts, key, "anti").unionByName(judged).drop(key)
 
-def _unpacked(rows: DataFrame, struct: str) -> DataFrame:
-    fields = rows.schema[struct].dataType.names
-    return rows.withColumns({field: F.col(struct)[field] for field in fields}).drop(struct)
 
-
-def _unused_name(rows: DataFrame, name: str) -> str:
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name like ``name`` for a working column, which clashes with none of ``rows``."""
     taken = {column.lower() for column in rows.columns}
     while name in taken:
         name = f"_{name}"
     return name
+
+
+def _unpacked(rows: DataFrame, struct: str) -> DataFrame:
+    fields = rows.schema[struct].dataType.names
+    return rows.withColumns({field: F.col(struct)[field] for field in fields}).drop(struct)

@@ -13,17 +13,18 @@ from demandtide.sources.scratch import Store
 FILTER_SLOT_BITS, FILTER_PROBES = 20, 3
 
 
-def likely_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def likely_among(rows: DataFrame, wanted: DataFrame, key: str, how: str = "semi") -> DataFrame:
     """The ``rows`` whose ``key`` is one of ``wanted``, and a few others, picked where they lie by a Bloom filter.
 
     Follow it with an exact join. Beyond some ten million keys the filter lets ever more other rows pass.
+    With ``how="anti"`` it gives all the other rows, none of which is wanted.
     """
     slot, probes = F.pmod(F.xxhash64(key), 1 << FILTER_SLOT_BITS), F.lit(0).cast("bigint")
     for probe in range(FILTER_PROBES):
         bit = f"int(shiftright(xxhash64({key}), {FILTER_SLOT_BITS + 6 * probe}) & 63)"
         probes = probes.bitwiseOR(F.expr(f"shiftleft(1L, {bit})"))
     bloom = wanted.groupBy(slot.alias("slot")).agg(F.bit_or(probes).alias("bits"))
-    return rows.join(F.broadcast(bloom), [slot == bloom.slot, bloom.bits.bitwiseAND(probes) == probes], "semi")
+    return rows.join(F.broadcast(bloom), [slot == bloom.slot, bloom.bits.bitwiseAND(probes) == probes], how)
 
 
 def stored_with_salt(rows: DataFrame, store: Store) -> DataFrame:

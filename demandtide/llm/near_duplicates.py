@@ -15,6 +15,7 @@ No bucket is capped, and the pairs of a bucket are never listed.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import chain, groupby
 
 import numpy as np
@@ -24,9 +25,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from demandtide.functions.evaluation import computed_once
 from demandtide.llm.alignment import similarity_classes
 from demandtide.llm.components import least_connected
-from demandtide.llm.documents import attach, digest, document_key, one_row_each, per_text, with_fields
+from demandtide.llm.documents import attach, digest, document_key, per_text, thinned, with_fields
 from demandtide.llm.lookups import likely_among, with_group_aggregates
 from demandtide.llm.order_minhash import OrderMinHash, occurrence_labelled
 from demandtide.operators.spread import repeat_rows
@@ -69,24 +71,27 @@ def drop_near_duplicates(
     lost lines. A document then also goes if its original and that of an earlier one of ``docs`` are in one class.
     An original is a row with the document's id and all of its lines; a document without one goes by its text alone.
     """
-    if originals is None:
-        return one_row_each(docs, _classes(docs, sketcher, threshold, block_shingles).where("doc = root"))
-    both = docs.select("doc_id", "text").union(originals.select("doc_id", "text"))
-    classes = _classes(both, sketcher, threshold, block_shingles).toDF("version", "root")
+    texts = [rows.select("doc_id", "text") for rows in (docs, originals) if rows is not None]
+    classes = _classes(reduce(DataFrame.union, texts), sketcher, threshold, block_shingles).toDF("version", "root")
     with scratch_tables(docs.sparkSession) as store:
-        members = store(_versions(docs, originals).join(classes, "version").select("doc", "root").distinct())
+        members = store(_versions(*texts).join(classes, "version").select("doc", "n_rows", "root").distinct())
         firsts = members.groupBy("root").agg(F.min("doc").alias("doc"))
-        tally = members.selectExpr("doc", "1 as n").union(firsts.selectExpr("doc", "-1"))
-        return one_row_each(docs, stored(tally.groupBy("doc").agg(F.sum("n").alias("n_lost")).where("n_lost = 0")))
+        tally = members.selectExpr("doc", "n_rows", "1 as n_classes").union(firsts.selectExpr("doc", "0", "-1"))
+        verdicts = tally.groupBy("doc").agg(F.expr("sum(n_classes) = 0 as stays"), F.max("n_rows").alias("n_rows"))
+        return thinned(docs, stored(verdicts.where("not stays or n_rows > 1").drop("n_rows")))
 
 
-def _versions(docs: DataFrame, originals: DataFrame) -> DataFrame:
-    """Each ``doc`` with itself as a ``version``, and with its original."""
-    lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line)).alias("lines")
-    before = originals.groupBy("doc_id").agg(F.min(F.struct(document_key().alias("doc"), lines)).alias("original"))
-    both = docs.select("doc_id", document_key().alias("doc"), lines).distinct().join(before, "doc_id", "left")
+def _versions(docs: DataFrame, originals: DataFrame | None = None) -> DataFrame:
+    """Each ``doc`` and its ``n_rows``, with itself as a ``version``, and with its original if it has one."""
+    outline = "doc_id", document_key().alias("doc"), F.expr(r"transform(split(text, '\n'), x -> xxhash64(x)) as lines")
+    distinct = docs.groupBy(*outline).agg(F.count("*").alias("n_rows"))
+    if originals is None:
+        return distinct.selectExpr("doc", "n_rows", "doc as version")
+    before = originals.select("doc_id", computed_once(F.struct(*outline)).alias("original"))
+    before = before.groupBy("doc_id").agg(F.min("original").alias("original"))
     original = F.when(F.size(F.array_except("lines", "original.lines")) == 0, F.col("original.doc"))
-    return both.select("doc", F.explode(F.array_compact(F.array("doc", original))).alias("version"))
+    versions = F.explode(F.array_compact(F.array("doc", original))).alias("version")
+    return distinct.join(before, "doc_id", "left").select("doc", "n_rows", versions)
 
 
 def _classes(docs: DataFrame, sketcher: OrderMinHash, threshold: float, block_shingles: int) -> DataFrame:
