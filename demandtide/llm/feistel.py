@@ -14,14 +14,14 @@ from demandtide.functions.evaluation import let
 ROUNDS = 10
 
 
-def place(value: Column, *ranges: tuple[int, int]) -> Column:
+def place(value: Column, *ranges: tuple[int, int] | tuple[Column, Column]) -> Column:
     """One place of a number, which must stay within the inclusive range that holds it; null if none does."""
     return F.coalesce(
         *(F.when(value.between(low, high), _place(value - low, low, high - low + 1)) for low, high in ranges)
     )
 
 
-def permute(places: Column, key: str, tweak: str, *, inverse: bool = False) -> Column:
+def permute(places: Column, key: str, tweak: str | Column, *, inverse: bool = False) -> Column:
     """The values that an array of :func:`place` is mapped to; null if it or any place is null.
 
     Each round adds to every second place a keyed hash of the others. That is undone by subtracting, so
@@ -32,7 +32,7 @@ def permute(places: Column, key: str, tweak: str, *, inverse: bool = False) -> C
         def one_round(digits: Column, number: Column) -> Column:
             resting = F.filter(digits, lambda _, index: (index + number) % 2 == 1)
             inputs = (number, _joined(places["radix"]), _joined(resting))
-            secret = F.sha2(F.concat_ws("|", F.lit(f"{key}|{tweak}"), *inputs), 256)
+            secret = F.sha2(F.concat_ws("|", F.lit(key), F.lit(tweak), *inputs), 256)
             return let(secret, lambda secret: shifted(digits, number, secret))
 
         def shifted(digits: Column, number: Column, secret: Column) -> Column:
@@ -51,7 +51,7 @@ def permute(places: Column, key: str, tweak: str, *, inverse: bool = False) -> C
     return let(places, run)
 
 
-def _place(digit: Column, low: int, radix: int) -> Column:
+def _place(digit: Column, low: int | Column, radix: int | Column) -> Column:
     return F.struct(digit.cast("int").alias("digit"), F.lit(low).alias("low"), F.lit(radix).alias("radix"))
 
 

@@ -1,180 +1,111 @@
-"""Replacing personal data by keyed pseudonyms of the same format, with built-in functions only."""
+"""Replacing personal data by keyed pseudonyms of the same format, with built-in functions only.
+
+The formats take turns. Each masks the values that it finds valid and leaves all else to those after it. So a
+near miss of one format never hides a real value of another, and no value is cut short by its neighbour.
+All values then go through one Feistel network, and take the places of their masks.
+"""
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from datetime import date
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandtide.functions.evaluation import let
-from demandtide.llm.documents import with_fields
-from demandtide.llm.feistel import permute, place
-
-# Maps an array of places to the array of their new values, or to null if a place is invalid.
-Cipher = Callable[[Column], Column]
-
-# Dates are permuted among the 17 x 4,297 days of the years 1900 to 2099.
-FIRST_DAY, DAY_RADICES = date(1900, 1, 1), (17, 4297)
-DATE_LAYOUTS = ("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "MM/dd/yyyy", "MMMM d, yyyy", "d MMMM yyyy")
-MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
-
-NATIONAL_NUMBER_DIGITS = 10
+from demandtide.functions.evaluation import computed_once, let
+from demandtide.llm.documents import unused_name, with_fields
+from demandtide.llm.feistel import permute
+from demandtide.llm.personal_formats import FORMATS, Format, spliced
 
 # A value is not part of a longer word or of a longer dotted number, such as a version.
-NOTHING_BEFORE, NOTHING_AFTER = r"(?<![A-Za-z0-9])(?<![0-9]\.)", r"(?![A-Za-z0-9]|\.[0-9])"
-
-
-@dataclass(frozen=True)
-class Format:
-    """A kind of personal data: what it looks like, and its pseudonym, which is null for an invalid value."""
-
-    kind: str
-    pattern: str
-    pseudonym: Callable[[Column, Cipher], Column]
-
-
-def _email(value: Column, cipher: Cipher) -> Column:
-    """ASCII letters and digits change, whatever their case; other characters and the top-level domain stay."""
-    name, suffix = F.regexp_replace(value, "[^.]*$", ""), F.substring_index(value, ".", -1)
-    old = F.regexp_extract_all(name, F.lit("[A-Za-z0-9]"), 0)
-    ranges = (ord("0"), ord("9")), (ord("a"), ord("z"))
-    codes = cipher(F.transform(old, lambda character: place(F.ascii(F.lower(character)), *ranges)))
-    new = F.zip_with(old, codes, lambda was, code: F.char(code + F.ascii(was) - F.ascii(F.lower(was))))
-    return F.concat(_spliced(name, "[A-Za-z0-9]", new), suffix)
-
-
-def _card(value: Column, cipher: Cipher) -> Column:
-    """Valid by the Luhn check. The network's digit stays, and the check digit is worked out anew."""
-
-    def completed(body: Column) -> Column:
-        return F.array_append(body, F.pmod(-_luhn_sum(F.array_append(body, 0)), 10))
-
-    digits = _digits(value)
-    body = F.concat(F.slice(digits, 1, 1), cipher(_decimal_places(F.slice(digits, 2, F.size(digits) - 2))))
-    return F.when(_luhn_sum(digits) % 10 == 0, _spliced(value, "[0-9]", let(body, completed)))
-
-
-def _ssn(value: Column, cipher: Cipher) -> Column:
-    """Area, group and serial number each stay among those that can be issued."""
-
-    def written(parts: Column) -> Column:
-        return F.when(parts.isNotNull(), F.printf(F.lit("%03d-%02d-%04d"), parts[0], parts[1], parts[2]))
+# A time of day or a phone extension may follow it directly.
+NOTHING_BEFORE = r"(?<![A-Za-z0-9])(?<![0-9]\.)"
+NOTHING_AFTER = r"(?:(?![A-Za-z0-9]|\.[0-9])|(?=(?:T|x|ext\.? ?)[0-9]))"
 
-    area, group, serial = (_numbers(value)[index] for index in range(3))
-    new = cipher(F.array(place(area, (1, 665), (667, 899)), place(group, (1, 99)), place(serial, (1, 9999))))
-    return let(new, written)
+# Each format's mask is one of the 32 code points that Unicode sets aside for a program's own use.
+MASKS = [chr(code) for code in range(0xFDD0, 0xFDF0)]
 
-
-def _phone(value: Column, cipher: Cipher) -> Column:
-    """The last ten digits change, so a number is linked with and without its country code."""
-    digits = _digits(value)
-    n_kept = F.greatest(F.size(digits) - NATIONAL_NUMBER_DIGITS, F.lit(0))
-    national = cipher(_decimal_places(F.slice(digits, n_kept + 1, NATIONAL_NUMBER_DIGITS)))
-    return _spliced(value, "[0-9]", F.concat(F.slice(digits, 1, n_kept), national))
-
-
-def _ip(value: Column, cipher: Cipher) -> Column:
-    """Each octet keeps its number of digits."""
-    octets = F.transform(_numbers(value), lambda octet: place(octet, (0, 9), (10, 99), (100, 255)))
-    return _spliced(value, "[0-9]+", cipher(octets))
-
-
-def _date(value: Column, cipher: Cipher) -> Column:
-    """A day of the calendar gets the same other day in every layout."""
-    minor, major = DAY_RADICES
-    readings = {layout: F.try_to_date(value, layout) for layout in DATE_LAYOUTS}
-
-    def places(number: Column) -> Column:
-        return F.array(place(number % minor, (0, minor - 1)), place(F.floor(number / minor), (0, major - 1)))
-
-    def written(new: Column) -> Column:
-        day = F.date_add(F.lit(FIRST_DAY), new[0] + new[1] * minor)
-        return F.coalesce(*(F.when(old.isNotNull(), F.date_format(day, layout)) for layout, old in readings.items()))
-
-    return let(cipher(let(F.datediff(F.coalesce(*readings.values()), F.lit(FIRST_DAY)), places)), written)
-
-
-FORMATS = (
-    Format("email", r"[\p{L}0-9][\p{L}0-9._%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,63}", _email),
-    Format("card", r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
-    Format("ssn", r"\d{3}-\d{2}-\d{4}", _ssn),
-    Format("phone", r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ -]?\d){7,14}", _phone),
-    Format("ip", r"(?:0|[1-9]\d{0,2})(?:\.(?:0|[1-9]\d{0,2})){3}", _ip),
-    Format("date", rf"\d{{4}}[-/]\d\d[-/]\d\d|(?:\d\d[./]\d\d[./]|\d\d? {MONTH} |{MONTH} \d\d?, )\d{{4}}", _date),
-)
+_FOUND = "array<struct<kind: string, old: string, places: array<struct<digit: int, low: int, radix: int>>>>"
 
 
 def pseudonymize(
     docs: DataFrame, key: str, *, formats: Sequence[Format] = FORMATS, restore: bool = False
 ) -> DataFrame:
-    """Replace each valid card, social security and phone number, IPv4 and mail address and date in ``text``.
+    """Replace each valid card, IBAN, social security and phone number, IPv4 and mail address and date in ``text``.
 
     A pseudonym is a valid value of the same format, and depends only on the value and the ``key``. So equal
     values stay linked across documents and runs, different ones stay different, and ``restore`` with the
     same key brings the values back. What fails validation, such as a wrong check digit or 30 February,
-    is left alone, as is a date in none of the ``DATE_LAYOUTS``.
-    Adds ``pseudonyms``, with the ``kind`` and new ``value`` of each, and ``n_replaced``.
+    is left alone. Adds ``pseudonyms``, with the ``kind`` and new ``value`` of each, and ``n_replaced``.
 
-    A null or empty text stays as it is and has no pseudonyms. Each row is rewritten whole and on its own,
-    so repeated rows agree and nothing is shuffled.
+    Restoring reads the text anew. It goes wrong where a pseudonym happens to complete a value of an earlier
+    format, as the end of a phone number can with two years after it, which then pass for a card.
+
+    A null or empty text stays as it is and has no pseudonyms. Each row is rewritten whole, whatever its length,
+    and on its own, so repeated rows agree and nothing is shuffled.
     An input column named like a result is replaced, and an empty table stays empty.
 
     A digest of the key is part of the query plan and can undo the pseudonyms, so guard Spark's event logs too.
     """
     if not key:
         raise ValueError("the key must not be empty")
-    secret = hashlib.sha256(key.encode()).hexdigest()
-    any_format = f"{NOTHING_BEFORE}(?:{'|'.join(form.pattern for form in formats)}){NOTHING_AFTER}"
-
-    def replacement(value: Column) -> Column:
-        def under(form: Format) -> Column:
-            new = form.pseudonym(value, partial(permute, key=secret, tweak=form.kind, inverse=restore))
-            described = F.struct(F.lit(form.kind).alias("kind"), new.alias("value"))
-            return F.when(value.rlike(f"^(?:{form.pattern})$"), described)
-
-        return F.struct(value.alias("old"), F.coalesce(*map(under, formats)).alias("new"))
-
-    def rewritten(found: Column) -> Column:
-        valid = F.filter(found["new"], lambda new: new["value"].isNotNull())
-        values = F.transform(found, lambda one: F.coalesce(one.new["value"], one.old))
-        text = _spliced(F.col("text"), any_format, values)
-        return F.struct(
-            F.when(F.size(valid) > 0, text).otherwise(F.col("text")).alias("text"),
-            valid.alias("pseudonyms"),
-            F.size(valid).cast("bigint").alias("n_replaced"),
-        )
+    secret, masks = hashlib.sha256(key.encode()).hexdigest(), MASKS[: len(formats)]
+
+    def pseudonym(one: Column) -> Column:
+        def written(new: Column) -> Column:
+            kinds = dict.fromkeys(form.kind for form in formats)
+            return F.coalesce(*(F.when(one.kind == kind.name, kind.written(one.old, new)) for kind in kinds), one.old)
+
+        value = let(permute(one.places, secret, one.kind, inverse=restore), written)
+        return F.struct(one.kind.alias("kind"), value.alias("value"))
 
     # Every format has a digit or an at sign, and most prose has neither.
     searched = F.when(F.col("text").rlike("[0-9@]"), F.col("text")).otherwise("")
-    found = F.transform(F.regexp_extract_all(searched, F.lit(any_format), 0), replacement)
-    return with_fields(docs, let(found, rewritten))
+    name = unused_name(docs, "search")
+    search = F.struct(searched.alias("masked"), F.array().cast(_FOUND).alias("found"))
+    for form, mask in zip(formats, masks, strict=True):
+        docs, search = docs.withColumn(name, computed_once(search)), _after_turn(F.col(name), form, mask)
+    docs, search = docs.withColumn(name, computed_once(search)), F.col(name)
+    return with_fields(docs, _unmasked(search.masked, masks, F.transform(search.found, pseudonym))).drop(name)
+
 
+def _after_turn(search: Column, form: Format, mask: str) -> Column:
+    """Mask the valid values of one format in the text, and add them to those ``found``.
 
-def _spliced(text: Column, pattern: str, replacements: Column) -> Column:
-    """``text`` with its matches of ``pattern`` replaced in turn."""
-    pieces = F.zip_with(F.split(text, pattern), replacements, lambda gap, new: F.concat_ws("", gap, new))
-    return F.array_join(pieces, "")
+    A mask that the text already had is found as a value of no kind, which stands for itself.
+    """
+    pattern = f"{NOTHING_BEFORE}(?:{form.pattern}){NOTHING_AFTER}|{mask}"
 
+    def judged(old: Column) -> Column:
+        kind, places = (F.when(old != mask, value) for value in (form.kind.name, form.kind.places(old)))
+        return F.struct(kind.alias("kind"), old.alias("old"), places.alias("places"))
 
-def _digits(value: Column) -> Column:
-    return F.regexp_extract_all(value, F.lit("[0-9]"), 0).cast("array<int>")
+    def is_found(part: Column) -> Column:
+        return part.kind.isNull() | F.forall(part.places, F.isnotnull)
 
+    def with_masks(parts: Column) -> Column:
+        return F.array_join(F.transform(parts, lambda part: F.when(is_found(part), mask).otherwise(part.old)), "")
 
-def _numbers(value: Column) -> Column:
-    return F.regexp_extract_all(value, F.lit("[0-9]+"), 0).cast("array<int>")
+    def updated(matches: Column) -> Column:
+        masked = spliced(search.masked, pattern, F.transform(matches, with_masks)).alias("masked")
+        found = F.concat(search.found, F.filter(F.flatten(matches), is_found)).alias("found")
+        return F.when(F.size(matches) > 0, F.struct(masked, found)).otherwise(search)
 
+    matches = F.regexp_extract_all(search.masked, F.lit(pattern), 0)
+    return let(F.transform(matches, lambda match: F.transform(form.parts(match), judged)), updated)
 
-def _decimal_places(digits: Column) -> Column:
-    return F.transform(digits, lambda digit: place(digit, (0, 9)))
 
+def _unmasked(masked: Column, masks: Sequence[str], pseudonyms: Column) -> Column:
+    """The results. The values were found mask by mask, so sorting the text's masks likewise tells each one's place."""
+    any_mask = f"[{''.join(masks)}]"
 
-def _luhn_sum(digits: Column) -> Column:
-    def counted(digit: Column, index: Column) -> Column:
-        return F.when(index % 2 == 0, digit).when(digit < 5, digit * 2).otherwise(digit * 2 - 9)
+    def results(found: Column) -> Column:
+        valid = F.filter(found, lambda one: one.kind.isNotNull())
+        text = F.when(F.size(valid) > 0, spliced(masked, any_mask, found["value"])).otherwise(F.col("text"))
+        return F.struct(text.alias("text"), valid.alias("pseudonyms"), F.size(valid).cast("bigint").alias("n_replaced"))
 
-    return F.aggregate(F.transform(F.reverse(digits), counted), F.lit(0), lambda total, one: total + one)
+    seen = F.regexp_extract_all(masked, F.lit(any_mask), 0)
+    places = F.sort_array(F.transform(seen, lambda mask, place: F.struct(mask, place.alias("place"))))["place"]
+    placed = F.zip_with(places, pseudonyms, lambda place, one: F.struct(place, one.alias("one")))
+    return let(F.sort_array(placed)["one"], results)

@@ -1,5 +1,6 @@
 """Feistel pseudonyms. All personal data here is made up for the test."""
 
+import random
 import re
 from datetime import datetime
 
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from demandtide.llm.feistel import permute, place
 from demandtide.llm.jobs import pseudonymized_documents
 from demandtide.llm.pseudonyms import pseudonymize
-from tests.llm.support import assert_runs_no_python, by_id, documents
+from tests.llm.plain_pseudonyms import DRAWS
+from tests.llm.support import assert_runs_no_python, by_id, documents, prose
 
 VALID = {
     "4111 1111 1111 1111": "card",
@@ -25,7 +27,8 @@ VALID = {
     "12/31/2099": "date",
 }
 INVALID = ["4111111111111112", "666-45-6789", "123-00-6789", "1.2.3.256", "1.2.3.4.5"]
-INVALID += ["2001-02-29", "1899-12-31", "x2000-01-01", "42"]
+INVALID += ["2001-02-29", "1899-12-31", "x2000-01-01", "42", "1900-02-29", "13/13/2000", "GB83WEST12345698765432"]
+INVALID += ["1999 2000 2001 2002 2003", "\ufdd0 \ufdd4 1"]
 
 
 def shape(value):
@@ -76,6 +79,36 @@ def test_only_the_same_key_restores_the_text(spark):
     assert by_id(pseudonymize(documents(spark, [hidden]), "other", restore=True), "text") != [text]
 
 
+def test_values_are_found_beside_numbers_and_letters_and_in_other_languages(spark):
+    secrets = {
+        "in 2023 4111 1111 1111 1111 was used": "1111",
+        "4111 1111 1111 1111 1226 and March 5, 4111 1111 1111 1111": "1111",
+        "+33 1 23 45 67 89 4111 1111 1111 1111 123-45-6789": "67 89|1111|6789",
+        "born 1984-03-05T10:00:00Z": "1984",
+        "call 202-555-0143x12 \ufdd5": "0143",
+        "иван.петров@пример.рф, 山田@example.org": "иван|петров|пример|山田",
+        "25/12/1984, 5/3/1984, 5. März 1984, 5 août 1984, 5 de marzo de 1984": "1984",
+        "DE89 3704 0044 0532 0130 00 2023, ES9121000418450200051332": "3704|0532|0200051332",
+    }
+    hidden = by_id(pseudonymize(documents(spark, secrets), "key"), "text")
+    assert [re.findall(secret, text) for secret, text in zip(secrets.values(), hidden)] == [[]] * len(secrets)
+    assert hidden[0].startswith("in 2023 4") and hidden[3].endswith("T10:00:00Z") and hidden[4].endswith("x12 \ufdd5")
+    assert by_id(pseudonymize(documents(spark, hidden), "key", restore=True), "text") == list(secrets)
+
+
+def test_random_mixtures_of_adjacent_values_equal_the_plain_network_and_are_restored(spark):
+    draw, texts, expected = random.Random(1), [], []
+    for n_values in [1, 2, 3, 4, 6] * 100 + [3000]:
+        gaps = draw.choices([" ", " ", " ", ", ", "\n", f" {prose(1, 60)} "], k=n_values)
+        values = [draw.choice(DRAWS)(draw, "key") for _ in gaps]
+        for side, mixtures in enumerate((texts, expected)):
+            mixtures.append("".join(value[side] + gap for value, gap in zip(values, gaps)))
+    for given, wanted, restore in ((texts, expected, False), (expected, texts, True)):
+        found = by_id(pseudonymize(documents(spark, given), "key", restore=restore), "text")
+        assert [pair for pair in zip(*(" ".join(some).split() for some in (found, wanted))) if len(set(pair)) > 1] == []
+        assert found == wanted
+
+
 def test_the_sample_loses_its_personal_data_and_nothing_else(spark, sample_dir):
     before = by_id(spark.read.parquet(f"{sample_dir}/documents.parquet"), "text")
     pattern = r"[\w.]+@[\w.]+\w|\(\d{3}\) \d{3}-\d{4}|\d+\.\d+\.\d+\.\d+|\b\d{16}\b"
