@@ -27,7 +27,7 @@ def aligns(left: np.ndarray, right: np.ndarray, threshold: float) -> bool:
     budget = allowed_edits(total, threshold)
     widest, band = (budget - surplus) // 2, FIRST_BAND
     while widest >= 0:
-        if total - 2 * _matches_in_band(short, long, min(band, widest)) <= budget:
+        if _aligns_in_band(short, long, min(band, widest), widest):
             return True
         if band >= widest:
             break
@@ -66,11 +66,13 @@ def _parities(elements: np.ndarray, n_bits: int) -> np.ndarray:
     return np.packbits(counts & 1).view(np.uint64)
 
 
-def _matches_in_band(short: np.ndarray, long: np.ndarray, band: int) -> int:
-    """The longest common subsequence that strays at most ``band`` from the diagonals between the two corners."""
+def _aligns_in_band(short: np.ndarray, long: np.ndarray, band: int, most_unmatched: int) -> bool:
+    """Whether a common subsequence, at most ``band`` off the diagonals between the corners, has enough of ``short``."""
     best, reach = np.zeros(len(long) + 1, np.int32), len(long) - len(short) + band + 1
     for row, element in enumerate(short):
         start, stop = max(row - band, 0), min(row + reach, len(long))
         cells = best[start + 1 : stop + 1]
         np.maximum.accumulate(np.maximum(cells, best[start:stop] + (long[start:stop] == element)), out=cells)
-    return int(best[-1])
+        if row + 1 - best[stop] > most_unmatched:
+            return False
+    return True
