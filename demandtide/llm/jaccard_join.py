@@ -3,13 +3,14 @@
 1. Equal sets are one ``node``, which goes by the first of their documents.
 2. A set whose prefix holds only shingles of its own can match nothing, and drops out. Most do.
 3. The others list their shared shingles from the rarest on, and each lengthens its prefix as far as that pays.
+   Sets of one size with the same list, such as the pages of a template, are *twins*, and one stands for all.
 4. The sets that have a shingle in their plain prefix follow one among them, its *pivot*. So the first shingle that
    two similar sets share brings both to the *neighbourhood* of one pivot, and their link is counted only there.
 5. A neighbourhood is cut into blocks of bounded size. A task takes a *tile* of two blocks, counts prefix matches,
    verifies the candidates, and returns one row per set. Pairs are never listed.
 
-The work grows in proportion to the corpus, also with masses of exact copies or a passage that all share.
-Only different texts that are near copies of each other cost a comparison per pair, since each link is counted.
+The work grows in proportion to the corpus, also with masses of exact copies or twins, or a passage that all share.
+Only the other near copies of one text cost a comparison per pair, since each link is counted.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from demandtide.llm.components import least_connected
 from demandtide.llm.documents import attach, document_key, per_text, with_fields
 from demandtide.llm.lookups import likely_among, with_frequency, with_group_aggregates
 from demandtide.llm.prefix_filter import Jaccard, PrefixIndex
+from demandtide.operators.joins import look_up
 from demandtide.runtime import shuffle_partitions
 from demandtide.sources.scratch import Store, scratch_tables, stored
 
@@ -56,19 +58,13 @@ def jaccard_components(docs: DataFrame, similarity: Jaccard = Jaccard(), *, bloc
         sets = store(_distinct_sets(rows))
         contenders = sets.where(f"100 * (size - n_own) >= {similarity.percent} * size and size > 0")
         lists = store(_ordered_lists(texts, contenders, similarity, store))
-        found = store(_joined(_tiles(lists, block_shingles, store), similarity))
-
-        per_set = (
-            sets.join(found.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
-            .join(least_connected(found.select("node", "root"), store), "node", "left")
-            .selectExpr("digest", "coalesce(root, node) as root", "n_copies - 1 + coalesce(n_links, 0) as n_links")
-            .selectExpr("digest", "struct(root.doc_id as component_id, n_links) as outcome")
+        heads = store(_one_per_twins(lists))
+        found = store(_joined(_tiles(heads, block_shingles, store), similarity))
+        per_set = sets.join(_linked_sets(lists, heads, found, similarity, store), "node", "left").selectExpr(
+            "digest", "coalesce(root, node).doc_id as component_id", "coalesce(n_links, n_copies - 1) as n_links"
         )
-        # A set may have any number of copies, so its outcome reaches them as an aggregate.
-        both = rows.select("doc", "size", "digest").unionByName(per_set, allowMissingColumns=True)
-        told = with_group_aggregates(both, "digest", store, result=F.max("outcome")).where("doc is not null")
-        results = stored(told.selectExpr("doc", "size as n_shingles", "result.*"))
-    return attach(docs, results.dropDuplicates(["doc"]))
+        per_row = look_up(rows.selectExpr("doc", "size as n_shingles", "digest"), per_set, "digest", "left")
+        return attach(docs, stored(per_row.drop("digest")).dropDuplicates(["doc"]))
 
 
 def _summaries(texts: DataFrame, similarity: Jaccard) -> DataFrame:
@@ -136,7 +132,30 @@ def _ordered_lists(texts: DataFrame, contenders: DataFrame, similarity: Jaccard,
         .where(f"100L * size(ordered) >= {similarity.percent} * size")
     )
     planned = with_fields(lists, adaptive_prefix("ordered.frequency", "size"))
-    return planned.withColumn("shingles", F.col("ordered.shingle")).drop("ordered")
+    shingles = F.col("ordered.shingle")
+    twins = F.concat_ws(":", F.xxhash64("size", shingles), F.xxhash64(shingles, "size"))
+    described = {"shingles": shingles, "length": F.size(shingles).cast("bigint"), "twins": twins}
+    return planned.withColumns(described).drop("ordered")
+
+
+def _one_per_twins(lists: DataFrame) -> DataFrame:
+    """The first of each group of ``twins``, with the copies of all. Any other set is similar to all of them or none."""
+    alike = (F.first(name).alias(name) for name in ("size", "shingles", "prefix", "n_matches"))
+    firsts = (F.min(name).alias(name) for name in ("row", "node"))
+    return lists.groupBy("twins").agg(*firsts, *alike, F.sum("n_copies").alias("n_copies"))
+
+
+def _linked_sets(lists: DataFrame, heads: DataFrame, found: DataFrame, similarity: Jaccard, store: Store) -> DataFrame:
+    """Each ``node`` that is similar to another set, with its component's ``root`` and each copy's ``n_links``."""
+    per_head = (
+        heads.join(found.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
+        .join(least_connected(found.select("node", "root"), store), "node", "left")
+        .selectExpr("twins", "coalesce(root, node) as root", "n_copies as n_twins", "coalesce(n_links, 0) as n_others")
+    )
+    resembles_twins = similarity.holds(F.col("length"), F.col("size"), F.col("size"))
+    n_links = F.col("n_others") + F.when(resembles_twins, F.col("n_twins")).otherwise(F.col("n_copies")) - 1
+    told = look_up(lists, per_head, "twins", "left").where(resembles_twins | (F.col("n_others") > 0))
+    return told.select("node", "root", n_links.alias("n_links"))
 
 
 def _tiles(lists: DataFrame, block_shingles: int, store: Store) -> DataFrame:

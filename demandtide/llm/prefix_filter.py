@@ -11,12 +11,15 @@ Shingles that occur in one set only would head its list and match nothing, so th
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import xxhash
 
 from demandtide.llm.arrays import distinct, offsets, owners, ranges
 
+Numbers = TypeVar("Numbers")
+
 # The odd base of the polynomial that joins the hashes of a shingle's words: 2**64 over the golden ratio.
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -49,7 +52,8 @@ class Jaccard:
         """How many shingles a set of this size shares with every similar set."""
         return -(-self.percent * size // 100)
 
-    def holds(self, overlaps: np.ndarray, size: int, other_sizes: np.ndarray) -> np.ndarray:
+    def holds(self, overlaps: Numbers, size: Numbers | int, other_sizes: Numbers) -> Numbers:
+        """Whether sets of these sizes are similar, for arrays or for columns."""
         return 100 * overlaps >= self.percent * (size + other_sizes - overlaps)
 
     def adaptive_prefix(self, frequencies: np.ndarray, size: int) -> tuple[int, int]:

@@ -10,6 +10,7 @@ RESTATED_BY = {
     jobs.contamination_report: "benchmark_overlap",
     jobs.source_mix: "source_targets",
     jobs.secret_report: "signature_counts",
+    jobs.jaccard_link_report: "jaccard_components",
 }
 
 

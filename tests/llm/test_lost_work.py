@@ -6,10 +6,17 @@ from demandtide.llm import jobs
 from tests.support import assert_same_rows
 from tests.test_lost_work import losing_work
 
+SHUFFLING_JOBS = [
+    jobs.deduplicated_lines,
+    jobs.near_duplicate_report,
+    jobs.source_mix,
+    jobs.pseudo_likelihood_scores,
+    jobs.jaccard_link_report,
+    jobs.token_alignment_report,
+]
 
-@pytest.mark.parametrize(
-    "job", [jobs.deduplicated_lines, jobs.near_duplicate_report, jobs.source_mix, jobs.pseudo_likelihood_scores]
-)
+
+@pytest.mark.parametrize("job", SHUFFLING_JOBS)
 def test_recomputed_work_changes_no_row(spark, small_dir, job):
     expected = job(spark, small_dir).toArrow()
     with losing_work(spark) as hit:
