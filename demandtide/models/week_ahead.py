@@ -30,7 +30,14 @@ SPANS = (1, RECENT_DAYS // 7, 13, 52)
 # A series that has sold nothing for a year may still sell again: one unit a year.
 LEAST_SCALE = 1 / 364
 
-_FEATURES = ("weekday", "month", "size", "week_pace", "month_pace", "quarter_pace", "weekday_pace")
+# What each pace compares with the scale, and in how many steps per unit. The noisier ones get fewer.
+_PACES = {
+    "week_pace": ("week_mean", 2),
+    "month_pace": ("recent_mean", 4),
+    "quarter_pace": ("quarter_mean", 3),
+    "weekday_pace": ("weekday_excess[weekday]", 2),
+}
+_FEATURES = ("weekday", "month", "size", *_PACES)
 
 
 @dataclass(frozen=True)
@@ -109,11 +116,8 @@ def _forecastable_days(daily: DataFrame, key: str, last_day: date, first_day: da
         .withColumn("order_date", F.col("origin") + F.col("weekday") + 1)
         .where(F.col("order_date").between(first_day.isoformat(), last_day))
     )
-    paces = dict(week="week_mean", month="recent_mean", quarter="quarter_mean", weekday="weekday_excess[weekday]")
-    return days.withColumns(
-        {f"{name}_pace": F.expr(f"rint(4 * asinh({value} / scale))") for name, value in paces.items()}
-        | {"month": F.month("order_date"), "size": F.floor(F.log(4.0, "scale"))}
-    )
+    paces = {name: F.expr(f"rint({steps} * asinh({value} / scale))") for name, (value, steps) in _PACES.items()}
+    return days.withColumns(paces | {"month": F.month("order_date"), "size": F.floor(F.log(4.0, "scale"))})
 
 
 def _gapless_weeks(daily: DataFrame, key: str, last_day: date) -> DataFrame:
