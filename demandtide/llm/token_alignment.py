@@ -27,7 +27,7 @@ from demandtide.llm.tokenizer_pair import TokenizerPair
 from demandtide.sources.scratch import Store, scratch_tables, stored
 
 # The more text is encoded at once, the more of its words repeat. Links are worked out in slices that fit the cache.
-ENCODING_BYTES, LINKING_BYTES = 8 << 20, 256 << 10
+ENCODING_BYTES, LINKING_BYTES = 4 << 20, 256 << 10
 
 # A task hands its counts of irregular pairs to Spark whenever it has gathered this many.
 PENDING_PAIRS = 1 << 20

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import re
 import sys
-from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
@@ -14,15 +14,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
-from demandtide.llm.arrays import binaries, joined, offsets
+from demandtide.llm.arrays import binaries, distinct, joined, offsets
 
 SPACE, PIECE_SPACE = ord(" "), "▁"
 
 # A byte-level vocabulary writes these bytes as the same code point, and all others in order from U+0100 on.
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
+# How a byte-level tokenizer cuts a text before it merges. White space is taken a thousand characters at a time,
+# or a huge run of it would overflow the pattern engine's stack.
+BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s(?:\s{1000})*\s*(?!\S)|\s+"
+
 # Calling a tokenizer costs as much as encoding a word or two.
 WORDS_PER_CALL = 64
 
@@ -35,7 +39,7 @@ class TokenizerPair:
     each byte whether a space after it always starts a new token in both, whatever else is around it.
     """
 
-    a: Tokenizer
+    a: Encoding
     b: SentencePieceProcessor
     token_bytes: tuple[list[bytes], list[bytes]]
     token_lengths: tuple[np.ndarray, np.ndarray]
@@ -45,9 +49,9 @@ class TokenizerPair:
     @classmethod
     def load(cls, byte_level_file: str | Path, sentencepiece_file: str | Path) -> TokenizerPair:
         """Read a ``tokenizers`` JSON file and a SentencePiece model. Only this process needs to reach them."""
-        a = Tokenizer.from_file(str(byte_level_file))
+        a, a_bytes = _byte_level_tokenizer(Path(byte_level_file))
         b = SentencePieceProcessor(model_proto=Path(sentencepiece_file).read_bytes())
-        a_bytes, b_bytes = _byte_level_tokens(a), [_piece_bytes(b, number) for number in range(b.vocab_size())]
+        b_bytes = [_piece_bytes(b, number) for number in range(b.vocab_size())]
         # Where a byte has both a piece and a fallback, B uses the piece.
         b_ids = {b_bytes[number]: number for number in sorted(range(len(b_bytes)), key=b.is_byte, reverse=True)}
         spaces = [char.encode() for char in map(chr, range(sys.maxunicode)) if char.isspace() or char == PIECE_SPACE]
@@ -72,22 +76,12 @@ class TokenizerPair:
         A text gets no ids at all unless the tokens of both spell it exactly. Each distinct word is encoded once.
         """
         words, n_words = self._words(texts)
-        words, collected = words.dictionary_encode(), (array("i"), array("i"), array("i"))
-        for first in range(0, len(words.dictionary), WORDS_PER_CALL):
-            for part in self._encode_words(words.dictionary[first : first + WORDS_PER_CALL].to_pylist()):
-                for numbers, more in zip(collected, part):
-                    numbers.fromlist(more)
-        *word_ids, n_bytes = map(np.asarray, collected)
-
-        said = words.indices.to_numpy()
-        is_spelled = np.logical_and.reduceat((n_bytes > 0)[said], offsets(n_words)[:-1])
+        words = words.dictionary_encode()
+        said, ids_by_word = words.indices.to_numpy(), self._encode_words(words.dictionary)
+        has_ids = pc.binary_length(ids_by_word[1]).to_numpy() > 0
+        is_spelled = np.logical_and.reduceat(has_ids[said], offsets(n_words)[:-1])
         said, text_starts = said[np.repeat(is_spelled, n_words)], offsets(n_words * is_spelled)
-        packed = []
-        for ids, lengths in zip(word_ids, self.token_lengths):
-            firsts = np.searchsorted(offsets(lengths[ids]), offsets(n_bytes))
-            per_word = binaries(ids.astype(self.id_type), firsts * self.id_type.itemsize)
-            packed.append(joined(per_word.take(said), text_starts))
-        return packed
+        return [joined(ids.take(said), text_starts) for ids in ids_by_word]
 
     def _words(self, texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
         """All words, each a space and what follows it, and how many each text has."""
@@ -101,32 +95,45 @@ class TokenizerPair:
         starts = np.flatnonzero(starts_word)
         return binaries(data, starts), np.diff(np.searchsorted(starts, text_starts))
 
-    def _encode_words(self, words: Sequence[bytes]) -> Iterator[tuple[list[int], list[int], list[int]]]:
-        """The ids of A, those of B, and each word's bytes. A word that either misspells has none of them."""
+    def _encode_words(self, words: pa.BinaryArray) -> list[pa.BinaryArray]:
+        """For A and for B: each word's ids. A spells any word, and a word that B doesn't has no ids of B."""
+        n_bytes = pc.binary_length(words).to_numpy()
         # The last word of a text may end in white space, which would run into the next word.
-        stay_apart = len(words) == 1 or self.ends_word[[word[-1] for word in words]].all()
-        if stay_apart and (ids := self._spelling(b"".join(words))):
-            yield *ids, [len(word) for word in words]
-        elif len(words) == 1:
-            yield [], [], [0]
-        else:
-            for word in words:
-                yield from self._encode_words([word])
-
-    def _spelling(self, spaced: bytes) -> tuple[list[int], list[int]] | None:
-        """The ids of A and of B for a text that starts with a space, if both give its bytes back."""
-        # This switch makes the strings of special tokens plain text. It isn't pickled with the tokenizer.
-        self.a.encode_special_tokens = True
-        ids = self.a.encode(spaced.decode(), add_special_tokens=False).ids, self.b.encode(spaced[1:].decode())
-        spelled = (b"".join(map(tokens.__getitem__, own)) for tokens, own in zip(self.token_bytes, ids))
-        return ids if all(one == spaced for one in spelled) else None
-
-
-def _byte_level_tokens(tokenizer: Tokenizer) -> list[bytes]:
+        alone = np.flatnonzero(~self.ends_word[np.frombuffer(words.buffers()[2], np.uint8)[np.cumsum(n_bytes) - 1]])
+        cuts = distinct(np.r_[0 : len(words) : WORDS_PER_CALL, alone, alone + 1, len(words)])
+        calls, is_spelled = joined(words, cuts).to_pylist(), np.ones(len(words), bool)
+
+        def by_b(start: int, stop: int, spaced: bytes) -> Iterable[int]:
+            ids = self.b.encode(spaced[1:].decode())
+            if b"".join(map(self.token_bytes[1].__getitem__, ids)) == spaced:
+                return ids
+            if stop - start > 1:
+                return chain.from_iterable(by_b(word, word + 1, words[word].as_py()) for word in range(start, stop))
+            is_spelled[start] = False
+            return []
+
+        # One tokenizer after the other, so that each has the processor's cache to itself.
+        lists = (self.a.encode_ordinary(spaced.decode()) for spaced in calls), map(by_b, cuts, cuts[1:], calls)
+        both, packed = [np.fromiter(chain.from_iterable(side), self.id_type) for side in lists], []
+        for ids, lengths, n_spelled in zip(both, self.token_lengths, (n_bytes, n_bytes * is_spelled)):
+            packed.append(binaries(ids, np.searchsorted(offsets(lengths[ids]), offsets(n_spelled)) * ids.itemsize))
+        return packed
+
+
+def _byte_level_tokenizer(file: Path) -> tuple[Encoding, list[bytes]]:
+    """The encoder of a JSON file, and each id's bytes. tiktoken runs the same merges five times as fast."""
+    described = json.loads(file.read_bytes())
+    ids, cutting = described["model"]["vocab"], described["pre_tokenizer"] or {}
+    merged = [ids["".join(pair).replace(" ", "")] for pair in described["model"].get("merges", ())]
+    is_plain = cutting.get("type") == "ByteLevel" and cutting.get("use_regex", True) and not described["normalizer"]
+    if not is_plain or merged != sorted(merged):
+        raise ValueError(f"{file} is not a plain byte-level BPE whose ids follow its merges")
     others = sorted(set(range(256)) - set(PRINTABLE_BYTES))
-    byte_of = {0x100 + number: byte for number, byte in enumerate(others)}
-    entries = (tokenizer.id_to_token(number) or "" for number in range(max(tokenizer.get_vocab().values()) + 1))
-    return [entry.translate(byte_of).encode("latin-1", "replace") for entry in entries]
+    byte_of, tokens = {0x100 + number: byte for number, byte in enumerate(others)}, [b""] * (max(ids.values()) + 1)
+    for entry, number in ids.items():
+        tokens[number] = entry.translate(byte_of).encode("latin-1", "replace")
+    ranks = {tokens[number]: number for number in chain(merged, (ids[entry] for entry in ids if len(entry) == 1))}
+    return Encoding(file.name, pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={}), tokens
 
 
 def _piece_bytes(model: SentencePieceProcessor, number: int) -> bytes:

@@ -17,6 +17,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from demandtide.llm import jobs, token_alignment
 from demandtide.llm.token_alignment import Alignment
+from demandtide.llm.tokenizer_pair import TokenizerPair
 from tests.llm.support import by_id, documents, prose, tokenizer_pair
 from tests.support import tuples
 
@@ -93,6 +94,19 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(plain, texts):
         assert [np.frombuffer(ids, "<u2").tolist() for ids in packed.to_pylist()] == expected
 
 
+@pytest.mark.parametrize("run", ["\n" * 1_200_000, "é" * 1_100_000, " " * 999, " " * 1000, " " * 2001], ids=len)
+def test_a_long_run_of_one_character_is_encoded_like_any_text(plain, run):
+    text = f"{run}x{run[:2001]}"
+    a_ids, _ = tokenizer_pair().encode(pa.array([text]))
+    assert np.frombuffer(a_ids[0].as_py(), "<u2").tolist() == plain.a.encode(f" {text}").ids
+
+
+def test_a_tokenizer_that_changes_the_text_is_refused():
+    folder = Path(os.environ["TOKENIZER_DIR"])
+    with pytest.raises(ValueError, match="not a plain byte-level"):
+        TokenizerPair.load(folder / "word_bpe_49k.json", folder / "piece_bpe_32k.model")
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "odd_corpus"])
 def test_the_job_equals_brute_force(spark, request, plain, tables):
     data_dir = request.getfixturevalue(tables)
