@@ -91,15 +91,15 @@ def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
     return _unpacked(docs.withColumn(key, document_key()).join(packed, key, "left").drop(key), name)
 
 
-def thinned(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """A single row for each ``doc`` of ``verdicts`` that ``stays``, none for its others, and all rows that it lacks.
+def thinned(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """A single row for each ``doc`` of ``decisions`` that ``stays``, none for its others, and all rows that it lacks.
 
-    A Bloom filter sets the latter aside, so that only the texts with a verdict are shuffled.
+    A Bloom filter sets the latter aside, so that only the texts with a decision are shuffled.
     """
     key = unused_name(docs, "doc")
-    keyed, verdicts = docs.withColumn(key, document_key()), verdicts.withColumnRenamed("doc", key)
-    judged = likely_among(keyed, verdicts, key).dropDuplicates([key]).join(verdicts.where("not stays"), key, "anti")
-    return likely_among(keyed, verdicts, key, "anti").unionByName(judged).drop(key)
+    keyed, decisions = docs.withColumn(key, document_key()), decisions.withColumnRenamed("doc", key)
+    judged = likely_among(keyed, decisions, key).dropDuplicates([key]).join(decisions.where("not stays"), key, "anti")
+    return likely_among(keyed, decisions, key, "anti").unionByName(judged).drop(key)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

@@ -77,8 +77,8 @@ def drop_near_duplicates(
         members = store(_versions(*texts).join(classes, "version").select("doc", "n_rows", "root").distinct())
         firsts = members.groupBy("root").agg(F.min("doc").alias("doc"))
         tally = members.selectExpr("doc", "n_rows", "1 as n_classes").union(firsts.selectExpr("doc", "0", "-1"))
-        verdicts = tally.groupBy("doc").agg(F.expr("sum(n_classes) = 0 as stays"), F.max("n_rows").alias("n_rows"))
-        return thinned(docs, stored(verdicts.where("not stays or n_rows > 1").drop("n_rows")))
+        decisions = tally.groupBy("doc").agg(F.expr("sum(n_classes) = 0 as stays"), F.max("n_rows").alias("n_rows"))
+        return thinned(docs, stored(decisions.where("not stays or n_rows > 1").drop("n_rows")))
 
 
 def _versions(docs: DataFrame, originals: DataFrame | None = None) -> DataFrame:

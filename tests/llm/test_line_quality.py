@@ -80,14 +80,14 @@ def plainly_cleaned(texts):
     def fault(line):
         n_words = len(line.encode().split())
         ends = [found.end() for found in re.finditer(r"""(?a)([.!?…؟।]["'”’»)\]]*(?!\S)|[。！？])\s*""", line)]
-        verdicts = {
+        decisions = {
             None: n_words == 0,
             "boilerplate": form(line) in notices - {None},
             "navigation": 4 * len(re.findall(r"\|| [>›•·] ", line)) >= n_words,
             "punctuation": 2 * max(ends, default=0) < len(line)
             or 4 * len(re.findall("[!?#*$%&<>~^=]{2,}", line)) >= n_words,
         }
-        return next((name for name, applies in verdicts.items() if applies), None)
+        return next((name for name, applies in decisions.items() if applies), None)
 
     return [[(line, fault(line)) for line in (text or "").split("\n")] for text in texts]
 
