@@ -120,7 +120,7 @@ def test_random_changes_to_lines_and_orders_always_give_a_rebuild(spark, tmp_pat
         assert_matches_sql(product_sales_upsert(spark, data_dir, output_dir), "product_sales_upsert", data_dir)
 
 
-def test_shuffled_deliveries_of_the_odd_tables_give_a_rebuild_under_the_plans_of_large_ones(spark, tmp_path, output_dir):
+def test_shuffled_deliveries_of_odd_tables_give_a_rebuild_under_the_plans_of_large_ones(spark, tmp_path, output_dir):
     with sql_conf(spark, AS_IF_LARGE):
         for _ in deliveries(tmp_path / "input", ["shop_orders", "order_lines"]):
             result = product_sales_upsert(spark, str(tmp_path / "input"), output_dir)
