@@ -15,7 +15,6 @@ No bucket is capped, and the pairs of a bucket are never listed.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import reduce
 from itertools import chain, groupby
 
 import numpy as np
@@ -38,6 +37,8 @@ from demandtide.sources.scratch import Store, scratch_tables, stored
 # A text weighs this many shingles more in a block, which bounds the number of short texts in one.
 TEXT_OVERHEAD = 200
 
+CURRENT, ORIGINAL = 0, 1
+
 
 def near_duplicate_classes(
     docs: DataFrame, sketcher: OrderMinHash = OrderMinHash(), *, threshold: float = 0.8, block_shingles: int = 500_000
@@ -53,7 +54,7 @@ def near_duplicate_classes(
     are one document and get the same result. A null id sorts first, and texts that share an id sort by a hash.
     An input column named like a result is replaced, and an empty table stays empty.
     """
-    classes = _classes(docs, sketcher, threshold, block_shingles)
+    classes = _classes(_keyed(docs), sketcher, threshold, block_shingles)
     return attach(docs, classes.selectExpr("doc", "root.doc_id as class_id", "doc = root as is_first"))
 
 
@@ -71,43 +72,54 @@ def drop_near_duplicates(
     lost lines. A document then also goes if its original and that of an earlier one of ``docs`` are in one class.
     An original is a row with the document's id and all of its lines; a document without one goes by its text alone.
     """
-    texts = [rows.select("doc_id", "text") for rows in (docs, originals) if rows is not None]
-    classes = _classes(reduce(DataFrame.union, texts), sketcher, threshold, block_shingles).toDF("version", "root")
+    keyed = _keyed(docs) if originals is None else _keyed(docs).union(_keyed(originals, ORIGINAL))
+    classes = _classes(keyed, sketcher, threshold, block_shingles).toDF("version", "root")
     with scratch_tables(docs.sparkSession) as store:
-        members = store(_versions(*texts).join(classes, "version").select("doc", "n_rows", "root").distinct())
+        members = store(_versions(docs, originals).join(classes, "version").drop("version").distinct())
         firsts = members.groupBy("root").agg(F.min("doc").alias("doc"))
         tally = members.selectExpr("doc", "n_rows", "1 as n_classes").union(firsts.selectExpr("doc", "0", "-1"))
         decisions = tally.groupBy("doc").agg(F.expr("sum(n_classes) = 0 as stays"), F.max("n_rows").alias("n_rows"))
         return thinned(docs, stored(decisions.where("not stays or n_rows > 1").drop("n_rows")))
 
 
-def _versions(docs: DataFrame, originals: DataFrame | None = None) -> DataFrame:
+def _keyed(docs: DataFrame, edition: int = CURRENT) -> DataFrame:
+    """Each ``text`` with its ``edition``, and a ``doc`` that tells the editions of a document apart."""
+    key = document_key()
+    if edition != CURRENT:
+        key = key.withField("version", key.version.bitwiseXOR(edition))
+    return docs.select(key.alias("doc"), "text", F.lit(edition).alias("edition"))
+
+
+def _versions(docs: DataFrame, originals: DataFrame | None) -> DataFrame:
     """Each ``doc`` and its ``n_rows``, with itself as a ``version``, and with its original if it has one."""
-    outline = "doc_id", document_key().alias("doc"), F.expr(r"transform(split(text, '\n'), x -> xxhash64(x)) as lines")
-    distinct = docs.groupBy(*outline).agg(F.count("*").alias("n_rows"))
+    lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line)).alias("lines")
+    distinct = _keyed(docs).groupBy("doc", lines).agg(F.count("*").alias("n_rows"))
     if originals is None:
         return distinct.selectExpr("doc", "n_rows", "doc as version")
-    before = originals.select("doc_id", computed_once(F.struct(*outline)).alias("original"))
+    before = _keyed(originals, ORIGINAL).select("doc.doc_id", computed_once(F.struct("doc", lines)).alias("original"))
     before = before.groupBy("doc_id").agg(F.min("original").alias("original"))
     original = F.when(F.size(F.array_except("lines", "original.lines")) == 0, F.col("original.doc"))
     versions = F.explode(F.array_compact(F.array("doc", original))).alias("version")
-    return distinct.join(before, "doc_id", "left").select("doc", "n_rows", versions)
+    return distinct.select("*", "doc.doc_id").join(before, "doc_id", "left").select("doc", "n_rows", versions)
 
 
-def _classes(docs: DataFrame, sketcher: OrderMinHash, threshold: float, block_shingles: int) -> DataFrame:
-    """Each ``doc`` with the first document of its class as ``root``."""
+def _classes(keyed: DataFrame, sketcher: OrderMinHash, threshold: float, block_shingles: int) -> DataFrame:
+    """Each ``doc`` with the first document of its class as ``root``.
+
+    Editions share no digest and no sketch, or every document would be a candidate for its own original.
+    """
 
     def sketch(text: str) -> tuple[int, np.ndarray]:
         shingles = sketcher.shingles(text)
         return len(shingles), sketcher.sketches(shingles)
 
-    keyed = docs.select(document_key().alias("doc"), "text")
     identity = F.coalesce(digest(F.col("text")), F.to_json("doc").cast("binary"))
+    identity = F.concat(identity, F.unhex(F.hex("edition")))
     sketched = with_fields(keyed.withColumn("digest", identity), per_text(sketch, "length int, sketches array<bigint>"))
-    with scratch_tables(docs.sparkSession) as store:
+    with scratch_tables(keyed.sparkSession) as store:
         rows = store(with_group_aggregates(sketched.drop("text"), "digest", store, node=F.min("doc")))
         members = _in_blocks(_neighbourhoods(rows.where("doc = node"), store), block_shingles, store)
-        texts = likely_among(keyed.toDF("node", "text"), members, "node").dropDuplicates(["node"])
+        texts = likely_among(keyed.selectExpr("doc as node", "text"), members, "node").dropDuplicates(["node"])
         seated = store(texts.join(members.hint("shuffle_hash"), "node"))
 
         links, divided = store(_links(_own_tiles(seated), sketcher, threshold)), seated.where("n_blocks > 1")
@@ -124,7 +136,8 @@ def _classes(docs: DataFrame, sketcher: OrderMinHash, threshold: float, block_sh
 
 def _neighbourhoods(nodes: DataFrame, store: Store) -> DataFrame:
     """Each ``node`` that shares a sketch, with its ``length``, once for each ``pivot`` that it follows."""
-    entries = nodes.select("node", "length", F.explode("sketches").alias("sketch"))
+    entries = nodes.select("node", "length", "edition", F.explode("sketches").alias("sketch"))
+    entries = entries.selectExpr("node", "length", "sketch ^ edition as sketch")
     shared = likely_among(entries, entries.groupBy("sketch").count().where("count > 1"), "sketch")
     reach = (
         with_group_aggregates(shared, "sketch", store, size=F.count("*"))
