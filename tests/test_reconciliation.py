@@ -83,17 +83,24 @@ def test_thousands_of_categories_are_reconciled_without_collecting_any(spark, mo
     reconciled = reconcile(base)
     assert max(map(len, collected)) == 2
 
-    # At the optimum, the changes of the four series that a pair counts in cancel out. What is left of that sum
-    # bounds the error: its mean that of the overall forecast, and the rest that of the others.
-    rows = frame(reconciled).fillna(NULL_AS).eval("change = prediction - base_prediction")
-    pairs = rows[rows.level == "pair"]
-    slope = pairs.change.copy()
-    for level, key in {"store": ["store_id"], "category": ["category"], "all": []}.items():
-        own = rows[rows.level == level].set_index(["order_date", *key])
-        slope += pairs.join(own.change.rename("above"), on=own.index.names).above
-        assert np.abs(pairs.groupby(own.index.names).prediction.sum() - own.prediction).max() < 1e-6
-    mean = slope.groupby(pairs.order_date).transform("mean")
-    assert pairs.category.nunique() == 4000 and np.abs(mean).max() + np.linalg.norm(slope - mean) < 1e-6
+    # The dense solution by Lagrange multipliers, with one for each sum that the pairs must meet.
+    wide = frame(reconciled).fillna(NULL_AS).pivot(index=SERIES, columns="order_date")
+    is_pair, (no_store, no_category) = wide.index.get_level_values("level") == "pair", NULL_AS.values()
+    number = {series: index for index, series in enumerate(wide.index[~is_pair])}
+    sums = np.array(
+        [
+            [number["store", store, no_category], number["category", no_store, name], number["all", *NULL_AS.values()]]
+            for _, store, name in wide.index[is_pair]
+        ]
+    )
+    nearest = wide.base_prediction.to_numpy(copy=True)
+    overlaps, gaps = np.eye(len(number)), -nearest[~is_pair]
+    np.add.at(overlaps, (sums[:, :, None], sums[:, None, :]), 1)
+    np.add.at(gaps, sums, nearest[is_pair][:, None])
+    multipliers = np.linalg.solve(overlaps, gaps)
+    nearest[is_pair] -= multipliers[sums].sum(axis=1)
+    nearest[~is_pair] += multipliers
+    assert len(number) == 4013 and np.abs(wide.prediction.to_numpy() - nearest).max() < 1e-6
 
 
 def test_without_earlier_days_every_forecast_is_zero(spark, tmp_path):
