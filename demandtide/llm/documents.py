@@ -91,6 +91,14 @@ def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
     return _unpacked(docs.withColumn(key, document_key()).join(packed, key, "left").drop(key), name)
 
 
+def attach_to_few(docs: DataFrame, results: DataFrame) -> DataFrame:
+    """:func:`attach` for ``results`` that most documents lack. A Bloom filter keeps those out of the shuffle."""
+    key, name = unused_name(docs, "doc"), unused_name(docs, "results")
+    packed = results.select(F.col("doc").alias(key), F.struct(*results.drop("doc").columns).alias(name))
+    likely, others = (likely_among(docs.withColumn(key, document_key()), packed, key, how) for how in ("semi", "anti"))
+    return _unpacked(likely.join(packed, key, "left").drop(key).union(others.drop(key).select("*", F.lit(None))), name)
+
+
 def thinned(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """A single row for each ``doc`` of ``decisions`` that ``stays``, none for its others, and all rows that it lacks.
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandtide.llm.documents import WORD, attach, digest, document_key, with_fields
+from demandtide.llm.documents import WORD, attach_to_few, digest, document_key, with_fields
 from demandtide.llm.lookups import stored_with_salt
 from demandtide.llm.suffix_array import later_copies, ranked_by, suffix_array
 from demandtide.operators.joins import look_up
@@ -63,7 +63,7 @@ def dedup_lines(docs: DataFrame, *, min_words: int = 1) -> DataFrame:
         outcome.n_words_removed.alias("n_words_removed"),
         F.transform(outcome.removed, lambda number: runs[number]).alias("removed_runs"),
     )
-    return with_fields(attach(docs, per_document), results)
+    return with_fields(attach_to_few(docs, per_document), results)
 
 
 def _repeated_lines(docs: DataFrame, store: Store) -> DataFrame:

@@ -95,9 +95,11 @@ def test_runs_skip_blank_lines_end_with_their_document_and_name_their_source(spa
 
 def test_job_and_stage_keep_only_the_first_copy_of_a_short_line(spark, tmp_path):
     nine_words = "one two three four five six seven eight nine"
-    texts = [f"{nine_words}\nown line {number}\nYes." for number in range(50)]
+    # The last document is left with 19 words, one too few for the pipeline.
+    own_lines = [f"{'own ' * (19 - number // 49)}{number}" for number in range(50)]
+    texts = [f"{nine_words}\n{own}\nYes." for own in own_lines]
     docs, folder = documents(spark, texts), str(tmp_path)
     docs.write.parquet(f"{folder}/documents.parquet")
-    expected = [texts[0], *(f"own line {number}" for number in range(1, 50))]
+    expected = [texts[0], *own_lines[1:]]
     assert by_id(deduplicated_lines(spark, folder), "text") == expected
-    assert by_id(corpus_pipeline.remove_repeated_lines(spark, docs, folder), "text") == expected
+    assert by_id(corpus_pipeline.remove_repeated_lines(spark, docs, folder), "text") == expected[:-1]
