@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -24,6 +25,17 @@ def symbol_type(n_symbols: int) -> np.dtype:
     return np.min_scalar_type(n_symbols - 1)
 
 
+def add_rows(table: np.ndarray, targets: np.ndarray, rows: np.ndarray) -> None:
+    """Add ``rows[i]`` to ``table[some[i]]`` for ``some`` in ``targets``, repeats included. Both are contiguous."""
+    if table.shape[1] % 2 == 0:
+        # Scattering costs the same per cell whatever its type, and a complex number adds two cells at once.
+        pairs = np.result_type(table.dtype, np.complex64)
+        table, rows = table.view(pairs), rows.view(pairs)
+    cells = np.arange(table.size).reshape(table.shape)
+    for some in targets:
+        np.add.at(table.ravel(), cells.take(some, axis=0).ravel(), rows.ravel())
+
+
 class Tiles:
     """The places of a batch, seated in tiles whose masked symbols are all of one group; spare seats stay empty.
 
@@ -31,10 +43,10 @@ class Tiles:
     """
 
     def __init__(self, sorted_groups: np.ndarray) -> None:
-        self.present, firsts, sizes = np.unique(sorted_groups, return_index=True, return_counts=True)
-        n_tiles = -(-sizes // TILE_PLACES)
-        self.first_tiles, self.groups = np.cumsum(n_tiles) - n_tiles, np.repeat(self.present, n_tiles)
-        self._seats = np.repeat(self.first_tiles * TILE_PLACES - firsts, sizes) + np.arange(len(sorted_groups))
+        sizes = np.bincount(sorted_groups)
+        n_spare = -sizes % TILE_PLACES
+        self.groups = np.repeat(np.arange(len(sizes)), (sizes + n_spare) // TILE_PLACES)
+        self._seats = np.repeat(np.cumsum(n_spare) - n_spare, sizes) + np.arange(len(sorted_groups))
 
     def seated(self, rows: np.ndarray) -> np.ndarray:
         """From a row per place to a matrix per tile."""
@@ -45,6 +57,25 @@ class Tiles:
     def unseated(self, tiles: np.ndarray) -> np.ndarray:
         return tiles.reshape(-1, tiles.shape[2]).take(self._seats, axis=0)
 
+    def summed(self, tiles: np.ndarray, n_groups: int) -> np.ndarray:
+        """From a matrix per tile to their sum per group; zeros for a group without places."""
+        belongs = (self.groups == np.arange(n_groups)[:, None]).astype(tiles.dtype)
+        return (belongs @ tiles.reshape(len(tiles), -1)).reshape(n_groups, *tiles.shape[1:])
+
+
+class Activations(NamedTuple):
+    """What a batch of places leaves in the network.
+
+    The last unit of ``hidden`` is always 1. ``seated`` is that layer in tiles, and ``members`` is each tile's slice
+    of the output layer. ``logits``, of all groups and of the right one's members, have a column per place, whose
+    greatest is 0.
+    """
+
+    hidden: np.ndarray
+    seated: np.ndarray
+    members: np.ndarray
+    logits: tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class WindowNetwork:
@@ -94,7 +125,7 @@ class WindowNetwork:
         for first in range(0, len(places), 4 * self.batch_size):
             batch = first + np.argsort(symbols[places[first : first + 4 * self.batch_size]], kind="stable")
             choices = np.divmod(symbols[places[batch]], GROUP_SIZE)
-            _, levels = self._forward(weights, self._inputs(symbols, places[batch]), Tiles(choices[0]))
+            levels = self._forward(weights, self._inputs(symbols, places[batch]), Tiles(choices[0])).logits
             for logits, right in zip(levels, choices):
                 results[batch] += logits[right, np.arange(len(batch))] - np.log(np.exp(logits).sum(axis=0))
         return results
@@ -122,7 +153,7 @@ class WindowNetwork:
         masked = masked[np.argsort(symbols[masked], kind="stable")]
         choices = np.divmod(symbols[masked], GROUP_SIZE)
         inputs, tiles = self._inputs(symbols, masked), Tiles(choices[0])
-        hidden, errors = self._forward(weights, inputs, tiles)
+        hidden, seated, members, errors = self._forward(weights, inputs, tiles)
         for error, right in zip(errors, choices):
             np.exp(error, out=error)
             error /= error.sum(axis=0) * len(masked)
@@ -130,14 +161,13 @@ class WindowNetwork:
         of_groups, of_members = errors[0], tiles.seated(errors[1].T)
 
         gradient = np.zeros_like(weights)
-        (d_embeddings, d_groups, d_members), (_, groups, members) = self._layers(gradient), self._layers(weights)
+        (d_embeddings, d_groups, d_members), (_, groups, _) = self._layers(gradient), self._layers(weights)
         d_groups[:] = (of_groups @ hidden).T
-        d_members[tiles.present] = np.add.reduceat(tiles.seated(hidden).mT @ of_members, tiles.first_tiles)
-        d_hidden = tiles.unseated(of_members @ members[tiles.groups, :-1].mT) + of_groups.T @ groups[:-1].T
-        d_hidden *= hidden[:, :-1] > 0
-        for rows in inputs:
-            cells = rows[:, None] * self.n_hidden + np.arange(self.n_hidden)
-            np.add.at(d_embeddings.ravel(), cells.ravel(), d_hidden.ravel())
+        d_members[:] = tiles.summed(seated.mT @ of_members, self.n_groups).swapaxes(0, 1)
+        d_hidden = tiles.unseated(of_members @ members[:, :-1].mT)
+        d_hidden += of_groups.T @ groups[:-1].T
+        d_hidden *= (hidden > 0)[:, :-1]
+        add_rows(d_embeddings, inputs, d_hidden)
         return gradient
 
     def _inputs(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -145,25 +175,23 @@ class WindowNetwork:
         shifts = np.array([[shift] for shift in range(-self.radius, self.radius + 1) if shift])
         return symbols.take(places + shifts) + np.arange(len(shifts))[:, None] * self.n_symbols
 
-    def _forward(
-        self, weights: np.ndarray, inputs: np.ndarray, tiles: Tiles
-    ) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray]]:
-        """The hidden layer, whose last unit is always 1, and the logits of all groups and the right one's members.
-
-        Logits have a column per place, whose greatest is 0.
-        """
+    def _forward(self, weights: np.ndarray, inputs: np.ndarray, tiles: Tiles) -> Activations:
         embeddings, groups, members = self._layers(weights)
-        hidden = np.ones((inputs.shape[1], self.n_hidden + 1), weights.dtype)
-        hidden[:, :-1] = np.maximum(embeddings.take(inputs, axis=0).sum(axis=0), 0)
-        of_groups = groups.T @ hidden.T
-        of_members = tiles.unseated(tiles.seated(hidden) @ members[tiles.groups]).T.copy()
-        for logits in (of_groups, of_members):
+        summed = embeddings.take(inputs[0], axis=0)
+        for rows in inputs[1:]:
+            summed += embeddings.take(rows, axis=0)
+        summed *= summed > 0
+        hidden = np.ones((len(summed), self.n_hidden + 1), weights.dtype)
+        hidden[:, :-1] = summed
+        seated, members = tiles.seated(hidden), members.take(tiles.groups, axis=1).swapaxes(0, 1)
+        levels = groups.T @ hidden.T, tiles.unseated(seated @ members).T.copy()
+        for logits in levels:
             logits -= logits.max(axis=0)
-        return hidden, (of_groups, of_members)
+        return Activations(hidden, seated, members, levels)
 
     def _layers(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Views of the embeddings, and of the output matrices of the groups and their members, biases last."""
         n_embedded = 2 * self.radius * self.n_symbols * self.n_hidden
         output = weights[n_embedded:].reshape(self.n_hidden + 1, -1)
-        members = output[:, : self.n_symbols].reshape(-1, self.n_groups, GROUP_SIZE).swapaxes(0, 1)
+        members = output[:, : self.n_symbols].reshape(-1, self.n_groups, GROUP_SIZE)
         return weights[:n_embedded].reshape(-1, self.n_hidden), output[:, self.n_symbols :], members

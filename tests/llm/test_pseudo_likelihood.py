@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from demandtide.llm.pseudo_likelihood import Lexicon, MaskedLanguageModel, Training
-from demandtide.llm.window_network import WindowNetwork
+from demandtide.llm.window_network import Tiles, WindowNetwork, add_rows
 from demandtide.sources.model_store import ModelStore
 from demandtide.sources.warehouse import Warehouse
 from tests.llm.support import by_id, documents, prose, words
@@ -38,8 +38,30 @@ def random_weights(network):
     return np.random.default_rng(0).normal(0, 0.5, len(network.initial_weights(np.ones(network.n_symbols), 0)))
 
 
-def test_the_gradient_equals_finite_differences():
-    network = WindowNetwork(32, 2, 3)
+@pytest.mark.parametrize("width", [3, 4])
+@pytest.mark.parametrize("number_type", [np.float32, np.float64])
+def test_rows_are_added_once_for_every_time_that_a_target_occurs(width, number_type):
+    draw = np.random.default_rng(0)
+    table, rows = (draw.normal(size=(n_rows, width)).astype(number_type) for n_rows in (5, 40))
+    targets, expected = draw.integers(4, size=(3, 40)), table.copy()
+    for some in targets:
+        for target, row in zip(some, rows):
+            expected[target] += row
+    add_rows(table, targets, rows)
+    assert np.array_equal(table, expected)
+
+
+def test_tiles_keep_groups_apart_whether_absent_full_or_overfull():
+    sizes = [0, 1, 16, 0, 17, 40, 0]
+    groups = np.repeat(np.arange(len(sizes)), sizes)
+    tiles, rows = Tiles(groups), np.column_stack([np.ones(len(groups)), groups])
+    assert np.array_equal(tiles.unseated(tiles.seated(rows)), rows)
+    per_group = tiles.summed(tiles.seated(rows), len(sizes)).sum(axis=1)
+    assert per_group.tolist() == [[size, size * group] for group, size in enumerate(sizes)]
+
+
+@pytest.mark.parametrize("network", [WindowNetwork(32, 2, 3), WindowNetwork(48, 2, 4)])
+def test_the_gradient_equals_finite_differences(network):
     weights, symbols = random_weights(network), network.joined([b"\1\2\23\4\1\1", b"\2"])
     masked, nudges = np.flatnonzero(symbols), np.eye(len(weights)) * 1e-6
     slopes = [
