@@ -53,8 +53,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def pseudo_likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a masked language model on the corpus, and score how well it predicts each document."""
-    docs = read_table(spark, data_dir, "documents")
-    return MaskedLanguageModel.fit(docs).score(docs).select("doc_id", "n_tokens", "log_likelihood", "perplexity")
+    _, scored = MaskedLanguageModel.fit_and_score(read_table(spark, data_dir, "documents"))
+    return scored.select("doc_id", "n_tokens", "log_likelihood", "perplexity")
 
 
 def line_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

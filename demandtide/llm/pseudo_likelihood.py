@@ -26,10 +26,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandtide.functions.draws import DEFAULT_SEED
-from demandtide.llm.documents import WORD, attach, document_key, per_batch, text_or_empty, with_fields
+from demandtide.llm import arrays
+from demandtide.llm.documents import attach, bounded_slices, document_key, per_batch, text_or_empty, with_fields
 from demandtide.llm.window_network import BOUNDARY, WindowNetwork, symbol_type
 from demandtide.runtime import shuffle_partitions
-from demandtide.sources.scratch import scratch_tables, stored
+from demandtide.sources.scratch import Store, scratch_tables, stored
 
 FIRST_HASHED = BOUNDARY + 1
 ENDING_LENGTH = 2
@@ -37,6 +38,9 @@ ENDING_LENGTH = 2
 # A task averages at most this many numbers, over all copies of its block of weights.
 AVERAGED_AT_ONCE = 1 << 20
 
+# A task splits at most so many bytes of text at a time, and scores so many of symbols, besides one more document.
+TEXT_AT_ONCE, SCORED_AT_ONCE = 6 << 20, 1 << 19
+
 
 @dataclass(frozen=True)
 class Training:
@@ -144,25 +148,17 @@ class MaskedLanguageModel:
         how the rows are split or on which tasks are retried. Without any word the model stays untrained.
         Unless a ``network`` is given, the number of classes grows with the vocabulary.
         """
-        spark = docs.sparkSession
-        words = F.regexp_extract_all(F.make_valid_utf8(text_or_empty()), F.lit(WORD), 0)
-        counts = stored(docs.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("n")))
-        network = network or WindowNetwork.for_vocabulary(counts.count())
-        lexicon = Lexicon.of(counts, network.n_symbols, network.n_symbols // 4, training.lexicon_words)
-        # Classes don't travel with a broadcast, so it holds plain values that load without this library.
-        shared = spark.sparkContext.broadcast(vars(lexicon))
+        with scratch_tables(docs.sparkSession) as store:
+            return cls._fitted(docs, network, training, store)[0]
 
-        shards_per_round = math.ceil(lexicon.class_sizes.sum() / training.shard_words / training.rounds)
-        n_tasks = min(shards_per_round, shuffle_partitions(spark))
-        symbols = per_batch(lambda texts: pa.array(Lexicon(**shared.value).encode(texts).symbols), "binary")
-        encoded = docs.select(F.xxhash64(F.lit(training.seed), document_key()).alias("order"), symbols.alias("symbols"))
-        weights = network.initial_weights(lexicon.class_sizes, training.seed)
-        with scratch_tables(spark) as store:
-            shards = store(encoded).withColumn("shard", F.pmod("order", shards_per_round * training.rounds))
-            for step in range(training.epochs * training.rounds):
-                due = shards.where(F.col("shard") % training.rounds == step % training.rounds)
-                weights = _averaged_round(due, n_tasks, network, weights, training, step)
-        return cls(network, weights, shared, counts)
+    @classmethod
+    def fit_and_score(
+        cls, docs: DataFrame, network: WindowNetwork | None = None, training: Training = Training()
+    ) -> tuple[MaskedLanguageModel, DataFrame]:
+        """:meth:`fit` a model and :meth:`score` the same ``docs`` with it, encoding each text once for both."""
+        with scratch_tables(docs.sparkSession) as store:
+            model, encoded = cls._fitted(docs, network, training, store)
+            return model, attach(docs, model._scores(encoded))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``n_tokens``, their summed conditional ``log_likelihood``, and the ``perplexity`` per token.
@@ -173,29 +169,8 @@ class MaskedLanguageModel:
         Repeated rows get the same score, and a null id is an id like any other.
         An input column named like a result is replaced, and an empty table stays empty.
         """
-        network, weights, shared = self.network, self.weights, self.lexicon
-
-        def all_but_rare_counts(texts: pa.Array) -> pa.Array:
-            encoded = Lexicon(**shared.value).encode(texts)
-            predicted = network.log_probabilities(weights, network.joined(encoded.symbols))
-            part = np.bincount(encoded.owners, predicted, len(texts)) + encoded.log_counts - encoded.log_class_sizes
-            n_tokens = np.bincount(encoded.owners, minlength=len(texts))
-            fields = {"n_tokens": n_tokens, "part": part.astype(float), "rare": encoded.rare}
-            return pa.record_batch(fields).to_struct_array()
-
-        partial = per_batch(all_but_rare_counts, "n_tokens bigint, part double, rare array<string>")
         with scratch_tables(docs.sparkSession) as store:
-            parts = store(with_fields(docs.select(document_key().alias("doc"), "text"), partial).drop("text"))
-            repeated_words = self.counts.where("n > 1").hint("shuffle_hash")
-            rare = parts.select("doc", F.explode("rare").alias("word")).join(repeated_words, "word")
-            scores = stored(
-                parts.drop("rare")
-                .unionByName(rare.select("doc", F.log("n").alias("part")), allowMissingColumns=True)
-                .groupBy("doc")
-                # Each row of a repeated document brings all of its parts.
-                .agg(F.max("n_tokens").alias("n_tokens"), (F.sum("part") / F.count("n_tokens")).alias("log_likelihood"))
-            )
-        return attach(docs, scores.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens"))))
+            return attach(docs, self._scores(store(_encoded(docs, self.lexicon))))
 
     def write(self, folder: str) -> dict[str, Any]:
         """For a ``ModelStore``. The lexicon follows from the counts, so only its sizes are kept."""
@@ -211,6 +186,84 @@ class MaskedLanguageModel:
         weights = np.array(details["weights"], np.float32)
         return cls(network, weights, spark.sparkContext.broadcast(vars(lexicon)), counts)
 
+    @classmethod
+    def _fitted(
+        cls, docs: DataFrame, network: WindowNetwork | None, training: Training, store: Store
+    ) -> tuple[MaskedLanguageModel, DataFrame]:
+        """The model, and the :func:`_encoded` documents that it was trained on, in ``store``."""
+        spark = docs.sparkSession
+        counts = stored(word_counts(docs))
+        network = network or WindowNetwork.for_vocabulary(counts.count())
+        lexicon = Lexicon.of(counts, network.n_symbols, network.n_symbols // 4, training.lexicon_words)
+        # Classes don't travel with a broadcast, so it holds plain values that load without this library.
+        shared = spark.sparkContext.broadcast(vars(lexicon))
+
+        shards_per_round = math.ceil(lexicon.class_sizes.sum() / training.shard_words / training.rounds)
+        n_tasks = min(shards_per_round, shuffle_partitions(spark))
+        encoded = store(_encoded(docs, shared))
+        ordered = encoded.select(F.xxhash64(F.lit(training.seed), "doc").alias("order"), "symbols")
+        shards = ordered.withColumn("shard", F.pmod("order", shards_per_round * training.rounds))
+        weights = network.initial_weights(lexicon.class_sizes, training.seed)
+        for step in range(training.epochs * training.rounds):
+            due = shards.where(F.col("shard") % training.rounds == step % training.rounds)
+            weights = _averaged_round(due, n_tasks, network, weights, training, step)
+        return cls(network, weights, shared, counts), encoded
+
+    def _scores(self, encoded: DataFrame) -> DataFrame:
+        """A stored table with the results for each ``doc`` of the :func:`_encoded` documents."""
+        network, weights = self.network, self.weights
+
+        def summed(texts: pa.Array) -> np.ndarray:
+            n_tokens = pc.binary_length(texts).to_numpy() // symbol_type(network.n_symbols).itemsize
+            per_token = network.log_probabilities(weights, network.joined(texts.to_pylist()))
+            return np.bincount(arrays.owners(n_tokens), per_token, len(texts))
+
+        @F.arrow_udf("double")
+        def predicted(texts: pa.Array) -> pa.Array:
+            sums = [summed(texts[part]) for part in bounded_slices(texts, SCORED_AT_ONCE)]
+            return pa.array(np.concatenate(sums, dtype=float))
+
+        parts = encoded.select("doc", "n_tokens", (F.col("part") + predicted("symbols")).alias("part"))
+        repeated_words = self.counts.where("n > 1").hint("shuffle_hash")
+        rare = encoded.select("doc", F.explode("rare").alias("word")).join(repeated_words, "word")
+        scores = stored(
+            parts.unionByName(rare.select("doc", F.log("n").alias("part")), allowMissingColumns=True)
+            .groupBy("doc")
+            # Each row of a repeated document brings all of its parts.
+            .agg(F.max("n_tokens").alias("n_tokens"), (F.sum("part") / F.count("n_tokens")).alias("log_likelihood"))
+        )
+        return scores.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+
+
+def word_counts(docs: DataFrame) -> DataFrame:
+    """Each ``word`` of the texts with its number ``n``. A batch of texts is counted before any word becomes a row."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in bounded_slices(batch["text"], TEXT_AT_ONCE):
+                counted = pc.ascii_split_whitespace(batch["text"][part]).flatten().value_counts()
+                yield pa.record_batch(counted.flatten(), ["word", "n"])
+
+    per_batches = docs.select(F.make_valid_utf8(text_or_empty()).alias("text")).mapInArrow(count, "word string, n long")
+    return per_batches.where("word != ''").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def _encoded(docs: DataFrame, lexicon: Broadcast) -> DataFrame:
+    """Each row's ``doc``, ``symbols``, ``n_tokens`` and ``rare`` words, and the lexicon's ``part`` of its score."""
+
+    def encode(texts: pa.Array) -> pa.Array:
+        encoded = Lexicon(**lexicon.value).encode(texts)
+        fields = {
+            "symbols": encoded.symbols,
+            "n_tokens": np.bincount(encoded.owners, minlength=len(texts)),
+            "part": (encoded.log_counts - encoded.log_class_sizes).astype(float),
+            "rare": encoded.rare,
+        }
+        return pa.record_batch(fields).to_struct_array()
+
+    fields = per_batch(encode, "symbols binary, n_tokens bigint, part double, rare array<string>", TEXT_AT_ONCE)
+    return with_fields(docs.select(document_key().alias("doc"), "text"), fields).drop("text")
+
 
 def _classes_by_ending(words: pa.Array, endings: pa.Array, n_hashed: int) -> np.ndarray:
     own = pc.utf8_slice_codeunits(words, -ENDING_LENGTH).dictionary_encode()

@@ -9,11 +9,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from demandtide.llm.pseudo_likelihood import Lexicon, MaskedLanguageModel, Training
+from demandtide.llm.pseudo_likelihood import Lexicon, MaskedLanguageModel, Training, word_counts
 from demandtide.llm.window_network import Tiles, WindowNetwork, add_rows
 from demandtide.sources.model_store import ModelStore
 from demandtide.sources.warehouse import Warehouse
 from tests.llm.support import by_id, documents, prose, words
+from tests.support import sql_conf
 
 NETWORK = WindowNetwork(n_symbols=32, n_hidden=16)
 TRAINING = Training(rounds=3, shard_words=4000, mask_rate=1.0, learning_rate=0.03, lexicon_words=40)
@@ -71,6 +72,20 @@ def test_the_gradient_equals_finite_differences(network):
     assert network.gradient(weights, symbols, masked) == pytest.approx(np.array(slopes) / 2e-6 / len(masked), abs=1e-6)
 
 
+def test_words_are_counted_exactly_across_batches(spark):
+    texts = [None, "", " \t\n", " a\x0bb\x0ca\r\n", "a\xa0b \x1c wörd", prose(1, 500), prose(1, 500)]
+    expected = Counter(word.decode() for text in texts for word in (text or "").encode().split())
+    with sql_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 2}):
+        assert dict(word_counts(documents(spark, texts)).collect()) == expected
+
+
+def test_fitting_and_scoring_at_once_equals_one_after_the_other(spark, model, texts):
+    docs = documents(spark, texts)
+    same_model, scored = MaskedLanguageModel.fit_and_score(docs, NETWORK, TRAINING)
+    assert same_model.weights == pytest.approx(model.weights, abs=1e-5)
+    assert by_id(scored, "log_likelihood") == pytest.approx(by_id(model.score(docs), "log_likelihood"))
+
+
 def test_scores_equal_masking_one_word_at_a_time(spark, model, texts):
     counts, lexicon = Counter(" ".join(texts).split()), Lexicon(**model.lexicon.value)
 
