@@ -49,6 +49,10 @@ OPERATORS = {
         lambda docs: MaskedLanguageModel.fit(docs).score(docs),
         {"n_tokens": 0, "log_likelihood": 0.0, "perplexity": None},
     ),
+    "likelihood_at_once": (
+        lambda docs: MaskedLanguageModel.fit_and_score(docs)[1],
+        {"n_tokens": 0, "log_likelihood": 0.0, "perplexity": None},
+    ),
     "contamination": (
         lambda docs: find_contamination(docs, small_frame(docs.sparkSession, [(1, LEAKED)], BENCHMARK)),
         {"n_hit": 0, "item_ids": [], "spans": [], "contaminated": False},
