@@ -1,4 +1,4 @@
-"""Small NumPy routines that run inside Spark tasks, on sums that Spark has already formed.
+"""Small NumPy routines that run inside Spark tasks, on sums or blocks that Spark has already formed.
 
 They import nothing else from this library and travel to the executors with the task, so the
 library needn't be installed there.

@@ -1,4 +1,4 @@
-"""Boosted trees on general feature tables, trained across the cluster by MLlib."""
+"""Boosted trees on general feature tables, trained across the cluster and scored by MLlib."""
 
 from __future__ import annotations
 
@@ -9,13 +9,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandtide.functions.evaluation import let
+from demandtide.models.class_boosting import boost_classes
 from demandtide.models.preparation import Preparation, feature_columns, feature_means
 from demandtide.models.settings import CLASSIFICATION_TRAINER, REGRESSION_TRAINER, TreeSettings
 from demandtide.runtime import checkpointed, map_concurrently, shuffle_partitions, small_frame
@@ -142,17 +143,16 @@ class TreeClassifier:
         labelled, features = cases.where(F.isnotnull(target)), feature_columns(cases, target, case_id)
         summary = labelled.agg(F.count("*"), F.sort_array(F.collect_set(target)), *feature_means(features))
         n_rows, classes, *means = summary.first()
+        _require_rows(n_rows)
         preparation = Preparation(dict(zip(features, means)))
         logger.info("training one booster for each of %d classes", len(classes))
-        examples = labelled.select(preparation.vector().alias("_features"), F.col(target).alias("class"))
-        examples = _training_copy(examples, n_rows)
-
-        def against_the_rest(label: object) -> GBTClassificationModel:
-            one_class = examples.withColumn("label", (F.col("class") == label).cast("double"))
-            return GBTClassifier(**_mllib_parameters(settings, seed)).fit(one_class)
-
-        boosters = map_concurrently(cases.sparkSession, against_the_rest, classes)
-        return cls(classes, dict(cases.dtypes)[target], preparation, boosters)
+        class_type = dict(cases.dtypes)[target]
+        label = F.array_position(F.lit(classes).cast(f"array<{class_type}>"), F.col(target)) - 1
+        examples = labelled.select(preparation.values().alias("features"), label.alias("label"))
+        boosters = boost_classes(examples, n_rows, len(classes), settings, seed)
+        for booster in boosters:
+            booster._set(**_mllib_parameters(settings, seed))._transfer_params_to_java()
+        return cls(classes, class_type, preparation, boosters)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``, always one of the training classes; ties go to the lowest."""
@@ -281,10 +281,14 @@ def _losses(trees: GBTRegressionModel, examples: DataFrame, metric: str) -> list
     return [math.sqrt(mean) if metric == "rmse" else mean for mean in means]
 
 
-def _training_copy(examples: DataFrame, n_rows: int) -> DataFrame:
-    """Evenly split examples in the shared folder, so that a lost executor costs only a reread."""
+def _require_rows(n_rows: int) -> None:
     if not n_rows:
         raise ValueError("there are no training rows with a target")
+
+
+def _training_copy(examples: DataFrame, n_rows: int) -> DataFrame:
+    """Evenly split examples in the shared folder, so that a lost executor costs only a reread."""
+    _require_rows(n_rows)
     n_tasks = min(math.ceil(n_rows / MIN_ROWS_PER_TASK), shuffle_partitions(examples.sparkSession))
     return checkpointed(examples.repartition(n_tasks))
 
