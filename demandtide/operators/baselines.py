@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandtide.runtime import gathered
+
 # From the narrowest set of comparable days to the widest: its name and what its days share.
 MONTH_WEEKDAY_THEN_ALL: Mapping[str, Sequence[str]] = {"month_weekday": ("weekday", "month"), "all": ()}
 
@@ -61,5 +63,5 @@ def seasonal_mean_by_year(daily: DataFrame, by: Sequence[str]) -> DataFrame:
 def _by_calendar(daily: DataFrame, by: Sequence[str]) -> DataFrame:
     """One shuffle and one sort that serve every window nested within a series."""
     parts = {"weekday": F.weekday("order_date"), "month": F.month("order_date"), "year": F.year("order_date")}
-    gathered = daily.repartition(*by) if by else daily
-    return gathered.withColumns(parts).sortWithinPartitions(*by, *parts)
+    by_series = gathered(daily, *by) if by else daily
+    return by_series.withColumns(parts).sortWithinPartitions(*by, *parts)

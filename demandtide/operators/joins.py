@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandtide.runtime import is_broadcastable, shuffle_partitions
+from demandtide.runtime import bounded_tasks, is_broadcastable, shuffle_partitions
 
 # Hot keys are spotted in a sample of this share of the rows. A key with fewer rows than the minimum
 # never holds up a job.
@@ -20,7 +20,7 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     There are fewer such keys than tasks. Reads only the key column. The answer affects how work is
     spread, never a result.
     """
-    n_tasks = shuffle_partitions(rows.sparkSession)
+    n_tasks = max(shuffle_partitions(rows.sparkSession), bounded_tasks(rows) or 0)
     counts = (
         rows.select(key)
         .sample(HOT_KEY_SAMPLE, seed=0)
@@ -52,12 +52,38 @@ def look_up(
     if hot is None:
         hot = hot_keys(facts, key)
     if not hot:
-        return facts.join(dimension, key, how)
+        return bounded_join(facts, dimension, [key], how)
     is_hot = F.isnull(key) | F.col(key).isin(*hot)
-    n_salts = F.when(is_hot, shuffle_partitions(facts.sparkSession)).otherwise(1)
+    n_salts = F.when(is_hot, bounded_tasks(facts) or shuffle_partitions(facts.sparkSession)).otherwise(1)
     return _salted_join(facts, dimension, key, how, n_salts)
 
 
+def bounded_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """An equi-join on a ``key`` without hot values, whose tasks grow in number rather than size with the tables."""
+    if n_tasks := bounded_tasks(left, right):
+        left, right = left.repartition(n_tasks, *key), right.repartition(n_tasks, *key)
+    return left.join(right, list(key), how)
+
+
+def gathered_sums(rows: DataFrame, key: str, within: str, source: DataFrame | None = None) -> DataFrame:
+    """The sums of all other columns per ``key`` and ``within``, for groups that are nearly as many as the rows.
+
+    A large table is shuffled once, by ``key`` alone and into tasks of bounded size, where later windows, sums and
+    joins by that key stay. Hot keys are summed beforehand, so they arrive as one row per group. They are spotted in
+    ``source``, if that has the same keys and is cheaper to read.
+    """
+
+    def summed(some: DataFrame) -> DataFrame:
+        return some.groupBy(key, within).agg(*(F.sum(name).alias(name) for name in some.drop(key, within).columns))
+
+    if not (n_tasks := bounded_tasks(rows)):
+        return summed(rows)
+    if hot := hot_keys(rows if source is None else source, key):
+        is_hot = F.coalesce(F.col(key).isin(hot), F.isnull(key))
+        rows = rows.where(~is_hot).unionByName(summed(rows.where(is_hot)))
+    return summed(rows.repartition(n_tasks, key))
+
+
 def join_with_nulls(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """An inner or left equi-join in which null is a key like any other, as it is in ``groupBy``."""
     renamed = {name: f"_right_{name}" for name in key}
@@ -81,4 +107,4 @@ def _salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str, n_s
     # The input split tells even exact copies apart, and is the same when a task is retried.
     salted = facts.withColumn("_salt", F.spark_partition_id() % n_salts)
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    return bounded_join(salted, copies, [key, "_salt"], how).drop("_salt")

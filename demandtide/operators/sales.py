@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandtide.operators.joins import look_up
+from demandtide.operators.joins import gathered_sums, look_up
 
 
 def join_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -70,7 +70,8 @@ def weighted_daily_totals(orders: DataFrame, lines: DataFrame, by: Sequence[str]
 
 def product_daily_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """``quantity`` per ``product_id`` and ``order_date``; days without a counted line are absent."""
-    return line_totals(counted_lines(orders, lines), "product_id", "order_date").drop("n_lines")
+    sold = counted_lines(orders, lines).select("product_id", "order_date", "quantity")
+    return gathered_sums(sold, "product_id", "order_date", source=lines)
 
 
 def store_daily_totals(orders: DataFrame, lines: DataFrame, agents: DataFrame) -> DataFrame:
@@ -93,7 +94,7 @@ def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
 
     For rows that are already summed per product and period; raw lines need :func:`line_categories`.
     """
-    return rows.join(products.select("product_id", "category"), "product_id", "left")
+    return look_up(rows, products.select("product_id", "category"), "product_id", "left", hot=[])
 
 
 def line_categories(lines: DataFrame, products: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from demandtide.functions.dates import month_number, month_start, year_month
 from demandtide.functions.evaluation import computed_once
 from demandtide.functions.numeric import WIDE_INTEGER
 from demandtide.operators.spread import top_rows
-from demandtide.runtime import shuffle_partitions
+from demandtide.runtime import bounded_tasks, shuffle_partitions
 
 SAME_WEEKDAY_LAST_YEAR = 364
 
@@ -40,7 +40,7 @@ def fill_gaps(series: DataFrame, by: Sequence[str], step: str = "order_date") ->
     following = F.lead(step).over(Window.partitionBy(*by).orderBy(step))
     return (
         # A fixed number of tasks, since Spark would size them by the rows before filling.
-        series.repartition(shuffle_partitions(series.sparkSession), *by)
+        series.repartition(bounded_tasks(series) or shuffle_partitions(series.sparkSession), *by)
         .withColumn("_until", F.coalesce(following - 1, F.col(step)))
         .select(*by, "quantity", F.posexplode(F.sequence(step, "_until")).alias("_offset", step))
         .selectExpr(*by, step, "if(_offset = 0, quantity, 0) as quantity", "_offset > 0 as filled")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import math
 import shutil
 import tempfile
 import threading
@@ -27,6 +28,9 @@ MAX_CONCURRENT_JOBS = 16
 # Only one task can read a row group, and a Parquet file of this size is usually a single one.
 ROW_GROUP_BYTES = 32 * 1024 * 1024
 
+# Narrow rows take over ten times their size in Parquet once a task sorts or hashes them.
+TASK_FILE_BYTES = 8 * 1024 * 1024
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -64,6 +68,30 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def bounded_tasks(*frames: DataFrame) -> int | None:
+    """How many tasks give each a fixed share of the largest table behind ``frames``; None if one per core would do.
+
+    Left alone, Spark takes no more tasks than the session's setting, and merges those by their compressed bytes until
+    each holds millions of narrow rows. A checkpoint counts with the number of tasks that wrote it.
+    """
+    spark, n_tasks = frames[0].sparkSession, 0
+    unknown = _sql_settings(spark).defaultSizeInBytes()
+    for rows in frames:
+        tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+        for table in map(tables.apply, range(tables.size())):
+            if table.nodeName() == "LogicalRDD":
+                n_tasks = max(n_tasks, table.rdd().getNumPartitions())
+            elif table.nodeName() == "LogicalRelation" and (size := table.relation().sizeInBytes()) < unknown:
+                n_tasks = max(n_tasks, math.ceil(size / TASK_FILE_BYTES))
+    return n_tasks if n_tasks > spark.sparkContext.defaultParallelism else None
+
+
+def gathered(rows: DataFrame, *key: str) -> DataFrame:
+    """``rows`` with each ``key`` in one task, in :func:`bounded_tasks` if they come from a large table."""
+    n_tasks = bounded_tasks(rows)
+    return rows.repartition(n_tasks, *key) if n_tasks else rows.repartition(*key)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
 
