@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from demandtide.models.settings import TreeSettings
 from demandtide.models.trees import TreeRegressor
-from demandtide.runtime import checkpointed
+from demandtide.runtime import checkpointed, gathered
 
 WEEK_AHEAD_SETTINGS = TreeSettings(num_round=8, max_depth=4, eta=0.5, min_child_weight=100)
 
@@ -94,11 +94,18 @@ def _forecastable_days(daily: DataFrame, key: str, last_day: date, first_day: da
     so_far = Window.partitionBy(key).orderBy("origin")
     age = F.datediff("origin", F.min("first_day").over(so_far)) + 1
 
-    def mean(value: Column | str, n_weeks: int) -> Column:
-        return F.sum(value).over(so_far.rowsBetween(1 - n_weeks, 0)) / F.least(age, F.lit(7 * n_weeks))
+    # Spark would add up a sliding frame anew for every week, so spans are differences of running sums.
+    values = {"total": "total", "gross": "gross"} | {f"day_{day}": F.col("days")[day] for day in range(7)}
+    until_now = so_far.rowsBetween(Window.unboundedPreceding, 0)
+    running = {f"{name}_so_far": F.sum(value).over(until_now) for name, value in values.items()}
+
+    def mean(name: str, n_weeks: int) -> Column:
+        total = F.col(f"{name}_so_far")
+        return (total - F.lag(total, n_weeks, 0).over(so_far)) / F.least(age, F.lit(7 * n_weeks))
 
     week, month, quarter, year = (mean("total", n_weeks) for n_weeks in SPANS)
-    origins = _gapless_weeks(daily.where(F.col("order_date") <= last_day), key, last_day).select(
+    weeks = _gapless_weeks(daily.where(F.col("order_date") <= last_day), key, last_day)
+    origins = weeks.withColumns(running).select(
         key,
         "origin",
         age.alias("age"),
@@ -107,7 +114,7 @@ def _forecastable_days(daily: DataFrame, key: str, last_day: date, first_day: da
         quarter.alias("quarter_mean"),
         ((month + quarter + year) / 3).alias("level"),
         ((mean("gross", SPANS[1]) + mean("gross", SPANS[-1])) / 2 + LEAST_SCALE).alias("scale"),
-        F.array(*(7 * mean(F.col("days")[day], SPANS[-1]) - year for day in range(7))).alias("weekday_excess"),
+        F.array(*(7 * mean(f"day_{day}", SPANS[-1]) - year for day in range(7))).alias("weekday_excess"),
         F.lead("days").over(so_far).alias("coming"),
     )
     days = (
@@ -123,7 +130,7 @@ def _forecastable_days(daily: DataFrame, key: str, last_day: date, first_day: da
 def _gapless_weeks(daily: DataFrame, key: str, last_day: date) -> DataFrame:
     """Each series' weeks, by their Sunday, through that of ``last_day``: seven ``days``, ``total`` and ``gross``."""
     sunday = F.next_day(F.col("order_date") - 1, "Sun")
-    sold = daily.repartition(key).groupBy(key, sunday.alias("week"))
+    sold = gathered(daily, key).groupBy(key, sunday.alias("week"))
     sold = sold.agg(
         F.min("order_date").alias("first_day"),
         F.array(*(F.expr(f"sum(if(weekday(order_date) = {day}, quantity, 0))") for day in range(7))).alias("days"),
