@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandtide.operators.joins import hot_keys, look_up
+from demandtide.operators.joins import bounded_join, gathered_sums, hot_keys, look_up
 from demandtide.runtime import is_broadcastable
 
 
@@ -45,10 +45,12 @@ def order_violations(orders: DataFrame, lines: DataFrame) -> DataFrame:
     For lines that is ``repeated_key``, ``null_quantity`` and ``unknown_order``;
     for orders, ``null_date`` and ``no_lines``.
     """
-    per_order = lines.groupBy("order_id").agg(
-        F.count("*").alias("n_children"),
-        F.count_distinct("product_id").alias("n_products"),
-        F.count_if(F.isnull("quantity")).alias("n_blank"),
+    marked = lines.selectExpr("order_id", "product_id", "1L as n_lines", "bigint(quantity is null) as n_blank")
+    per_key = gathered_sums(marked, "order_id", "product_id")
+    per_order = per_key.groupBy("order_id").agg(
+        F.sum("n_lines").alias("n_children"),
+        F.count("product_id").alias("n_products"),
+        F.sum("n_blank").alias("n_blank"),
     )
     counts = {
         "repeated_key": F.col("n_children") - F.col("n_products"),
@@ -57,7 +59,7 @@ def order_violations(orders: DataFrame, lines: DataFrame) -> DataFrame:
         "null_date": (F.col("known") & F.isnull("order_date")).cast("int"),
         "no_lines": F.isnull("n_children").cast("int"),
     }
-    return _totals(per_order.join(orders.withColumn("known", F.lit(True)), "order_id", "full"), counts)
+    return _totals(bounded_join(per_order, orders.withColumn("known", F.lit(True)), ["order_id"], "full"), counts)
 
 
 def require_key(rows: DataFrame, key: Sequence[str]) -> None:
