@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import math
+import threading
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from demandtide.runtime import ROW_GROUP_BYTES, estimated_bytes
 from demandtide.sources.scratch import Store, stored
 
 # Matches daily/5/17.csv, and also layout=daily/outlet_id=5/file_id=17/part-0.txt as Spark would write it.
@@ -12,6 +16,9 @@ EXPORT_PATH = (
     "/(?:layout=)?(daily|pivot|predictions)/(?:outlet_id=)?(-?[0-9]+)/(?:file_id=)?(-?[0-9]+)(?:[./][^/]*)?$"
 )
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_listing_lock = threading.Lock()
+
 
 def read_export_folder(spark: SparkSession, folder: str, store: Store = stored) -> tuple[DataFrame, DataFrame]:
     """The lines, like those of ``export_lines`` but with a ``path`` and no time; and the skipped paths.
@@ -22,14 +29,18 @@ def read_export_folder(spark: SparkSession, folder: str, store: Store = stored)
     has just then. So the files are scanned exactly once, into ``store``, each line with the offset of its range.
     A line's number is its place in the range plus the lines of the ranges before it. No line is sorted.
     """
-    scanned = spark.read.text(folder, recursiveFileLookup=True).select(
+    least_tasks = 2 * spark.sparkContext.defaultParallelism
+    files = _listed(spark, folder, least_tasks)
+    scanned = files.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("offset"),
         F.col("value").alias("line_text"),
         # One task reads a range from its start to its end, so within a range this counts up by one.
         F.monotonically_increasing_id().alias("serial"),
     )
-    scanned = store(scanned)
+    # Spark counts every file as megabytes, which would give a few small files a task and a stored file of their own.
+    n_tasks = max(least_tasks, math.ceil(estimated_bytes(files) / ROW_GROUP_BYTES))
+    scanned = store(scanned.withColumn("range_hash", F.xxhash64("path", "offset")).coalesce(n_tasks))
     told = {
         name: F.nullif(F.regexp_extract("path", EXPORT_PATH, group), F.lit("")).try_cast(kind)
         for group, (name, kind) in enumerate({"layout": "string", "outlet_id": "long", "file_id": "long"}.items(), 1)
@@ -37,12 +48,25 @@ def read_export_folder(spark: SparkSession, folder: str, store: Store = stored)
     is_latest = F.col("path") == F.max("path").over(Window.partitionBy(*told))
     lines_before = F.sum("n_lines").over(Window.partitionBy(*told, "path").orderBy("offset")) - F.col("n_lines")
     ranges = stored(
-        scanned.groupBy("path", "offset")
+        scanned.groupBy("path", "offset", "range_hash")
         .agg(F.count("*").alias("n_lines"), F.min("serial").alias("first_serial"))
         .withColumns(told)
         .withColumn("shift", lines_before + 1 - F.col("first_serial"))
         .withColumn("is_used", is_latest & F.isnotnull("outlet_id") & F.isnotnull("file_id"))
     )
-    lines = scanned.join(ranges.where("is_used"), ["path", "offset"])
+    # A path is far longer than a line, so its hash stands in for it. The serials tell ranges with equal hashes apart.
+    lines = scanned.drop("path", "offset").join(ranges.where("is_used"), "range_hash")
+    lines = lines.where("serial - first_serial between 0 and n_lines - 1")
     numbered = lines.selectExpr(*told, "int(serial + shift) as line_no", "line_text", "path")
     return numbered, ranges.where("not is_used").select("path").distinct()
+
+
+def _listed(spark: SparkSession, folder: str, n_tasks: int) -> DataFrame:
+    """The text files below ``folder``. Only a session setting keeps Spark from starting a task for each subfolder."""
+    with _listing_lock:
+        usual = spark.conf.get(_LISTING_TASKS)
+        spark.conf.set(_LISTING_TASKS, min(n_tasks, int(usual)))
+        try:
+            return spark.read.text(folder, recursiveFileLookup=True)
+        finally:
+            spark.conf.set(_LISTING_TASKS, usual)

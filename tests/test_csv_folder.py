@@ -73,3 +73,23 @@ def test_deliveries_add_up_and_a_repeated_one_doubles_nothing(spark, tmp_path, o
     assert stored("predictions_file_lines") == [(1, 5, 2, date(2024, 1, 1), 3, 2.5)]
     assert stored("file_line_quarantine") == [(1, 5, 3, "", "bad_fields"), (2, 5, 2, "01-JAN-24", "bad_header")]
     assert Warehouse(spark, output_dir).table("skipped_files").read().first().path.endswith("second/notes.txt")
+
+
+def test_many_small_files_share_few_tasks(spark, tmp_path):
+    context, group = spark.sparkContext, str(tmp_path)
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    n_files, usual = 40 + 4 * context.defaultParallelism, spark.conf.get(setting)
+    for number in range(n_files):
+        deliver(tmp_path / f"daily/{number}/{number}.csv", "first\nsecond\n")
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        with sql_conf(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+            lines, _ = read_export_folder(spark, str(tmp_path))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
+    assert max(info.numTasks for info in map(tracker.getStageInfo, stages) if info) < n_files / 2
+    assert spark.conf.get(setting) == usual
+    expected = [(number, *line) for number in range(n_files) for line in ((1, "first"), (2, "second"))]
+    assert sorted(lines.select("file_id", "line_no", "line_text").collect()) == expected
