@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from demandtide.models.settings import TreeSettings
 from demandtide.models.trees import TreeRegressor
 from demandtide.operators.features import CALENDAR_FEATURES, calendar_features
-from demandtide.operators.joins import look_up
+from demandtide.operators.joins import bounded_join, look_up
 from demandtide.operators.spread import each_day
 from demandtide.runtime import checkpointed
 
@@ -90,7 +90,7 @@ def _levels(daily: DataFrame, key: str, group: str, last_day: date) -> DataFrame
 
 def _cells(daily: DataFrame, levels: DataFrame, key: str, last_day: date) -> DataFrame:
     """Per group, size and calendar cell: the units sold in ``excess`` of the levels, and the ``scale``."""
-    sold = daily.select(key, "order_date", "quantity").join(levels.select(key, "group", "size"), key)
+    sold = bounded_join(daily.select(key, "order_date", "quantity"), levels.select(key, "group", "size"), [key])
     # Series that start together are summed before their days are laid out.
     starts = levels.groupBy("group", "size", "first_day").agg(
         F.sum("level").alias("level"), F.sum("scale").alias("scale")

@@ -15,6 +15,7 @@ from demandtide.models.week_ahead import WEEK_AHEAD_SETTINGS, WeekAheadModel, su
 from demandtide.operators import sales
 from demandtide.operators.demand import date_spine_for
 from demandtide.operators.features import DEFAULT_CUTOFF, calendar_features, time_split
+from demandtide.operators.joins import bounded_join
 from demandtide.operators.metrics import accuracy, as_cases, target_summary
 from demandtide.operators.quality import split_by_status
 from demandtide.operators.reconciliation import SERIES, all_levels, reconcile
@@ -158,7 +159,7 @@ def product_forecast(
     train = sales.with_category(train, inputs.read("products"))
     model = PooledModel.fit(train, "product_id", "category", first_day - timedelta(days=1), settings)
 
-    predicted = model.forecast(first_day, last_day).join(test, ["product_id", "order_date"], "left")
+    predicted = bounded_join(model.forecast(first_day, last_day), test, ["product_id", "order_date"], "left")
     schema = "product_id bigint, case_id date, actual bigint, prediction double"
     table = warehouse.table("product_forecast", schema)
     stored, _ = run_concurrently(
