@@ -73,7 +73,7 @@ def series_autocorrelation(
 
 def seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each product's monthly sales into trend, seasonality and what is left."""
-    return series.decompose(series.monthly_totals(_sold(spark, data_dir), PRODUCT), PRODUCT)
+    return series.decompose(series.monthly_totals(_daily(spark, data_dir), PRODUCT), PRODUCT)
 
 
 def weekday_pattern_check(spark: SparkSession, data_dir: str) -> DataFrame:

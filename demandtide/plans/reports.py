@@ -53,8 +53,8 @@ def sales_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def year_over_year_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each product's monthly sales with a year earlier, to see whether its seasons repeat."""
-    sold = sales.counted_lines(*Inputs(spark, data_dir).sales())
-    return series.year_over_year(series.monthly_totals(sold, ["product_id"]), ["product_id"])
+    daily = sales.product_daily_totals(*Inputs(spark, data_dir).sales())
+    return series.year_over_year(series.monthly_totals(daily, ["product_id"]), ["product_id"])
 
 
 def quarter_top_products(spark: SparkSession, data_dir: str, *, n: int = 5) -> DataFrame:
