@@ -14,15 +14,18 @@ from pyspark.sql import functions as F
 from demandtide.functions.dates import month_number, month_start, year_month
 from demandtide.functions.evaluation import computed_once
 from demandtide.functions.numeric import WIDE_INTEGER
+from demandtide.operators.joins import gathered_sums
 from demandtide.operators.spread import top_rows
 from demandtide.runtime import bounded_tasks, shuffle_partitions
 
 SAME_WEEKDAY_LAST_YEAR = 364
 
 
-def monthly_totals(sales: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``quantity`` per series and ``month_no``, a running month number."""
+def monthly_totals(sales: DataFrame, by: Sequence[str], source: DataFrame | None = None) -> DataFrame:
+    """``quantity`` per series and ``month_no``, a running month number. For ``source``, see :func:`gathered_sums`."""
     month = month_number("order_date").alias("month_no")
+    if len(by) == 1:
+        return gathered_sums(sales.select(*by, month, "quantity"), by[0], "month_no", source)
     return sales.groupBy(*by, month).agg(F.sum("quantity").alias("quantity"))
 
 

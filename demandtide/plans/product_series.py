@@ -73,7 +73,8 @@ def series_autocorrelation(
 
 def seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each product's monthly sales into trend, seasonality and what is left."""
-    return series.decompose(series.monthly_totals(_daily(spark, data_dir), PRODUCT), PRODUCT)
+    orders, lines = Inputs(spark, data_dir).sales()
+    return series.decompose(series.monthly_totals(sales.counted_lines(orders, lines), PRODUCT, source=lines), PRODUCT)
 
 
 def weekday_pattern_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,8 +53,9 @@ def sales_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def year_over_year_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each product's monthly sales with a year earlier, to see whether its seasons repeat."""
-    daily = sales.product_daily_totals(*Inputs(spark, data_dir).sales())
-    return series.year_over_year(series.monthly_totals(daily, ["product_id"]), ["product_id"])
+    orders, lines = Inputs(spark, data_dir).sales()
+    monthly = series.monthly_totals(sales.counted_lines(orders, lines), ["product_id"], source=lines)
+    return series.year_over_year(monthly, ["product_id"])
 
 
 def quarter_top_products(spark: SparkSession, data_dir: str, *, n: int = 5) -> DataFrame:
