@@ -29,7 +29,7 @@ from demandtide.llm.pseudo_likelihood import MaskedLanguageModel
 from demandtide.llm.pseudonyms import pseudonymize
 from demandtide.llm.repair_search import EditCosts
 from demandtide.llm.secret_scan import SIGNATURES, find_secrets, spans_as_text
-from demandtide.llm.token_alignment import Alignment
+from demandtide.llm.token_alignment import Alignment, small_batches
 from demandtide.llm.tokenizer_pair import TokenizerPair
 from demandtide.runtime import use_all_cores
 from demandtide.sources.scratch import scratch_tables, stored
@@ -176,7 +176,7 @@ def token_alignment_report(
     """
     folder, docs = Path(os.environ.get(TOKENIZER_FOLDER_VARIABLE, "")), read_table(spark, data_dir, "documents")
     tokenizers = TokenizerPair.load(folder / byte_level_file, folder / sentencepiece_file)
-    with scratch_tables(spark) as store:
+    with scratch_tables(spark) as store, small_batches(spark):
         alignment = Alignment.of(docs, tokenizers, store)
         digests = alignment.as_text().selectExpr("doc", "if(groups = '', '', sha2(groups, 256)) as groups_sha256")
         results = stored(alignment.scores(alignment.link_counts()).join(digests, "doc"))

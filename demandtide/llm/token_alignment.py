@@ -9,6 +9,7 @@ are shuffled as pairs.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -16,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,6 +33,8 @@ ENCODING_BYTES, LINKING_BYTES = 4 << 20, 256 << 10
 # A task hands its counts of irregular pairs to Spark whenever it has gathered this many.
 PENDING_PAIRS = 1 << 20
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _DOC = "doc struct<doc_id: bigint, version: bigint>"
 
 
@@ -153,7 +156,10 @@ class Alignment:
         shared = docs.sparkSession.sparkContext.broadcast(vars(tokenizers))
 
         def encode(texts: pa.Array) -> pa.Array:
-            return pa.StructArray.from_arrays(TokenizerPair(**shared.value).encode(texts), ["a_ids", "b_ids"])
+            both = TokenizerPair(**shared.value).encode(texts)
+            # Arrow would keep the freed tables of words for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
+            return pa.StructArray.from_arrays(both, ["a_ids", "b_ids"])
 
         texts = docs.select(document_key().alias("doc"), "text", F.monotonically_increasing_id().alias("row"))
         ids = per_batch(encode, "a_ids binary, b_ids binary", ENCODING_BYTES)
@@ -266,11 +272,29 @@ def score_links(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
     length count whole. Repeated rows are one document and get the same result, and a null id is an id like any
     other. An input column named like a result is replaced, and an empty table stays empty.
     """
-    with scratch_tables(docs.sparkSession) as store:
+    with scratch_tables(docs.sparkSession) as store, small_batches(docs.sparkSession):
         alignment = Alignment.of(docs, tokenizers, store)
         return attach(docs, stored(alignment.scores(alignment.link_counts())))
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """During the block, the session hands Python no more at once than is encoded at once. Use it around an alignment.
+
+    Spark's own batches take up to 64 MB, and a task holds several copies of one and of its result outside the heap.
+    """
+    before = spark.conf.get(BATCH_BYTES_SETTING, None)
+    allowed = spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch()
+    spark.conf.set(BATCH_BYTES_SETTING, min(allowed, ENCODING_BYTES))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(BATCH_BYTES_SETTING)
+        else:
+            spark.conf.set(BATCH_BYTES_SETTING, before)
+
+
 def _scored(
     some: Groups, n_ids: int, exact: np.ndarray, highest: np.ndarray, pairs: np.ndarray, pair_counts: np.ndarray
 ) -> list:

@@ -19,7 +19,7 @@ from demandtide.llm import jobs, token_alignment
 from demandtide.llm.token_alignment import Alignment
 from demandtide.llm.tokenizer_pair import TokenizerPair
 from tests.llm.support import by_id, documents, prose, tokenizer_pair
-from tests.support import tuples
+from tests.support import sql_conf, tuples
 
 SCORES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 AWKWARD = [
@@ -141,3 +141,21 @@ def test_texts_without_tokens_alone_give_empty_groups(spark):
     alignment = Alignment.of(documents(spark, [None, "", "▁"]), tokenizer_pair())
     assert [row.groups for row in alignment.as_text().collect()] == ["", "", ""]
     assert alignment.groups().isEmpty() and alignment.link_counts().table().isEmpty()
+
+
+def test_a_task_gets_its_texts_in_small_batches_and_the_session_keeps_its_setting(spark, tmp_path, monkeypatch):
+    setting, of, sizes = "spark.sql.execution.arrow.maxBytesPerBatch", Alignment.of, []
+
+    def measured(docs, *others):
+        per_batch = docs.mapInArrow(lambda some: (pa.record_batch({"n": [rows.nbytes]}) for rows in some), "n bigint")
+        sizes.extend(row.n for row in per_batch.collect())
+        return of(docs, *others)
+
+    monkeypatch.setattr(token_alignment, "ENCODING_BYTES", 10_000)
+    monkeypatch.setattr(Alignment, "of", measured)
+    docs = documents(spark, [prose(number, 100) for number in range(200)])
+    docs.coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    with sql_conf(spark, {setting: "50m"}):
+        assert jobs.token_alignment_report(spark, str(tmp_path)).count() == 200
+        assert spark.conf.get(setting) == "50m"
+    assert max(sizes) < 20_000 < sum(sizes)
