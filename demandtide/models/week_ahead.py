@@ -8,36 +8,26 @@ features are summed before training, which leaves the squared error's optimum wh
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandtide.kernels.recent_sales import FEATURES, cell_sums, forecastable_days
 from demandtide.models.settings import TreeSettings
 from demandtide.models.trees import TreeRegressor
 from demandtide.runtime import checkpointed, gathered
 
 WEEK_AHEAD_SETTINGS = TreeSettings(num_round=8, max_depth=4, eta=0.5, min_child_weight=100)
 
-# A series is forecast once it has this many days, and their mean is the baseline.
-RECENT_DAYS = 28
-
-# The last week, month, quarter and year, in weeks.
-SPANS = (1, RECENT_DAYS // 7, 13, 52)
-
-# A series that has sold nothing for a year may still sell again: one unit a year.
-LEAST_SCALE = 1 / 364
-
-# What each pace compares with the scale, and in how many steps per unit. The noisier ones get fewer.
-_PACES = {
-    "week_pace": ("week_mean", 2),
-    "month_pace": ("recent_mean", 4),
-    "quarter_pace": ("quarter_mean", 3),
-    "weekday_pace": ("weekday_excess[weekday]", 2),
-}
-_FEATURES = ("weekday", "month", "size", *_PACES)
+# Features leave a task as bytes, and are widened to these types for training.
+_FEATURE_TYPES = dict.fromkeys(FEATURES, "double") | {"weekday": "int", "month": "int", "size": "bigint"}
+_FEATURE_SCHEMA = ", ".join(f"{name} tinyint" for name in FEATURES)
+_DAY_SCHEMA = "order_date date, origin date, actual bigint, recent_mean double, level double, scale double"
 
 
 @dataclass(frozen=True)
@@ -52,20 +42,23 @@ class WeekAheadModel:
         cls, daily: DataFrame, key: str, last_day: date, settings: TreeSettings = WEEK_AHEAD_SETTINGS
     ) -> WeekAheadModel:
         """Learn every day through ``last_day`` that could have been forecast. Later totals are not looked at."""
+        schema = f"{_FEATURE_SCHEMA}, excess double, weight double"
         cells = checkpointed(
-            _forecastable_days(daily, key, last_day)
-            .groupBy(*_FEATURES)
-            .agg(F.expr("sum((actual - level) * scale) as excess"), F.expr("sum(scale * scale) as weight"))
-            .selectExpr(*_FEATURES, "excess / weight as lift", "weight")
+            _over_series(daily, key, cell_sums, schema, date.min, last_day)
+            .withColumns({name: F.col(name).cast(kind) for name, kind in _FEATURE_TYPES.items()})
+            .groupBy(*FEATURES)
+            .agg(F.expr("sum(excess) as excess"), F.expr("sum(weight) as weight"))
+            .selectExpr(*FEATURES, "excess / weight as lift", "weight")
         )
         return cls(key, None if cells.isEmpty() else TreeRegressor.fit(cells, "lift", settings, weight="weight"))
 
     def backtest(self, daily: DataFrame, first_day: date, last_day: date) -> DataFrame:
         """Each day of a period as forecast on its ``origin``, with ``actual``, ``recent_mean`` and ``prediction``."""
-        days = _forecastable_days(daily, self.key, last_day, first_day)
+        schema = f"key {dict(daily.dtypes)[self.key]}, {_DAY_SCHEMA}, {_FEATURE_SCHEMA}"
+        days = _over_series(daily, self.key, forecastable_days, schema, first_day, last_day)
         lifts = self.trees.score(days) if self.trees else days.withColumn("prediction", F.lit(0.0))
         prediction = "level + scale * prediction as prediction"
-        return lifts.selectExpr(self.key, "order_date", "origin", "actual", "recent_mean", prediction)
+        return lifts.selectExpr(f"key as `{self.key}`", "order_date", "origin", "actual", "recent_mean", prediction)
 
     def forecast(self, daily: DataFrame, origin: date) -> DataFrame:
         """The seven days after any Sunday. Days up to it without a total count as zero."""
@@ -86,59 +79,20 @@ def sunday_through(day: date) -> date:
     return day - timedelta(day.isoweekday() % 7)
 
 
-def _forecastable_days(daily: DataFrame, key: str, last_day: date, first_day: date = date.min) -> DataFrame:
-    """The days of a period whose series was old enough at their origin, with what was known then.
+def _over_series(
+    daily: DataFrame, key: str, kernel: Callable, schema: str, first_day: date, last_day: date
+) -> DataFrame:
+    """What ``kernel`` makes of a period, given each series' sales through its end.
 
-    The windows run over weeks rather than days, and the calendar bounds a series' weeks.
+    The calendar bounds a series' row. Its days without sales exist only inside the task, a slice at a time.
     """
-    so_far = Window.partitionBy(key).orderBy("origin")
-    age = F.datediff("origin", F.min("first_day").over(so_far)) + 1
-
-    # Spark would add up a sliding frame anew for every week, so spans are differences of running sums.
-    values = {"total": "total", "gross": "gross"} | {f"day_{day}": F.col("days")[day] for day in range(7)}
-    until_now = so_far.rowsBetween(Window.unboundedPreceding, 0)
-    running = {f"{name}_so_far": F.sum(value).over(until_now) for name, value in values.items()}
-
-    def mean(name: str, n_weeks: int) -> Column:
-        total = F.col(f"{name}_so_far")
-        return (total - F.lag(total, n_weeks, 0).over(so_far)) / F.least(age, F.lit(7 * n_weeks))
-
-    week, month, quarter, year = (mean("total", n_weeks) for n_weeks in SPANS)
-    weeks = _gapless_weeks(daily.where(F.col("order_date") <= last_day), key, last_day)
-    origins = weeks.withColumns(running).select(
-        key,
-        "origin",
-        age.alias("age"),
-        week.alias("week_mean"),
-        month.alias("recent_mean"),
-        quarter.alias("quarter_mean"),
-        ((month + quarter + year) / 3).alias("level"),
-        ((mean("gross", SPANS[1]) + mean("gross", SPANS[-1])) / 2 + LEAST_SCALE).alias("scale"),
-        F.array(*(7 * mean(f"day_{day}", SPANS[-1]) - year for day in range(7))).alias("weekday_excess"),
-        F.lead("days").over(so_far).alias("coming"),
-    )
-    days = (
-        origins.where((F.col("age") >= RECENT_DAYS) & (F.col("origin") + 7 >= first_day.isoformat()))
-        .select("*", F.posexplode("coming").alias("weekday", "actual"))
-        .withColumn("order_date", F.col("origin") + F.col("weekday") + 1)
-        .where(F.col("order_date").between(first_day.isoformat(), last_day))
-    )
-    paces = {name: F.expr(f"rint({steps} * asinh({value} / scale))") for name, (value, steps) in _PACES.items()}
-    return days.withColumns(paces | {"month": F.month("order_date"), "size": F.floor(F.log(4.0, "scale"))})
-
-
-def _gapless_weeks(daily: DataFrame, key: str, last_day: date) -> DataFrame:
-    """Each series' weeks, by their Sunday, through that of ``last_day``: seven ``days``, ``total`` and ``gross``."""
-    sunday = F.next_day(F.col("order_date") - 1, "Sun")
-    sold = gathered(daily, key).groupBy(key, sunday.alias("week"))
-    sold = sold.agg(
-        F.min("order_date").alias("first_day"),
-        F.array(*(F.expr(f"sum(if(weekday(order_date) = {day}, quantity, 0))") for day in range(7))).alias("days"),
-        F.sum("quantity").alias("total"),
-        F.sum(F.abs("quantity")).alias("gross"),
+    day, quantity = F.unix_date("order_date"), F.expr("coalesce(bigint(quantity), 0L) as quantity")
+    series = (
+        gathered(daily.where(F.col("order_date") <= last_day), key)
+        .groupBy(F.col(key).alias("key"))
+        .agg(F.min(day).alias("start"), F.collect_list(F.struct(day.alias("day"), quantity)).alias("sales"))
+        # In a fixed order, so that a task's sums are rounded alike in every run.
+        .sortWithinPartitions("key")
     )
-    until = F.coalesce(F.lead("week").over(Window.partitionBy(key).orderBy("week")) - 1, F.lit(last_day) + 6)
-    sundays = F.expr("explode(sequence(week, until, interval 7 day))")
-    weeks = sold.withColumn("until", until).withColumn("origin", sundays)
-    empty = {"days": "array_repeat(0L, 7)", "total": "0", "gross": "0"}
-    return weeks.withColumns({name: F.expr(f"if(origin = week, {name}, {zero})") for name, zero in empty.items()})
+    period = ((end - date(1970, 1, 1)).days for end in (first_day, last_day))
+    return series.mapInArrow(partial(kernel, *period), schema)

@@ -4,14 +4,16 @@ from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from demandtide.kernels import recent_sales
 from demandtide.models.week_ahead import WeekAheadModel
 from demandtide.operators.sales import product_daily_totals
 from demandtide.plans.forecasts import product_coming_week, product_week_ahead_forecast
 from demandtide.sources.inputs import Inputs
-from tests.support import assert_same_rows, daily_totals, frame, gapless, rmse, sold, tuples, write_tables
+from tests.support import assert_same_rows, daily_totals, final_plan, frame, gapless, rmse, sold, tuples, write_tables
 
 SUNDAY = date(2023, 12, 31)
 
@@ -79,3 +81,27 @@ def test_a_product_needs_28_days_and_without_training_days_is_forecast_at_its_le
 @pytest.mark.parametrize("job", [product_week_ahead_forecast, product_coming_week])
 def test_empty_tables_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
+
+
+def test_weeks_without_sales_never_become_rows(spark):
+    totals = [(None, date(1900, 1, 1), 5), (None, SUNDAY, 56)]
+    daily = spark.createDataFrame(totals, "shop string, order_date date, quantity int")
+    week = WeekAheadModel("shop", None).forecast(daily, SUNDAY)
+    assert [(row.shop, row.recent_mean) for row in week.collect()] == [(None, 2)] * 7
+    assert "Generate" not in final_plan(week)
+
+
+def test_slices_bound_a_batch_and_change_neither_days_nor_sums(monkeypatch):
+    sales = [[{"day": day, "quantity": day % 11 - 2} for day in range(start, 500, 9)] for start in range(-40, 500, 23)]
+    series = pa.record_batch({"key": range(len(sales)), "start": [own[0]["day"] for own in sales], "sales": sales})
+
+    def results():
+        kernels = recent_sales.forecastable_days, recent_sales.cell_sums
+        return [pa.Table.from_batches(kernel(0, 500, [series])) for kernel in kernels]
+
+    whole = results()
+    monkeypatch.setattr(recent_sales, "SLICE_WEEKS", 1)
+    monkeypatch.setattr(recent_sales, "SLICES_PER_SUM", 2)
+    days, sums = results()
+    assert max(map(len, days.to_batches())) == 501 < len(days)
+    assert [tuples(days), tuples(sums)] == [tuples(table) for table in whole]
