@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import chain
 
@@ -99,8 +99,12 @@ def guarded_table_writes(spark: SparkSession, data_dir: str, output_dir: str | N
         with scratch_tables(spark) as store:
             sound = store(per_key.agg(F.min(F.struct("*")).alias("row"), (F.count("*") > 1).alias("is_contested")))
             single, contested = (sound.where(F.col("is_contested") == flag).select("row.*") for flag in (False, True))
+            # These rows are offered twice, and finding them takes a pass over all sound ones.
+            contested = store(contested)
             writes = zip([table.replace, table.append] * 2, [single, contested, source, contested])
-            return [(name, number, *_attempt(*write), table.read().count()) for number, write in enumerate(writes, 1)]
+            outcomes, contents = zip(*[(_attempt(*write), table.read()) for write in writes])
+        n_stored = dict(_row_counts(contents).collect())
+        return [(name, number, *outcome, n_stored[number]) for number, outcome in enumerate(outcomes, 1)]
 
     return small_frame(spark, chain.from_iterable(map_concurrently(spark, load, TABLE_RULES)), WRITES_SCHEMA)
 
@@ -112,3 +116,8 @@ def _attempt(write: Callable[[DataFrame], WriteReport], rows: DataFrame) -> tupl
         logger.warning("%s", refusal)
         report = refusal.report
     return report.n_offered, report.n_null, report.n_too_long, report.n_repeated, not report.broken
+
+
+def _row_counts(frames: Sequence[DataFrame]) -> DataFrame:
+    """Each frame's number, from 1, with the count of its rows. Within one query, Spark runs equal scans only once."""
+    return reduce(DataFrame.union, (rows.agg(F.lit(number), F.count("*")) for number, rows in enumerate(frames, 1)))

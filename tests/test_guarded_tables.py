@@ -5,10 +5,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from demandtide.plans import audits
 from demandtide.runtime import small_frame
 from demandtide.sources.guarded_tables import GuardedTable, RefusedWrite, TableRules, WriteReport
 from demandtide.sources.warehouse import Warehouse
-from tests.support import AS_IF_LARGE, SimulatedStop, sql_conf, stop_once, tuples
+from tests.support import AS_IF_LARGE, SimulatedStop, final_plan, sql_conf, stop_once, tuples, write_tables
 
 SCHEMA = "id bigint, name string, note string"
 RULES = TableRules(key=["id"], not_null=["name"], max_length={"name": 3, "note": 5})
@@ -89,3 +90,39 @@ def test_mistaken_declarations_are_refused(spark, warehouse):
         GuardedTable.create(warehouse, "new", SCHEMA, TableRules(not_null=["colour"]))
     with pytest.raises(LookupError):
         GuardedTable(warehouse, "new")
+
+
+def test_an_appended_batch_is_read_without_the_other_rows(spark, tmp_path, monkeypatch):
+    lines = [(7, order_id, 1, None) for order_id in range(2000)]
+    data_dir = write_tables(tmp_path, order_lines=[*lines, lines[0], lines[-1]])
+    scanned, append = [], GuardedTable.append
+
+    def note_scan(table, rows):
+        scanned.append(spark.read.parquet(*rows.inputFiles()).count())
+        return append(table, rows)
+
+    monkeypatch.setattr(GuardedTable, "append", note_scan)
+    audits.guarded_table_writes(spark, data_dir)
+    assert sorted(scanned) == [0, 0, 0, 0, 2, 2]
+
+
+def test_unchanged_contents_are_counted_only_once(spark, table):
+    before = table.read()
+    table.append(small_frame(spark, [(3, "c", None)], SCHEMA))
+    counts = audits._row_counts([before, table.read(), table.read(), table.read()])
+    plan = final_plan(counts)
+    assert plan.count("FileScan") == 2 and plan.count("ReusedExchange") == 2
+    assert tuples(counts) == [(1, 2), (2, 3), (3, 3), (4, 3)]
+
+
+def test_each_write_is_reported_with_the_rows_stored_right_after_it(spark, tmp_path):
+    lines = [(7, 1, 2, None), (7, 1, 2, None), (7, 2, None, None), (7, None, 1, None), (7, None, 1, None)]
+    data_dir = write_tables(tmp_path, order_lines=[*lines, (8, 1, 1, None)], products=[(7, None, None)])
+    assert tuples(audits.guarded_table_writes(spark, data_dir)) == [
+        *(("model_settings", number, 0, 0, 0, 0, True, 0) for number in (1, 2, 3, 4)),
+        ("order_lines", 1, 1, 0, 0, 0, True, 1),
+        ("order_lines", 2, 1, 0, 0, 0, True, 2),
+        ("order_lines", 3, 6, 3, 0, 2, False, 2),
+        ("order_lines", 4, 1, 0, 0, 1, False, 2),
+        *(("products", number, number % 2, 0, 0, 0, True, 1) for number in (1, 2, 3, 4)),
+    ]
