sales_calendar_rollup: shuffle once by order and once by client

Symptom: The rollup wrote and read five times its input in shuffles.
Evidence: Rows were shuffled by (order, category) and again by order, then by (category, client, month) and again by (category, client). Each pass moved 76 to 88 MB, and the sums between them removed few rows.
Fix: Sum and join the lines in one shuffle by order, and count clients in one shuffle by client and category, in tasks whose number grows with the tables. Huge orders are summed first, and hot clients' orders are spread out. No table is broadcast by hand.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 999 -> 721 s, shuffle 4.00 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.80 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 772 -> 101 MB; at 6 GB of input CPU 5220 -> 3685 s, shuffle 29.41 -> 19.30 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 4.83 GB, longest task 23 -> 8 s, peak JVM execution memory of a task 436 -> 403 MB; with hot keys, at 1 GB of input CPU 845 -> 696 s, shuffle 3.08 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 1.15 GB, longest task 21 -> 6 s, peak JVM execution memory of a task 772 -> 92 MB.

@@ -36,6 +36,18 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return [row[0] for row in leaders if row.n > max(fair_share, HOT_KEY_MIN_ROWS * HOT_KEY_SAMPLE)]
 
 
+def hot_keys_by_column(rows: DataFrame, *keys: str) -> dict[str, list]:
+    """The :func:`hot_keys` of several columns of one type, for which ``rows`` are read only once."""
+    n_tasks = max(shuffle_partitions(rows.sparkSession), bounded_tasks(rows) or 0)
+    sample = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).unpivot([], keys, "key", "value")
+    counts = sample.groupingSets([["key", "value"], []], "key", "value").agg(F.count("*").alias("n"))
+    # The total, which has no key, is the largest count.
+    leaders = counts.orderBy(F.desc("n")).take(1 + len(keys) * n_tasks)
+    fair_share = max((row.n for row in leaders), default=0) / len(keys) / n_tasks
+    least = max(fair_share, HOT_KEY_MIN_ROWS * HOT_KEY_SAMPLE)
+    return {key: [row.value for row in leaders if row.key == key and row.n > least] for key in keys}
+
+
 def look_up(
     facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner", hot: Sequence | None = None
 ) -> DataFrame:

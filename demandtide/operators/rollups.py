@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from demandtide.functions.dates import month_number, month_start, weekday, year_month
 from demandtide.operators.features import calendar_features
-from demandtide.operators.joins import join_with_nulls
+from demandtide.operators.joins import hot_keys, hot_keys_by_column, join_with_nulls
 from demandtide.operators.sales import line_categories, line_totals, with_category
 from demandtide.operators.spread import top_rows
+from demandtide.runtime import bounded_tasks
 
 # 2^14 registers keep a distinct count's standard error under 1%.
 DISTINCT_SKETCH_BITS = 14
@@ -25,38 +26,43 @@ def category_rollup(orders: DataFrame, lines: DataFrame, products: DataFrame) ->
     """Units, distinct orders and distinct clients per category by month, quarter, year and overall.
 
     An order has one date and one client, so once the lines are summed per order and category,
-    orders can simply be counted. A client counts toward a period in the first month in which they
-    bought in it. That makes all three measures additive, and only monthly sums are rolled up.
+    orders can simply be counted. A client counts toward a period with their first order in it.
+    That makes all three measures additive, and only monthly sums are rolled up.
+
+    A hot client's orders would overload a task, and so would those without a client. They are kept
+    apart from each other, and the few hot clients are counted by their ids at the end.
     """
-    categorised = line_categories(lines.where("quantity is not null"), products)
-    per_client = (
-        line_totals(categorised, "order_id", "category")
-        .join(orders.where("order_date is not null"), "order_id")
-        .groupBy("category", "client_id", month_number("order_date").alias("month_no"))
-        .agg(F.sum("quantity").alias("quantity"), F.count("*").alias("n_orders"))
+    # The sums and the join share their tasks, so these get half the usual share of the tables.
+    n_tasks = 2 * (bounded_tasks(orders, lines) or lines.sparkSession.sparkContext.defaultParallelism)
+    dated = orders.where("order_date is not null")
+    buyers = dated.select("order_id", "client_id", month_number("order_date").alias("month_no"))
+    is_hot = F.isnull("client_id") | F.col("client_id").isin(hot_keys(dated, "client_id"))
+    history = ["client_id", "apart", "category"]
+    purchases = (
+        _order_totals(lines, products, n_tasks)
+        .join(buyers.hint("shuffle_hash"), "order_id")
+        .select("category", "client_id", "month_no", "quantity", F.when(is_hot, F.col("order_id")).alias("apart"))
+        .repartition(n_tasks, *history)
+        .withColumn("previous", F.lag("month_no").over(Window.partitionBy(*history).orderBy("month_no")))
     )
-    previous = F.lag("month_no").over(Window.partitionBy("category", "client_id").orderBy("month_no"))
-    monthly = (
-        per_client.withColumn("previous", previous)
-        .groupBy("category", "month_no")
-        .agg(
-            F.sum("quantity").alias("quantity"),
-            F.sum("n_orders").alias("n_orders"),
-            F.expr("count(client_id) as in_month"),
-            F.expr("count(client_id) filter (where not previous div 3 <=> month_no div 3) as in_quarter"),
-            F.expr("count(client_id) filter (where not previous div 12 <=> month_no div 12) as in_year"),
-            F.expr("count(client_id) filter (where previous is null) as ever"),
-        )
+    monthly = purchases.groupBy("category", "month_no", F.when(is_hot, F.col("client_id")).alias("hot_client")).agg(
+        F.sum("quantity").alias("quantity"),
+        F.count("*").alias("n_orders"),
+        F.expr("count_if(apart is null and not previous <=> month_no) as in_month"),
+        F.expr("count_if(apart is null and not previous div 3 <=> month_no div 3) as in_quarter"),
+        F.expr("count_if(apart is null and not previous div 12 <=> month_no div 12) as in_year"),
+        F.expr("count_if(apart is null and previous is null) as ever"),
     )
     periods = """stack(4, 'month', year, quarter, month, in_month,
                           'quarter', year, quarter, null, in_quarter,
                           'year', year, null, null, in_year,
                           'all', null, null, null, ever) as (grain, year, quarter, month, n_clients)"""
+    n_clients = F.sum("n_clients") + F.size(F.collect_set("hot_client"))
     return (
         calendar_features(monthly.withColumn("start", month_start("month_no")), "start")
-        .selectExpr("category", periods, "quantity", "n_orders")
+        .selectExpr("category", periods, "quantity", "n_orders", "hot_client")
         .groupBy("category", "grain", "year", "quarter", "month")
-        .agg(*(F.sum(name).alias(name) for name in ("quantity", "n_orders", "n_clients")))
+        .agg(*(F.sum(name).alias(name) for name in ("quantity", "n_orders")), n_clients.alias("n_clients"))
     )
 
 
@@ -131,3 +137,21 @@ def frequent_items(rows: DataFrame, item: str, by: Sequence[str], min_share: flo
         .select(*by, F.inline("leaders").alias(item, "n_rows"), "group_rows")
         .where(F.col("n_rows") >= F.col("group_rows") * min_share)
     )
+
+
+def _order_totals(lines: DataFrame, products: DataFrame, n_tasks: int) -> DataFrame:
+    """``quantity`` per order and category, in ``n_tasks`` by order alone, where a join with the orders can stay.
+
+    Only the lines of huge orders are summed before that shuffle. The others would hardly become fewer.
+    """
+    lines = lines.where("quantity is not null and order_id is not null")
+    hot = hot_keys_by_column(lines, "product_id", "order_id")
+
+    def categorised(some: DataFrame) -> DataFrame:
+        return line_categories(some, products, hot["product_id"]).select("order_id", "quantity", "category")
+
+    is_huge = F.col("order_id").isin(hot["order_id"])
+    sold = categorised(lines.where(~is_huge))
+    if hot["order_id"]:
+        sold = sold.unionByName(line_totals(categorised(lines.where(is_huge)), "order_id", "category").drop("n_lines"))
+    return line_totals(sold.repartition(n_tasks, "order_id"), "order_id", "category")

@@ -97,9 +97,9 @@ def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
     return look_up(rows, products.select("product_id", "category"), "product_id", "left", hot=[])
 
 
-def line_categories(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """:func:`with_category` for raw lines, of which one product may hold any share."""
-    return look_up(lines, products.select("product_id", "category"), "product_id", "left")
+def line_categories(lines: DataFrame, products: DataFrame, hot: Sequence | None = None) -> DataFrame:
+    """:func:`with_category` for raw lines, of which one product may hold any share. Pass the ``hot`` ones if known."""
+    return look_up(lines, products.select("product_id", "category"), "product_id", "left", hot)
 
 
 def order_years(orders: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ SHUFFLE_BUDGETS = {
     "seasonal_mean_backtest": 4,
     "product_weekday_pivot": 4,
     "year_over_year_sales": 4,
+    "sales_calendar_rollup": 7,
     "pivot_csv_weekday_series": 2,
     "approx_frequent_products": 1,
     "forecast_metrics": 1,

@@ -1,11 +1,13 @@
 """Hot keys are spread over many tasks, and the plans for large tables give the same rows."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
 from demandtide.catalog import jobs
-from demandtide.operators import joins, quality, sales
-from tests.support import AS_IF_LARGE, assert_matches_sql, frame, sql_conf
+from demandtide.operators import joins, quality, rollups, sales
+from tests.support import AS_IF_LARGE, assert_matches_sql, frame, sql_conf, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -38,6 +40,12 @@ def test_hot_keys_are_those_that_would_overload_a_task(lines):
     assert joins.hot_keys(lines.where("order_id < 0"), "order_id") == []
 
 
+def test_each_column_has_hot_keys_of_its_own(lines):
+    keys = lines.selectExpr("order_id + 5 as shifted", "nullif(order_id, 0) as blank", "xxhash64(rand(1)) as even")
+    assert joins.hot_keys_by_column(keys, *keys.columns) == {"shifted": [5], "blank": [None], "even": []}
+    assert joins.hot_keys_by_column(lines.limit(0), "order_id", "product_id") == {"order_id": [], "product_id": []}
+
+
 def test_any_number_of_hot_keys_is_found(spark):
     with sql_conf(spark, {"spark.sql.shuffle.partitions": 400}):
         assert sorted(joins.hot_keys(spark.range(30_000_000).selectExpr("id % 150 as key"), "key")) == list(range(150))
@@ -70,6 +78,29 @@ def test_a_mass_of_exact_copies_is_judged_by_many_tasks(spark, lines, orders):
     assert dict(judged.groupBy("outcome").count().collect()) == {"loaded": 9999, "repeated_key": 390_001}
 
 
+def test_a_huge_order_is_summed_before_its_lines_are_gathered(spark, lines):
+    products = spark.range(50).selectExpr("id as product_id", "string(id % 3) as category")
+    totals = rollups._order_totals(lines, products, 8)
+    assert sum(row.quantity for row in totals.collect()) == 400_000
+    assert totals.agg(F.max("n_lines")).first()[0] < 100
+
+
+@pytest.mark.parametrize(("clients", "huge", "products"), [([], [], []), ([8, None], [1], [7]), ([8, 9], [1, 2], [])])
+def test_the_rollup_is_the_same_whichever_keys_are_hot(spark, tmp_path, monkeypatch, clients, huge, products):
+    days = [date(2023, 12, 31), date(2024, 1, 1), date(2024, 1, 9), date(2024, 2, 1), date(2024, 7, 1), None]
+    placed = [(number, days[number % 6], None, [8, 9, 10, None, 8][number % 5]) for number in range(60)]
+    sold = [(6 + number % 4, number % 63, [2, -1, 0, None, 5][number % 5], None) for number in range(200)]
+    data_dir = write_tables(
+        tmp_path,
+        shop_orders=[*placed, (None, days[0], None, 11)],
+        order_lines=[*sold, *sold[:9], (7, None, 3, None), (None, 1, 4, None)],
+        products=[(6, "beds", None), (7, "", None), (8, None, None)],
+    )
+    monkeypatch.setattr(rollups, "hot_keys", lambda *_: clients)
+    monkeypatch.setattr(rollups, "hot_keys_by_column", lambda *_: {"order_id": huge, "product_id": products})
+    assert_matches_sql(jobs()["sales_calendar_rollup"](spark, data_dir), "sales_calendar_rollup", data_dir)
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -94,4 +125,6 @@ def test_salting_and_pruning_change_no_result(spark, odd_dir, monkeypatch, name)
 
     monkeypatch.setattr(joins, "hot_keys", some_keys)
     monkeypatch.setattr(quality, "hot_keys", some_keys)
+    monkeypatch.setattr(rollups, "hot_keys", some_keys)
+    monkeypatch.setattr(rollups, "hot_keys_by_column", lambda rows, *keys: {key: some_keys(rows, key) for key in keys})
     assert_matches_sql(jobs()[name](spark, odd_dir), name, odd_dir)

@@ -210,6 +210,12 @@ def test_calendar_rollup_adds_up_orders_but_not_clients(run):
     )
 
 
+@pytest.mark.parametrize("client", [8, None])
+def test_calendar_rollup_counts_an_order_as_often_as_it_is_listed(run, client):
+    rollup = run("sales_calendar_rollup", shop_orders=[(1, MONDAY, None, client)] * 2, order_lines=[(7, 1, 2, None)])
+    assert {row[-3:] for row in rollup.collect()} == {(4, 2, int(client is not None))}
+
+
 def test_decomposition_needs_24_months_and_finds_a_december_peak(run):
     months = [date(2020 + index // 12, index % 12 + 1, 1) for index in range(24)]
     totals = [(1, month, 10 + index + 12 * (month.month == 12)) for index, month in enumerate(months)]
