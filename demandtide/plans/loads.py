csv_folder_load: read each layout's lines without the others

Symptom: The load read 12 rows for each line of its files.
Evidence: All numbered lines were stored a second time with the layouts mixed, and that copy was scanned whole five times: for daily, for pivot and three times for predictions, which are under an eighth of the lines.
Fix: Store the one scan of the files layout by layout, so that Parquet skips the others. Daily and pivot lines go from their numbering straight into parsing; only predictions, which must meet their headers, are stored again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1634 -> 1544 s, shuffle 1.60 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 3.29 GB, longest task 48 -> 53 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 7479 -> 7455 s, shuffle 13.73 -> 13.75 GB, spill 0.00 -> 0.00 GB, read 30.79 -> 20.46 GB, longest task 54 -> 66 s, peak JVM execution memory of a task 638 -> 839 MB; with hot keys, at 1 GB of input CPU 1805 -> 1760 s, shuffle 1.66 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 3.32 GB, longest task 79 -> 78 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -88,12 +88,13 @@ def csv_folder_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     warehouse, file_key = Warehouse(spark, output_dir), ["layout", "outlet_id", "file_id"]
     with scratch_tables(spark) as store:
         lines, skipped = read_export_folder(spark, data_dir, store)
-        lines = store(lines)
+        # Only predictions are read more than once, because they have to meet their files' headers.
+        predictions = store(lines.where("layout = 'predictions'"))
         cells = F.when(F.col("status") == "ok", F.array(*WEEKDAY_NAMES))
         renamed = {"case_id": "order_date", "actual": "quantity"}
         layouts = (
             csv_lines.parse_daily_lines(lines),
-            csv_lines.parse_prediction_lines(lines, "path").withColumnsRenamed(renamed),
+            csv_lines.parse_prediction_lines(predictions, "path").withColumnsRenamed(renamed),
             csv_lines.parse_report_lines(lines).withColumn("cells", cells).drop(*WEEKDAY_NAMES),
         )
         parsed = stored(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), layouts).drop("path"))

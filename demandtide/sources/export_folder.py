@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import math
 import threading
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from demandtide.operators.joins import look_up
 from demandtide.runtime import ROW_GROUP_BYTES, estimated_bytes
 from demandtide.sources.scratch import Store, stored
 
+LAYOUTS = ("daily", "pivot", "predictions")
+
 # Matches daily/5/17.csv, and also layout=daily/outlet_id=5/file_id=17/part-0.txt as Spark would write it.
 EXPORT_PATH = (
-    "/(?:layout=)?(daily|pivot|predictions)/(?:outlet_id=)?(-?[0-9]+)/(?:file_id=)?(-?[0-9]+)(?:[./][^/]*)?$"
+    f"/(?:layout=)?({'|'.join(LAYOUTS)})/(?:outlet_id=)?(-?[0-9]+)/(?:file_id=)?(-?[0-9]+)(?:[./][^/]*)?$"
 )
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -28,18 +32,24 @@ def read_export_folder(spark: SparkSession, folder: str, store: Store = stored)
     A large file is split over tasks by ranges of bytes, and where these start depends on the cores that the cluster
     has just then. So the files are scanned exactly once, into ``store``, each line with the offset of its range.
     A line's number is its place in the range plus the lines of the ranges before it. No line is sorted.
+
+    The layouts are stored one after the other, so a filter on ``layout`` reads and numbers only that one's lines.
     """
     least_tasks = 2 * spark.sparkContext.defaultParallelism
-    files = _listed(spark, folder, least_tasks)
-    scanned = files.select(
+    listed = _listed(spark, folder, least_tasks)
+    files = listed.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("offset"),
         F.col("value").alias("line_text"),
-        # One task reads a range from its start to its end, so within a range this counts up by one.
-        F.monotonically_increasing_id().alias("serial"),
     )
+    # Spark applies a filter on the path to its list of files, so each file is opened by one of these scans only.
+    layout_folder = _layout_folder(F.col("path"))
+    scans = [files.where(layout_folder == name).withColumn("layout", F.lit(name)) for name in LAYOUTS]
+    scans.append(files.where(~layout_folder.isin(*LAYOUTS)).withColumn("layout", F.lit("")))
+    # One task reads a range from its start to its end, so within a range this counts up by one.
+    scanned = reduce(DataFrame.union, scans).withColumn("serial", F.monotonically_increasing_id())
     # Spark counts every file as megabytes, which would give a few small files a task and a stored file of their own.
-    n_tasks = max(least_tasks, math.ceil(estimated_bytes(files) / ROW_GROUP_BYTES))
+    n_tasks = max(least_tasks, math.ceil(estimated_bytes(listed) / ROW_GROUP_BYTES))
     scanned = store(scanned.withColumn("range_hash", F.xxhash64("path", "offset")).coalesce(n_tasks))
     told = {
         name: F.nullif(F.regexp_extract("path", EXPORT_PATH, group), F.lit("")).try_cast(kind)
@@ -54,11 +64,22 @@ def read_export_folder(spark: SparkSession, folder: str, store: Store = stored)
         .withColumn("shift", lines_before + 1 - F.col("first_serial"))
         .withColumn("is_used", is_latest & F.isnotnull("outlet_id") & F.isnotnull("file_id"))
     )
-    # A path is far longer than a line, so its hash stands in for it. The serials tell ranges with equal hashes apart.
-    lines = scanned.drop("path", "offset").join(ranges.where("is_used"), "range_hash")
-    lines = lines.where("serial - first_serial between 0 and n_lines - 1")
-    numbered = lines.selectExpr(*told, "int(serial + shift) as line_no", "line_text", "path")
-    return numbered, ranges.where("not is_used").select("path").distinct()
+
+    def numbered(layout: str) -> DataFrame:
+        # A path is far longer than a line, so its hash stands in for it. Serials tell ranges with equal hashes apart.
+        own = scanned.where(F.col("layout") == layout).select("line_text", "serial", "range_hash")
+        lines = look_up(own, ranges.where("is_used").drop("layout"), "range_hash", hot=[])
+        lines = lines.where("serial - first_serial between 0 and n_lines - 1").withColumn("layout", F.lit(layout))
+        return lines.selectExpr(*told, "int(serial + shift) as line_no", "line_text", "path")
+
+    return reduce(DataFrame.union, map(numbered, LAYOUTS)), ranges.where("not is_used").select("path").distinct()
+
+
+def _layout_folder(path: Column) -> Column:
+    """The layout in a path that matches ``EXPORT_PATH``. This runs on every line, for which the pattern is too slow."""
+    folders = (F.substring_index(F.substring_index(path, "/", -depth), "/", 1) for depth in (3, 4))
+    inner, outer = (F.substring_index(folder, "=", -1) for folder in folders)
+    return F.when(inner.isin(*LAYOUTS), inner).otherwise(outer)
 
 
 def _listed(spark: SparkSession, folder: str, n_tasks: int) -> DataFrame:

@@ -1,15 +1,18 @@
 """Loading real files gives what loading their lines from a table gives. The files are made up, and partly broken."""
 
+import re
 from collections import defaultdict
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from demandtide.plans import loads
 from demandtide.sources.export_folder import read_export_folder
+from demandtide.sources.scratch import stored
 from demandtide.sources.warehouse import Warehouse
 from tests import odd_tables
-from tests.support import sql_conf, tuples, write_tables
+from tests.support import final_plan, sql_conf, tuples, write_tables
 
 
 def deliver(path, text):
@@ -93,3 +96,41 @@ def test_many_small_files_share_few_tasks(spark, tmp_path):
     assert spark.conf.get(setting) == usual
     expected = [(number, *line) for number in range(n_files) for line in ((1, "first"), (2, "second"))]
     assert sorted(lines.select("file_id", "line_no", "line_text").collect()) == expected
+
+
+def test_the_lines_of_one_layout_are_read_without_the_others(spark, tmp_path):
+    for number in range(60):
+        deliver(tmp_path / f"{('daily', 'pivot', 'predictions')[number % 3]}/1/{number}.csv", "line\n" * (number + 1))
+    tables = []
+    with sql_conf(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        lines, _ = read_export_folder(spark, str(tmp_path), lambda rows: tables.append(stored(rows)) or tables[-1])
+        plan = final_plan(lines.where("layout = 'pivot'"))
+    pushed = re.findall(r"PushedFilters: \[(.*?)\], ReadSchema.*line_text", plan)
+    assert len(pushed) == 1 and "EqualTo(layout,pivot)" in pushed[0]
+    layouts = [set(pq.read_table(file)["layout"].to_pylist()) for file in tables[0].inputFiles()]
+    assert sum(len(own) > 1 for own in layouts) <= 2
+
+
+def test_every_file_is_loaded_under_the_layout_that_its_path_tells_or_else_skipped(spark, tmp_path):
+    used = {
+        "daily/pivot/1/2.csv": ("pivot", 1, 2),
+        "pivot/daily/3/4/part-0.txt": ("daily", 3, 4),
+        "layout=predictions/outlet_id=-5/file_id=6/part-0.txt": ("predictions", -5, 6),
+        "later/layout=daily/7/8.pivot": ("daily", 7, 8),
+    }
+    others = ["daily/7/8.csv", "daily/x/9.csv", "kind=pivot/1/3.csv", "weekly/1/2.csv", f"daily/1/{10**20}", "1.csv"]
+    for name in [*used, *others]:
+        deliver(tmp_path / name, f"{name}\n\n{name}")
+    deliver(tmp_path / "daily/1/5.csv", "")
+    lines, skipped = read_export_folder(spark, str(tmp_path))
+    assert sorted(lines.drop("path").collect()) == sorted(
+        (*key, number, text) for name, key in used.items() for number, text in enumerate([name, "", name], 1)
+    )
+    assert sorted(row.path.partition(f"{tmp_path}/")[2] for row in skipped.collect()) == sorted(others)
+
+
+@pytest.mark.parametrize("names", [[], ["notes.txt"]])
+def test_a_folder_without_exports_loads_nothing(spark, tmp_path, names):
+    for name in names:
+        deliver(tmp_path / name, "not an export")
+    assert loads.csv_folder_load(spark, str(tmp_path)).collect() == []
